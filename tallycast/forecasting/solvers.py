@@ -1,0 +1,224 @@
+"""The small dense problems of one series, for which Spark SQL has no function.
+
+Every solver takes the series' month numbers, ascending, and its values, and returns the fields of one result row.
+Building the series, predicting, bounding and scoring all happen in Spark.
+"""
+
+import numpy as np
+
+# Observed months that the additive model needs for bounds, and for a yearly season.
+MIN_MONTHS_FOR_BOUNDS = 4
+MIN_MONTHS_FOR_SEASONS = 12
+
+# Residuals below this share of a series' spread are floating-point noise.
+_NEGLIGIBLE = 1e-9
+
+
+def _harmonics(months, order):
+    """Cosine and sine of the first yearly harmonics. Whole months leave room for eleven such terms."""
+    angles = np.outer(months % 12, np.arange(1, order + 1)) * (np.pi / 6)
+    return np.dstack([np.cos(angles), np.sin(angles)]).reshape(len(months), 2 * order)[:, :11]
+
+
+def _ramps(time, knots):
+    """One column per knot: zero from the knot on, so that its coefficient is the slope change there."""
+    return np.maximum(np.asarray(knots, float) - time[:, None], 0.0)
+
+
+def _design(time, *blocks):
+    return np.column_stack([np.ones(len(time)), time, *blocks])
+
+
+def _unexplained(design, targets):
+    """The least-squares residuals of the targets. The design may be rank deficient."""
+    basis, strengths, _ = np.linalg.svd(design, full_matrices=False)
+    basis = basis[:, strengths > strengths[0] * 1e-11]
+    return targets - basis @ (basis.T @ targets)
+
+
+def _squared_errors_with_each(design, candidates, values):
+    """The squared error of the design alone, and with each candidate column added to it in turn."""
+    left = _unexplained(design, np.column_stack([values, candidates]))
+    residual, news = left[:, :1], left[:, 1:]
+    sizes = (news**2).sum(0)
+    steps = (news * residual).sum(0) / np.where(sizes > 1e-12, sizes, np.inf)
+    return (residual**2).sum(), ((residual - news * steps) ** 2).sum(0)
+
+
+def _highest_harmonic(months):
+    """How many harmonics the observed months of the year can pin down."""
+    seen = np.unique(months % 12)
+    widest_gap = np.diff(seen, append=seen[0] + 12).max()
+    resolvable = 6 if widest_gap == 1 else min((len(seen) - 1) // 2, max(1, 6 // widest_gap))
+    return min(resolvable, (len(months) - 6) // 2)
+
+
+def _choose_terms(time, months, values):
+    """The knots and the number of harmonics that the series supports.
+
+    Knots are added one by one while each passes a strict BIC test; the harmonics minimise the corrected AIC.
+    """
+    count = len(time)
+    floor = count * _NEGLIGIBLE**2
+    highest = _highest_harmonic(months)
+    seasons = _harmonics(months, highest)
+    candidates, knots = time[8:-8], []
+    while len(knots) < count // 12 - 1:
+        design = _design(time, _ramps(time, knots), seasons[:, :6])
+        before, after = _squared_errors_with_each(design, _ramps(time, candidates), values)
+        if count * np.log((before + floor) / (after.min() + floor)) < 3 * np.log(count):
+            break
+        knots.append(candidates[after.argmin()])
+
+    basis = np.linalg.qr(_design(time, _ramps(time, knots), seasons))[0]
+    errors = ((values[:, None] - np.cumsum(basis * (values @ basis), axis=1)) ** 2).sum(0)
+    terms = 2 + len(knots) + np.minimum(2 * np.arange(highest + 1), 11)
+    scores = np.log(errors[terms - 1] + floor) + 2 * terms / (count - terms - 1)
+    return sorted(knots), int(scores.argmin())
+
+
+def fit_additive(months, values):
+    """A piecewise-linear trend plus yearly harmonics, by least squares without one-off spikes.
+
+    Time counts months from the last one. Spikes are left out only if the fit is then still as close to all the values
+    as a straight line. Under a year, a slope can't be told from a season, so it is fitted only if it is unmistakable.
+    """
+    count, time = len(months), (months - months[-1]).astype(float)
+    centre = np.median(values)
+    spread = np.abs(values - centre).max() or 1.0
+    scaled = (values - centre) / spread
+    line_error = np.linalg.norm(_unexplained(_design(time), scaled))
+    seasonal, bounded = count >= MIN_MONTHS_FOR_SEASONS, count >= MIN_MONTHS_FOR_BOUNDS
+    sloped = seasonal or (bounded and line_error < 0.1 * np.linalg.norm(scaled - scaled.mean()))
+
+    def solve(used):
+        knots, order = _choose_terms(time[used], months[used], scaled[used]) if seasonal else ([], 0)
+        design = _design(time * sloped, _ramps(time, knots), _harmonics(months, order))
+        inverse = np.linalg.pinv(design[used])
+        weights = inverse @ scaled[used]
+        return used, knots, order, inverse @ inverse.T, weights, scaled - design @ weights
+
+    fit = solve(np.full(count, True))
+    # A spike misses by six median misses, about four standard deviations. At most one month in fifteen is one.
+    misses = np.abs(fit[-1])
+    calm = misses <= max(6 * np.median(misses), np.sort(misses)[-1 - count // 15], _NEGLIGIBLE)
+    if not calm.all():
+        calm_fit = solve(calm)
+        if np.linalg.norm(calm_fit[-1]) <= 1.02 * line_error:
+            fit = calm_fit
+    used, knots, order, covariance, weights, residuals = fit
+
+    changes, amplitudes = np.split(weights[2:], [len(knots)])
+    year = _harmonics(np.arange(12), order)
+    at_last_month = _design(np.zeros(12), np.zeros((12, len(knots))), year)
+    degrees = int(used.sum()) - len(weights) - len(knots) if bounded else 0
+    return {
+        "level": centre + spread * weights[0],
+        "slope": spread * weights[1],
+        "knots": np.array(knots, np.int32),
+        "slope_changes": spread * changes,
+        "seasonal": spread * (year @ amplitudes),
+        "degrees_of_freedom": degrees,
+        "noise_sd": spread * np.linalg.norm(residuals[used]) / np.sqrt(degrees) if degrees else None,
+        "past_leverage": len(weights) / used.sum(),
+        "leverage_constant": (at_last_month @ covariance * at_last_month).sum(1),
+        # The part of the year that is not yet known lets the level wander like a random walk.
+        "leverage_linear": 2 * at_last_month @ covariance[1] + max(12 / count - 1, 0.0),
+        "leverage_quadratic": covariance[1, 1],
+    }
+
+
+def find_break(months, values, margin, order):
+    """The single slope change, at least ``margin`` observed months from either end, that fits best.
+
+    Errors are compared in whole cents, and ties go to the earliest month.
+    """
+    time, values = (months - months[-1]).astype(float), values - np.median(values)
+    spread = np.abs(values).max() or 1.0
+    design, candidates = _design(time, _harmonics(months, order)), time[margin:-margin]
+    _, squared_errors = _squared_errors_with_each(design, _ramps(time, candidates), values / spread)
+    errors = spread * np.sqrt(squared_errors / len(time))
+    best = np.floor(errors * 100 + 0.5).argmin()
+    weights = np.linalg.lstsq(np.column_stack([design, _ramps(time, candidates[[best]])]), values, rcond=1e-11)[0]
+    return {
+        "break_month": months[margin + best],
+        "slope_before": weights[1] - weights[-1],
+        "slope_after": weights[1],
+        "rmse": errors[best],
+    }
+
+
+def _lasso(columns, target, penalty):
+    """Minimise ``|target - columns @ w|**2 / 2 + penalty * |w|_1`` exactly, by the active-set method.
+
+    Osborne, Presnell and Turlach, *A new approach to variable selection in least squares problems*, 2000.
+    """
+    gram, pull = columns.T @ columns + 1e-14 * np.eye(columns.shape[1]), columns.T @ target
+    weights, signs, visited = np.zeros(len(pull)), np.zeros(len(pull)), set()
+    while True:
+        slack = (pull - gram @ weights) * (signs == 0)
+        entering = np.abs(slack).argmax()
+        # Every pass lowers the objective, so a pattern of signs comes back only when rounding hides the optimum.
+        if abs(slack[entering]) <= penalty or tuple(signs) in visited:
+            return weights
+        visited.add(tuple(signs))
+        signs[entering] = np.sign(slack[entering])
+        while True:
+            active, goal = signs != 0, np.zeros(len(pull))
+            goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (pull - penalty * signs)[active])
+            crossing = np.flatnonzero(goal * signs < 0)
+            if not len(crossing):
+                weights = goal
+                break
+            reach = weights[crossing] / (weights[crossing] - goal[crossing])
+            weights += reach.min() * (goal - weights)
+            weights[crossing[reach.argmin()]] = signs[crossing[reach.argmin()]] = 0.0
+
+
+def fit_sparse_trend(months, values, knot_spacing, order, change_penalty, seasonal_penalty):
+    """The fitted values of a trend with L1-penalised slope changes plus L2-penalised harmonics.
+
+    The ridge term becomes extra rows. Projecting out the smooth part then leaves a plain lasso in the slope changes.
+    """
+    largest = np.abs(values).max()
+    time = (months - months[0]) / (months[-1] - months[0])
+    smooth = _design(time, _harmonics(months, order))
+    ridge = np.sqrt(2 * seasonal_penalty) * np.eye(smooth.shape[1])[2:]
+    rough = np.column_stack([values / largest, _ramps(time, time[knot_spacing - 1 :: knot_spacing])])
+    left = _unexplained(np.vstack([smooth, ridge]), np.pad(rough, ((0, len(ridge)), (0, 0))))
+    residuals = left[:, 0] - left[:, 1:] @ _lasso(left[:, 1:], left[:, 0], change_penalty)
+    return {"fitted": values - largest * residuals[: len(time)]}
+
+
+def fit_least_absolute(months, values):
+    """The line with the least summed absolute error.
+
+    For a given slope the best intercept is the median residual. The error left is convex in the slope and falls
+    while the upper half of the residuals lies later than the lower half, so bisection finds the optimum.
+    """
+    time, half = (months - months[0]).astype(float), len(months) // 2
+    sides = np.concatenate([-np.ones(half), np.zeros(len(months) % 2), np.ones(half)])
+    steps = np.diff(values) / np.diff(time)
+    low, high = (steps.min(), steps.max()) if half else (0.0, 0.0)
+    while low < (slope := (low + high) / 2) < high and (high - low) * time[-1] > 1e-7:
+        rising = time[np.argsort(values - slope * time, kind="stable")] @ sides > 0
+        low, high = (slope, high) if rising else (low, slope)
+    residuals = values - slope * time
+    intercept = np.median(residuals)
+    return {"intercept": intercept, "slope": slope, "absolute_error": np.abs(residuals - intercept).sum()}
+
+
+def simulate_deviations(seed, change_rate, change_size, noise_scales, degrees, level, paths):
+    """How far random futures stray from a forecast: the ``level`` quantile of the absolute deviation per month.
+
+    In each month the slope changes with probability ``change_rate``, by a Laplace amount of mean size
+    ``change_size``. Taylor and Letham, *Forecasting at Scale*, 2018, section 3.1.4.
+    """
+    if degrees < 1:
+        return {"trend": None, "total": None}
+    timing, sizing, noising = np.random.default_rng(int(seed) % 2**64).spawn(3)
+    shape = (len(noise_scales), paths)
+    changes = (timing.random(shape) < change_rate) * sizing.laplace(0.0, change_size, shape)
+    trend = changes.cumsum(0).cumsum(0)
+    total = trend + noise_scales[:, None] * noising.standard_t(degrees, shape)
+    return dict(zip(("trend", "total"), np.quantile(np.abs([trend, total]), level, axis=2)))

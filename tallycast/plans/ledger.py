@@ -1,0 +1,123 @@
+"""Remembers which copy of each sale is in force, so that batches can be merged in any order and more than once.
+
+Silver alone can't tell. It has forgotten the sales whose winning copy failed the value rules, and the uncleaned text
+that breaks ties. The ledger is an append-only Parquet table with one numbered entry per batch, holding only what the
+batch changed, in three kinds of rows:
+
+* ``valid``: a copy that came into force and belongs in silver;
+* ``held``: one that came into force but fails the value rules, for now or for good;
+* ``retired``: a note that the copy from an earlier entry is no longer in force.
+"""
+
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallycast.functions.dates import utc_day
+from tallycast.operators import cleaning
+from tallycast.schemas import BRONZE, Schema
+from tallycast.sources.lake import Lake
+from tallycast.sources.table import Table
+
+_ENTRY: Schema = {**BRONZE, "sale_date": "date", "landing_day": "date", "retires": "int", "was": "string", "kind": "string"}
+
+# What it takes to place a copy in the order of arrival and to find it in silver.
+_LOCATION = ["record_id", "ingested_at", "sale_date", "category", "kind", "entry"]
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The ledger of a lake. ``keep`` says whether the first or the last copy of a sale to land wins."""
+
+    lake: Lake
+    keep: cleaning.Keep = "first"
+
+    @property
+    def _table(self) -> Table:
+        return self.lake.table("silver/ledger", {**_ENTRY, "entry": "int"}, "entry", "kind")
+
+    def last_entry(self) -> int:
+        """The number of the latest finished entry; 0 for an empty ledger."""
+        return self._table.folder.highest("_entry")
+
+    def record(self, batch: DataFrame, run_date: date | None = None) -> None:
+        """Add an entry with what the landed rows change, and release held sales whose date has come.
+
+        An entry counts once its marker is written. One that was left half written is overwritten by the next.
+        """
+        folder, number = self._table.folder, self.last_entry() + 1
+        if number > 1 and not folder.has(f"_keep_{self.keep}"):
+            raise ValueError(f"the ledger in {folder.uri} was not started with keep={self.keep!r}")
+        entry = replace(self._table, path=(folder / f"entry={number}").uri, schema=_ENTRY, partition_by=("kind",))
+
+        copies = cleaning.complete_rows(batch.select(*BRONZE))
+        if number == 1:
+            entry.overwrite(self._as_entry(self._nominate(copies, run_date, number), number))
+            folder.mark(f"_keep_{self.keep}")
+        else:
+            due = self._in_force("held").where(cleaning.is_valid(run_date)).select(*BRONZE)
+            nominees = self._nominate(due.unionByName(copies), run_date, number).persist()
+            try:
+                entry.overwrite(self._as_entry(self._contest(nominees, number), number))
+            finally:
+                nominees.unpersist()
+        folder.mark(f"_entry-{number}")
+
+    def sales(self, after: int = 0) -> DataFrame:
+        """The clean sales in force, or only those that came with entries after the given one."""
+        return cleaning.conform(self._in_force("valid", after).select(*BRONZE))
+
+    def changes(self, after: int) -> DataFrame:
+        """The category and month of every clean sale added or ``removed`` by the entries after the given one."""
+        rows = self._rows(after).where(F.coalesce("was", "kind") == "valid")
+        return cleaning.conform(rows).select("category", "sale_year", "sale_month", F.isnotnull("was").alias("removed"))
+
+    def _rows(self, after: int = 0) -> DataFrame:
+        return self._table.read().where(F.col("entry").between(after + 1, self.last_entry()))
+
+    def _in_force(self, kind: str, after: int = 0) -> DataFrame:
+        rows = self._rows(after)
+        retired = rows.where((F.col("kind") == "retired") & (F.col("was") == kind))
+        retired = retired.select("record_id", F.col("retires").alias("entry"))
+        return rows.where(F.col("kind") == kind).join(retired, ["record_id", "entry"], "left_anti")
+
+    def _nominate(self, copies: DataFrame, run_date: date | None, number: int) -> DataFrame:
+        kind = F.when(cleaning.is_valid(run_date), "valid").otherwise("held")
+        return cleaning.keep_one_copy(copies, self.keep).withColumns(
+            {"landing_day": utc_day("ingested_at"), "kind": kind, "entry": F.lit(number)}
+        )
+
+    def _contest(self, nominees: DataFrame, number: int) -> DataFrame:
+        """The nominees that beat every recorded copy of their sale, and the copies in force that they displace.
+
+        Only a copy that landed on the same day as a nominee can tie with it and needs its other columns. Parquet
+        statistics skip to those, and the rest of the history is read and joined as a narrow index.
+        """
+        days = [day for (day,) in nominees.select("landing_day").distinct().collect()]
+        history, may_tie = self._rows().where(F.col("kind") != "retired"), F.col("landing_day").isin(days)
+        history = history.where(~may_tie).select(_LOCATION).unionByName(
+            history.where(may_tie).select(nominees.columns), allowMissingColumns=True
+        )
+        rivals = history.join(nominees, "record_id", "left_semi").unionByName(nominees)
+
+        entry = F.col("entry")
+        order = [*cleaning.copy_order(self.keep), F.col("kind") == "held", entry]
+        sale = Window.partitionBy("record_id").orderBy(*order)
+        sale = sale.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rivals = rivals.withColumns(
+            {"winner": F.first(entry).over(sale), "incumbent": F.max(F.when(entry < number, entry)).over(sale)}
+        )
+        return rivals.where((F.col("winner") == number) & entry.isin(F.lit(number), F.col("incumbent")))
+
+    @staticmethod
+    def _as_entry(copies: DataFrame, number: int) -> DataFrame:
+        displaced = F.col("entry") < number
+        return copies.withColumns(
+            {
+                "retires": F.when(displaced, F.col("entry")),
+                "was": F.when(displaced, F.col("kind")),
+                "kind": F.when(displaced, "retired").otherwise(F.col("kind")),
+            }
+        )
