@@ -10,11 +10,13 @@ from tallycast.functions import money
 from tallycast.functions.dates import month_number
 from tallycast.operators.series import HORIZON, Keys, steps_ahead
 
+LEVELS: Keys = ("category", "product")
+
 
 def bottom_up_plan(
     series: DataFrame,
     closed_month: date,
-    levels: Keys = ("category", "product"),
+    levels: Keys = LEVELS,
     horizon: int = HORIZON,
     recent_months: int = 6,
 ) -> DataFrame:

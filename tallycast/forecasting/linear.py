@@ -113,7 +113,8 @@ def rolling_origin_errors(
     )
     is_origin = (F.count("*").over(timeline) >= min_history) & (F.count_if(years == 0).over(timeline) == 12)
     trials = (
-        series.withColumn("t", month_number("ds"))
+        series.repartition(*keys)
+        .withColumn("t", month_number("ds"))
         .withColumns(
             {
                 "years": F.count("*").over(earlier_years),

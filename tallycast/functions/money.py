@@ -54,8 +54,9 @@ def subtotal(amount: Column | str, weight: Column | None = None) -> Column:
 
 
 def amount_of(parts: Column | str) -> Column:
-    """The unrounded amount that a :func:`subtotal` stands for."""
-    return _cents_of(parts) / 100
+    """The unrounded amount that a :func:`subtotal` stands for. A single division gives the nearest double."""
+    whole, dust = (as_column(parts)[name] for name in PARTS)
+    return F.when(dust == 0, whole / 100).otherwise((whole * _DUST_PER_CENT + dust) / (100 * _DUST_PER_CENT))
 
 
 def exact_sum(amount: Column | str) -> Column:

@@ -1,12 +1,12 @@
-"""Keeps silver and the product mart current without rebuilding them.
+"""Keeps silver and the marts current without rebuilding them.
 
-A batch goes into the :class:`~tallycast.plans.ledger.Ledger` first. Silver and the mart then catch up with the
-ledger, each noting the last entry it has applied in marker files inside its own folder. After a stop at any point,
-calling the same job again, with the same batch or the next, ends in the same tables.
+A batch goes into a :class:`~tallycast.plans.ledger.Ledger` first. The tables then catch up with the ledger, each
+noting the last entry it has applied in marker files inside its own folder. After a stop at any point, calling the
+same job again, with the same batch or the next, ends in the same tables.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,48 +17,39 @@ from tallycast.operators import marts
 from tallycast.operators.cleaning import Keep, clean_sales
 from tallycast.operators.lineage import stamp_processed
 from tallycast.plans.ledger import Ledger
-from tallycast.schemas import PRODUCT_GRAIN
-from tallycast.sources.folders import Folder
+from tallycast.schemas import PRODUCT_GRAIN, TEAM_GRAIN
 from tallycast.sources.lake import Lake
 from tallycast.sources.table import DELETED, Table
 
 log = logging.getLogger(__name__)
 
 
-def _progress(table: Table) -> Folder:
-    return table.folder / "_ledger"
-
-
 def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep = "first") -> None:
     """Merge landed rows into silver, which then equals a cleaning of all batches so far on the run date.
 
     With ``keep="first"`` repeats of a sale are ignored. With ``keep="last"`` they are corrections: a later copy
     replaces the sale, or deletes it if it fails the value rules. Run dates must not go backwards.
 
-    If a full run built silver, the ledger first learns the bronze table that it was built from.
+    The first merge after a full run also records the bronze table that silver was built from.
     """
-    ledger = Ledger(lake, keep)
-    if not _progress(lake.silver).exists():
-        if lake.bronze.exists():
-            ledger.record(lake.bronze.read(), run_date)
-        elif lake.silver.exists() and not ledger.last_entry():
-            raise ValueError(f"{lake.silver.path} has neither a ledger nor a bronze table; a merge would lose its sales")
+    silver, ledger = lake.silver, Ledger(lake.silver, keep)
+    if not ledger.last_entry() and silver.exists():
+        if not lake.bronze.exists():
+            raise ValueError(f"{silver.path} has neither a ledger nor a bronze table, so a merge would lose its sales")
+        ledger.record(lake.bronze.read(), run_date)
     ledger.record(batch, run_date)
-    _catch_up_silver(lake.silver, ledger)
 
-
-def _catch_up_silver(silver: Table, ledger: Ledger) -> None:
-    progress, latest = _progress(silver), ledger.last_entry()
-    if applied := progress.highest("applied"):
-        interrupted = progress.highest("started") > applied
-        progress.mark(f"started-{latest}")
-        _apply_to_silver(silver, ledger, applied, interrupted)
+    progress, latest = ledger.progress_of(silver), ledger.last_entry()
+    applied, started = progress.highest("applied"), progress.highest("started")
+    progress.mark(f"started-{latest}")
+    if applied:
+        _apply_to_silver(silver, ledger, applied, interrupted=started > applied)
     else:
-        silver.overwrite(stamp_processed(ledger.sales()))
+        silver.replace_partitions(stamp_processed(ledger.sales()), silver.partitions())
     progress.mark(f"applied-{latest}")
 
 
-def _apply_to_silver(silver: Table, ledger: Ledger, applied: int, interrupted: bool) -> None:
+def _apply_to_silver(silver: Table, ledger: Ledger, applied: int, *, interrupted: bool) -> None:
     """Append to the partitions that only gain sales, and rewrite from the ledger those that lose one.
 
     After an interruption nobody knows how much was appended, so every partition concerned is rewritten.
@@ -74,52 +65,93 @@ def _apply_to_silver(silver: Table, ledger: Ledger, applied: int, interrupted: b
     log.info("silver: %d partitions changed, %d of them rewritten", len(touched), len(rewritten))
 
 
+def backfill_silver_year(lake: Lake, landed: DataFrame, year: int, run_date: date | None = None) -> int:
+    """Replace one sale year of a fully built silver table, in every category, and leave the other years' files alone.
+
+    All landed rows take part, because a sale's kept copy may lie in another year than its repeats. Returns the
+    number of sales written.
+    """
+    silver, in_year = lake.silver, F.col("sale_year") == year
+    if Ledger(silver).last_entry():
+        raise ValueError(f"{silver.path} follows a ledger, which a backfill would bypass; merge the rows instead")
+    stale = silver.partitions_of(silver.read().where(in_year))
+    written = silver.replace_partitions(stamp_processed(clean_sales(landed, run_date).where(in_year)), stale)
+    log.info("silver: %d sales of %d written", written, year)
+    return written
+
+
 def refresh_product_mart(lake: Lake) -> None:
     """Bring the product mart up to date with the merges that silver has received."""
-    progress = _progress(lake.silver)
-    if not progress.exists() or progress.highest("started") > progress.highest("applied"):
+    _follow_products(lake, *_merged_silver(lake))
+
+
+def refresh_team_mart(lake: Lake) -> None:
+    """Bring the team mart up to date with the merges that silver has received."""
+
+    def revise(_stored: DataFrame, tallies: DataFrame, _months: Collection[date]) -> DataFrame:
+        return marts.team_monthly(tallies)
+
+    _follow(lake.team_monthly, TEAM_GRAIN, marts.team_monthly, revise, *_merged_silver(lake))
+
+
+def merge_into_product_mart(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep = "first") -> None:
+    """Merge landed rows straight into a product mart that has its own ledger, for a lake without silver."""
+    ledger = Ledger(lake.product_monthly, keep)
+    if not ledger.last_entry() and lake.product_monthly.exists():
+        raise ValueError(f"{lake.product_monthly.path} was built from silver; merge there and refresh the mart")
+    ledger.record(batch, run_date)
+    _follow_products(lake, ledger, ledger.sales(), ledger.last_entry())
+
+
+def _merged_silver(lake: Lake) -> tuple[Ledger, DataFrame, int]:
+    """Silver's ledger, its sales, and the entry that they reflect."""
+    ledger = Ledger(lake.silver)
+    progress = ledger.progress_of(lake.silver)
+    applied = progress.highest("applied")
+    if not applied or progress.highest("started") > applied:
         raise ValueError(f"{lake.silver.path} has no finished merge to follow; merge a batch or build gold in full")
-    catch_up_product_mart(lake.product_monthly, Ledger(lake), lake.silver.read(), progress.highest("applied"))
+    return ledger, lake.silver.read(), applied
+
+
+def _follow_products(lake: Lake, ledger: Ledger, sales: DataFrame, entry: int) -> None:
+    _follow(lake.product_monthly, PRODUCT_GRAIN, marts.product_monthly, marts.revised_product_rows, ledger, sales, entry)
 
 
-def catch_up_product_mart(mart: Table, ledger: Ledger, sales: DataFrame, entry: int) -> None:
-    """Make the mart agree with ``sales``, the clean sales as of a ledger entry.
+def _follow(
+    mart: Table,
+    grain: Collection[str],
+    build: Callable[[DataFrame], DataFrame],
+    revise: Callable[[DataFrame, DataFrame, Collection[date]], DataFrame],
+    ledger: Ledger,
+    sales: DataFrame,
+    entry: int,
+) -> None:
+    """Make a mart agree with ``sales``, the clean sales as of a ledger entry.
 
-    Only the months that changed since the mart's last entry are totalled and ranked again.
+    The first time, it is built in full. After that, only the months that changed since are totalled again.
     """
-    progress = _progress(mart)
+    progress = ledger.progress_of(mart)
     applied = progress.highest("applied")
+    mart.recover()
     if not applied:
-        mart.overwrite(marts.product_monthly(marts.tally(sales)))
-    elif applied < entry:
-        mart.recover()
-        if months := [month for (month,) in ledger.changes(applied).select(month_start()).distinct().collect()]:
-            _revise_months(mart, sales, months)
-        log.info("gold: %d months totalled again", len(months))
+        mart.replace_partitions(build(marts.tally(sales, grain)), mart.partitions())
+    elif applied < entry and (months := _changed_months(ledger, applied)):
+        stored = mart.read()
+        revised = revise(stored, marts.tally(_of_months(sales, months), grain), months).withColumn(DELETED, F.lit(False))
+        outdated = stored.where(month_start().isin(months)).withColumn(DELETED, F.lit(True))
+        mart.upsert(revised.unionByName(outdated), list(grain))
+        log.info("gold: %d months of %s totalled again", len(months), mart.path)
     progress.mark(f"applied-{entry}")
 
 
-def _revise_months(mart: Table, sales: DataFrame, months: Collection[date]) -> None:
-    in_months = month_start().isin(*months)
-    # Spelled out again in forms that prune partitions and Parquet row groups.
-    in_years = F.col("sale_year").isin(*{month.year for month in months})
-    in_range = F.col("sale_date").between(min(months), F.last_day(F.lit(max(months))))
-    stored = mart.read()
-    revised = marts.revised_product_rows(stored, marts.tally(sales.where(in_years & in_range & in_months)), months)
-    outdated = stored.where(in_months)
-    changes = revised.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))
-    mart.upsert(changes, list(PRODUCT_GRAIN))
+def _changed_months(ledger: Ledger, after: int) -> list[date]:
+    return [month for (month,) in ledger.changes(after).select(month_start()).distinct().collect()]
 
 
-def backfill_silver_year(lake: Lake, landed: DataFrame, year: int, run_date: date | None = None) -> int:
-    """Replace one sale year of silver, in every category, and leave the other years' files alone.
-
-    All landed rows take part, because a sale's kept copy may lie in another year than its repeats. Returns the
-    number of sales written.
-    """
-    silver = lake.silver
-    stale = silver.partitions_of(silver.read().where(F.col("sale_year") == year))
-    sales = clean_sales(landed, run_date).where(F.col("sale_year") == year)
-    written = silver.replace_partitions(stamp_processed(sales), stale)
-    log.info("silver: %d sales of %d written", written, year)
-    return written
+def _of_months(sales: DataFrame, months: list[date]) -> DataFrame:
+    """The sales of the months. The first two conditions repeat the third in forms that prune folders and pages."""
+    return sales.where(
+        F.col("sale_year").isin(*{month.year for month in months})
+        & F.col("sale_date").between(min(months), F.last_day(F.lit(max(months))))
+        & month_start().isin(months)
+    )

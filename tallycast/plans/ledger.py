@@ -9,7 +9,8 @@ batch changed, in three kinds of rows:
 * ``retired``: a note that the copy from an earlier entry is no longer in force.
 """
 
-from dataclasses import dataclass, replace
+import secrets
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,10 +19,18 @@ from pyspark.sql import functions as F
 from tallycast.functions.dates import utc_day
 from tallycast.operators import cleaning
 from tallycast.schemas import BRONZE, Schema
-from tallycast.sources.lake import Lake
+from tallycast.sources.folders import Folder
 from tallycast.sources.table import Table
 
-_ENTRY: Schema = {**BRONZE, "sale_date": "date", "landing_day": "date", "retires": "int", "was": "string", "kind": "string"}
+# A retired row names the entry it ``retires`` and the kind that the copy ``was``.
+_ENTRY: Schema = {
+    **BRONZE,
+    "sale_date": "date",
+    "landing_day": "date",
+    "retires": "int",
+    "was": "string",
+    "kind": "string",
+}
 
 # What it takes to place a copy in the order of arrival and to find it in silver.
 _LOCATION = ["record_id", "ingested_at", "sale_date", "category", "kind", "entry"]
@@ -29,33 +38,42 @@ _LOCATION = ["record_id", "ingested_at", "sale_date", "category", "kind", "entry
 
 @dataclass(frozen=True)
 class Ledger:
-    """The ledger of a lake. ``keep`` says whether the first or the last copy of a sale to land wins."""
+    """The ledger behind a table. ``keep`` says whether the first or the last copy of a sale to land wins.
 
-    lake: Lake
+    It lies inside its owner's folder, so a full rebuild of the table starts it afresh.
+    """
+
+    owner: Table
     keep: cleaning.Keep = "first"
 
     @property
-    def _table(self) -> Table:
-        return self.lake.table("silver/ledger", {**_ENTRY, "entry": "int"}, "entry", "kind")
+    def _folder(self) -> Folder:
+        return self.owner.folder / "_ledger/entries"
+
+    def progress_of(self, follower: Table) -> Folder:
+        """Where a table notes how far it has followed this ledger. Notes on an earlier ledger don't count."""
+        return follower.folder / f"_progress/{self._folder.highest('_identity')}"
 
     def last_entry(self) -> int:
         """The number of the latest finished entry; 0 for an empty ledger."""
-        return self._table.folder.highest("_entry")
+        return self._folder.highest("_entry")
 
     def record(self, batch: DataFrame, run_date: date | None = None) -> None:
         """Add an entry with what the landed rows change, and release held sales whose date has come.
 
         An entry counts once its marker is written. One that was left half written is overwritten by the next.
         """
-        folder, number = self._table.folder, self.last_entry() + 1
+        folder, number = self._folder, self.last_entry() + 1
         if number > 1 and not folder.has(f"_keep_{self.keep}"):
             raise ValueError(f"the ledger in {folder.uri} was not started with keep={self.keep!r}")
-        entry = replace(self._table, path=(folder / f"entry={number}").uri, schema=_ENTRY, partition_by=("kind",))
+        path = (folder / f"entry={number}").uri
+        entry = Table(folder.spark, path, _ENTRY, ("kind",), sort_by=("landing_day",), rebalance=False)
 
         copies = cleaning.complete_rows(batch.select(*BRONZE))
         if number == 1:
             entry.overwrite(self._as_entry(self._nominate(copies, run_date, number), number))
             folder.mark(f"_keep_{self.keep}")
+            folder.mark(f"_identity-{secrets.randbits(62)}")
         else:
             due = self._in_force("held").where(cleaning.is_valid(run_date)).select(*BRONZE)
             nominees = self._nominate(due.unionByName(copies), run_date, number).persist()
@@ -75,7 +93,8 @@ class Ledger:
         return cleaning.conform(rows).select("category", "sale_year", "sale_month", F.isnotnull("was").alias("removed"))
 
     def _rows(self, after: int = 0) -> DataFrame:
-        return self._table.read().where(F.col("entry").between(after + 1, self.last_entry()))
+        entries = Table(self.owner.spark, self._folder.uri, {**_ENTRY, "entry": "int"}, ("entry", "kind"))
+        return entries.read().where(F.col("entry").between(after + 1, self.last_entry()))
 
     def _in_force(self, kind: str, after: int = 0) -> DataFrame:
         rows = self._rows(after)

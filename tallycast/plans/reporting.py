@@ -1,13 +1,17 @@
-"""Jobs that store a report or an audit beside the layers. None of the stages depends on them."""
+"""Reports and audits on the stored layers. None of the stages depends on them."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallycast.operators import audit, marts, quality, reports
+from tallycast.forecasting import additive, evaluation, hierarchy, linear, trends
+from tallycast.operators import audit, catalog, marts, quality, reports, series, sketches
 from tallycast.schemas import PRODUCT_REPORT
 from tallycast.sources.csv_files import read_csv, write_csv
+from tallycast.sources.forecast_files import read_forecast
 from tallycast.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -42,3 +46,61 @@ def quarantine_rejects(lake: Lake, landed: DataFrame, run_date: date | None = No
     count = lake.rejected_sales.overwrite(quality.rejected_rows(landed, run_date))
     log.info("audit: %d rejected rows stored in %s", count, lake.rejected_sales.path)
     return count
+
+
+@dataclass(frozen=True)
+class ReportSources:
+    """What a report may read. Nothing is opened until a report asks for it."""
+
+    lake: Lake
+    history: Callable[[], DataFrame]
+    catalog: Callable[[], DataFrame]
+    run_date: date
+
+    def landed(self) -> DataFrame:
+        return self.lake.bronze.read()
+
+    def sales(self) -> DataFrame:
+        return self.lake.silver.read()
+
+    def marts(self) -> tuple[DataFrame, DataFrame]:
+        return self.lake.product_monthly.read(), self.lake.team_monthly.read()
+
+    def forecast(self) -> DataFrame:
+        return read_forecast(self.lake.spark, self.lake.forecast_export)
+
+
+REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
+    "column-profile": lambda read: quality.column_profile(read.landed()),
+    "file-quality": lambda read: quality.quality_by_file(read.landed(), read.run_date),
+    "duplicates": lambda read: quality.duplicate_conflicts(read.landed(), read.run_date),
+    "catalog-mismatches": lambda read: catalog.catalog_mismatches(read.sales(), read.catalog()),
+    "reconciliation": lambda read: audit.reconcile_marts(read.sales(), *read.marts()),
+    "arrival-delays": lambda read: audit.arrival_delays(read.sales()),
+    "mart-preview": lambda read: marts.preview_marts(*read.marts()),
+    "top-products": lambda read: reports.top_products(read.sales()),
+    "teams": lambda read: reports.team_standings(read.sales()),
+    "territories": lambda read: reports.territory_monthly(read.sales()),
+    "reps": lambda read: reports.rep_standings(read.sales()),
+    "quarterly": lambda read: reports.quarterly_rollup(read.sales()),
+    "year-over-year": lambda read: reports.year_over_year(read.sales()),
+    "price-volume": lambda read: reports.price_volume_bridge(read.sales()),
+    "concentration": lambda read: reports.account_concentration(read.sales()),
+    "price-outliers": lambda read: reports.unit_price_outliers(read.sales()),
+    "active-accounts": lambda read: sketches.active_accounts(read.sales()),
+    "price-quantiles": lambda read: sketches.price_quantiles(read.sales()),
+    "frequent-accounts": lambda read: sketches.frequent_accounts(read.sales()),
+    "series": lambda read: series.describe(read.history()),
+    "trailing": lambda read: series.trailing_totals(read.history()),
+    "linear-forecast": lambda read: linear.forecast(read.history()),
+    "rolling-backtest": lambda read: linear.rolling_origin_errors(read.history()),
+    "trend-breaks": lambda read: trends.trend_breaks(read.history()),
+    "sparse-trend": lambda read: trends.sparse_trend(read.history()),
+    "robust-trend": lambda read: trends.robust_trend(read.history()),
+    "forecast-tail": lambda read: additive.forecast_tail(read.history()),
+    "components": lambda read: additive.components(read.history()),
+    "simulated-bounds": lambda read: additive.simulated_forecast(read.history()),
+    "anomalies": lambda read: evaluation.anomalies(read.history()),
+    "versus-actual": lambda read: evaluation.versus_actual(read.forecast(), read.sales(), read.run_date),
+    "plan": lambda read: hierarchy.bottom_up_plan(series.from_sales(read.sales(), hierarchy.LEVELS), read.run_date),
+}

@@ -98,9 +98,8 @@ def product_region_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def coherent_category_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A plan for the first half of the new year in which products add up to categories, and those to the total."""
-    levels = ["category", "product"]
-    pairs = series.from_sales(inputs.year_end_sales(spark, sf_dir), levels)
-    return hierarchy.bottom_up_plan(pairs, inputs.YEAR_END, levels)
+    pairs = series.from_sales(inputs.year_end_sales(spark, sf_dir), hierarchy.LEVELS)
+    return hierarchy.bottom_up_plan(pairs, inputs.YEAR_END)
 
 
 def forecast_versus_actual(spark: SparkSession, sf_dir: str) -> DataFrame:

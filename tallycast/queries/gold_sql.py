@@ -24,13 +24,17 @@ FROM (
 )"""
 
 
+def team_mart(clean_sales: str) -> str:
+    return f"""
+WITH {clean_sales}
+SELECT sale_year, sale_month, sales_team, stored_category AS category, {MEASURES} FROM sales GROUP BY 1, 2, 3, 4"""
+
+
 RANKED_PRODUCTS = product_mart(cleaning(), "category")
 
 PRODUCT_MART = product_mart(cleaning())
 
-TEAM_MART = f"""
-WITH {cleaning()}
-SELECT sale_year, sale_month, sales_team, stored_category AS category, {MEASURES} FROM sales GROUP BY 1, 2, 3, 4"""
+TEAM_MART = team_mart(cleaning())
 
 ACCOUNT_MART = f"""
 WITH {cleaning()},

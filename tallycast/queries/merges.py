@@ -38,6 +38,15 @@ def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.product_monthly.read()
 
 
+def team_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the team mart, carry the deliveries' corrections and cancellations into it, and return the stored table."""
+    lake = _year_end_lake(spark, sf_dir, "last")
+    incremental.refresh_team_mart(lake)
+    incremental.merge_into_silver(lake, inputs.read(spark, sf_dir, "daily_deliveries"), inputs.JANUARY_END, keep="last")
+    incremental.refresh_team_mart(lake)
+    return lake.team_monthly.read()
+
+
 def _year_end_lake(spark: SparkSession, sf_dir: str, keep: Keep) -> Lake:
     lake = inputs.new_lake(spark)
     incremental.merge_into_silver(lake, inputs.read(spark, sf_dir, "landed_sales"), inputs.YEAR_END, keep=keep)

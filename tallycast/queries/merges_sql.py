@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`tallycast.queries.merges`: what a full rebuild would give."""
 
-from tallycast.queries.gold_sql import product_mart
+from tallycast.queries.gold_sql import product_mart, team_mart
 from tallycast.queries.inputs_sql import JANUARY_END, LANDED, LANDED_AND_DELIVERED, TOTAL_REVENUE, cleaning
 
 _MAIN_COLUMNS = """
@@ -25,3 +25,5 @@ UNION ALL
 SELECT * FROM {_partition_totals(LANDED_AND_DELIVERED)} WHERE sale_year = 2024"""
 
 REFRESHED_PRODUCT_MART = product_mart(cleaning(LANDED_AND_DELIVERED, JANUARY_END))
+
+CORRECTED_TEAM_MART = team_mart(cleaning(LANDED_AND_DELIVERED, JANUARY_END, "DESC"))

@@ -31,14 +31,14 @@ def typed_cells(schema: Schema) -> list[Column]:
     return [typed_cell(name, sql_type).alias(name) for name, sql_type in schema.items()]
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's content with CSV files that each start with a header.
+def write_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> None:
+    """Write CSV files that each start with a header. An existing folder is replaced or, without ``replace``, an error.
 
     Read in name order, the files of a sorted DataFrame hold its rows in order.
     """
     cells = [format_double(name).alias(name) if sql_type == "double" else name for name, sql_type in rows.dtypes]
     writer = rows.select(cells).write.options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite", header=True, lineSep="\n")
+    writer.csv(folder, mode="overwrite" if replace else "error", header=True, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

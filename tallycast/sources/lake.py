@@ -16,7 +16,7 @@ class Lake:
 
         self.raw = self.uri("raw")
         self.bronze = self.table("bronze/sales", schemas.BRONZE, "category")
-        self.silver = self.table("silver/sales", schemas.SILVER, "category", "sale_year")
+        self.silver = self.table("silver/sales", schemas.SILVER, "category", "sale_year", sort_by=("sale_date",))
         self.product_monthly = self.table("gold/product_monthly", schemas.PRODUCT_MONTHLY, "category")
         self.team_monthly = self.table("gold/team_monthly", schemas.TEAM_MONTHLY, "category")
         self.account_monthly = self.table("gold/account_monthly", schemas.ACCOUNT_MONTHLY, "sale_year")
@@ -41,6 +41,6 @@ class Lake:
         """The URI of a folder under the root."""
         return (self.root / name).uri
 
-    def table(self, name: str, schema: schemas.Schema, *partition_by: str) -> Table:
+    def table(self, name: str, schema: schemas.Schema, *partition_by: str, sort_by: tuple[str, ...] = ()) -> Table:
         """A table under the root."""
-        return Table(self.spark, self.uri(name), schema, partition_by)
+        return Table(self.spark, self.uri(name), schema, partition_by, sort_by)

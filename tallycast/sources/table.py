@@ -23,19 +23,27 @@ DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class Table:
-    """Parquet files under ``path``. Empty text in a partition column reads back as null."""
+    """Parquet files under ``path``. Empty text in a partition column reads back as null.
+
+    Before a partitioned write the rows are rebalanced, which gathers a small partition into one file and splits a hot
+    one over many tasks. ``rebalance=False`` saves that shuffle for rows that are spread well already. ``sort_by``
+    orders each file, so that Parquet statistics can skip most of it for a filter on those columns.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     @property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
-        return self.folder.exists()
+        """Whether data was ever written. Names that start with an underscore or a dot are bookkeeping."""
+        return any(not name.startswith(("_", ".")) for name in self.folder.names())
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in schema order."""
@@ -56,6 +64,10 @@ class Table:
         """The partition columns as they read back from storage."""
         return [self._as_stored(name, F.col(name)) for name in self.partition_by]
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return self.partitions_of(self.read()) if self.exists() else set()
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
         return {tuple(row) for row in rows.select(self.partition_values()).distinct().collect()}
@@ -134,15 +146,14 @@ class Table:
         return (F.when(value != "", value) if self.schema[name] == "string" else value).alias(name)
 
     def _write(self, rows: DataFrame, mode: str, *metrics: Column, **options) -> dict:
-        """Write the rows and measure them on the way, without computing them twice.
-
-        Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        """
+        """Write the rows and measure them on the way, without computing them twice."""
         rows = rows.select(*self.schema)
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), *metrics)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode=mode)
         return observation.get
 

@@ -10,6 +10,7 @@ such as ``every="5 minutes"`` to keep it running.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tallycast.operators import quality
 from tallycast.operators.cleaning import Keep
 from tallycast.operators.lineage import add_lineage
 from tallycast.plans import incremental
-from tallycast.plans.ledger import Ledger
 from tallycast.sources.lake import Lake
 
 # Trends are stored in hash buckets of products, so that a batch rewrites only the buckets it touches.
@@ -30,32 +30,25 @@ _TREND_BUCKETS = 16
 def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append a stream of raw sales to bronze. The checkpoint and the sink's own log land each file exactly once."""
     bronze = lake.bronze
-    writer = add_lineage(raw).hint("rebalance", *bronze.partition_by).writeStream
-    return _start(lake, "bronze", writer.format("parquet").partitionBy(*bronze.partition_by).option("path", bronze.path), every)
+    rows = add_lineage(raw).hint("rebalance", *bronze.partition_by)
+    writer = rows.writeStream.format("parquet").partitionBy(*bronze.partition_by).option("path", bronze.path)
+    return _start(lake, "bronze", writer, every)
 
 
 def maintain_silver(
     lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep = "first", every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of landed rows into silver. Without a run date, every batch uses its own day."""
-    writer = _for_each_batch(landed, lambda batch: incremental.merge_into_silver(lake, batch, run_date, keep=keep))
-    return _start(lake, "silver", writer, every)
+    merge = partial(incremental.merge_into_silver, lake, run_date=run_date, keep=keep)
+    return _start(lake, "silver", _for_each_batch(landed, merge), every)
 
 
 def maintain_product_mart(
     lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep = "first", every: str | None = None
 ) -> StreamingQuery:
-    """Keep the product mart current straight from the landed rows, for a lake that needs no silver table.
-
-    A late sale updates its own month. This stream writes the ledger, so it can't run beside :func:`maintain_silver`.
-    """
-    ledger = Ledger(lake, keep)
-
-    def refresh(batch: DataFrame) -> None:
-        ledger.record(batch, run_date)
-        incremental.catch_up_product_mart(lake.product_monthly, ledger, ledger.sales(), ledger.last_entry())
-
-    return _start(lake, "product_monthly", _for_each_batch(landed, refresh), every)
+    """Keep the product mart current straight from the landed rows, without silver. A late sale updates its month."""
+    merge = partial(incremental.merge_into_product_mart, lake, run_date=run_date, keep=keep)
+    return _start(lake, "product_monthly", _for_each_batch(landed, merge), every)
 
 
 def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None) -> StreamingQuery:

@@ -1,13 +1,16 @@
 """Comparing Spark results with DuckDB's, and with each other, regardless of row order."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
+from operator import itemgetter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallycast.queries.inputs import INPUT_TABLES
+from tallycast.queries.inputs_sql import SERIES
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -50,3 +53,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert left == right or all(_close(a, b, tolerance) for a, b in zip(left, right)), f"{left} != {right}"
+
+
+def month_number(day: date) -> int:
+    return day.year * 12 + day.month - 1
+
+
+def by_product(result: DataFrame, *more_keys: str) -> dict[str | tuple, list[Row]]:
+    """The rows of each series, in time order."""
+    time = [name for name in ("date", "ds") if name in result.columns]
+    key, groups = itemgetter("product", *more_keys), {}
+    for row in sorted(result.collect(), key=lambda row: [row[name] for name in time]):
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def histories_of(series: DataFrame, *more_keys: str) -> dict[str | tuple, tuple[np.ndarray, np.ndarray]]:
+    """The month numbers and values of each series."""
+    return {
+        key: (np.array([month_number(row.ds) for row in rows]), np.array([row.y for row in rows]))
+        for key, rows in by_product(series, *more_keys).items()
+    }
+
+
+def portfolio(folder: str, min_history: int = 1) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The month numbers and values of each series of the revenue ledger, according to DuckDB."""
+    sql = f"WITH {SERIES} SELECT product, list(t - 1 ORDER BY t), list(y ORDER BY t) FROM series GROUP BY product"
+    rows = zip(*run_sql(sql, folder).to_pydict().values())
+    return {name: (np.array(months), np.array(values)) for name, months, values in rows if len(months) >= min_history}
