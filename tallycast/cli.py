@@ -57,7 +57,7 @@ _OPTIONS = {
 
 def _run(lake: Lake, args: Namespace) -> None:
     """Rebuild every layer from the raw files, forecast and publish."""
-    settings = {name: getattr(args, name) for name in ("raw", "multiline", "run_id", "retries", "pause")}
+    settings = {name: getattr(args, name) for name in ("raw", "multiline", "keep", "run_id", "retries", "pause")}
     rebuild(lake, args.run_date, destination=_destination(lake, args), **settings)
 
 
@@ -85,7 +85,7 @@ def _bronze(lake: Lake, args: Namespace) -> None:
 
 def _silver(lake: Lake, args: Namespace) -> None:
     """Replace silver with the clean sales of bronze."""
-    stages.build_silver(lake, args.run_date, strict_dates=args.strict_dates)
+    stages.build_silver(lake, args.run_date, keep=args.keep, strict_dates=args.strict_dates)
 
 
 def _gold(lake: Lake, _: Namespace) -> None:
@@ -195,10 +195,10 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], str]] = {
-    "run": (_run, "--run-date --raw --multiline --destination --run-id --retries --pause"),
+    "run": (_run, "--run-date --raw --multiline --keep --destination --run-id --retries --pause"),
     "generate": (_generate, "--count --seed --catalog --examples"),
     "bronze": (_bronze, "--raw --multiline --on-fault"),
-    "silver": (_silver, "--run-date --strict-dates"),
+    "silver": (_silver, "--run-date --keep --strict-dates"),
     "gold": (_gold, ""),
     "forecast": (_forecast, "--bookings --horizon --level"),
     "publish": (_publish, "--destination"),

@@ -1,44 +1,24 @@
 """The default forecaster: a trend whose slope may change, plus a yearly season, with prediction bounds.
 
-Fitting gives one row of plain numbers per series, which can be stored as a table. With ``t`` in months after the
-series' last, a model says::
+:mod:`~tallycast.forecasting.fitting` gives one row of plain numbers per series, which can be stored as a table. With
+``t`` in months after the series' last, a model says::
 
     trend(t)  = level + slope * t + sum(slope_changes[j] * max(knots[j] - t, 0))
     season(t) = seasonal[month of the year]
 
 Predicting is column arithmetic on that row. The bounds use Student's t and cover the noise, the uncertainty of the
 coefficients (the ``leverage`` fields) and future slope changes as frequent and as large as the fitted ones.
-
-A series gets as much model as it can carry: its mean below 4 observed months, bounds from 4, a season from 12 and
-slope changes from 24.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import solvers
-from tallycast.forecasting.per_series import pack, solve
+from tallycast.forecasting.fitting import fit
 from tallycast.functions.dates import month_from_number
-from tallycast.functions.money import round_cents, rounded
+from tallycast.functions.money import rounded
 from tallycast.functions.student_t import t_critical
 from tallycast.operators.series import HORIZON, LEVEL, PRODUCT, Keys, steps_ahead
-from tallycast.schemas import COEFFICIENTS, ESTIMATES
-
-
-def fit(series: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
-    """One row per series: its keys, its packed history and the :data:`~tallycast.schemas.MODEL` columns."""
-    return fit_packed(pack(series, keys))
-
-
-def fit_packed(packed: DataFrame) -> DataFrame:
-    """Add the :data:`~tallycast.schemas.MODEL` columns to rows that hold ``months`` and ``values``."""
-    return packed.withColumn("fit", solve(solvers.fit_additive, COEFFICIENTS)).select(
-        *packed.columns,
-        F.element_at("months", 1).alias("first_month"),
-        F.element_at("months", -1).alias("last_month"),
-        F.size("months").alias("observed_months"),
-        "fit.*",
-    )
+from tallycast.schemas import ESTIMATES
 
 
 def observed_points() -> Column:
@@ -57,25 +37,38 @@ def future_points(horizon: int) -> Column:
     return unobserved_points(F.transform(steps_ahead(horizon), lambda step: F.col("last_month") + step))
 
 
+def all_points(horizon: int) -> Column:
+    """Points for :func:`predict`: the observed months and then the future ones."""
+    return F.concat(observed_points(), future_points(horizon))
+
+
 def predict(models: DataFrame, points: Column, level: float = LEVEL) -> DataFrame:
     """One unrounded row per model and point.
 
     Adds ``date``, ``horizon`` (months after the series' last), ``actual_revenue``, ``trend_revenue``,
-    ``seasonal_revenue``, ``forecasted_revenue``, ``lower_bound`` and ``upper_bound``.
+    ``seasonal_revenue``, ``forecasted_revenue``, ``lower_bound``, ``upper_bound`` and ``margin``, their half distance.
     """
-    rows = models.select("*", F.inline(points).alias("month", "actual_revenue"))
+    # Whatever needs a lambda is worked out per model, so that the many rows per point run in generated code.
+    models = models.withColumn("points", points).withColumns(
+        {
+            "bends": _bends(F.col("points.month")),
+            "critical_value": t_critical("degrees_of_freedom", level),
+            "past_changes": F.aggregate("slope_changes", F.lit(0.0), lambda norm, change: F.hypot(norm, change)),
+        }
+    )
+    each_point = F.inline(F.arrays_zip("points.month", "points.actual_revenue", "bends"))
+    rows = models.select("*", each_point.alias("month", "actual_revenue", "bend"))
     rows = rows.withColumns({"date": month_from_number("month"), "horizon": F.col("month") - F.col("last_month")})
     horizon = F.col("horizon")
-    bends = F.zip_with("knots", "slope_changes", lambda knot, change: change * F.greatest(knot - horizon, F.lit(0)))
     rows = rows.withColumns(
         {
-            "trend_revenue": F.aggregate(bends, F.col("level") + F.col("slope") * horizon, lambda a, b: a + b),
+            "trend_revenue": F.col("level") + F.col("slope") * horizon + F.col("bend"),
             "seasonal_revenue": _of_month("seasonal", horizon),
-            "margin": t_critical("degrees_of_freedom", level) * F.hypot(_error_scale(horizon), _drift_scale(horizon)),
+            "margin": F.col("critical_value") * F.hypot(error_scale(horizon), _drift_scale(horizon)),
         }
     )
     rows = rows.withColumn("forecasted_revenue", F.col("trend_revenue") + F.col("seasonal_revenue"))
-    return _with_bounds(rows, F.col("margin")).drop("margin")
+    return with_bounds(rows, F.col("margin")).drop("points", "bends", "bend", "critical_value", "past_changes")
 
 
 def forecast(series: DataFrame, keys: Keys = PRODUCT, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
@@ -84,7 +77,7 @@ def forecast(series: DataFrame, keys: Keys = PRODUCT, horizon: int = HORIZON, le
     Columns: the keys, ``date``, ``is_future``, ``actual_revenue``, ``forecasted_revenue``, ``lower_bound`` and
     ``upper_bound``. Forecasts are not clipped at zero.
     """
-    return _forecast_rows(fit(series, keys), keys, F.concat(observed_points(), future_points(horizon)), level)
+    return predict(fit(series, keys), all_points(horizon), level).select(forecast_columns(keys))
 
 
 def forecast_tail(
@@ -92,12 +85,12 @@ def forecast_tail(
 ) -> DataFrame:
     """The end of :func:`forecast`: each series' ``recent`` latest observed months and its future ones."""
     latest = F.slice(F.reverse(observed_points()), 1, recent)
-    return _forecast_rows(fit(series, keys), keys, F.concat(latest, future_points(horizon)), level)
+    return predict(fit(series, keys), F.concat(latest, future_points(horizon)), level).select(forecast_columns(keys))
 
 
 def components(series: DataFrame, keys: Keys = PRODUCT, horizon: int = HORIZON) -> DataFrame:
     """Each unrounded forecast as its trend plus a seasonal effect that sums to zero over the year."""
-    rows = predict(fit(series, keys), F.concat(observed_points(), future_points(horizon)))
+    rows = predict(fit(series, keys), all_points(horizon))
     return rows.select(*keys, "date", "actual_revenue", "trend_revenue", "seasonal_revenue", "forecasted_revenue")
 
 
@@ -107,81 +100,47 @@ def score(models: DataFrame, keys: Keys = PRODUCT, horizon: int = HORIZON, level
     return rows.select(*keys, "horizon", "date", "observed_months", *rounded(*ESTIMATES))
 
 
-def simulated_forecast(
-    series: DataFrame,
-    keys: Keys = PRODUCT,
-    horizon: int = HORIZON,
-    level: float = LEVEL,
-    *,
-    paths: int = 1000,
-    seed: int = 0,
-) -> DataFrame:
-    """Like :func:`forecast`, with future bounds read off simulated paths instead of a formula.
-
-    Each path draws future slope changes at the rate and mean size of the fitted ones, plus noise. Rare, large
-    changes give heavier tails than the formula assumes. ``trend_lower`` and ``trend_upper`` bound the trend alone,
-    and ``trend_changes`` counts the fitted changes. The draws depend only on the seed and the series' keys.
-    """
-    changes = F.size("slope_changes")
-    mean_change = F.aggregate("slope_changes", F.lit(0.0), lambda so_far, change: so_far + F.abs(change) / changes)
-    deviations = solve(
-        solvers.simulate_deviations,
-        {"trend": "array<double>", "total": "array<double>"},
-        F.xxhash64(F.lit(seed), *keys),
-        F.zeroifnull(F.try_divide(changes, _span())),
-        mean_change,
-        F.transform(steps_ahead(horizon), _error_scale),
-        "degrees_of_freedom",
-        level=level,
-        paths=paths,
-    )
-    models = fit(series, keys).withColumn("deviations", deviations)
-    rows = predict(models, F.concat(observed_points(), future_points(horizon)), level)
-
-    step, trend = F.col("horizon") - 1, F.col("trend_revenue")
-    past_margin = F.col("upper_bound") - F.col("forecasted_revenue")
-    rows = _with_bounds(rows, F.coalesce(F.get("deviations.total", step), past_margin))
-    trend_margin = F.zeroifnull(F.get("deviations.trend", step))
-    return rows.select(
-        *_forecast_columns(keys),
-        round_cents(trend).alias("trend_revenue"),
-        round_cents(trend - trend_margin).alias("trend_lower"),
-        round_cents(trend + trend_margin).alias("trend_upper"),
-        changes.alias("trend_changes"),
-    )
-
-
-def _forecast_columns(keys: Keys) -> list[Column | str]:
+def forecast_columns(keys: Keys) -> list[Column | str]:
+    """The columns of :func:`forecast`, from the rows of :func:`predict`."""
     is_future = (F.col("horizon") > 0).alias("is_future")
     return [*keys, "date", is_future, *rounded("actual_revenue", *ESTIMATES)]
 
 
-def _forecast_rows(models: DataFrame, keys: Keys, points: Column, level: float) -> DataFrame:
-    return predict(models, points, level).select(_forecast_columns(keys))
-
-
-def _with_bounds(rows: DataFrame, margin: Column) -> DataFrame:
+def with_bounds(rows: DataFrame, margin: Column) -> DataFrame:
+    """Set the bounds a margin below and above ``forecasted_revenue``."""
     estimate = F.col("forecasted_revenue")
     return rows.withColumns({"lower_bound": estimate - margin, "upper_bound": estimate + margin})
 
 
-def _span() -> Column:
+def span() -> Column:
+    """The months from a model's first observation to its last."""
     return F.col("last_month") - F.col("first_month")
 
 
-def _of_month(by_month_of_year: str, horizon: Column) -> Column:
-    return F.get(by_month_of_year, F.pmod(F.col("last_month") + horizon, 12))
-
-
-def _error_scale(horizon: Column) -> Column:
+def error_scale(horizon: Column) -> Column:
     """Standard error of a new observation if the trend holds: the noise and the coefficients' uncertainty."""
     growth = _of_month("leverage_linear", horizon) + F.col("leverage_quadratic") * horizon
     leverage = F.when(horizon > 0, _of_month("leverage_constant", horizon) + growth * horizon)
     return F.col("noise_sd") * F.sqrt(1 + F.coalesce(leverage, "past_leverage"))
 
 
+def _bends(months: Column) -> Column:
+    """What the slope changes add to the trend in each of an array of months; nothing from the last knot on."""
+
+    def add(bends: Column, knot: Column) -> Column:
+        def bend_in(month: Column) -> Column:
+            return knot["slope_changes"] * F.greatest(F.col("last_month") + knot["knots"] - month, F.lit(0))
+
+        return F.zip_with(bends, months, lambda bend, month: bend + bend_in(month))
+
+    return F.aggregate(F.arrays_zip("knots", "slope_changes"), F.array_repeat(F.lit(0.0), F.size(months)), add)
+
+
+def _of_month(by_month_of_year: str, horizon: Column) -> Column:
+    return F.get(by_month_of_year, F.pmod(F.col("last_month") + horizon, 12))
+
+
 def _drift_scale(horizon: Column) -> Column:
     """Standard deviation that future slope changes add: one that comes ``k`` months early moves the level k-fold."""
     ahead = F.greatest(horizon, F.lit(0)).cast("double")
-    past_changes = F.aggregate("slope_changes", F.lit(0.0), lambda norm, change: F.hypot(norm, change))
-    return past_changes * F.sqrt(F.try_divide(ahead * (ahead + 1) * (2 * ahead + 1) / 6, _span()))
+    return F.col("past_changes") * F.sqrt(F.try_divide(ahead * (ahead + 1) * (2 * ahead + 1) / 6, span()))

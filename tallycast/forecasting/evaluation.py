@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import additive
+from tallycast.forecasting import additive, fitting
 from tallycast.forecasting.per_series import pack
 from tallycast.functions import money
 from tallycast.operators.series import HORIZON, LEVEL, PRODUCT, Keys
@@ -32,7 +32,7 @@ def holdout_forecast(
         F.element_at("values", F.col("trained")).alias("last_value"),
         *(F.slice(name, 1, "trained").alias(name) for name in ("months", "values")),
     )
-    rows = additive.predict(additive.fit_packed(split), F.col("held_out"), level)
+    rows = additive.predict(fitting.fit_packed(split), F.col("held_out"), level)
     return rows.select(*keys, "date", *money.rounded("actual_revenue", "last_value", *ESTIMATES))
 
 
@@ -55,7 +55,7 @@ def holdout_accuracy(trials: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
 
 def anomalies(series: DataFrame, keys: Keys = PRODUCT, level: float = LEVEL, min_history: int = 24) -> DataFrame:
     """Every observed month of the longer series, with ``is_anomaly`` where it lies outside the model's bounds."""
-    models = additive.fit_packed(pack(series, keys).where(F.size("months") >= min_history))
+    models = fitting.fit_packed(pack(series, keys).where(F.size("months") >= min_history))
     rows = additive.predict(models, additive.observed_points(), level)
     rows = rows.select(*keys, "date", *money.rounded("actual_revenue", *ESTIMATES))
     return rows.withColumnRenamed("forecasted_revenue", "expected_revenue").withColumn("is_anomaly", _outside_bounds())

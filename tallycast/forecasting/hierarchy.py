@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import additive
+from tallycast.forecasting import additive, fitting
 from tallycast.functions import money
 from tallycast.functions.dates import month_number
 from tallycast.operators.series import HORIZON, Keys, steps_ahead
@@ -30,7 +30,7 @@ def bottom_up_plan(
     which it did sell. Leaves are rounded before they are summed, so every node equals its children to the cent.
     """
     closed = month_number(F.lit(closed_month))
-    models = additive.fit(series.where(F.col("ds") <= closed_month), levels)
+    models = fitting.fit(series.where(F.col("ds") <= closed_month), levels)
     selling = F.size(F.filter("months", lambda month: month > closed - recent_months))
     models = models.withColumn("activity", selling / F.least(F.lit(recent_months), closed - F.col("first_month") + 1))
 

@@ -1,24 +1,28 @@
 """Hands whole series to a solver in Arrow batches.
 
-Spark packs each series into one row, so a batch carries thousands of series to Python at once and only the two
-numeric arrays cross over. Keys and everything else stay in the JVM.
+Spark packs each series into one row, so a batch carries thousands of series to Python at once and only the numeric
+arrays cross over. Keys and everything else stay in the JVM. Series of equal length are then stacked into matrices and
+solved together, so that NumPy's cost per call is paid per stack instead of per series.
 """
 
 from collections.abc import Callable
-from functools import partial
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import solvers
+from tallycast import forecasting
 from tallycast.functions.dates import month_number
 from tallycast.operators.series import Keys
 from tallycast.schemas import Schema, ddl
 
-# The solvers travel with the job, so executors need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(solvers)
+# The solvers travel with the job, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(forecasting)
+
+# Months in one stack, over all its series. This bounds a solver's memory.
+_STACK_POINTS = 20_000
 
 
 def pack(series: DataFrame, keys: Keys) -> DataFrame:
@@ -34,11 +38,31 @@ def pack(series: DataFrame, keys: Keys) -> DataFrame:
 
 
 def solve(solver: Callable[..., dict], result: Schema, *inputs: Column | str, **settings) -> Column:
-    """A struct column with the solver's result for each row's ``inputs``, by default ``months`` and ``values``."""
-    solve_row, fields = partial(solver, **settings), list(result)
+    """A struct column with the solver's result for each row's ``inputs``, by default ``months`` and ``values``.
+
+    The first input is an array, and other arrays are as long. The solver gets and returns NumPy arrays with one row
+    per series. A masked result is null, or left out of its array.
+    """
+    fields = list(result)
+
+    def stacked(column: pa.Array) -> np.ndarray:
+        if column.type.num_fields:
+            return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+        return column.to_numpy(zero_copy_only=False)
+
+    def unstacked(figures: np.ndarray) -> pa.Array:
+        if figures.ndim == 1:
+            return pa.array(figures)
+        return pa.ListArray.from_arrays(np.r_[0, np.ma.count(figures, axis=1).cumsum()], np.ma.compressed(figures))
 
-    def solve_batch(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(solve_row, *columns), columns=fields)
+    def solve_batch(*columns: pa.Array) -> pa.Array:
+        lengths = columns[0].value_lengths().to_numpy()
+        order, parts = np.argsort(lengths, kind="stable"), []
+        full_stacks = lengths[order].cumsum() // _STACK_POINTS
+        for rows in np.split(order, np.flatnonzero(np.diff(lengths[order] + full_stacks)) + 1):
+            solved = solver(*(stacked(column.take(rows)) for column in columns), **settings)
+            parts.append(pa.StructArray.from_arrays([unstacked(solved[name]) for name in fields], fields))
+        return pa.concat_arrays(parts).take(np.argsort(order))
 
     # The solvers are deterministic, but saying otherwise keeps Spark from solving again for a filter on the result.
-    return F.pandas_udf(solve_batch, ddl(result)).asNondeterministic()(*(inputs or ("months", "values")))
+    return F.arrow_udf(solve_batch, ddl(result)).asNondeterministic()(*(inputs or ("months", "values")))

@@ -29,14 +29,22 @@ def _cents_of(parts: Column | str) -> Column:
     return as_column(parts)["cents"] + as_column(parts)["dust"] / _DUST_PER_CENT
 
 
+def _round(number: Column, places: int) -> Column:
+    """Spark's ``round``, which goes through decimal text, called only for the numbers that lie near a tie."""
+    scaled = number * 10**places
+    nearest = F.rint(scaled)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(scaled - nearest) < 0.49, nearest / 10**places + 0.0).otherwise(F.round(number, places))
+
+
 def from_cents(count: Column) -> Column:
     """The amount for a number of cents, rounded to a whole cent."""
-    return F.round(count) / 100
+    return _round(count, 0) / 100
 
 
 def round_cents(amount: Column | str) -> Column:
     """Round an amount to cents."""
-    return F.round(amount, 2)
+    return _round(as_column(amount), 2)
 
 
 def rounded(*names: str) -> list[Column]:

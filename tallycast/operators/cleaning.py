@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.dates import parse_iso_date
 from tallycast.functions.money import unit_price
 from tallycast.functions.text import standardise
+from tallycast.operators import skew
 from tallycast.schemas import BRONZE
 
 Keep = Literal["first", "last"]
@@ -56,10 +57,12 @@ def value_breaches(run_date: date | Column | None = None) -> dict[str, Column]:
 
 
 def is_complete() -> Column:
+    """Whether a row has none of the :func:`completeness_breaches`."""
     return ~reduce(or_, completeness_breaches().values())
 
 
 def is_valid(run_date: date | None = None) -> Column:
+    """Whether a complete row has none of the :func:`value_breaches`."""
     return ~reduce(or_, value_breaches(run_date).values())
 
 
@@ -77,7 +80,7 @@ def complete_rows(landed: DataFrame, *, strict_dates: bool = False) -> DataFrame
     return parse_sale_date(landed, strict=strict_dates).where(is_complete())
 
 
-def copy_order(keep: Keep = "first", tie_break: Sequence[str] = TIE_BREAK) -> list[Column]:
+def copy_order(keep: Keep = "first", tie_break: Sequence[Column | str] = TIE_BREAK) -> list[Column]:
     """Sort order of a sale's copies, with the one to keep in front."""
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', got {keep!r}")
@@ -95,21 +98,26 @@ def keep_one_copy(rows: DataFrame, keep: Keep = "first", tie_break: Sequence[str
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def mark_kept_copy(rows: DataFrame, name: str = "kept") -> DataFrame:
-    """Keep every row, and flag the one that :func:`keep_one_copy` would return.
+def mark_kept_copy(rows: DataFrame, hot: Column | None = None) -> DataFrame:
+    """Keep every row, and flag as ``kept`` the one that :func:`keep_one_copy` would return.
 
-    One window per id would gather a hot id in one task. Instead each input partition nominates a copy, and only the
-    nominees of an id meet; the other rows stay spread by the partition they came from.
+    One window per id would gather a ``hot`` id in one task. For those ids, found by counting unless they are given,
+    each input partition nominates a copy and only the nominees meet; the other copies stay spread as they came.
     """
-    origin = F.col("_origin")
-    heat = Window.partitionBy("record_id", origin).orderBy(*copy_order())
-    final = Window.partitionBy("record_id", F.when(~F.col("_nominee"), origin)).orderBy(*copy_order())
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_nominee", F.row_number().over(heat) == 1)
-        .withColumn(name, F.col("_nominee") & (F.row_number().over(final) == 1))
+    hot = skew.is_hot(rows, "record_id") if hot is None else hot
+    origin, nominee = F.col("_origin"), F.col("_nominee")
+
+    def is_first(*within: Column) -> Column:
+        return F.row_number().over(Window.partitionBy("record_id", *within).orderBy(*copy_order())) == 1
+
+    spread = (
+        rows.where(hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .withColumn("_nominee", is_first(origin))
+        .withColumn("kept", nominee & is_first(F.when(~nominee, origin)))
         .drop("_origin", "_nominee")
     )
+    return rows.where(~hot).withColumn("kept", is_first()).unionByName(spread)
 
 
 def fill_unknown(sales: DataFrame, columns: Sequence[str] = DEFAULTED) -> DataFrame:
@@ -135,9 +143,7 @@ def add_unit_price(sales: DataFrame) -> DataFrame:
 
 def conform(sales: DataFrame) -> DataFrame:
     """Give kept copies their defaults, standard labels and derived columns."""
-    return sales.transform(fill_unknown).transform(standardise_labels).transform(add_calendar_parts).transform(
-        add_unit_price
-    )
+    return add_unit_price(add_calendar_parts(standardise_labels(fill_unknown(sales))))
 
 
 def tie_break_for(columns: Sequence[str]) -> tuple[str, ...]:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallycast.functions import first_that_applies
 from tallycast.functions.text import is_blank
 from tallycast.schemas import CSV_LINES, RAW_SALES
-from tallycast.sources.csv_files import DIALECT, text_ddl, typed_cell, typed_cells
+from tallycast.sources.csv_files import typed_cell, typed_cells
 
-# A comma and the quoted text that may follow it. With a comma put in front, a line matches once per cell.
-_CELL_START = ',(?:"[^"]*")*+'
+# A comma and the cell after it, in which quotes may hide commas. With a comma put in front, a line matches per cell.
+_CELL = ',((?:"[^"]*")*+[^,]*)'
 
 
 def _is_data_line() -> Column:
@@ -21,14 +21,25 @@ def _is_data_line() -> Column:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    """Add the sales cells as text, and ``width``, the number of cells the line has.
+    """Add the sales cells as text, null if empty or missing, and ``width``, the number of cells the line has.
 
-    A generator emits them, so that Spark parses each line once instead of once per filter that reads a cell.
+    ``from_csv`` can't tell that number. A generator emits the split line, so that Spark splits it once instead of once
+    per filter that reads a cell.
     """
-    cells = F.from_csv("line_text", text_ddl(RAW_SALES), DIALECT)
-    width = F.regexp_count(F.concat(F.lit(","), "line_text"), F.lit(_CELL_START))
-    parsed = F.inline(F.array(F.struct(cells.alias("cells"), width.alias("width"))))
-    return lines.select(*CSV_LINES, parsed).select(*CSV_LINES, "cells.*", "width")
+    line = F.col("line_text")
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    cells = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+    return lines.select(*CSV_LINES, F.explode(F.array(cells)).alias("cells")).select(
+        *CSV_LINES,
+        *(_cell_text(F.get("cells", place)).alias(name) for place, name in enumerate(RAW_SALES)),
+        F.size("cells").alias("width"),
+    )
+
+
+def _cell_text(cell: Column) -> Column:
+    inside_quotes = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = cell.startswith('"') & cell.endswith('"')
+    return F.when(cell.isin("", '""'), None).when(is_quoted, inside_quotes).otherwise(cell)
 
 
 def _fault() -> Column:

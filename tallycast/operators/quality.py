@@ -7,13 +7,13 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import first_that_applies
 from tallycast.functions.dates import utc_day
 from tallycast.functions.text import is_blank, standardise
-from tallycast.operators import cleaning
+from tallycast.operators import cleaning, skew
 from tallycast.schemas import BRONZE, RAW_SALES
 
 
@@ -27,7 +27,7 @@ def rejected_rows(landed: DataFrame, run_date: date | None = None) -> DataFrame:
     incomplete = incomplete.withColumn("reason", first_that_applies(cleaning.completeness_breaches()))
 
     later_rules = {"duplicate": ~F.col("kept"), **cleaning.value_breaches(run_date)}
-    complete = cleaning.mark_kept_copy(rows.where(cleaning.is_complete()))
+    complete = cleaning.mark_kept_copy(rows.where(cleaning.is_complete()), skew.is_hot(landed, "record_id"))
     dropped = complete.withColumn("reason", first_that_applies(later_rules)).where(F.isnotnull("reason")).drop("kept")
 
     return incomplete.unionByName(dropped).withColumn("sale_date", F.col("landed_date")).select(*BRONZE, "reason")
@@ -71,13 +71,19 @@ def duplicate_conflicts(landed: DataFrame, run_date: date | None = None) -> Data
     """The sales with more than one complete copy.
 
     ``versions`` counts the copies' distinct contents. ``valid_copy_lost`` tells that the kept copy fails the value
-    rules although another would pass, so that the sale is missing from silver. Both steps are aggregates, which
-    shrink a hot id before it is shuffled.
+    rules although another would pass, so that the sale is missing from silver.
+
+    Ordinary ids are shuffled once, which weeds out the many with a single copy. Hot ids skip that window and go
+    straight into the aggregates, which shrink them before they are shuffled.
     """
-    versions = (
-        cleaning.complete_rows(landed)
-        .groupBy(*RAW_SALES)
-        .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+    rows, hot = cleaning.complete_rows(landed), skew.is_hot(landed, "record_id")
+    counted = rows.where(~hot).withColumn("copies", F.count("*").over(Window.partitionBy("record_id")))
+    return _conflicts(counted.where("copies > 1"), run_date).unionByName(_conflicts(rows.where(hot), run_date))
+
+
+def _conflicts(copies: DataFrame, run_date: date | None) -> DataFrame:
+    versions = copies.groupBy(*RAW_SALES).agg(
+        F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")
     )
     valid = cleaning.is_valid(run_date)
     nulls_last = (field for name in cleaning.tie_break_for(["revenue"]) for field in (F.isnull(name), F.col(name)))

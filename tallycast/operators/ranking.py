@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.operators.skew import join_lookup
 from tallycast.sources.scratch import materialise
 
 _SLICE = ["_group", "_slice"]
@@ -88,7 +89,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, *, name: str
     bracket = F.percentile_approx(value, _MEDIAN_BRACKET, _SKETCH_ACCURACY)
     brackets = rows.groupBy(*group).agg(bracket[0].alias("_low"), bracket[1].alias("_high"))
     clamped = F.least(F.greatest(value, "_low"), "_high").alias(value)
-    histogram = rows.join(brackets, list(group)).groupBy(*group, clamped).count()
+    histogram = join_lookup(rows, brackets, group).groupBy(*group, clamped).count()
     counted = running_sums(histogram, group, [value], seen=F.col("count"))
 
     surplus = 2 * F.col("seen") - F.col("final_seen")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions import money
 from tallycast.functions.dates import month_number, month_start
-from tallycast.operators import marts, ranking
+from tallycast.operators import marts, ranking, skew
 from tallycast.schemas import ACCOUNT_MONTHLY, MEASURES, MONTH
 from tallycast.sources.scratch import materialise
 
@@ -157,12 +157,13 @@ def unit_price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     if factor < 1:
         raise ValueError(f"factor must be at least 1, got {factor}")
     peers = ["product", "sale_year"]
-    prices = materialise(sales.select("record_id", *peers, (F.col("revenue") / F.col("units_sold")).alias("unit_price")))
+    unit_price = (F.col("revenue") / F.col("units_sold")).alias("unit_price")
+    prices = materialise(sales.select("record_id", *peers, unit_price))
     medians = ranking.exact_median(prices, peers, "unit_price", name="median_price")
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        prices.join(medians, peers)
+        skew.join_lookup(prices, medians, peers)
         .select("record_id", *peers, price, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -1,8 +1,7 @@
 """Keeps silver and the marts current without rebuilding them.
 
-A batch goes into a :class:`~tallycast.plans.ledger.Ledger` first. The tables then catch up with the ledger, each
-noting the last entry it has applied in marker files inside its own folder. After a stop at any point, calling the
-same job again, with the same batch or the next, ends in the same tables.
+Each job works out what to do from the stored tables alone. After a stop at any point, calling it again with the same
+input ends in the same tables as an unbroken run.
 """
 
 import logging
@@ -13,145 +12,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import month_start
-from tallycast.operators import marts
-from tallycast.operators.cleaning import Keep, clean_sales
-from tallycast.operators.lineage import stamp_processed
-from tallycast.plans.ledger import Ledger
-from tallycast.schemas import PRODUCT_GRAIN, TEAM_GRAIN
+from tallycast.operators import marts, merging
+from tallycast.operators.cleaning import Keep, complete_rows
+from tallycast.schemas import DELETED, PRODUCT_GRAIN, TEAM_GRAIN
 from tallycast.sources.lake import Lake
-from tallycast.sources.table import DELETED, Table
+from tallycast.sources.scratch import materialise
+from tallycast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep = "first") -> None:
-    """Merge landed rows into silver, which then equals a cleaning of all batches so far on the run date.
+    """Merge landed rows into silver, which then equals a cleaning of all its input so far on the run date.
 
     With ``keep="first"`` repeats of a sale are ignored. With ``keep="last"`` they are corrections: a later copy
-    replaces the sale, or deletes it if it fails the value rules. Run dates must not go backwards.
-
-    The first merge after a full run also records the bronze table that silver was built from.
-    """
-    silver, ledger = lake.silver, Ledger(lake.silver, keep)
-    if not ledger.last_entry() and silver.exists():
-        if not lake.bronze.exists():
-            raise ValueError(f"{silver.path} has neither a ledger nor a bronze table, so a merge would lose its sales")
-        ledger.record(lake.bronze.read(), run_date)
-    ledger.record(batch, run_date)
-
-    progress, latest = ledger.progress_of(silver), ledger.last_entry()
-    applied, started = progress.highest("applied"), progress.highest("started")
-    progress.mark(f"started-{latest}")
-    if applied:
-        _apply_to_silver(silver, ledger, applied, interrupted=started > applied)
-    else:
-        silver.replace_partitions(stamp_processed(ledger.sales()), silver.partitions())
-    progress.mark(f"applied-{latest}")
-
-
-def _apply_to_silver(silver: Table, ledger: Ledger, applied: int, *, interrupted: bool) -> None:
-    """Append to the partitions that only gain sales, and rewrite from the ledger those that lose one.
-
-    After an interruption nobody knows how much was appended, so every partition concerned is rewritten.
+    replaces the sale, or deletes it if it fails the value rules. Silver must have been built by the same rule, or
+    not at all. Run dates must not go backwards.
     """
-    touched = ledger.changes(applied).groupBy(silver.partition_values()).agg(F.bool_or("removed")).collect()
-    rewritten = {(category, year) for category, year, loses in touched if loses or interrupted}
-    if rewritten:
-        years = [year for _, year in rewritten]
-        in_years = F.col("sale_date").between(date(min(years), 1, 1), date(max(years), 12, 31))
-        silver.replace_partitions(stamp_processed(ledger.sales().where(in_years & silver.within(rewritten))), rewritten)
+    copies = lake.kept_copies
+    if not copies.exists() and not lake.silver_changes.latest():
+        lake.set_keep_rule(keep)
+        lake.silver_changes.announce()
+        copies.append(merging.kept_copies(complete_rows(batch), run_date, keep))
+        return
+    if _open_silver(lake) != keep:
+        raise ValueError(f"{copies.path} was not built with keep={keep!r}")
+
+    changes = materialise(merging.changes(copies.read(), batch, run_date, keep))
+    changed_months = F.collect_set(F.when(F.col("status") == merging.CLEAN, month_start()))
+    touched = (
+        changes.groupBy(F.struct(*copies.partition_by).alias("partition"))
+        .agg(F.bool_or(DELETED).alias("loses_rows"), changed_months.alias("months"))
+        .collect()
+    )
+    if months := {month for row in touched for month in row.months}:
+        lake.silver_changes.announce(months)
+
+    # Adding comes first: a stop in between leaves outdated copies for the next attempt to remove, but loses no sale.
+    rewritten = {tuple(row.partition) for row in touched if row.loses_rows}
     if len(touched) > len(rewritten):
-        silver.append(stamp_processed(ledger.sales(applied).where(~silver.within(rewritten))))
+        copies.append(changes.where(~copies.within(rewritten)))
+    if rewritten:
+        copies.upsert(changes.where(copies.within(rewritten)), ["record_id"])
     log.info("silver: %d partitions changed, %d of them rewritten", len(touched), len(rewritten))
 
 
 def backfill_silver_year(lake: Lake, landed: DataFrame, year: int, run_date: date | None = None) -> int:
-    """Replace one sale year of a fully built silver table, in every category, and leave the other years' files alone.
+    """Replace one sale year of silver, in every category, and leave the other years' files alone.
 
     All landed rows take part, because a sale's kept copy may lie in another year than its repeats. Returns the
-    number of sales written.
+    number of clean sales written.
     """
-    silver, in_year = lake.silver, F.col("sale_year") == year
-    if Ledger(silver).last_entry():
-        raise ValueError(f"{silver.path} follows a ledger, which a backfill would bypass; merge the rows instead")
-    stale = silver.partitions_of(silver.read().where(in_year))
-    written = silver.replace_partitions(stamp_processed(clean_sales(landed, run_date).where(in_year)), stale)
+    keep, copies, in_year = _open_silver(lake), lake.kept_copies, F.col("sale_year") == year
+    lake.silver_changes.announce([date(year, month, 1) for month in range(1, 13)])
+    written = copies.replace_partitions(
+        merging.kept_copies(complete_rows(landed), run_date, keep).where(in_year),
+        stale=copies.partitions_of(copies.read().where(in_year)),
+        counting=F.col("status") == merging.CLEAN,
+    )
     log.info("silver: %d sales of %d written", written, year)
     return written
 
 
 def refresh_product_mart(lake: Lake) -> None:
-    """Bring the product mart up to date with the merges that silver has received."""
-    _follow_products(lake, *_merged_silver(lake))
+    """Bring the product mart up to date with silver, including the ranks and changes that new sales shift."""
+    _refresh(lake, lake.product_monthly, PRODUCT_GRAIN, marts.product_monthly, marts.revised_product_rows)
 
 
 def refresh_team_mart(lake: Lake) -> None:
-    """Bring the team mart up to date with the merges that silver has received."""
-
-    def revise(_stored: DataFrame, tallies: DataFrame, _months: Collection[date]) -> DataFrame:
-        return marts.team_monthly(tallies)
+    """Bring the team mart up to date with silver."""
+    _refresh(lake, lake.team_monthly, TEAM_GRAIN, marts.team_monthly)
 
-    _follow(lake.team_monthly, TEAM_GRAIN, marts.team_monthly, revise, *_merged_silver(lake))
 
+def _open_silver(lake: Lake) -> Keep:
+    """Finish a rewrite of silver that was interrupted, and return the rule by which it keeps copies."""
+    keep = lake.keep_rule()
+    if not keep:
+        raise ValueError(f"{lake.silver.path} has no finished build; run the silver stage first")
+    lake.kept_copies.recover()
+    return keep
 
-def merge_into_product_mart(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep = "first") -> None:
-    """Merge landed rows straight into a product mart that has its own ledger, for a lake without silver."""
-    ledger = Ledger(lake.product_monthly, keep)
-    if not ledger.last_entry() and lake.product_monthly.exists():
-        raise ValueError(f"{lake.product_monthly.path} was built from silver; merge there and refresh the mart")
-    ledger.record(batch, run_date)
-    _follow_products(lake, ledger, ledger.sales(), ledger.last_entry())
 
-
-def _merged_silver(lake: Lake) -> tuple[Ledger, DataFrame, int]:
-    """Silver's ledger, its sales, and the entry that they reflect."""
-    ledger = Ledger(lake.silver)
-    progress = ledger.progress_of(lake.silver)
-    applied = progress.highest("applied")
-    if not applied or progress.highest("started") > applied:
-        raise ValueError(f"{lake.silver.path} has no finished merge to follow; merge a batch or build gold in full")
-    return ledger, lake.silver.read(), applied
-
-
-def _follow_products(lake: Lake, ledger: Ledger, sales: DataFrame, entry: int) -> None:
-    _follow(lake.product_monthly, PRODUCT_GRAIN, marts.product_monthly, marts.revised_product_rows, ledger, sales, entry)
-
-
-def _follow(
+def _refresh(
+    lake: Lake,
     mart: Table,
     grain: Collection[str],
     build: Callable[[DataFrame], DataFrame],
-    revise: Callable[[DataFrame, DataFrame, Collection[date]], DataFrame],
-    ledger: Ledger,
-    sales: DataFrame,
-    entry: int,
+    revise: Callable[[DataFrame, DataFrame, Collection[date]], DataFrame] | None = None,
 ) -> None:
-    """Make a mart agree with ``sales``, the clean sales as of a ledger entry.
+    """Total again the months that changed since the mart was last up to date; all of them after a rebuild of silver.
 
-    The first time, it is built in full. After that, only the months that changed since are totalled again.
+    ``build`` turns tallies into mart rows. A mart whose rows depend on other months also needs ``revise``.
     """
-    progress = ledger.progress_of(mart)
-    applied = progress.highest("applied")
+    _open_silver(lake)
     mart.recover()
-    if not applied:
-        mart.replace_partitions(build(marts.tally(sales, grain)), mart.partitions())
-    elif applied < entry and (months := _changed_months(ledger, applied)):
-        stored = mart.read()
-        revised = revise(stored, marts.tally(_of_months(sales, months), grain), months).withColumn(DELETED, F.lit(False))
-        outdated = stored.where(month_start().isin(months)).withColumn(DELETED, F.lit(True))
-        mart.upsert(revised.unionByName(outdated), list(grain))
+    months = lake.silver_changes.unseen_by(mart)
+    if months is None:
+        mart.overwrite(build(marts.tally(lake.silver.read(), grain)))
+        log.info("gold: %s built in full", mart.path)
+    elif months:
+        stored, tallies = mart.read(), marts.tally(_of_months(lake.silver.read(), months), grain)
+        revised = revise(stored, tallies, months) if revise else build(tallies)
+        outdated = stored.where(month_start().isin(*months)).withColumn(DELETED, F.lit(True))
+        mart.upsert(revised.withColumn(DELETED, F.lit(False)).unionByName(outdated), list(grain))
         log.info("gold: %d months of %s totalled again", len(months), mart.path)
-    progress.mark(f"applied-{entry}")
-
-
-def _changed_months(ledger: Ledger, after: int) -> list[date]:
-    return [month for (month,) in ledger.changes(after).select(month_start()).distinct().collect()]
+    lake.silver_changes.mark_seen_by(mart)
 
 
-def _of_months(sales: DataFrame, months: list[date]) -> DataFrame:
+def _of_months(sales: DataFrame, months: Collection[date]) -> DataFrame:
     """The sales of the months. The first two conditions repeat the third in forms that prune folders and pages."""
     return sales.where(
         F.col("sale_year").isin(*{month.year for month in months})
         & F.col("sale_date").between(min(months), F.last_day(F.lit(max(months))))
-        & month_start().isin(months)
+        & month_start().isin(*months)
     )

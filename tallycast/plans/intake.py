@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tallycast.operators import csv_checks
+from tallycast.operators import csv_checks, skew
 from tallycast.operators.lineage import add_lineage
 from tallycast.sources.lake import Lake
 
@@ -27,7 +27,8 @@ def load_checked_files(lake: Lake, lines: DataFrame, *, strict: bool = False) ->
     if strict and (count := refused.count()):
         names = ", ".join(name for (name,) in refused.orderBy("file_name").take(_NAMES_IN_MESSAGE))
         raise RefusedFiles(f"{count} refused, all listed in {lake.file_checks.path}: {names}")
-    landed = lake.bronze.overwrite(add_lineage(csv_checks.sound_sales(lines.join(refused, "file_name", "left_anti"))))
+    accepted = skew.join_lookup(lines, refused, ["file_name"], "left_anti")
+    landed = lake.bronze.overwrite(add_lineage(csv_checks.sound_sales(accepted)))
     log.info("bronze: landed %d rows from accepted files", landed)
     return landed
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tallycast.forecasting import additive, evaluation
+from tallycast.forecasting import additive, evaluation, fitting
 from tallycast.operators.series import HORIZON, LEVEL
 from tallycast.sources.lake import Lake
 
@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 def train_models(lake: Lake, series: DataFrame) -> int:
     """Fit one model per product and replace the stored ones. Returns their number."""
-    count = lake.models.overwrite(additive.fit(series))
+    count = lake.models.overwrite(fitting.fit(series))
     log.info("models: stored %d in %s", count, lake.models.path)
     return count
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallycast.forecasting import additive, evaluation, hierarchy, linear, trends
+from tallycast.forecasting import additive, evaluation, hierarchy, linear, simulation, trends
 from tallycast.operators import audit, catalog, marts, quality, reports, series, sketches
 from tallycast.schemas import PRODUCT_REPORT
 from tallycast.sources.csv_files import read_csv, write_csv
@@ -58,15 +58,19 @@ class ReportSources:
     run_date: date
 
     def landed(self) -> DataFrame:
+        """Bronze."""
         return self.lake.bronze.read()
 
     def sales(self) -> DataFrame:
+        """Silver."""
         return self.lake.silver.read()
 
     def marts(self) -> tuple[DataFrame, DataFrame]:
+        """The product mart and the team mart."""
         return self.lake.product_monthly.read(), self.lake.team_monthly.read()
 
     def forecast(self) -> DataFrame:
+        """The latest forecast export."""
         return read_forecast(self.lake.spark, self.lake.forecast_export)
 
 
@@ -99,7 +103,7 @@ REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
     "robust-trend": lambda read: trends.robust_trend(read.history()),
     "forecast-tail": lambda read: additive.forecast_tail(read.history()),
     "components": lambda read: additive.components(read.history()),
-    "simulated-bounds": lambda read: additive.simulated_forecast(read.history()),
+    "simulated-bounds": lambda read: simulation.forecast(read.history()),
     "anomalies": lambda read: evaluation.anomalies(read.history()),
     "versus-actual": lambda read: evaluation.versus_actual(read.forecast(), read.sales(), read.run_date),
     "plan": lambda read: hierarchy.bottom_up_plan(series.from_sales(read.sales(), hierarchy.LEVELS), read.run_date),

@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallycast.operators.cleaning import Keep
 from tallycast.plans import stages
 from tallycast.sources.folders import Folder
 from tallycast.sources.lake import Lake
@@ -44,9 +45,10 @@ class Run:
 
     def attempts(self, stage: str) -> int:
         """How often the stage was started, over all restarts."""
-        return self._markers(stage).highest("attempt")
+        return (self._markers(stage) / "attempts").count()
 
     def is_finished(self, stage: str) -> bool:
+        """Whether an attempt at the stage has succeeded."""
         return self._markers(stage).has("finished")
 
     def execute(self, steps: Mapping[str, Callable[[], object]], retries: int = RETRIES, pause: float = 0.0) -> None:
@@ -61,7 +63,7 @@ class Run:
 
     def _finish(self, stage: str, step: Callable[[], object], retries: int, pause: float) -> None:
         for retries_left in range(retries, -1, -1):
-            self._markers(stage).mark(f"attempt-{self.attempts(stage) + 1}")
+            self._markers(stage).write_note(f"attempts/{self.attempts(stage) + 1}")
             try:
                 step()
             except Exception as error:
@@ -70,7 +72,7 @@ class Run:
                 log.warning("%s: failed, %d retries left: %s", stage, retries_left, error)
                 time.sleep(pause)
             else:
-                self._markers(stage).mark("finished")
+                self._markers(stage).write_note("finished")
                 return
 
 
@@ -81,6 +83,7 @@ def rebuild(
     raw: str | None = None,
     multiline: bool = False,
     landed: DataFrame | None = None,
+    keep: Keep = "first",
     destination: str | None = None,
     run_id: str | None = None,
     retries: int = RETRIES,
@@ -95,7 +98,7 @@ def rebuild(
     steps = {}
     if landed is None:
         steps["bronze"] = partial(stages.ingest_bronze, lake, raw, multiline=multiline)
-    steps["silver"] = partial(stages.build_silver, lake, run_date, landed=landed)
+    steps["silver"] = partial(stages.build_silver, lake, run_date, landed=landed, keep=keep)
     steps["gold"] = partial(stages.build_gold, lake)
     steps["forecast"] = partial(stages.export_forecast, lake)
     if destination is not None:

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.forecasting import additive
-from tallycast.operators import marts, series
-from tallycast.operators.cleaning import clean_sales
-from tallycast.operators.lineage import add_lineage, stamp_processed
+from tallycast.operators import marts, merging, series
+from tallycast.operators.cleaning import Keep, complete_rows
+from tallycast.operators.lineage import add_lineage
 from tallycast.sources import forecast_files
 from tallycast.sources.lake import Lake
 from tallycast.sources.raw_sales import read_raw_sales, write_raw_sales
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningCounts:
+    """The landed rows that went into cleaning, and the clean sales that came out."""
+
     before: int
     after: int
 
@@ -42,27 +45,39 @@ def ingest_bronze(lake: Lake, raw: str | None = None, *, multiline: bool = False
 
 
 def build_silver(
-    lake: Lake, run_date: date | None = None, *, landed: DataFrame | None = None, strict_dates: bool = False
+    lake: Lake,
+    run_date: date | None = None,
+    *,
+    landed: DataFrame | None = None,
+    keep: Keep = "first",
+    strict_dates: bool = False,
 ) -> CleaningCounts:
-    """Replace silver with the sales that are clean on the run date, by default today.
+    """Replace silver with the sales that are clean on the run date, by default today, stored by category and year.
 
     The input is the lake's bronze table, unless the rows were ``landed`` somewhere else.
     """
     landed = lake.bronze.read() if landed is None else landed
-    sales = stamp_processed(clean_sales(landed, run_date, strict_dates=strict_dates))
-    counts = CleaningCounts(before=landed.count(), after=lake.silver.overwrite(sales))
+    copies = merging.kept_copies(complete_rows(landed, strict_dates=strict_dates), run_date, keep)
+    before = landed.count()
+    lake.silver_changes.announce()
+    lake.set_keep_rule("")
+    counts = CleaningCounts(before, lake.kept_copies.overwrite(copies, counting=F.col("status") == merging.CLEAN))
+    lake.set_keep_rule(keep)
     log.info("silver: %d rows before cleaning, %d after", counts.before, counts.after)
     return counts
 
 
 def build_gold(lake: Lake) -> None:
     """Replace the product and the team mart, from a single scan of silver."""
+    lake.kept_copies.recover()
     tallies = marts.tally(lake.silver.read()).persist()
     try:
         products = lake.product_monthly.overwrite(marts.product_monthly(tallies))
         teams = lake.team_monthly.overwrite(marts.team_monthly(tallies))
     finally:
         tallies.unpersist()
+    lake.silver_changes.mark_seen_by(lake.product_monthly)
+    lake.silver_changes.mark_seen_by(lake.team_monthly)
     log.info("gold: %d product rows, %d team rows", products, teams)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import additive, evaluation, hierarchy
+from tallycast.forecasting import additive, evaluation, fitting, hierarchy, simulation
 from tallycast.functions.dates import month_from_number
 from tallycast.operators import series
 from tallycast.operators.cleaning import clean_sales
@@ -42,7 +42,7 @@ def forecast_tail(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the model learned about each series: current level and slope, slope changes, seasonal swing and noise."""
-    return additive.fit(inputs.portfolio_series(spark, sf_dir)).select(
+    return fitting.fit(inputs.portfolio_series(spark, sf_dir)).select(
         "product",
         "observed_months",
         month_from_number("last_month").alias("last_month"),
@@ -62,7 +62,7 @@ def forecast_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simulated_trend_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecasts whose bounds come from simulating future trend changes like the fitted past ones."""
-    return additive.simulated_forecast(inputs.portfolio_series(spark, sf_dir))
+    return simulation.forecast(inputs.portfolio_series(spark, sf_dir))
 
 
 def saved_model_scoring(spark: SparkSession, sf_dir: str, horizon: int = 12) -> DataFrame:

@@ -7,6 +7,7 @@ MONTHLY_RANK = "rank() OVER (PARTITION BY sale_year, sale_month ORDER BY total_r
 
 
 def product_measures(clean_sales: str, category: str = "stored_category") -> str:
+    """The four measures at product grain, over the ``sales`` that ``clean_sales`` defines."""
     return f"""
 WITH {clean_sales}
 SELECT sale_year, sale_month, {category} AS category, product, subject_area, {MEASURES}
@@ -14,6 +15,7 @@ FROM sales GROUP BY 1, 2, 3, 4, 5"""
 
 
 def product_mart(clean_sales: str, category: str = "stored_category") -> str:
+    """Those measures with their ranks and changes."""
     return f"""
 SELECT *, {REVENUE_CHANGE}
 FROM (
@@ -25,6 +27,7 @@ FROM (
 
 
 def team_mart(clean_sales: str) -> str:
+    """The four measures at team grain."""
     return f"""
 WITH {clean_sales}
 SELECT sale_year, sale_month, sales_team, stored_category AS category, {MEASURES} FROM sales GROUP BY 1, 2, 3, 4"""

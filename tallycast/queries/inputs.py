@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast import schemas
 from tallycast.operators import series
-from tallycast.operators.cleaning import clean_sales
+from tallycast.operators.cleaning import Keep, clean_sales
 from tallycast.plans import stages
 from tallycast.sources.lake import Lake
 from tallycast.sources.scratch import scratch_folder
@@ -28,9 +28,14 @@ INPUT_TABLES = {
 _SELDOM_NEEDED = ("region", "rep_id", "source_file", "job_version", "silver_processed_at")
 
 
-def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, sf_dir: str, name: str) -> Table:
     """One of :data:`INPUT_TABLES`."""
-    return Table(spark, f"{sf_dir}/{name}.parquet", INPUT_TABLES[name]).read()
+    return Table(spark, f"{sf_dir}/{name}.parquet", INPUT_TABLES[name])
+
+
+def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """The rows of one of :data:`INPUT_TABLES`."""
+    return table(spark, sf_dir, name).read()
 
 
 def all_landed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,10 +59,10 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def silver_lake(spark: SparkSession, sf_dir: str) -> Lake:
+def silver_lake(spark: SparkSession, sf_dir: str, keep: Keep = "first") -> Lake:
     """A new lake with silver as of the end of the year."""
     lake = new_lake(spark)
-    stages.build_silver(lake, YEAR_END, landed=read(spark, sf_dir, "landed_sales"))
+    stages.build_silver(lake, YEAR_END, landed=read(spark, sf_dir, "landed_sales"), keep=keep)
     return lake
 
 

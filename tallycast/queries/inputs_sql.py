@@ -33,6 +33,7 @@ series AS (
 
 
 def is_valid(run_date: str = YEAR_END) -> str:
+    """Whether a dated row passes the value rules."""
     return f"coalesce(revenue > 0 AND isfinite(revenue) AND units_sold > 0 AND day <= {run_date}, false)"
 
 
@@ -63,6 +64,7 @@ sales AS (
 
 
 def in_cents(amount: str) -> str:
+    """A rounded amount as a whole number of cents."""
     return f"round({amount} * 100)::HUGEINT"
 
 

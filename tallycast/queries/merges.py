@@ -6,7 +6,6 @@ from tallycast.operators import marts
 from tallycast.operators.cleaning import Keep
 from tallycast.plans import incremental
 from tallycast.queries import inputs
-from tallycast.sources.lake import Lake
 from tallycast.streaming.replay import by_arrival
 
 _MAIN_COLUMNS = ["record_id", "sale_date", "product", "category", "units_sold", "revenue", "ingested_at", "source_file"]
@@ -31,7 +30,7 @@ def silver_year_backfill(spark: SparkSession, sf_dir: str, year: int = 2024) ->
 
 def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the product mart, bring it up to date with the deliveries, and return the stored table."""
-    lake = _year_end_lake(spark, sf_dir, "first")
+    lake = inputs.silver_lake(spark, sf_dir)
     incremental.refresh_product_mart(lake)
     incremental.merge_into_silver(lake, inputs.read(spark, sf_dir, "daily_deliveries"), inputs.JANUARY_END)
     incremental.refresh_product_mart(lake)
@@ -40,21 +39,15 @@ def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def team_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the team mart, carry the deliveries' corrections and cancellations into it, and return the stored table."""
-    lake = _year_end_lake(spark, sf_dir, "last")
+    lake = inputs.silver_lake(spark, sf_dir, "last")
     incremental.refresh_team_mart(lake)
     incremental.merge_into_silver(lake, inputs.read(spark, sf_dir, "daily_deliveries"), inputs.JANUARY_END, keep="last")
     incremental.refresh_team_mart(lake)
     return lake.team_monthly.read()
 
 
-def _year_end_lake(spark: SparkSession, sf_dir: str, keep: Keep) -> Lake:
-    lake = inputs.new_lake(spark)
-    incremental.merge_into_silver(lake, inputs.read(spark, sf_dir, "landed_sales"), inputs.YEAR_END, keep=keep)
-    return lake
-
-
 def _merged_silver(spark: SparkSession, sf_dir: str, keep: Keep) -> DataFrame:
-    lake = _year_end_lake(spark, sf_dir, keep)
+    lake = inputs.silver_lake(spark, sf_dir, keep)
     for batch in by_arrival(inputs.read(spark, sf_dir, "daily_deliveries"), 2):
         incremental.merge_into_silver(lake, batch, inputs.JANUARY_END, keep=keep)
     return lake.silver.read().select(_MAIN_COLUMNS)

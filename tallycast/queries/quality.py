@@ -40,7 +40,8 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products sold under the wrong category, sold but not listed, or listed but not sold."""
-    return catalog.catalog_mismatches(inputs.year_end_sales(spark, sf_dir), inputs.read(spark, sf_dir, "product_catalog"))
+    listed = inputs.read(spark, sf_dir, "product_catalog")
+    return catalog.catalog_mismatches(inputs.year_end_sales(spark, sf_dir), listed)
 
 
 def mart_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

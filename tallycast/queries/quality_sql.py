@@ -23,7 +23,8 @@ UNION ALL SELECT 'silver', count(*) FROM sales
 UNION ALL SELECT 'product_monthly', count(DISTINCT (sale_year, sale_month, category, product, subject_area)) FROM sales
 UNION ALL SELECT 'team_monthly', count(DISTINCT (sale_year, sale_month, sales_team, category)) FROM sales
 UNION ALL SELECT 'series', count(DISTINCT (sale_year, sale_month, product)) FROM sales
-UNION ALL SELECT 'forecast', count(DISTINCT (sale_year, sale_month, product)) + 6 * count(DISTINCT product) FROM sales"""
+UNION ALL SELECT 'forecast', count(DISTINCT (sale_year, sale_month, product)) + 6 * count(DISTINCT product)
+FROM sales"""
 
 _REJECT_COLUMNS = "record_id, sale_date, product, category, units_sold, revenue, ingested_at, source_file"
 
@@ -91,7 +92,8 @@ WITH {cleaning()},
 cells AS (
     SELECT sale_year, sale_month, stored_category, grouping(product) = 0 AS of_product,
            grouping(sales_team) = 0 AS of_team, count(*) AS records, sum(units_sold) AS units, {TOTAL_REVENUE} AS money
-    FROM sales GROUP BY sale_year, sale_month, stored_category, GROUPING SETS ((), (product, subject_area), (sales_team))
+    FROM sales
+    GROUP BY sale_year, sale_month, stored_category, GROUPING SETS ((), (product, subject_area), (sales_team))
 )
 SELECT sale_year, sale_month, stored_category AS category,
        (sum(records) FILTER (NOT of_product AND NOT of_team))::BIGINT AS silver_records,
@@ -125,7 +127,8 @@ def _product_figures(source: str) -> str:
 
 
 RESTATEMENTS = f"""
-SELECT sale_year, sale_month, product, coalesce(b.records, 0) AS records_before, coalesce(a.records, 0) AS records_after,
+SELECT sale_year, sale_month, product,
+       coalesce(b.records, 0) AS records_before, coalesce(a.records, 0) AS records_after,
        coalesce(b.money, 0)::DOUBLE AS revenue_before, coalesce(a.money, 0)::DOUBLE AS revenue_after,
        (coalesce(a.money, 0) - coalesce(b.money, 0))::DOUBLE AS revenue_delta
 FROM {_product_figures(LANDED)} b

@@ -16,7 +16,9 @@ QUALIFY revenue_rank <= 3"""
 
 TEAM_STANDINGS = f"""
 WITH {cleaning()},
-ranked AS (SELECT *, {MONTHLY_RANK} FROM (SELECT sale_year, sale_month, sales_team, {_REVENUE} FROM sales GROUP BY ALL)),
+ranked AS (
+    SELECT *, {MONTHLY_RANK} FROM (SELECT sale_year, sale_month, sales_team, {_REVENUE} FROM sales GROUP BY ALL)
+),
 paired AS (
     SELECT *, lag(total_revenue) OVER history AS prev_revenue, lag(revenue_rank) OVER history AS prev_rank
     FROM ranked WINDOW history AS (PARTITION BY sales_team ORDER BY sale_year, sale_month)
@@ -39,7 +41,8 @@ reps AS (
     FROM sales GROUP BY ALL
 ),
 best AS (
-    SELECT sale_year, sale_quarter, sales_team, rep_id, first(product ORDER BY total_revenue DESC, product) AS top_product
+    SELECT sale_year, sale_quarter, sales_team, rep_id,
+           first(product ORDER BY total_revenue DESC, product) AS top_product
     FROM (SELECT sale_year, sale_quarter, sales_team, rep_id, product, {_REVENUE} FROM sales GROUP BY ALL) GROUP BY ALL
 )
 SELECT reps.*,

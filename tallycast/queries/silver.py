@@ -67,7 +67,8 @@ def standardise_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The year, month and quarter of every clean sale."""
-    return inputs.year_end_sales(spark, sf_dir).select("record_id", "sale_date", "sale_year", "sale_month", "sale_quarter")
+    sales = inputs.year_end_sales(spark, sf_dir)
+    return sales.select("record_id", "sale_date", "sale_year", "sale_month", "sale_quarter")
 
 
 def unit_price(spark: SparkSession, sf_dir: str) -> DataFrame:

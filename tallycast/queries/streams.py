@@ -21,13 +21,16 @@ def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_silver_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean the landed sales and then January's deliveries as one stream, and return the stored silver table."""
+    """Clean the landed sales and January's deliveries as one stream, and return the stored silver table.
+
+    The landed sales are the stream's backlog and are read where they lie. The deliveries arrive in an inbox.
+    """
     lake = inputs.new_lake(spark)
-    january = replay.by_arrival(inputs.read(spark, sf_dir, "daily_deliveries"), _DELIVERIES - 1)
+    backlog = inputs.table(spark, sf_dir, "landed_sales").read_stream()
     replay.play(
-        [inputs.read(spark, sf_dir, "landed_sales"), *january],
+        replay.by_arrival(inputs.read(spark, sf_dir, "daily_deliveries"), _DELIVERIES),
         lake.table("inbox", schemas.BRONZE),
-        lambda landed: jobs.maintain_silver(lake, landed, inputs.JANUARY_END),
+        lambda delivered: jobs.maintain_silver(lake, backlog.unionByName(delivered), inputs.JANUARY_END),
     )
     return lake.silver.read().select(
         *("record_id", "sale_date", "product", "category", "sales_team"),

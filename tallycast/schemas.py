@@ -37,6 +37,12 @@ SILVER: Schema = {
     "silver_processed_at": "timestamp",
 }
 
+# The kept copy of every sale, clean or not. Silver is its ``clean`` part.
+KEPT_COPIES: Schema = {**SILVER, "status": "string", "landed_labels": "array<string>", "landing_day": "date"}
+
+# Name of the boolean column that, in a table of changes, marks a row for removal.
+DELETED = "_deleted"
+
 MONTH: Schema = {"sale_year": "int", "sale_month": "int"}
 TOTALS: Schema = {"total_revenue": "double", "total_units": "bigint", "record_count": "bigint"}
 MEASURES: Schema = {**TOTALS, "avg_unit_price": "double"}

@@ -13,18 +13,21 @@ from tallycast.schemas import RAW_SALES
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: Column, times: int = 1) -> Column:
+    decoded = text
+    for _ in range(times):
+        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def delivered_name() -> Column:
-    """In a file scan, the name of the delivery that the row comes from."""
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/part=[^/]+/[^/]+$", 1)
+    """In a file scan, the name of the delivery that the row comes from. It runs per row, so it avoids patterns."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
     return (
-        F.when(folder == "", _unescape(F.col("_metadata.file_name")))
-        .when(folder == _EMPTY_NAME, "")
+        F.when(~folder.startswith("file_name="), _unescape(F.col("_metadata.file_name")))
+        .when(folder == f"file_name={_EMPTY_NAME}", "")
         # Escaped once as a partition value and once more as a URI.
-        .otherwise(_unescape(_unescape(folder)))
+        .otherwise(_unescape(F.substring_index(folder, "=", -1), times=2))
     )
 
 

@@ -1,5 +1,6 @@
-"""Listing and marker files on whichever file system a URI names. Nothing here deletes."""
+"""Listing, and small notes, on whichever file system a URI names. Nothing here deletes."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,31 +16,42 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def exists(self) -> bool:
-        file_system, path = self._locate()
-        return file_system.exists(path)
-
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
-        return (self / name).exists()
+        file_system, path = (self / name)._locate()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether the URI names a plain file instead."""
+        file_system, path = self._locate()
+        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
     def names(self) -> list[str]:
         """The names directly inside the folder."""
-        file_system, path = self._locate()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        return [status.getPath().getName() for status in self._listing()]
+
+    def count(self) -> int:
+        """The number of names directly inside the folder."""
+        return len(self._listing())
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file."""
+    def write_note(self, name: str, text: str = "") -> None:
+        """Create or replace a small text file."""
         file_system, path = (self / name)._locate()
-        file_system.create(path, True).close()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(bytearray(text, "utf-8"))
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file; empty if there is no such file."""
+        file_system, path = (self / name)._locate()
+        if not file_system.exists(path):
+            return ""
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode("utf-8")
 
-    def highest(self, label: str) -> int:
-        """The highest ``n`` among the markers named ``<label>-<n>``, or 0 if there is none."""
-        numbered = (name.rpartition("-") for name in self.names())
-        return max((int(number) for head, _, number in numbered if head == label and number.isdigit()), default=0)
+    def _locate(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _listing(self):
+        file_system, path = self._locate()
+        return file_system.listStatus(path) if file_system.exists(path) else []

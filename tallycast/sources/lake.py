@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallycast import schemas
+from tallycast.sources.change_log import ChangeLog
 from tallycast.sources.folders import Folder
 from tallycast.sources.table import Table
 
@@ -16,7 +17,12 @@ class Lake:
 
         self.raw = self.uri("raw")
         self.bronze = self.table("bronze/sales", schemas.BRONZE, "category")
-        self.silver = self.table("silver/sales", schemas.SILVER, "category", "sale_year", sort_by=("sale_date",))
+        # Silver is one branch of the kept copies, so that a single pass writes it and all that later merges need.
+        self.kept_copies = self.table(
+            "silver", schemas.KEPT_COPIES, "status", "category", "sale_year", sort_by=("sale_date",)
+        )
+        self.silver = self.table("silver/status=clean", schemas.SILVER, "category", "sale_year")
+        self.silver_changes = ChangeLog(self.root / "audit/silver_changes")
         self.product_monthly = self.table("gold/product_monthly", schemas.PRODUCT_MONTHLY, "category")
         self.team_monthly = self.table("gold/team_monthly", schemas.TEAM_MONTHLY, "category")
         self.account_monthly = self.table("gold/account_monthly", schemas.ACCOUNT_MONTHLY, "sale_year")
@@ -44,3 +50,11 @@ class Lake:
     def table(self, name: str, schema: schemas.Schema, *partition_by: str, sort_by: tuple[str, ...] = ()) -> Table:
         """A table under the root."""
         return Table(self.spark, self.uri(name), schema, partition_by, sort_by)
+
+    def keep_rule(self) -> str:
+        """Whether silver keeps the ``first`` or the ``last`` copy of a sale; empty until its build has finished."""
+        return self.silver.folder.read_note("_keep")
+
+    def set_keep_rule(self, keep: str) -> None:
+        """Record the :meth:`keep_rule`, or clear it with empty text."""
+        self.silver.folder.write_note("_keep", keep)

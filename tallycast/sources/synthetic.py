@@ -92,7 +92,7 @@ def starter_inputs(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 
 def _numbered_choices(catalog: DataFrame, examples: DataFrame) -> DataFrame:
     """``(field, label, category, position)``, with each field's distinct choices numbered from 1."""
-    products = catalog_pairs(catalog).select(F.lit("product").alias("field"), F.col("product").alias("label"), "category")
+    products = catalog_pairs(catalog).selectExpr("'product' AS field", "product AS label", "category")
     labels = examples.select([standardise(name).alias(name) for name in _LABEL_FIELDS])
     labels = labels.unpivot([], list(_LABEL_FIELDS), "field", "label").where(F.col("label") != "")
     choices = products.dropna(subset="label").unionByName(labels, allowMissingColumns=True).distinct()

@@ -12,22 +12,19 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.schemas import Schema, ddl
+from tallycast.schemas import DELETED, Schema, ddl
 from tallycast.sources.folders import Folder
 
 Partition = tuple
 
-# Name of the optional boolean column that turns a row given to ``Table.upsert`` into a deletion of its key.
-DELETED = "_deleted"
-
 
 @dataclass(frozen=True)
 class Table:
     """Parquet files under ``path``. Empty text in a partition column reads back as null.
 
     Before a partitioned write the rows are rebalanced, which gathers a small partition into one file and splits a hot
-    one over many tasks. ``rebalance=False`` saves that shuffle for rows that are spread well already. ``sort_by``
-    orders each file, so that Parquet statistics can skip most of it for a filter on those columns.
+    one over many tasks. ``sort_by`` orders each file, so that Parquet statistics can skip most of it for a filter on
+    those columns.
     """
 
     spark: SparkSession
@@ -35,10 +32,10 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    rebalance: bool = True
 
     @property
     def folder(self) -> Folder:
+        """The table's folder, in which names that start with an underscore are free for notes."""
         return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
@@ -54,7 +51,10 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.schema))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path).select(*self.schema)
+        # A stream needs a folder or a pattern, and a table without partitions may be a single file.
+        parent, slash, name = self.path.rpartition("/")
+        source = parent + slash + "{" + name + "}" if self.folder.is_file() else self.path
+        return reader.parquet(source).select(*self.schema)
 
     def read_partition(self, *values) -> DataFrame:
         """The rows of one partition, given in ``partition_by`` order. No other partition's file is opened."""
@@ -64,10 +64,6 @@ class Table:
         """The partition columns as they read back from storage."""
         return [self._as_stored(name, F.col(name)) for name in self.partition_by]
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        return self.partitions_of(self.read()) if self.exists() else set()
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
         return {tuple(row) for row in rows.select(self.partition_values()).distinct().collect()}
@@ -80,78 +76,81 @@ class Table:
         ]
         return F.struct(*self.partition_values()).isin(wanted)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table. Returns the number of rows written."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
+    def overwrite(self, rows: DataFrame, *, counting: Column | bool = True) -> int:
+        """Replace the whole table. Returns the number of rows written, or of those that meet ``counting``."""
+        return self._write(rows, "overwrite", counting, partitionOverwriteMode="static")["rows"]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file. Returns their number."""
         # Hadoop commits every finished task it finds under its attempt id, including those of a job that was killed.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        return self._write(rows, "append", **own_attempt)["rows"]
+        return self._write(rows, "append", True, **own_attempt)["rows"]
 
-    def replace_partitions(self, rows: DataFrame, stale: Iterable[Partition] = ()) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, stale: Iterable[Partition] = (), *, counting: Column | bool = True
+    ) -> int:
         """Replace the partitions in which the rows belong, and leave the ``stale`` ones that get no row empty.
 
-        The files of all other partitions are untouched. Returns the number of rows written.
+        The files of all other partitions are untouched. Returns a count like :meth:`overwrite`.
         """
         filled = F.collect_set(F.struct(*self.partition_values())).alias("filled")
-        written = self._write(rows, "overwrite", filled, partitionOverwriteMode="dynamic")
+        written = self._write(rows, "overwrite", counting, filled, partitionOverwriteMode="dynamic")
         if emptied := set(stale) - {tuple(partition) for partition in written["filled"]}:
             self._replace_with_no_rows(emptied)
         return written["rows"]
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace, insert or delete rows by key, rewriting only the partitions that ``changes`` names.
+        """Replace or insert rows by key, or remove those marked ``DELETED``, in the partitions that ``changes`` names.
 
-        A key must determine its partition. The new partitions are staged before the old ones are replaced, since
-        a stop between those two steps would otherwise lose the rows that didn't change.
+        The new partitions are staged before the old ones are replaced. Spark's commit drops a partition before it
+        moves the new one in, and a stop between those two steps would otherwise lose the rows that didn't change.
         """
         self.recover()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        changes = changes.withColumns(dict(zip(self.partition_by, self.partition_values())))
-        changes = changes.select(*self.schema, DELETED).persist()
-        try:
-            touched = self.partitions_of(changes)
-            merged = changes
-            if self.exists():
-                stored = self.read().where(self.within(touched)).withColumn("_key", F.struct(*keys))
-                unchanged = stored.join(changes.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
-                merged = unchanged.select(*self.schema, F.lit(False).alias(DELETED)).unionByName(changes)
-            merged.write.parquet((self._staging / "rows").uri, mode="overwrite")
-        finally:
-            changes.unpersist()
-        self._staging.mark("rows/_ready")
-        self._apply_staged(touched)
+        if not self.exists():
+            self.append(changes.where(~F.col(DELETED)))
+        elif touched := self._stage(changes, keys):
+            self._apply_staged(touched)
 
     def recover(self) -> None:
         """Finish an upsert that was staged but stopped before it was fully applied."""
-        if self._staging.has("rows/_ready") and not self._staging.has("rows/_applied"):
-            self._apply_staged(self.partitions_of(self._staged_rows()))
+        if self._staged.folder.has("_ready") and not self._staged.folder.has("_applied"):
+            self._apply_staged(self.partitions_of(self._staged.read()))
 
     @property
-    def _staging(self) -> Folder:
-        return self.folder / "_upsert"
+    def _staged(self) -> "Table":
+        return Table(self.spark, (self.folder / "_upsert/rows").uri, {**self.schema, DELETED: "boolean"})
 
-    def _staged_rows(self) -> DataFrame:
-        return Table(self.spark, (self._staging / "rows").uri, {**self.schema, DELETED: "boolean"}).read()
+    def _stage(self, changes: DataFrame, keys: Sequence[str]) -> set[Partition]:
+        """Store the changes together with the unchanged rows of their partitions, and return those partitions."""
+        changes = changes.withColumns(dict(zip(self.partition_by, self.partition_values())))
+        changes = changes.select(*self._staged.schema).persist()
+        try:
+            if touched := self.partitions_of(changes):
+                stored = self.read().where(self.within(touched)).withColumn("_key", F.struct(*keys))
+                unchanged = stored.join(changes.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
+                self._staged.overwrite(unchanged.select(*self.schema, F.lit(False).alias(DELETED)).unionByName(changes))
+                self._staged.folder.write_note("_ready")
+            return touched
+        finally:
+            changes.unpersist()
 
     def _apply_staged(self, partitions: set[Partition]) -> None:
-        self.replace_partitions(self._staged_rows().where(~F.col(DELETED)), partitions)
-        self._staging.mark("rows/_applied")
+        self.replace_partitions(self._staged.read().where(~F.col(DELETED)), partitions)
+        self._staged.folder.write_note("_applied")
 
     def _as_stored(self, name: str, value: Column) -> Column:
         value = value.cast(self.schema[name])
         return (F.when(value != "", value) if self.schema[name] == "string" else value).alias(name)
 
-    def _write(self, rows: DataFrame, mode: str, *metrics: Column, **options) -> dict:
+    def _write(self, rows: DataFrame, mode: str, counting: Column | bool, *metrics: Column, **options) -> dict:
         """Write the rows and measure them on the way, without computing them twice."""
         rows = rows.select(*self.schema)
-        if self.partition_by and self.rebalance:
+        if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
-        rows = rows.observe(observation, F.count("*").alias("rows"), *metrics)
+        rows = rows.observe(observation, F.count_if(F.lit(counting)).alias("rows"), *metrics)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode=mode)

@@ -1,7 +1,7 @@
 """Streams that land, clean, total and monitor sales as they arrive.
 
 No stream has a watermark, because no sale is too late and a repeat must be recognised after any time. Spark's state
-store holds only aggregates, whose size doesn't grow with the number of rows; the ids of all sales live in the ledger
+store holds only aggregates, whose size doesn't grow with the number of rows; the ids of all sales live in the silver
 table. Every sink gives the same result when a batch is delivered to it twice, so a restart is exactly-once.
 
 Each function starts its query and returns it. By default the query stops once it has caught up; give an interval
@@ -46,9 +46,13 @@ def maintain_silver(
 def maintain_product_mart(
     lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep = "first", every: str | None = None
 ) -> StreamingQuery:
-    """Keep the product mart current straight from the landed rows, without silver. A late sale updates its month."""
-    merge = partial(incremental.merge_into_product_mart, lake, run_date=run_date, keep=keep)
-    return _start(lake, "product_monthly", _for_each_batch(landed, merge), every)
+    """Take the place of :func:`maintain_silver`, and also upsert the months that each batch changes into the mart."""
+
+    def merge_and_refresh(batch: DataFrame) -> None:
+        incremental.merge_into_silver(lake, batch, run_date, keep=keep)
+        incremental.refresh_product_mart(lake)
+
+    return _start(lake, "product_monthly", _for_each_batch(landed, merge_and_refresh), every)
 
 
 def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None) -> StreamingQuery:

@@ -47,7 +47,8 @@ def best_break(months: np.ndarray, values: np.ndarray) -> tuple:
     """``(month, slope before, slope after, error)`` from one full fit per candidate."""
     fits = []
     for knot in months[6:-6]:
-        design = np.column_stack([np.minimum(months - knot, 0), np.maximum(months - knot, 0), months**0, *waves(months)])
+        time = months - knot
+        design = np.column_stack([np.minimum(time, 0), np.maximum(time, 0), months**0, *waves(months)])
         weights = np.linalg.lstsq(design, values, rcond=1e-11)[0]
         fits.append((knot, weights[0], weights[1], math.sqrt(np.mean((values - design @ weights) ** 2))))
     return min(fits, key=lambda fit: (round(fit[3], 2), fit[0]))

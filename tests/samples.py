@@ -61,8 +61,8 @@ def at(day: int, hour: int = 12) -> datetime:
 
 def sale(record_id: str | None = "A", **changes) -> dict:
     """A clean landed row."""
-    values = [record_id, "2024-03-05", "ALPHA", "EYE", "PANEL", "FIELD", "ZIP1", "ACC1", 10, 100.0, 1000.0, "NY", "REP1"]
-    return dict(zip(schemas.BRONZE, [*values, at(1), "a.csv", "1.0.0"])) | changes
+    values = ["2024-03-05", "ALPHA", "EYE", "PANEL", "FIELD", "ZIP1", "ACC1", 10, 100.0, 1000.0, "NY", "REP1"]
+    return dict(zip(schemas.BRONZE, [record_id, *values, at(1), "a.csv", "1.0.0"])) | changes
 
 
 def month(number: int) -> date:

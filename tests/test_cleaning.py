@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import PySparkException
 
-from tallycast.operators import cleaning, quality
+from tallycast.operators import cleaning, quality, skew
 from tallycast.operators.cleaning import clean_sales
 from tallycast.operators.lineage import add_lineage, stamp_processed
 from tests.compare import assert_same_rows
@@ -84,7 +84,9 @@ def test_asking_for_fewer_columns_changes_no_value(spark, columns):
     assert_same_rows(clean_sales(landed, RUN_DATE, columns=columns), clean_sales(landed, RUN_DATE).select(columns))
 
 
-def test_marking_agrees_with_keeping_when_copies_span_partitions(spark, many_tasks):
+@pytest.mark.parametrize("hot_rows", [1, 50, 1000], ids=["all repeats hot", "one hot id", "none hot"])
+def test_marking_agrees_with_keeping_when_copies_span_partitions(spark, many_tasks, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "_HOT_ROWS", hot_rows)
     rows = cleaning.complete_rows(frame(spark, messy_sales(400, seed=8) + [sale("hot")] * 300).repartition(7))
     marked = cleaning.mark_kept_copy(rows)
     assert marked.count() == rows.count()

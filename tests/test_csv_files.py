@@ -110,6 +110,6 @@ def test_publishing_again_replaces_the_copy_at_the_fixed_key(spark, lake, foreca
 def test_an_incomplete_copy_fails_the_publication(spark, lake, forecast, monkeypatch):
     write = forecast_files.write_forecast
     write(forecast, lake.forecast_export)
-    monkeypatch.setattr(forecast_files, "write_forecast", lambda rows, folder: write(rows.where("product != ''"), folder))
+    monkeypatch.setattr(forecast_files, "write_forecast", lambda rows, uri: write(rows.where("product != ''"), uri))
     with pytest.raises(forecast_files.PublishError):
         forecast_files.publish_forecast(spark, lake.forecast_export, lake.uri("published"))

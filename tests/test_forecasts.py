@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallycast import schemas
-from tallycast.forecasting import additive, evaluation, hierarchy
+from tallycast.forecasting import additive, evaluation, hierarchy, simulation
 from tallycast.operators import series
 from tallycast.plans import models
 from tallycast.queries import forecasts, inputs
@@ -45,7 +45,9 @@ def number_of(row) -> int:
     return month_number(row.date) - month_number(month(0))
 
 
-@pytest.mark.parametrize(("name", "scale"), [("two_years", 1), ("gaps", 1), ("quarterly", 1), ("spike", 1), ("huge", 1e200)])
+@pytest.mark.parametrize(
+    ("name", "scale"), [("two_years", 1), ("gaps", 1), ("quarterly", 1), ("spike", 1), ("huge", 1e200)]
+)
 def test_a_line_plus_a_sine_is_continued(known, name, scale):
     future = [row for row in known[name] if row.is_future]
     assert len(future) == 12
@@ -106,8 +108,10 @@ def test_regional_forecast_is_lawful(spark, data):
 
 def test_tail_stored_models_and_components_agree_with_the_export(spark, data):
     export = by_product(forecasts.many_series_forecast(spark, data))
-    tails, scored = by_product(forecasts.forecast_tail(spark, data)), by_product(forecasts.saved_model_scoring(spark, data))
-    explained, fits = by_product(forecasts.forecast_components(spark, data)), by_product(forecasts.forecast_fit(spark, data))
+    tails = by_product(forecasts.forecast_tail(spark, data))
+    scored = by_product(forecasts.saved_model_scoring(spark, data))
+    explained = by_product(forecasts.forecast_components(spark, data))
+    fits = by_product(forecasts.forecast_fit(spark, data))
     assert export.keys() == tails.keys() == scored.keys() == explained.keys() == fits.keys()
 
     def figures(rows):
@@ -135,7 +139,7 @@ def test_the_published_copy_is_complete(spark, data):
     } == {name: (len(months) + 6, months[0], months[-1] + 6, 0) for name, (months, _) in portfolio(data).items()}
 
 
-@pytest.mark.parametrize("forecaster", [additive.forecast, additive.simulated_forecast])
+@pytest.mark.parametrize("forecaster", [additive.forecast, simulation.forecast])
 def test_forecasts_ignore_row_order_partitioning_and_other_series(spark, messy_data, settings, forecaster):
     bookings = inputs.read(spark, messy_data, "revenue_history")
     among_all = forecaster(series.from_bookings(bookings)).where("product LIKE 'noisy%'").toArrow()
@@ -185,7 +189,7 @@ def test_anomalies_are_rare_and_exactly_the_months_outside_the_bounds(spark, dat
 
 
 @pytest.mark.parametrize("level", [0.5, 0.95])
-@pytest.mark.parametrize("forecaster", [additive.forecast, additive.simulated_forecast])
+@pytest.mark.parametrize("forecaster", [additive.forecast, simulation.forecast])
 def test_bounds_hold_as_often_as_they_claim(spark, forecaster, level):
     noise = np.random.default_rng(1).normal(0, 300, (300, 42))
     truth = {f"S{k}": {n: seasonal_line(n) + noise[k, n] for n in range(42)} for k in range(300)}
@@ -196,7 +200,7 @@ def test_bounds_hold_as_often_as_they_claim(spark, forecaster, level):
 
 
 def test_simulated_bounds_fan_out_only_after_past_trend_changes(signals):
-    rows = by_product(additive.simulated_forecast(signals, horizon=24).where("is_future"))
+    rows = by_product(simulation.forecast(signals, horizon=24).where("is_future"))
     widths = {name: [row.trend_upper - row.trend_lower for row in rows[name]] for name in ("bent", "gaps")}
     assert (rows["bent"][0].trend_changes, rows["gaps"][0].trend_changes) == (1, 0)
     assert 0 < widths["bent"][11] < widths["bent"][17] < widths["bent"][23]
@@ -217,7 +221,8 @@ def test_the_plan_adds_up_at_every_level(spark, data):
 
 
 def test_the_plan_continues_living_products_and_drops_discontinued_ones(spark):
-    rows = [("C", name, month(n), seasonal_line(n)) for name, end in (("living", 72), ("ended", 60)) for n in range(36, end)]
+    ends = {"living": 72, "ended": 60}
+    rows = [("C", name, month(n), seasonal_line(n)) for name, end in ends.items() for n in range(36, end)]
     pairs = frame(spark, rows, {"category": "string", **schemas.BOOKINGS})
     plan = by_product(hierarchy.bottom_up_plan(pairs, date(2024, 12, 31)).where("node_level = 'product'"))
     expected = [seasonal_line(n) for n in range(72, 78)]
@@ -226,7 +231,8 @@ def test_the_plan_continues_living_products_and_drops_discontinued_ones(spark):
 
 
 def test_january_is_compared_with_the_stored_forecast(spark, data):
-    expected = {row.product: row[1:4] for row in forecasts.product_forecast(spark, data).where("date = '2025-01-01'").collect()}
+    january = forecasts.product_forecast(spark, data).where("date = '2025-01-01'")
+    expected = {row.product: row[1:4] for row in january.collect()}
     sql = f"SELECT product, sum(revenue) FROM ({STREAMED_SILVER}) WHERE sale_date >= DATE '2025-01-01' GROUP BY product"
     sold = dict(zip(*run_sql(sql, data).to_pydict().values()))
     rows = forecasts.forecast_versus_actual(spark, data).collect()

@@ -15,7 +15,8 @@ from tests.samples import INF, frame
 
 
 def evaluate(spark, expression, values, sql_type):
-    return [row[0] for row in frame(spark, [(value,) for value in values], {"x": sql_type}).select(expression).collect()]
+    rows = frame(spark, [(value,) for value in values], {"x": sql_type})
+    return [result for (result,) in rows.select(expression).collect()]
 
 
 def to_cents(amount: Decimal) -> float:
@@ -41,6 +42,13 @@ def test_unit_price_equals_decimal_arithmetic_on_many_ties(spark):
     assert prices == [to_cents(revenue / units) for revenue, units in sales]
 
 
+def test_rounding_equals_sparks_own_on_ties_and_off_them(spark):
+    spread = F.xxhash64("id") % 10**9 / F.pow(F.lit(10), F.col("id") % 12)
+    numbers = spark.range(200_000).select(spread.alias("x"))
+    assert numbers.where(money.round_cents("x").cast("string") != F.round("x", 2).cast("string")).isEmpty()
+    assert evaluate(spark, money.round_cents("x"), [1.005, -1.005, 1e308, None], "double") == [1.01, -1.01, 1e308, None]
+
+
 def test_total_does_not_depend_on_partitioning_or_staging(spark):
     amount = (F.col("id") % 977 * 0.1 + 0.005).alias("x")
     few, many = (spark.range(0, 100_001, 1, parts).select("id", amount) for parts in (1, 13))

@@ -1,14 +1,16 @@
 """Merges and refreshes against full rebuilds, through repeats, reordering and stops."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
-from tallycast.operators import marts
+from tallycast.operators import marts, merging
 from tallycast.operators.cleaning import clean_sales
 from tallycast.plans import incremental, stages
 from tallycast.plans.incremental import merge_into_silver
 from tallycast.sources.folders import Folder
+from tallycast.sources.table import Table
 from tests.compare import assert_same_rows
 from tests.samples import RUN_DATE, at, data_files, frame, messy_sales, sale
 
@@ -92,20 +94,40 @@ def test_corrections_move_and_cancel_sales_and_empty_their_partitions(lake):
     assert_equals_rebuild(lake, history + batch, "last")
 
 
-@pytest.mark.parametrize("marker", ["_entry-2", "started-2", "applied-2", "rows/_ready", "rows/_applied"])
-def test_a_stop_at_any_step_is_made_good_by_the_next_run(lake, monkeypatch, marker):
-    history = [sale("A"), sale("B"), sale("C", category="SKIN", sale_date="2024-04-01")]
-    batch = [sale("A", revenue=7.0, ingested_at=at(2)), sale("D", category="SKIN")]
-    merge(lake, *history, keep="last")
-    refresh(lake)
+# The steps of a merge and a refresh that write, each as the method and the end of the path it writes to.
+WRITING_STEPS = [
+    (Folder, "write_note", "silver_changes/2"),
+    (Table, "append", "silver"),
+    (Table, "overwrite", "silver/_upsert/rows"),
+    (Folder, "write_note", "silver/_upsert/rows/_ready"),
+    (Table, "replace_partitions", "silver"),
+    (Folder, "write_note", "silver/_upsert/rows/_applied"),
+    (Folder, "write_note", "product_monthly/_upsert/rows/_ready"),
+    (Folder, "write_note", "product_monthly/_upsert/rows/_applied"),
+    (Folder, "write_note", "product_monthly/_changes_seen"),
+]
 
-    def mark_or_stop(folder, name, mark=Folder.mark):
-        if name == marker:
+
+def stop_before(patch, owner, method, target):
+    def write_or_stop(self, argument, *more, write=getattr(owner, method), **options):
+        if (self.path if owner is Table else f"{self.uri}/{argument}").endswith(target):
             raise OSError("stopped")
-        mark(folder, name)
+        return write(self, argument, *more, **options)
+
+    patch.setattr(owner, method, write_or_stop)
+
+
+@pytest.mark.parametrize("step", WRITING_STEPS, ids=lambda step: " ".join(step[1:]))
+def test_a_stop_at_any_step_is_made_good_by_the_next_run(lake, monkeypatch, step):
+    history = [sale("A"), sale("B"), sale("C", category="SKIN", sale_date="2024-04-01"), sale("moved")]
+    history.append(sale("early", category="SKIN", sale_date="2024-12-31"))
+    batch = [sale("A", revenue=7.0, ingested_at=at(2)), sale("D", category="SKIN")]
+    batch.append(sale("moved", category="NEW", ingested_at=at(2)))
+    merge(lake, *history, run_date=date(2024, 12, 30), keep="last")
+    refresh(lake)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "mark", mark_or_stop)
+        stop_before(patch, *step)
         merge(lake, *batch, keep="last")
         refresh(lake)
     merge(lake, *batch, keep="last")
@@ -113,6 +135,47 @@ def test_a_stop_at_any_step_is_made_good_by_the_next_run(lake, monkeypatch, mark
     assert_equals_rebuild(lake, history + batch, "last")
 
 
+@pytest.mark.parametrize("step", [(Folder, "write_note", "silver_changes/1"), (Table, "append", "silver")])
+def test_the_very_first_merge_can_be_resumed_too(lake, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_before(patch, *step)
+        merge(lake, sale("A"))
+    merge(lake, sale("A"))
+    assert revenues(lake) == [("A", 1000.0)]
+
+
+def test_ties_across_batches_go_by_the_uncleaned_labels(lake):
+    stored = [sale("A", product="alpha"), sale("B", region=None), sale("C", category="", units_sold=0)]
+    batch = [sale("A", product="BETA"), sale("B", region="WY"), sale("C")]
+    for rows in (stored, batch):
+        merge(lake, *rows)
+    refresh(lake)
+    assert_equals_rebuild(lake, stored + batch, "first")
+
+
+def test_a_batch_too_large_to_broadcast_merges_alike(lake, monkeypatch, settings):
+    monkeypatch.setattr(merging, "_BROADCAST_IDS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = messy_sales(300, seed=12)
+    for start in (0, 1):
+        merge(lake, *rows[start::2])
+    refresh(lake)
+    assert_equals_rebuild(lake, rows, "first")
+
+
+def test_a_refresh_totals_only_the_months_that_changed(spark, lake, monkeypatch):
+    history = [sale(day, sale_date=day) for day in ("2024-01-05", "2024-02-05", "2024-03-05")]
+    stages.build_silver(lake, RUN_DATE, landed=frame(spark, history))
+    stages.build_gold(lake)
+    late = sale("late", sale_date="2024-02-09")
+    merge(lake, late)
+    with monkeypatch.context() as patch:
+        patch.setattr(marts, "tally", tally := Mock(wraps=marts.tally))
+        refresh(lake)
+    assert [[row.sale_month for row in call.args[0].collect()] for call in tally.call_args_list] == [[2, 2]] * 2
+    assert_equals_rebuild(lake, [*history, late], "first")
+
+
 def test_merges_and_full_runs_can_alternate(spark, lake):
     for first_sale in ("A", "X"):
         lake.bronze.overwrite(frame(spark, [sale(first_sale, category=first_sale)]))
@@ -123,21 +186,31 @@ def test_merges_and_full_runs_can_alternate(spark, lake):
 
 
 def test_jobs_refuse_tables_they_would_corrupt(spark, lake):
-    landed = frame(spark, [sale()])
     merge(lake, sale())
     with pytest.raises(ValueError, match="keep='last'"):
         merge(lake, sale(), keep="last")
-    with pytest.raises(ValueError, match="follows a ledger"):
-        incremental.backfill_silver_year(lake, landed, 2024)
 
-    stages.build_silver(lake, RUN_DATE, landed=landed)
-    stages.build_gold(lake)
-    with pytest.raises(ValueError, match="would lose its sales"):
+    with pytest.raises(Exception, match="malformed sale_date"):
+        landed = lake.table("landed", lake.bronze.schema)
+        landed.overwrite(frame(spark, [sale(sale_date="soon")]))
+        stages.build_silver(lake, RUN_DATE, landed=landed.read(), strict_dates=True)
+    with pytest.raises(ValueError, match="no finished build"):
         merge(lake, sale("B"))
-    with pytest.raises(ValueError, match="no finished merge"):
+    with pytest.raises(ValueError, match="no finished build"):
         refresh(lake)
-    with pytest.raises(ValueError, match="built from silver"):
-        incremental.merge_into_product_mart(lake, landed)
+    with pytest.raises(ValueError, match="no finished build"):
+        incremental.backfill_silver_year(lake, frame(spark, [sale()]), 2024)
+
+
+def test_a_backfill_between_merges_reaches_the_marts(spark, lake):
+    rows = [sale("A"), sale("backfilled", sale_date="2024-07-07"), sale("void", units_sold=0)]
+    merge(lake, rows[0])
+    refresh(lake)
+    incremental.backfill_silver_year(lake, frame(spark, rows), 2024, RUN_DATE)
+    repeats = [sale(name, ingested_at=at(2)) for name in ("backfilled", "void", "new")]
+    merge(lake, *repeats)
+    refresh(lake)
+    assert_equals_rebuild(lake, rows + repeats, "first")
 
 
 def test_backfill_replaces_one_year_and_touches_no_other(spark, lake):

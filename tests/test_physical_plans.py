@@ -43,7 +43,7 @@ def test_a_slice_of_silver_prunes_partitions(spark, messy_data):
     ("query", "shuffles"),
     [
         (gold.monthly_revenue_rank, 4),
-        (quality.duplicate_conflicts, 2),
+        (quality.duplicate_conflicts, 1),
         (reports.top_products_monthly, 3),
         (reports.quarterly_rollup, 3),
         (reports.year_over_year, 3),

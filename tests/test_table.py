@@ -4,8 +4,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from tallycast.schemas import DELETED
 from tallycast.sources.scratch import scratch_folder, shared_folder
-from tallycast.sources.table import DELETED, Table
+from tallycast.sources.table import Table
 from tests.samples import data_files, frame
 
 SCHEMA = {"key": "string", "label": "string", "value": "int"}
