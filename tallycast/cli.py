@@ -12,6 +12,7 @@ from tallycast import schemas
 from tallycast.operators import series
 from tallycast.plans import incremental, intake, models, reporting, stages
 from tallycast.plans.run import RETRIES, StageFailed, rebuild
+from tallycast.session import session_builder
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.csv_lines import read_lines
 from tallycast.sources.forecast_files import PublishError
@@ -28,6 +29,7 @@ _OPTIONS = {
     "--raw": dict(help="folder of raw CSV files (default: <root>/raw)"),
     "--multiline": dict(action="store_true", help="allow line breaks inside quoted cells"),
     "--destination": dict(help="storage URI to publish under (default: <root>/published)"),
+    "--generate": dict(type=int, metavar="COUNT", help="first replace <root>/raw with so many invented sales"),
     "--run-id": dict(help="id of a stopped run, whose finished stages are skipped"),
     "--retries": dict(type=int, default=RETRIES, help="retries per stage (default: %(default)s)"),
     "--pause": dict(type=float, default=0.0, help="seconds to wait before a retry"),
@@ -44,9 +46,10 @@ _OPTIONS = {
     "--bookings": dict(help="Parquet table of product, ds and y (default: series come from the product mart)"),
     "--horizon": dict(type=int, default=series.HORIZON, help="months to forecast (default: %(default)s)"),
     "--level": dict(type=float, default=series.LEVEL, help="width of the bounds (default: %(default)s)"),
-    "--product": dict(action="append", help="only this product; may be repeated"),
+    "--product": dict(action="append", help="only this product's series; may be repeated"),
     "--batch": dict(required=True, help="Parquet table of newly landed rows, in the bronze schema"),
-    "--keep": dict(choices=["first", "last"], default="first", help="which copy of a sale wins (default: first)"),
+    "--keep": dict(choices=["first", "last"], default="first", help="copy of a sale that wins, in later merges too"),
+    "--start-keeping": dict(choices=["first", "last"], help="copy of a sale that wins, if the stream starts silver"),
     "--year": dict(type=int, required=True, help="sale year to replace"),
     "--output": dict(help="new folder for the result as CSV (default: print the first rows)"),
     "--every": dict(help="keep running, with a batch at this interval, such as '5 minutes' (default: catch up, stop)"),
@@ -57,8 +60,8 @@ _OPTIONS = {
 
 def _run(lake: Lake, args: Namespace) -> None:
     """Rebuild every layer from the raw files, forecast and publish."""
-    settings = {name: getattr(args, name) for name in ("raw", "multiline", "keep", "run_id", "retries", "pause")}
-    rebuild(lake, args.run_date, destination=_destination(lake, args), **settings)
+    names = ("generate", "raw", "multiline", "keep", "run_id", "retries", "pause")
+    rebuild(lake, args.run_date, destination=_destination(lake, args), **{name: getattr(args, name) for name in names})
 
 
 def _generate(lake: Lake, args: Namespace) -> None:
@@ -106,12 +109,12 @@ def _publish(lake: Lake, args: Namespace) -> None:
 def _merge(lake: Lake, args: Namespace) -> None:
     """Merge a batch into silver and refresh both marts."""
     batch = Table(lake.spark, args.batch, schemas.BRONZE).read()
-    incremental.merge_into_silver(lake, batch, args.run_date, keep=args.keep)
+    incremental.merge_into_silver(lake, batch, args.run_date)
     _refresh(lake, args)
 
 
 def _refresh(lake: Lake, _: Namespace) -> None:
-    """Bring both marts up to date with the merges into silver."""
+    """Bring both marts up to date with silver, totalling only the months that changed."""
     incremental.refresh_product_mart(lake)
     incremental.refresh_team_mart(lake)
 
@@ -140,7 +143,8 @@ def _export_mart(lake: Lake, _: Namespace) -> None:
 def _report(lake: Lake, args: Namespace) -> None:
     """Compute a report from the stored layers."""
     catalog = Table(lake.spark, args.catalog or lake.uri("catalog"), schemas.CATALOG)
-    sources = reporting.ReportSources(lake, lambda: _history(lake, args), catalog.read, args.run_date or date.today())
+    run_date = args.run_date or date.today()
+    sources = reporting.ReportSources(lake, lambda: _chosen(_history(lake, args), args), catalog.read, run_date)
     _emit(reporting.REPORTS[args.report](sources), args)
 
 
@@ -151,8 +155,7 @@ def _train(lake: Lake, args: Namespace) -> None:
 
 def _score(lake: Lake, args: Namespace) -> None:
     """Forecast from the stored models, without the history."""
-    forecast = models.score_models(lake, args.horizon, args.level)
-    _emit(series.select_series(forecast, args.product) if args.product else forecast, args)
+    _emit(_chosen(models.score_models(lake, args.horizon, args.level), args), args)
 
 
 def _backtest(lake: Lake, args: Namespace) -> None:
@@ -173,7 +176,7 @@ def _stream(lake: Lake, args: Namespace) -> None:
         query = jobs.monitor_quality(lake, lake.bronze.read_stream(), every=args.every)
     else:
         maintain = jobs.maintain_silver if args.table == "silver" else jobs.maintain_product_mart
-        query = maintain(lake, lake.bronze.read_stream(), args.run_date, keep=args.keep, every=args.every)
+        query = maintain(lake, lake.bronze.read_stream(), args.run_date, keep=args.start_keeping, every=args.every)
     query.awaitTermination()
 
 
@@ -187,6 +190,10 @@ def _history(lake: Lake, args: Namespace) -> DataFrame:
     return series.from_mart(lake.product_monthly.read())
 
 
+def _chosen(rows: DataFrame, args: Namespace) -> DataFrame:
+    return series.select_series(rows, args.product) if args.product else rows
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         write_csv(result, args.output, replace=False)
@@ -195,24 +202,24 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], str]] = {
-    "run": (_run, "--run-date --raw --multiline --keep --destination --run-id --retries --pause"),
+    "run": (_run, "--run-date --generate --raw --multiline --keep --destination --run-id --retries --pause"),
     "generate": (_generate, "--count --seed --catalog --examples"),
     "bronze": (_bronze, "--raw --multiline --on-fault"),
     "silver": (_silver, "--run-date --keep --strict-dates"),
     "gold": (_gold, ""),
     "forecast": (_forecast, "--bookings --horizon --level"),
     "publish": (_publish, "--destination"),
-    "merge": (_merge, "--batch --keep --run-date"),
+    "merge": (_merge, "--batch --run-date"),
     "refresh": (_refresh, ""),
     "backfill": (_backfill, "--year --run-date"),
     "audit": (_audit, "--run-date"),
     "accounts": (_accounts, ""),
     "export-mart": (_export_mart, ""),
-    "report": (_report, "report --run-date --bookings --catalog --output"),
+    "report": (_report, "report --run-date --bookings --product --catalog --output"),
     "train": (_train, "--bookings"),
     "score": (_score, "--horizon --level --product --output"),
     "backtest": (_backtest, "--bookings --horizon --level"),
-    "stream": (_stream, "table --every --raw --multiline --bookings --keep --run-date"),
+    "stream": (_stream, "table --every --raw --multiline --bookings --start-keeping --run-date"),
 }
 
 
@@ -235,10 +242,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallycast").setLevel(logging.INFO)
 
     borrowed = SparkSession.getActiveSession()
-    spark = borrowed or SparkSession.builder.appName(f"tallycast {args.command}").getOrCreate()
+    spark = borrowed or session_builder(args.command).getOrCreate()
     try:
         args.job(Lake(spark, args.root), args)
-    except (StageFailed, intake.RefusedFiles, PublishError) as failure:
+    except (StageFailed, intake.RefusedFiles, incremental.SilverMismatch, PublishError) as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
     finally:

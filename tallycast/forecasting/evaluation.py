@@ -1,19 +1,19 @@
-"""How the default forecaster fares against held-out, past and newly closed months."""
+"""How the forecasts fare against held-out, past and newly closed months, and against each other."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting import additive, fitting
+from tallycast.forecasting import additive, fitting, linear
 from tallycast.forecasting.per_series import pack
 from tallycast.functions import money
 from tallycast.operators.series import HORIZON, LEVEL, PRODUCT, Keys
 from tallycast.schemas import ESTIMATES
 
 
-def _outside_bounds() -> Column:
-    return ~F.col("actual_revenue").between(F.col("lower_bound"), F.col("upper_bound"))
+def _outside_bounds(figure: str = "actual_revenue") -> Column:
+    return ~F.col(figure).between(F.col("lower_bound"), F.col("upper_bound"))
 
 
 def holdout_forecast(
@@ -53,6 +53,33 @@ def holdout_accuracy(trials: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
     )
 
 
+def compare_models(series: DataFrame, keys: Keys = PRODUCT, holdout: int = HORIZON, level: float = LEVEL) -> DataFrame:
+    """The :func:`holdout_accuracy` of each ``model`` on the same months, to show which suits a series better."""
+    by_additive, by_linear = (
+        holdout_accuracy(backtest(series, keys, holdout, level), keys).select(F.lit(model).alias("model"), "*")
+        for model, backtest in (("additive", holdout_forecast), ("linear", linear.holdout_forecast))
+    )
+    return by_additive.unionByName(by_linear)
+
+
+def revisions(earlier: DataFrame, later: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
+    """How the forecast moved between two runs, for the months that lie in the future for both.
+
+    ``outside_bounds`` tells that the new forecast has left the earlier one's bounds; it is null if there were none.
+    """
+    revised = F.col("revised_revenue")
+    later = later.where("is_future").select(*keys, "date", F.col("forecasted_revenue").alias("revised_revenue"))
+    both = earlier.where("is_future").join(later, [*keys, "date"])
+    return both.select(
+        *keys,
+        "date",
+        *ESTIMATES,
+        revised,
+        money.from_cents(money.cents(revised) - money.cents("forecasted_revenue")).alias("revision"),
+        _outside_bounds("revised_revenue").alias("outside_bounds"),
+    )
+
+
 def anomalies(series: DataFrame, keys: Keys = PRODUCT, level: float = LEVEL, min_history: int = 24) -> DataFrame:
     """Every observed month of the longer series, with ``is_anomaly`` where it lies outside the model's bounds."""
     models = fitting.fit_packed(pack(series, keys).where(F.size("months") >= min_history))

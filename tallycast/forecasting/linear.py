@@ -11,10 +11,14 @@ from tallycast.functions import money
 from tallycast.functions.dates import month_from_number, month_number
 from tallycast.functions.student_t import t_critical
 from tallycast.operators.series import HORIZON, LEVEL, PRODUCT, Keys, extend, usable_bookings
+from tallycast.schemas import ESTIMATES
 
 # Twelve levels and a slope leave one degree of freedom at this length.
 _MIN_MONTHS_FOR_LEVELS = 14
 
+# Running sums count time from January 2020. Any origin gives the same line, but a near one keeps large sums exact.
+_TIME_ORIGIN = 2020 * 12
+
 
 def _with_fit(rows: DataFrame, keys: Keys) -> DataFrame:
     """Add the fit to every row. Rows with a null ``y`` are predicted but don't count."""
@@ -23,7 +27,8 @@ def _with_fit(rows: DataFrame, keys: Keys) -> DataFrame:
     observed, month = F.isnotnull("y"), month_number("ds")
     months_of_year = F.size(F.collect_set(F.when(observed, F.month("ds"))).over(whole))
     observed_months = F.count("y").over(whole)
-    offset, degrees = F.col("t") - F.col("level_t"), F.col("observed_months") - F.when(F.col("seasonal"), 13).otherwise(2)
+    offset = F.col("t") - F.col("level_t")
+    degrees = F.col("observed_months") - F.when(F.col("seasonal"), 13).otherwise(2)
     spread = F.sum(F.when(observed, offset * offset)).over(whole)
     slope = F.try_divide(F.sum(offset * (F.col("y") - F.col("level_y"))).over(whole), spread)
     squared_error = F.sum((F.col("y") - F.col("fitted")) ** 2).over(whole)
@@ -77,15 +82,22 @@ def fit(series: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
 
 def forecast(series: DataFrame, keys: Keys = PRODUCT, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
     """The unrounded values of :func:`fit` for observed and future months, with classical prediction intervals."""
-    margin = t_critical("degrees", level) * F.col("residual_sd") * F.sqrt(1 + F.col("leverage"))
-    return _with_fit(extend(series, keys, horizon), keys).select(
-        *keys,
-        F.col("ds").alias("date"),
-        "is_future",
-        F.col("fitted").alias("forecasted_revenue"),
-        (F.col("fitted") - margin).alias("lower_bound"),
-        (F.col("fitted") + margin).alias("upper_bound"),
-    )
+    rows = _with_fit(extend(series, keys, horizon), keys)
+    return rows.select(*keys, F.col("ds").alias("date"), "is_future", *_estimates(level))
+
+
+def holdout_forecast(
+    series: DataFrame, keys: Keys = PRODUCT, holdout: int = HORIZON, level: float = LEVEL, min_history: int = 24
+) -> DataFrame:
+    """The rows of :func:`tallycast.forecasting.evaluation.holdout_forecast`, forecast by this model."""
+    whole = Window.partitionBy(*keys)
+    is_training = F.col("ds") <= F.add_months(F.max("ds").over(whole), -holdout)
+    rows = series.withColumns({"actual_revenue": F.col("y"), "y": F.when(is_training, F.col("y"))})
+    last_value = F.max_by("y", F.when(F.isnotnull("y"), F.col("ds")))
+    rows = rows.withColumns({"last_value": last_value.over(whole), "trained": F.count("y").over(whole)})
+    trials = _with_fit(rows.where(F.col("trained") >= max(min_history, 1)), keys).where(F.isnull("y"))
+    trials = trials.select(*keys, F.col("ds").alias("date"), "actual_revenue", "last_value", *_estimates(level))
+    return trials.select(*keys, "date", *money.rounded("actual_revenue", "last_value", *ESTIMATES))
 
 
 def rolling_origin_errors(
@@ -149,7 +161,7 @@ def running_trends(bookings: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
         .agg(
             F.collect_set(month).alias("months"),
             money.subtotal("y").alias("plain"),
-            money.subtotal("y", weight=month).alias("timed"),
+            money.subtotal("y", weight=month - _TIME_ORIGIN).alias("timed"),
         )
         .withColumns({"count": F.size("months"), "last": F.array_max("months")})
     )
@@ -161,8 +173,9 @@ def running_trends(bookings: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
     mean_t = over_months(1) / count
     sum_y = money.amount_of("plain")
     # Moving the origin of time to the last month while the sums are still whole numbers avoids cancellation.
+    shift = last - _TIME_ORIGIN
     sum_ty = money.amount_of(
-        F.struct(*((F.col("timed")[part] - last * F.col("plain")[part]).alias(part) for part in money.PARTS))
+        F.struct(*((F.col("timed")[part] - shift * F.col("plain")[part]).alias(part) for part in money.PARTS))
     )
     slope = F.zeroifnull(F.try_divide(sum_ty - mean_t * sum_y, over_months(2) - count * mean_t**2))
     return sums.select(
@@ -174,5 +187,11 @@ def running_trends(bookings: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
     )
 
 
+def _estimates(level: float) -> list[Column]:
+    fitted = F.col("fitted")
+    margin = t_critical("degrees", level) * F.col("residual_sd") * F.sqrt(1 + F.col("leverage"))
+    return [figure.alias(name) for figure, name in zip((fitted, fitted - margin, fitted + margin), ESTIMATES)]
+
+
 def _mean_absolute(error: Column) -> Column:
     return F.avg(F.abs(error))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import money
-from tallycast.functions.dates import month_number, utc_day
+from tallycast.functions.dates import month_from_number, month_number, utc_day
 from tallycast.operators import cleaning, marts
 from tallycast.operators.series import HORIZON
 from tallycast.schemas import MONTH, PRODUCT_GRAIN, TEAM_GRAIN
@@ -93,6 +93,48 @@ def arrival_delays(sales: DataFrame) -> DataFrame:
     )
 
 
+def nowcast(sales: DataFrame, closed_month: date) -> DataFrame:
+    """Estimate what each month and data source will total once its late sales are in, as of a month's close.
+
+    ``completeness`` is the share of a month's final revenue that has usually landed at its ``age_months``, and
+    ``expected_revenue`` is ``reported_revenue`` divided by it. This is the chain-ladder method: the share that lands
+    with a given delay is learned from the months old enough to show that delay. Summing revenue once by delay and once
+    by age lets running sums stand in for the triangle of all months and delays.
+    """
+    closed, sold = month_number(F.lit(closed_month)), month_number("sale_date")
+    delay = F.greatest(month_number(utc_day("ingested_at")) - sold, F.lit(0))
+    known = sales.withColumns({"delay": delay, "age": closed - sold}).where("delay <= age")
+    cells = known.groupBy("subject_area", "delay", "age").agg(money.subtotal("revenue").alias("revenue"))
+
+    def revenue_by(measure: str) -> Column:
+        return F.when(F.col("measure") == measure, F.col("revenue"))
+
+    steps = (
+        cells.unpivot(["subject_area", "revenue"], ["delay", "age"], "measure", "age_months")
+        .groupBy("subject_area", "age_months")
+        .agg(
+            *(F.zeroifnull(F.sum(revenue_by(name)["cents"])).alias(f"cents_of_{name}") for name in ("delay", "age")),
+            money.total_of_subtotals(revenue_by("age")).alias("reported_revenue"),
+        )
+    )
+    source, arriving, too_young = Window.partitionBy("subject_area"), F.col("cents_of_delay"), F.col("cents_of_age")
+    landed_by_now = F.sum(arriving - too_young).over(source.orderBy("age_months")) + too_young
+    later_steps = source.orderBy(F.desc("age_months")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        steps.withColumn("landed_earlier", 1 - F.try_divide(arriving, landed_by_now))
+        .withColumn("completeness", F.coalesce(F.product("landed_earlier").over(later_steps), F.lit(1.0)))
+        .where(F.isnotnull("reported_revenue"))
+        .select(
+            "subject_area",
+            month_from_number(closed - F.col("age_months")).alias("month"),
+            "age_months",
+            "reported_revenue",
+            "completeness",
+            money.round_cents(F.try_divide("reported_revenue", "completeness")).alias("expected_revenue"),
+        )
+    )
+
+
 def restatements(landed: DataFrame, deliveries: DataFrame, run_date: date | None = None) -> DataFrame:
     """The monthly product figures that change when ``deliveries`` are cleaned together with ``landed``.
 

@@ -27,19 +27,18 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     per filter that reads a cell.
     """
     line = F.col("line_text")
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    by_pattern = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), _unquoted)
     cells = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
     return lines.select(*CSV_LINES, F.explode(F.array(cells)).alias("cells")).select(
         *CSV_LINES,
-        *(_cell_text(F.get("cells", place)).alias(name) for place, name in enumerate(RAW_SALES)),
+        *(F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(RAW_SALES)),
         F.size("cells").alias("width"),
     )
 
 
-def _cell_text(cell: Column) -> Column:
+def _unquoted(cell: Column) -> Column:
     inside_quotes = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(cell.isin("", '""'), None).when(is_quoted, inside_quotes).otherwise(cell)
+    return F.when(cell.startswith('"') & cell.endswith('"'), inside_quotes).otherwise(cell)
 
 
 def _fault() -> Column:

@@ -101,4 +101,5 @@ def _holders(stored: DataFrame, batch: DataFrame, due: DataFrame) -> DataFrame:
 
     hashes = offered.select(F.xxhash64("record_id").alias("id_hash"))
     hashes = F.broadcast(hashes) if size <= _BROADCAST_IDS else hashes.distinct()
-    return index.join(hashes, F.xxhash64("record_id") == F.col("id_hash"), "left_semi")
+    # Partitioned like the challengers, so that those needn't be shuffled again.
+    return index.join(hashes, F.xxhash64("record_id") == F.col("id_hash"), "left_semi").repartition("record_id")

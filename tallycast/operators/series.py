@@ -15,6 +15,7 @@ from tallycast.functions.dates import month_number, month_start
 Keys = Sequence[str]
 
 PRODUCT: Keys = ("product",)
+TEAM: Keys = ("sales_team", "category")
 
 # Months to forecast, and the probability that the bounds are meant to hold.
 HORIZON = 6

@@ -22,23 +22,28 @@ from tallycast.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep = "first") -> None:
+class SilverMismatch(ValueError):
+    """Silver is not in the state that the job needs. Nothing was changed."""
+
+
+def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None, *, keep: Keep | None = None) -> None:
     """Merge landed rows into silver, which then equals a cleaning of all its input so far on the run date.
 
     With ``keep="first"`` repeats of a sale are ignored. With ``keep="last"`` they are corrections: a later copy
-    replaces the sale, or deletes it if it fails the value rules. Silver must have been built by the same rule, or
-    not at all. Run dates must not go backwards.
+    replaces the sale, or deletes it if it fails the value rules. The rule is fixed when silver is built, which is the
+    default here; the first merge into an empty lake builds it. Run dates must not go backwards.
     """
     copies = lake.kept_copies
     if not copies.exists() and not lake.silver_changes.latest():
-        lake.set_keep_rule(keep)
+        lake.set_keep_rule(keep or "first")
         lake.silver_changes.announce()
-        copies.append(merging.kept_copies(complete_rows(batch), run_date, keep))
+        copies.append(merging.kept_copies(complete_rows(batch), run_date, lake.keep_rule()))
         return
-    if _open_silver(lake) != keep:
-        raise ValueError(f"{copies.path} was not built with keep={keep!r}")
+    rule = _open_silver(lake)
+    if keep not in (None, rule):
+        raise SilverMismatch(f"{copies.path} was built with keep={rule!r}; rebuild it to merge with keep={keep!r}")
 
-    changes = materialise(merging.changes(copies.read(), batch, run_date, keep))
+    changes = materialise(merging.changes(copies.read(), batch, run_date, rule))
     changed_months = F.collect_set(F.when(F.col("status") == merging.CLEAN, month_start()))
     touched = (
         changes.groupBy(F.struct(*copies.partition_by).alias("partition"))
@@ -88,7 +93,7 @@ def _open_silver(lake: Lake) -> Keep:
     """Finish a rewrite of silver that was interrupted, and return the rule by which it keeps copies."""
     keep = lake.keep_rule()
     if not keep:
-        raise ValueError(f"{lake.silver.path} has no finished build; run the silver stage first")
+        raise SilverMismatch(f"{lake.silver.path} has no finished build; run the silver stage first")
     lake.kept_copies.recover()
     return keep
 

@@ -81,6 +81,7 @@ REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
     "catalog-mismatches": lambda read: catalog.catalog_mismatches(read.sales(), read.catalog()),
     "reconciliation": lambda read: audit.reconcile_marts(read.sales(), *read.marts()),
     "arrival-delays": lambda read: audit.arrival_delays(read.sales()),
+    "nowcast": lambda read: audit.nowcast(read.sales(), read.run_date),
     "mart-preview": lambda read: marts.preview_marts(*read.marts()),
     "top-products": lambda read: reports.top_products(read.sales()),
     "teams": lambda read: reports.team_standings(read.sales()),
@@ -104,6 +105,8 @@ REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
     "forecast-tail": lambda read: additive.forecast_tail(read.history()),
     "components": lambda read: additive.components(read.history()),
     "simulated-bounds": lambda read: simulation.forecast(read.history()),
+    "model-comparison": lambda read: evaluation.compare_models(read.history()),
+    "team-forecast": lambda read: additive.forecast(series.from_mart(read.marts()[1], series.TEAM), series.TEAM),
     "anomalies": lambda read: evaluation.anomalies(read.history()),
     "versus-actual": lambda read: evaluation.versus_actual(read.forecast(), read.sales(), read.run_date),
     "plan": lambda read: hierarchy.bottom_up_plan(series.from_sales(read.sales(), hierarchy.LEVELS), read.run_date),

@@ -18,6 +18,7 @@ from tallycast.operators.cleaning import Keep
 from tallycast.plans import stages
 from tallycast.sources.folders import Folder
 from tallycast.sources.lake import Lake
+from tallycast.sources.synthetic import starter_inputs
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +81,7 @@ def rebuild(
     lake: Lake,
     run_date: date | None = None,
     *,
+    generate: int | None = None,
     raw: str | None = None,
     multiline: bool = False,
     landed: DataFrame | None = None,
@@ -92,10 +94,15 @@ def rebuild(
     """Rebuild every layer in place as of the run date, by default today, and publish if there is a ``destination``.
 
     The run starts from the CSV files in ``raw``, by default the lake's own folder, or from rows that have already
-    ``landed`` in a table. Giving the ``run_id`` of a run that stopped skips the stages it finished.
+    ``landed`` in a table. For a trial, ``generate`` first fills the lake's folder with so many invented sales. Giving
+    the ``run_id`` of a run that stopped skips the stages it finished.
     """
+    if sum(source is not None for source in (generate, raw, landed)) > 1:
+        raise ValueError("give at most one of generate, raw and landed")
     run_date = run_date or date.today()
     steps = {}
+    if generate is not None:
+        steps["raw"] = partial(stages.generate_raw, lake, generate, *starter_inputs(lake.spark))
     if landed is None:
         steps["bronze"] = partial(stages.ingest_bronze, lake, raw, multiline=multiline)
     steps["silver"] = partial(stages.build_silver, lake, run_date, landed=landed, keep=keep)

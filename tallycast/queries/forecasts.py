@@ -1,14 +1,17 @@
 """Forecasts by the default model: exported, published, explained, stored and put to the test."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.forecasting import additive, evaluation, fitting, hierarchy, simulation
 from tallycast.functions.dates import month_from_number
-from tallycast.operators import series
+from tallycast.operators import marts, series
 from tallycast.operators.cleaning import clean_sales
 from tallycast.plans import models, stages
 from tallycast.queries import inputs
+from tallycast.schemas import PRODUCT_GRAIN, TEAM_GRAIN
 from tallycast.sources.forecast_files import compare_copies, read_forecast
 
 
@@ -84,6 +87,11 @@ def forecast_holdout_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.holdout_accuracy(evaluation.holdout_forecast(inputs.portfolio_series(spark, sf_dir)))
 
 
+def forecast_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The default and the linear model's errors and coverage on the same held-out months, per product and overall."""
+    return evaluation.compare_models(inputs.portfolio_series(spark, sf_dir))
+
+
 def history_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The past months of every longer series, flagged where revenue fell outside the model's 95% bounds."""
     return evaluation.anomalies(inputs.portfolio_series(spark, sf_dir))
@@ -96,6 +104,12 @@ def product_region_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return additive.forecast(regional, keys).drop("is_future")
 
 
+def team_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Six months of revenue for every sales team in every category, from the team mart, as a basis for targets."""
+    mart = marts.team_monthly(marts.tally(inputs.year_end_sales(spark, sf_dir), TEAM_GRAIN))
+    return additive.forecast(series.from_mart(mart, series.TEAM), series.TEAM)
+
+
 def coherent_category_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A plan for the first half of the new year in which products add up to categories, and those to the total."""
     pairs = series.from_sales(inputs.year_end_sales(spark, sf_dir), hierarchy.LEVELS)
@@ -108,3 +122,14 @@ def forecast_versus_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
     needed = ["product", "sale_year", "sale_month", "revenue"]
     sales = clean_sales(inputs.all_landed(spark, sf_dir), inputs.JANUARY_END, columns=needed)
     return evaluation.versus_actual(stored, sales, inputs.JANUARY_END)
+
+
+def forecast_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How January's new and late sales moved each product's forecast for the months that are still ahead."""
+    at_year_end = _forecast_as_of(inputs.read(spark, sf_dir, "landed_sales"), inputs.YEAR_END)
+    return evaluation.revisions(at_year_end, _forecast_as_of(inputs.all_landed(spark, sf_dir), inputs.JANUARY_END))
+
+
+def _forecast_as_of(landed: DataFrame, run_date: date) -> DataFrame:
+    sales = clean_sales(landed, run_date, columns=[*PRODUCT_GRAIN, "units_sold", "revenue", "avg_unit_price"])
+    return additive.forecast(series.from_mart(marts.product_totals(marts.tally(sales, PRODUCT_GRAIN))))

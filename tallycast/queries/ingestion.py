@@ -51,7 +51,8 @@ def synthetic_sales_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write as many invented sales as have landed, with the real catalog and labels, and return the raw files' rows."""
     lake, landed = inputs.new_lake(spark), inputs.read(spark, sf_dir, "landed_sales")
     stages.generate_raw(lake, landed.count(), inputs.read(spark, sf_dir, "product_catalog"), landed, seed=42)
-    return read_csv(spark, lake.raw, RAW_SALES)
+    # No generated value is null, so an empty cell is a catalog name that is empty.
+    return read_csv(spark, lake.raw, RAW_SALES).fillna("")
 
 
 def catalog_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ def arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.arrival_delays(inputs.year_end_sales(spark, sf_dir))
 
 
+def late_sales_nowcast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each month's revenue should come to, per data source, once the sales still on their way have landed."""
+    return audit.nowcast(inputs.year_end_sales(spark, sf_dir), inputs.YEAR_END)
+
+
 def mart_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product figures of closed months that January's late deliveries change."""
     landed, deliveries = inputs.read(spark, sf_dir, "landed_sales"), inputs.read(spark, sf_dir, "daily_deliveries")

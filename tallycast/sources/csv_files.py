@@ -41,7 +41,11 @@ def write_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> None:
     writer.csv(folder, mode="overwrite" if replace else "error", header=True, lineSep="\n")
 
 
+def read_cells(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """The cells that :func:`write_csv` wrote, as text. Empty ones are null."""
+    return spark.read.options(**DIALECT).schema(text_ddl(schema)).csv(folder, header=True, multiLine=True, lineSep="\n")
+
+
 def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty text changes: it comes back null."""
-    reader = spark.read.options(**DIALECT).schema(text_ddl(schema))
-    return reader.csv(folder, header=True, multiLine=True, lineSep="\n").select(typed_cells(schema))
+    return read_cells(spark, folder, schema).select(typed_cells(schema))

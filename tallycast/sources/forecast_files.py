@@ -1,10 +1,10 @@
 """The forecast export, and its publication to a store that other systems read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.schemas import FORECAST
-from tallycast.sources.csv_files import read_csv, write_csv
+from tallycast.sources.csv_files import read_cells, read_csv, write_csv
 
 # Where consumers expect the forecast, below the destination URI.
 PUBLISHED_KEY = "outputs/sales_forecast.csv"
@@ -38,13 +38,18 @@ def publish_forecast(spark: SparkSession, export: str, destination: str) -> str:
     target = published_uri(destination)
     if target == export.rstrip("/"):
         raise ValueError(f"the export already is the published copy: {target}")
-    exported = read_forecast(spark, export)
-    write_forecast(exported, target)
-    if not compare_copies(exported, read_forecast(spark, target)).where("differing_rows > 0").isEmpty():
+    sent = Observation()
+    write_forecast(read_cells(spark, export, FORECAST).observe(sent, *_fingerprint()), target)
+    if read_cells(spark, target, FORECAST).select(_fingerprint()).first().asDict() != sent.get:
         raise PublishError(f"{target} differs from {export}")
     return target
 
 
+def _fingerprint() -> list[Column]:
+    """Aggregates that agree for the same rows in any order, so that two copies are compared without a shuffle."""
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*FORECAST).cast("decimal(28)")).alias("checksum")]
+
+
 def compare_copies(exported: DataFrame, published: DataFrame) -> DataFrame:
     """Per product: the published rows, their first and last date, and the rows found on one side only."""
     is_published = F.col("is_published")

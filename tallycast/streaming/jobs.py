@@ -36,7 +36,7 @@ def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> Strea
 
 
 def maintain_silver(
-    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep = "first", every: str | None = None
+    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of landed rows into silver. Without a run date, every batch uses its own day."""
     merge = partial(incremental.merge_into_silver, lake, run_date=run_date, keep=keep)
@@ -44,7 +44,7 @@ def maintain_silver(
 
 
 def maintain_product_mart(
-    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep = "first", every: str | None = None
+    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Take the place of :func:`maintain_silver`, and also upsert the months that each batch changes into the mart."""
 

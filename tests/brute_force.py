@@ -26,10 +26,10 @@ def waves(months: np.ndarray) -> list[np.ndarray]:
     return [wave(2 * np.pi * (months % 12) / period) for period in (12, 6, 4) for wave in (np.sin, np.cos)]
 
 
-def linear_forecast(months: np.ndarray, values: np.ndarray) -> dict[int, tuple]:
+def linear_forecast(months: np.ndarray, values: np.ndarray, horizon: int = 6) -> dict[int, tuple]:
     """Estimate and 95% prediction bounds by month, from the textbook matrix formulas."""
     seasonal = len(months) >= 14 and len(set(months % 12)) == 12
-    wanted = np.concatenate([months, months[-1] + np.arange(1, 7)])
+    wanted = np.concatenate([months, months[-1] + np.arange(1, horizon + 1)])
     levels = np.eye(12)[wanted % 12] if seasonal else np.ones((len(wanted), 1))
     rows = np.column_stack([levels, (wanted - months[-1]) * (len(months) > 1)])
     design = rows[: len(months)]

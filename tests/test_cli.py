@@ -1,5 +1,6 @@
 """Every command, on one small generated lake."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,8 @@ def test_side_jobs(built, capsys):
         run(built, command)
     run(built, "score --horizon 2", "--product", "NEUROLOGY A")
     assert capsys.readouterr().out.count("NEUROLOGY") == 2
+    run(built, "report forecast-tail", "--product", "NEUROLOGY A")
+    assert capsys.readouterr().out.count("NEUROLOGY") == 8
     assert dict(built.row_counts.read().collect())["forecast"] == 8 * 30
     assert built.account_monthly.read().select("account_id").distinct().count() == 200
 
@@ -81,6 +84,20 @@ def test_streams_feed_each_other(spark, delivered):
     assert delivered.running_trends.read().count() == 1
 
 
+def test_a_trial_run_generates_its_own_input_and_merges_follow_its_rule(spark, lake):
+    run(lake, "run --generate 50 --keep last")
+    landed = lake.bronze.read().toArrow().to_pylist()
+    cancellation = landed[0] | {"revenue": 0.0, "ingested_at": landed[0]["ingested_at"] + timedelta(hours=1)}
+    frame(spark, [cancellation]).write.parquet(lake.uri("batch"))
+    run(lake, "merge", "--batch", lake.uri("batch"))
+    assert (len(landed), lake.silver.read().count()) == (50, 49)
+
+
+def test_a_refresh_without_silver_exits_with_a_plain_message(lake, caplog):
+    assert main(["refresh", "--root", lake.root.uri]) == 1
+    assert "run the silver stage first" in caplog.text
+
+
 def test_a_failed_run_exits_with_an_error_that_names_the_stage(lake, caplog):
     assert main(["run", "--retries", "0", "--root", lake.root.uri]) == 1
     assert "stage 'bronze' failed" in caplog.text

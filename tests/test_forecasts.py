@@ -9,7 +9,7 @@ from tallycast import schemas
 from tallycast.forecasting import additive, evaluation, hierarchy, simulation
 from tallycast.operators import series
 from tallycast.plans import models
-from tallycast.queries import forecasts, inputs
+from tallycast.queries import forecasts, gold_sql, inputs, runs_sql
 from tallycast.queries.series import monthly_series
 from tallycast.queries.streams_sql import STREAMED_SILVER
 from tests import brute_force
@@ -106,6 +106,48 @@ def test_regional_forecast_is_lawful(spark, data):
     assert_lawful(forecast, histories_of(regional, "region"))
 
 
+def mart_series(spark, mart_sql, keys, data):
+    sql = f"""SELECT {keys}, make_date(sale_year, sale_month, 1) AS ds, sum(round(total_revenue * 100)) / 100 AS y
+              FROM ({mart_sql}) GROUP BY ALL"""
+    return spark.createDataFrame(run_sql(sql, data))
+
+
+def test_team_forecast_is_lawful(spark, data):
+    teams = mart_series(spark, gold_sql.TEAM_MART, "sales_team AS product, coalesce(category, '') AS category", data)
+    forecast = forecasts.team_forecast(spark, data).withColumnRenamed("sales_team", "product")
+    assert_lawful(by_product(forecast, "category"), histories_of(teams, "category"))
+
+
+def test_revisions_compare_the_forecasts_of_both_runs(spark, data):
+    def future_of(mart_sql):
+        future = additive.forecast(mart_series(spark, mart_sql, "product", data)).where("is_future")
+        return {(row.product, row.date): row[-3:] for row in future.collect()}
+
+    earlier, later = future_of(gold_sql.PRODUCT_MART), future_of(runs_sql.PRODUCT_MEASURES_AFTER_JANUARY)
+    rows = forecasts.forecast_revisions(spark, data).collect()
+    assert sorted(row[:2] for row in rows) == sorted(earlier.keys() & later.keys())
+    for row in rows:
+        (estimate, lower, upper), revised = earlier[row[:2]], later[row[:2]][0]
+        outside = None if lower is None else not lower <= revised <= upper
+        assert row[2:] == (estimate, lower, upper, revised, round(revised - estimate, 2), outside)
+
+
+def test_both_models_are_scored_on_the_same_months(spark, data):
+    comparison = forecasts.forecast_model_comparison(spark, data)
+    by_default = comparison.where("model = 'additive'").drop("model")
+    assert_same_rows(by_default, forecasts.forecast_holdout_accuracy(spark, data), tolerance=1e-6)
+
+    expected = {}
+    for product, (months, values) in portfolio(data).items():
+        if (trained := (months <= months[-1] - 6).sum()) >= 24:
+            line = brute_force.linear_forecast(months[:trained], values[:trained], months[-1] - months[trained - 1])
+            errors = [abs(line[month][0] - value) for month, value in zip(months[trained:], values[trained:])]
+            naive_error = np.abs(values[trained:] - values[trained - 1]).mean()
+            expected[product] = pytest.approx((len(errors), np.mean(errors), naive_error), abs=0.0101)
+    by_line = comparison.where("model = 'linear' AND NOT is_overall").collect()
+    assert {row.product: (row.trials, row.model_mae, row.last_value_mae) for row in by_line} == expected
+
+
 def test_tail_stored_models_and_components_agree_with_the_export(spark, data):
     export = by_product(forecasts.many_series_forecast(spark, data))
     tails = by_product(forecasts.forecast_tail(spark, data))
