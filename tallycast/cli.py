@@ -29,7 +29,7 @@ _OPTIONS = {
     "--raw": dict(help="folder of raw CSV files (default: <root>/raw)"),
     "--multiline": dict(action="store_true", help="allow line breaks inside quoted cells"),
     "--destination": dict(help="storage URI to publish under (default: <root>/published)"),
-    "--generate": dict(type=int, metavar="COUNT", help="first replace <root>/raw with so many invented sales"),
+    "--generate": dict(type=int, metavar="COUNT", help="first fill <root>/raw with so many invented sales"),
     "--run-id": dict(help="id of a stopped run, whose finished stages are skipped"),
     "--retries": dict(type=int, default=RETRIES, help="retries per stage (default: %(default)s)"),
     "--pause": dict(type=float, default=0.0, help="seconds to wait before a retry"),
@@ -49,7 +49,6 @@ _OPTIONS = {
     "--product": dict(action="append", help="only this product's series; may be repeated"),
     "--batch": dict(required=True, help="Parquet table of newly landed rows, in the bronze schema"),
     "--keep": dict(choices=["first", "last"], default="first", help="copy of a sale that wins, in later merges too"),
-    "--start-keeping": dict(choices=["first", "last"], help="copy of a sale that wins, if the stream starts silver"),
     "--year": dict(type=int, required=True, help="sale year to replace"),
     "--output": dict(help="new folder for the result as CSV (default: print the first rows)"),
     "--every": dict(help="keep running, with a batch at this interval, such as '5 minutes' (default: catch up, stop)"),
@@ -65,7 +64,7 @@ def _run(lake: Lake, args: Namespace) -> None:
 
 
 def _generate(lake: Lake, args: Namespace) -> None:
-    """Replace the raw files with invented sales."""
+    """Write invented sales as the raw files, in place of those generated before."""
     catalog, examples = starter_inputs(lake.spark)
     if args.catalog:
         catalog = Table(lake.spark, args.catalog, schemas.CATALOG).read()
@@ -176,7 +175,7 @@ def _stream(lake: Lake, args: Namespace) -> None:
         query = jobs.monitor_quality(lake, lake.bronze.read_stream(), every=args.every)
     else:
         maintain = jobs.maintain_silver if args.table == "silver" else jobs.maintain_product_mart
-        query = maintain(lake, lake.bronze.read_stream(), args.run_date, keep=args.start_keeping, every=args.every)
+        query = maintain(lake, lake.bronze.read_stream(), args.run_date, every=args.every)
     query.awaitTermination()
 
 
@@ -219,7 +218,7 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], str]] = {
     "train": (_train, "--bookings"),
     "score": (_score, "--horizon --level --product --output"),
     "backtest": (_backtest, "--bookings --horizon --level"),
-    "stream": (_stream, "table --every --raw --multiline --bookings --start-keeping --run-date"),
+    "stream": (_stream, "table --every --raw --multiline --bookings --run-date"),
 }
 
 
@@ -245,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = borrowed or session_builder(args.command).getOrCreate()
     try:
         args.job(Lake(spark, args.root), args)
-    except (StageFailed, intake.RefusedFiles, incremental.SilverMismatch, PublishError) as failure:
+    except (StageFailed, intake.RefusedFiles, incremental.SilverMismatch, PublishError, FileExistsError) as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
     finally:

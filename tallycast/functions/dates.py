@@ -30,6 +30,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def sale_month_number() -> Column:
+    """The :func:`month_number` of a row's ``sale_year`` and ``sale_month``."""
+    return F.col("sale_year") * 12 + F.col("sale_month") - 1
+
+
 def month_from_number(number: Column | str) -> Column:
     """The first day of the month with that :func:`month_number`."""
     number = as_column(number)

@@ -13,6 +13,8 @@ from tallycast.functions import as_column
 
 PARTS = ("cents", "dust")
 
+MAX_EXACT_CENTS = 2**53
+
 _DUST_PER_CENT = 1e6
 
 

@@ -65,10 +65,13 @@ def reconcile_marts(silver: DataFrame, products: DataFrame, teams: DataFrame) ->
     records, units, revenue = F.col("record_count"), F.col("total_units"), money.cents("total_revenue")
 
     def agrees(mart: str) -> Column:
+        expected = summed("silver", revenue)
+        # A total too large for a double to hold its cents can only agree in its leading digits.
+        blur = F.when(expected > money.MAX_EXACT_CENTS / 8, expected * 1e-12).otherwise(0)
         return (
             (summed(mart, records) == summed("silver", records))
             & (summed(mart, units) == summed("silver", units))
-            & (F.abs(summed(mart, revenue) - summed("silver", revenue)) <= summed(mart, F.lit(1)))
+            & (F.abs(summed(mart, revenue) - expected) <= summed(mart, F.lit(1)) + blur)
         )
 
     return pieces.groupBy(keys).agg(

@@ -6,13 +6,12 @@ the product range and the teams, not by the number of sales.
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.functions import money
-from tallycast.functions.dates import month_start
+from tallycast.functions.dates import sale_month_number
 from tallycast.operators.ranking import running_sums
 from tallycast.schemas import MONTH, PRODUCT_GRAIN, PRODUCT_MONTHLY, TEAM_GRAIN, TOTALS
 
@@ -90,12 +89,12 @@ def team_monthly(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*TEAM_GRAIN).agg(*measures())
 
 
-def revised_product_rows(mart: DataFrame, tallies: DataFrame, months: Collection[date]) -> DataFrame:
-    """The rows to write into the product mart when ``tallies`` are the new figures of ``months``.
+def revised_product_rows(mart: DataFrame, tallies: DataFrame, months: Collection[int]) -> DataFrame:
+    """The rows to write into the product mart when ``tallies`` are the new figures of the numbered ``months``.
 
     Those are the months' own rows, ranked anew, and the rows of other months whose predecessor changed.
     """
-    revised = month_start().isin(*months)
+    revised = sale_month_number().isin(*months)
     settled = mart.where(~revised).withColumnRenamed("prev_revenue", "stored_prev_revenue")
     rows = settled.unionByName(add_revenue_rank(product_totals(tallies)), allowMissingColumns=True)
     rows = add_revenue_change(rows, _product_history())

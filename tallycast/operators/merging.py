@@ -95,8 +95,9 @@ def _holders(stored: DataFrame, batch: DataFrame, due: DataFrame) -> DataFrame:
     offered = batch.select("record_id", utc_day("ingested_at").alias("landing_day")).unionByName(
         due.select("record_id"), allowMissingColumns=True
     )
-    size, first_day, last_day = offered.select(F.count("*"), F.min("landing_day"), F.max("landing_day")).first()
-    may_tie = F.col("landing_day").between(first_day, last_day) if first_day else F.lit(False)
+    day = F.col("landing_day")
+    size, *days = offered.select(F.count("*"), *(F.zeroifnull(F.unix_date(end(day))) for end in (F.min, F.max))).first()
+    may_tie = day.between(*(F.date_from_unix_date(F.lit(number)) for number in days))
     index = stored.where(~may_tie).select(*_LOCATION).unionByName(stored.where(may_tie), allowMissingColumns=True)
 
     hashes = offered.select(F.xxhash64("record_id").alias("id_hash"))

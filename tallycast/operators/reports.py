@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import money
-from tallycast.functions.dates import month_number, month_start
+from tallycast.functions.dates import sale_month_number
 from tallycast.operators import marts, ranking, skew
 from tallycast.schemas import ACCOUNT_MONTHLY, MEASURES, MONTH
 from tallycast.sources.scratch import materialise
@@ -43,7 +43,7 @@ def team_standings(sales: DataFrame) -> DataFrame:
 def account_monthly(sales: DataFrame) -> DataFrame:
     """The account mart: each known account's monthly totals, rank, and change since it last bought."""
     history = Window.partitionBy("account_id").orderBy(*MONTH)
-    month = month_number(month_start())
+    month = sale_month_number()
     accounts = sales.where(F.isnotnull("account_id")).groupBy(*MONTH, "account_id").agg(*marts.totals())
     accounts = marts.add_revenue_change(accounts, history)
     accounts = accounts.withColumn("months_since_prev", month - F.lag(month).over(history))
@@ -107,7 +107,7 @@ def quarterly_rollup(sales: DataFrame) -> DataFrame:
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Each product's monthly and year-to-date revenue beside the same period of the year before."""
     timeline = Window.partitionBy("product").orderBy("month")
-    months = _revenue_by(sales, "product", *MONTH).withColumn("month", month_number(month_start()))
+    months = _revenue_by(sales, "product", *MONTH).withColumn("month", sale_month_number())
     entry = F.struct("sale_year", money.cents("total_revenue").alias("cents"))
     months = months.withColumns(
         {

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import month_start
+from tallycast.functions.dates import month_from_number, sale_month_number
 from tallycast.operators import marts, merging
 from tallycast.operators.cleaning import Keep, complete_rows
 from tallycast.schemas import DELETED, PRODUCT_GRAIN, TEAM_GRAIN
@@ -44,7 +44,7 @@ def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None
         raise SilverMismatch(f"{copies.path} was built with keep={rule!r}; rebuild it to merge with keep={keep!r}")
 
     changes = materialise(merging.changes(copies.read(), batch, run_date, rule))
-    changed_months = F.collect_set(F.when(F.col("status") == merging.CLEAN, month_start()))
+    changed_months = F.collect_set(F.when(F.col("status") == merging.CLEAN, sale_month_number()))
     touched = (
         changes.groupBy(F.struct(*copies.partition_by).alias("partition"))
         .agg(F.bool_or(DELETED).alias("loses_rows"), changed_months.alias("months"))
@@ -103,7 +103,7 @@ def _refresh(
     mart: Table,
     grain: Collection[str],
     build: Callable[[DataFrame], DataFrame],
-    revise: Callable[[DataFrame, DataFrame, Collection[date]], DataFrame] | None = None,
+    revise: Callable[[DataFrame, DataFrame, Collection[int]], DataFrame] | None = None,
 ) -> None:
     """Total again the months that changed since the mart was last up to date; all of them after a rebuild of silver.
 
@@ -118,16 +118,17 @@ def _refresh(
     elif months:
         stored, tallies = mart.read(), marts.tally(_of_months(lake.silver.read(), months), grain)
         revised = revise(stored, tallies, months) if revise else build(tallies)
-        outdated = stored.where(month_start().isin(*months)).withColumn(DELETED, F.lit(True))
+        outdated = stored.where(sale_month_number().isin(*months)).withColumn(DELETED, F.lit(True))
         mart.upsert(revised.withColumn(DELETED, F.lit(False)).unionByName(outdated), list(grain))
         log.info("gold: %d months of %s totalled again", len(months), mart.path)
     lake.silver_changes.mark_seen_by(mart)
 
 
-def _of_months(sales: DataFrame, months: Collection[date]) -> DataFrame:
+def _of_months(sales: DataFrame, months: Collection[int]) -> DataFrame:
     """The sales of the months. The first two conditions repeat the third in forms that prune folders and pages."""
+    first, last = month_from_number(F.lit(min(months))), month_from_number(F.lit(max(months)))
     return sales.where(
-        F.col("sale_year").isin(*{month.year for month in months})
-        & F.col("sale_date").between(min(months), F.last_day(F.lit(max(months))))
-        & month_start().isin(*months)
+        F.col("sale_year").isin(*{month // 12 for month in months})
+        & F.col("sale_date").between(first, F.last_day(last))
+        & sale_month_number().isin(*months)
     )

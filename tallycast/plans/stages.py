@@ -32,7 +32,7 @@ class CleaningCounts:
 
 
 def generate_raw(lake: Lake, count: int, catalog: DataFrame, examples: DataFrame, seed: int = 42) -> None:
-    """Replace the raw files with ``count`` invented sales."""
+    """Write ``count`` invented sales as the raw files, in place of those generated before."""
     write_raw_sales(generate_sales(count, catalog, examples, seed=seed), lake.raw)
     log.info("raw: generated %d sales in %s", count, lake.raw)
 

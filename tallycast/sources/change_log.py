@@ -2,7 +2,6 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from tallycast.sources.folders import Folder
 from tallycast.sources.table import Table
@@ -12,9 +11,9 @@ _POSITION = "_changes_seen"
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Notes numbered from 1, each listing months. A job writes its note first and changes silver afterwards.
+    """Notes numbered from 1, each listing month numbers; one that lists none stands for all months.
 
-    A note that lists nothing legible stands for all months, so one that was cut short costs time but no accuracy.
+    A job writes its note first and changes silver afterwards, so a stop can leave a note too many but none too few.
     """
 
     folder: Folder
@@ -23,18 +22,17 @@ class ChangeLog:
         """The number of the last note; 0 if silver was never written."""
         return self.folder.count()
 
-    def announce(self, months: Collection[date] = ()) -> None:
-        """Note that the months, given by their first days, are about to change. By default all of them are."""
-        self.folder.write_note(str(self.latest() + 1), " ".join(map(date.isoformat, sorted(months))))
+    def announce(self, months: Collection[int] = ()) -> None:
+        """Note that the months are about to change. By default all of them are."""
+        self.folder.write_note(str(self.latest() + 1), " ".join(map(str, sorted(months))))
 
-    def unseen_by(self, mart: Table) -> set[date] | None:
+    def unseen_by(self, mart: Table) -> set[int] | None:
         """The months announced since the mart was last up to date, or None if it must be built in full."""
-        try:
-            numbers = range(int(mart.folder.read_note(_POSITION)) + 1, self.latest() + 1)
-            notes = (self.folder.read_note(str(number)) for number in numbers)
-            return {date.fromisoformat(month) for note in notes for month in note.split(" ")}
-        except ValueError:
+        seen = mart.folder.read_note(_POSITION)
+        if not seen:
             return None
+        notes = [self.folder.read_note(str(number)) for number in range(int(seen) + 1, self.latest() + 1)]
+        return {int(month) for note in notes for month in note.split()} if all(notes) else None
 
     def mark_seen_by(self, mart: Table) -> None:
         """Note, inside the mart's own folder, that it is up to date."""

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import parse_iso_date
 from tallycast.functions.text import format_double, parse_double, parse_int
 from tallycast.schemas import Schema, ddl
 
@@ -12,7 +11,7 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 # A file whose cells may hold line breaks can't be split between tasks, so no written file grows beyond this.
 _ROWS_PER_FILE = 1_000_000
 
-_STRICT_PARSERS = {"int": parse_int, "double": parse_double, "date": parse_iso_date}
+_STRICT_PARSERS = {"int": parse_int, "double": parse_double}
 
 
 def text_ddl(schema: Schema) -> str:

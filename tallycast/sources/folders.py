@@ -1,5 +1,6 @@
 """Listing, and small notes, on whichever file system a URI names. Nothing here deletes."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -26,12 +27,13 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder."""
-        return [status.getPath().getName() for status in self._listing()]
+    def data_names(self) -> Iterator[str]:
+        """The names directly inside the folder, except those that Spark skips for a leading underscore or dot."""
+        names = (status.getPath().getName() for status in self._listing())
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def count(self) -> int:
-        """The number of names directly inside the folder."""
+        """The number of files and folders directly inside the folder."""
         return len(self._listing())
 
     def write_note(self, name: str, text: str = "") -> None:

@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.schemas import RAW_SALES
 from tallycast.sources.csv_files import DIALECT, text_ddl, typed_cells, write_csv
 from tallycast.sources.csv_lines import delivered_name
+from tallycast.sources.folders import Folder
+
+# Spark fails the whole load on a line with more cells than this, by default 20,480, which pasted text can reach.
+_MAX_CELLS = 1_000_000
 
 
 def write_raw_sales(sales: DataFrame, folder: str) -> None:
-    """Replace the folder's content with the sales columns of the rows, uncleaned, as CSV files with a header."""
+    """Write the sales columns of the rows, uncleaned, as CSV files with a header, in place of an earlier such export.
+
+    Delivered files can't be made again, so a folder that holds any is refused.
+    """
+    for name in Folder(sales.sparkSession, folder).data_names():
+        if not name.startswith("part-"):
+            raise FileExistsError(f"{folder} holds {name!r}, which is not from an export; choose another folder")
     write_csv(sales.select(*RAW_SALES), folder)
 
 
@@ -36,6 +46,6 @@ def stream_raw_sales(
 
 
 def _scan(reader, folder: str, multiline: bool) -> DataFrame:
-    reader = reader.options(**DIALECT).schema(text_ddl(RAW_SALES))
+    reader = reader.options(**DIALECT, maxColumns=_MAX_CELLS).schema(text_ddl(RAW_SALES))
     cells = reader.csv(folder, header=True, multiLine=multiline, recursiveFileLookup=True)
     return cells.select(*typed_cells(RAW_SALES), delivered_name().alias("source_file"))

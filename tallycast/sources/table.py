@@ -39,8 +39,8 @@ class Table:
         return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
-        """Whether data was ever written. Names that start with an underscore or a dot are bookkeeping."""
-        return any(not name.startswith(("_", ".")) for name in self.folder.names())
+        """Whether data was ever written."""
+        return any(self.folder.data_names())
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in schema order."""

@@ -22,6 +22,7 @@ from tallycast.operators.cleaning import Keep
 from tallycast.operators.lineage import add_lineage
 from tallycast.plans import incremental
 from tallycast.sources.lake import Lake
+from tallycast.sources.table import Table
 
 # Trends are stored in hash buckets of products, so that a batch rewrites only the buckets it touches.
 _TREND_BUCKETS = 16
@@ -32,7 +33,7 @@ def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> Strea
     bronze = lake.bronze
     rows = add_lineage(raw).hint("rebalance", *bronze.partition_by)
     writer = rows.writeStream.format("parquet").partitionBy(*bronze.partition_by).option("path", bronze.path)
-    return _start(lake, "bronze", writer, every)
+    return _start(bronze, writer, every)
 
 
 def maintain_silver(
@@ -40,26 +41,31 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Merge each batch of landed rows into silver. Without a run date, every batch uses its own day."""
     merge = partial(incremental.merge_into_silver, lake, run_date=run_date, keep=keep)
-    return _start(lake, "silver", _for_each_batch(landed, merge), every)
+    return _start(lake.kept_copies, _for_each_batch(landed, merge), every)
 
 
 def maintain_product_mart(
     lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Take the place of :func:`maintain_silver`, and also upsert the months that each batch changes into the mart."""
+    """Do what :func:`maintain_silver` does, and also upsert the months that each batch changes into the product mart.
+
+    The two share a checkpoint, so either can take over from the other. The mart first catches up with silver.
+    """
 
     def merge_and_refresh(batch: DataFrame) -> None:
         incremental.merge_into_silver(lake, batch, run_date, keep=keep)
         incremental.refresh_product_mart(lake)
 
-    return _start(lake, "product_monthly", _for_each_batch(landed, merge_and_refresh), every)
+    if lake.keep_rule():
+        incremental.refresh_product_mart(lake)
+    return _start(lake.kept_copies, _for_each_batch(landed, merge_and_refresh), every)
 
 
 def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the counts of rows and rule breaches per landing day and data source current."""
     counts = quality.daily_breaches(landed).withColumn("landing_year", F.year("landing_day"))
     writer = _for_each_batch(counts, lambda batch: lake.daily_quality.upsert(batch, ["landing_day", "subject_area"]))
-    return _start(lake, "daily_quality", writer.outputMode("update"), every)
+    return _start(lake.daily_quality, writer.outputMode("update"), every)
 
 
 def track_trends(lake: Lake, bookings: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -67,13 +73,14 @@ def track_trends(lake: Lake, bookings: DataFrame, *, every: str | None = None) -
     bucket = F.pmod(F.xxhash64("product"), F.lit(_TREND_BUCKETS)).cast("int")
     trends = linear.running_trends(bookings).withColumn("bucket", bucket)
     writer = _for_each_batch(trends, lambda batch: lake.running_trends.upsert(batch, ["product"]))
-    return _start(lake, "trends", writer.outputMode("update"), every)
+    return _start(lake.running_trends, writer.outputMode("update"), every)
 
 
 def _for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
 
 
-def _start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+def _start(table: Table, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    """The checkpoint lies in the table's folder, so a full rebuild of the table makes its stream start afresh too."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", lake.uri(f"checkpoints/{name}")).trigger(**trigger).start()
+    return writer.option("checkpointLocation", (table.folder / "_checkpoint").uri).trigger(**trigger).start()

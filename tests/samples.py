@@ -132,6 +132,7 @@ def _messy_lines() -> list[tuple]:
     odd_numbers += ["Infinity", "nan", ".5", "5.", '""', "٣", "1e", "2147483648", "-2147483648"]
     faulty = [LINE.replace(cell, f",{text},") for text in odd_numbers for cell in (",10,", ",100.0,", ",1000.0,")]
     shapes = ["", "  ", HEADER, "B,2024-01-01", LINE + ",extra", LINE + ",", "," * 12, "," * 11, "#" + LINE, '""']
+    shapes.append(LINE + ",x" * 30_000)
     files = {
         "plain.csv": [HEADER, *map(csv_line, messy_sales(300, seed=3))],
         "quoted 100%+é.csv": [HEADER.upper(), *(csv_line(row, csv.QUOTE_ALL) for row in messy_sales(60, seed=4))],

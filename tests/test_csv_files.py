@@ -38,6 +38,13 @@ def test_raw_files_are_standard_csv_and_a_rerun_replaces_them(spark, lake):
     assert sorted(ids) == sorted([*AWKWARD_TEXT, *BROKEN_TEXT])
 
 
+def test_an_export_never_replaces_delivered_files(spark, tmp_path):
+    (tmp_path / "delivered.csv").write_text(f"{HEADER}\n{LINE}\n")
+    with pytest.raises(FileExistsError, match="delivered.csv"):
+        write_raw_sales(frame(spark, [sale()]), str(tmp_path))
+    assert data_files(str(tmp_path), "csv") == {"delivered.csv"}
+
+
 def test_cells_bind_by_position_and_a_bad_one_spoils_no_other(spark, tmp_path):
     lines = ["any,header", LINE.replace(",10,", ",6.0,"), "", "  ", "B,2024-01-01", LINE + ",extra"]
     (tmp_path / "a 100%+é.csv").write_text("\r\n".join(lines))

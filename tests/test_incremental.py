@@ -1,6 +1,6 @@
 """Merges and refreshes against full rebuilds, through repeats, reordering and stops."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from unittest.mock import Mock
 
 import pytest
@@ -144,6 +144,17 @@ def test_the_very_first_merge_can_be_resumed_too(lake, monkeypatch, step):
     assert revenues(lake) == [("A", 1000.0)]
 
 
+def test_placeholder_dates_and_awkward_categories_can_be_cancelled(lake):
+    long_ago = datetime(1, 1, 2, tzinfo=UTC)
+    history = [sale(day, sale_date=day, ingested_at=long_ago) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
+    history += [sale(name, category=name) for name in ("..", "a:b*[c]{d}?#", "\ta\nb", 'a\\"')]
+    cancellations = [row | {"revenue": 0.0, "ingested_at": at(2)} for row in history]
+    for rows in ([sale()], history, cancellations):
+        merge(lake, *rows, keep="last")
+        refresh(lake)
+    assert_equals_rebuild(lake, [sale()], "last")
+
+
 def test_ties_across_batches_go_by_the_uncleaned_labels(lake):
     stored = [sale("A", product="alpha"), sale("B", region=None), sale("C", category="", units_sold=0)]
     batch = [sale("A", product="BETA"), sale("B", region="WY"), sale("C")]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallycast import schemas
+from tallycast.plans import stages
 from tallycast.sources.raw_sales import stream_raw_sales
 from tallycast.streaming import jobs, replay
 from tests.samples import HEADER, LINE, RUN_DATE, at, frame, messy_sales, month, sale
@@ -12,7 +13,7 @@ from tests.samples import HEADER, LINE, RUN_DATE, at, frame, messy_sales, month,
 
 def forget_last_commit(lake):
     """Make it look as if the stream had stopped after its sink wrote the last batch."""
-    (commits,) = Path(lake.uri("checkpoints")).glob("*/commits")
+    (commits,) = Path(lake.root.uri).rglob("_checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
         path.unlink()
@@ -33,6 +34,17 @@ def test_each_file_lands_once_across_restarts(spark, lake, tmp_path):
     assert catch_up() == ["a.csv", "b.csv", "c.csv", "c.csv"]
 
 
+def test_a_full_load_between_two_stream_runs_neither_hides_nor_repeats_a_file(spark, lake):
+    def catch_up():
+        jobs.land_files(lake, stream_raw_sales(spark, lake.raw)).awaitTermination()
+
+    Path(lake.raw).mkdir(parents=True)
+    for name, load in {"a.csv": catch_up, "b.csv": lambda: stages.ingest_bronze(lake), "c.csv": catch_up}.items():
+        Path(lake.raw, name).write_text(f"{HEADER}\n{LINE}\n")
+        load()
+    assert sorted(row.source_file for row in lake.bronze.read().collect()) == ["a.csv", "b.csv", "c.csv"]
+
+
 FIRST_SALES = [sale("A"), sale("B", units_sold=0)]
 LATER_SALES = [sale("A", ingested_at=at(900)), sale("C", revenue=0.5)]
 
