@@ -24,6 +24,13 @@ from tallycast.streaming import jobs
 
 log = logging.getLogger(__name__)
 
+# The streams that maintain silver, and the marts that each keeps current with it.
+_REFRESHES = {
+    "silver": [],
+    "product-mart": [incremental.refresh_product_mart],
+    "marts": [incremental.refresh_product_mart, incremental.refresh_team_mart],
+}
+
 _OPTIONS = {
     "--run-date": dict(type=date.fromisoformat, help="last sale date that counts (default: today)"),
     "--raw": dict(help="folder of raw CSV files (default: <root>/raw)"),
@@ -53,7 +60,7 @@ _OPTIONS = {
     "--output": dict(help="new folder for the result as CSV (default: print the first rows)"),
     "--every": dict(help="keep running, with a batch at this interval, such as '5 minutes' (default: catch up, stop)"),
     "report": dict(choices=sorted(reporting.REPORTS)),
-    "table": dict(choices=["bronze", "silver", "product-mart", "quality", "trends"]),
+    "table": dict(choices=["bronze", *_REFRESHES, "quality", "trends"]),
 }
 
 
@@ -114,8 +121,8 @@ def _merge(lake: Lake, args: Namespace) -> None:
 
 def _refresh(lake: Lake, _: Namespace) -> None:
     """Bring both marts up to date with silver, totalling only the months that changed."""
-    incremental.refresh_product_mart(lake)
-    incremental.refresh_team_mart(lake)
+    for refresh in _REFRESHES["marts"]:
+        refresh(lake)
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
@@ -174,8 +181,8 @@ def _stream(lake: Lake, args: Namespace) -> None:
     elif args.table == "quality":
         query = jobs.monitor_quality(lake, lake.bronze.read_stream(), every=args.every)
     else:
-        maintain = jobs.maintain_silver if args.table == "silver" else jobs.maintain_product_mart
-        query = maintain(lake, lake.bronze.read_stream(), args.run_date, every=args.every)
+        landed, refreshes = lake.bronze.read_stream(), _REFRESHES[args.table]
+        query = jobs.maintain_silver(lake, landed, args.run_date, refreshes=refreshes, every=args.every)
     query.awaitTermination()
 
 

@@ -84,7 +84,7 @@ def forecast_tail(
     series: DataFrame, keys: Keys = PRODUCT, recent: int = 2, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
     """The end of :func:`forecast`: each series' ``recent`` latest observed months and its future ones."""
-    latest = F.slice(F.reverse(observed_points()), 1, recent)
+    latest = F.reverse(F.slice(F.reverse(observed_points()), 1, recent))
     return predict(fit(series, keys), F.concat(latest, future_points(horizon)), level).select(forecast_columns(keys))
 
 

@@ -28,12 +28,11 @@ _STACK_POINTS = 20_000
 def pack(series: DataFrame, keys: Keys) -> DataFrame:
     """One row per series: the keys, and its ``months`` (as month numbers) and ``values`` in time order.
 
-    Series are few bytes but much work, so their partitions are fixed; adaptive execution would merge them by size.
+    Lists don't shrink by being started early, so the rows are shuffled first and collected once.
     """
-    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = F.sort_array(F.collect_list(F.struct(month_number("ds").alias("month"), "y")))
     finite = series.where(F.abs("y") < float("inf"))
-    packed = finite.repartition(partitions, *keys).groupBy(*keys).agg(points.alias("points"))
+    packed = finite.repartition(*keys).groupBy(*keys).agg(points.alias("points"))
     return packed.select(*keys, F.col("points.month").alias("months"), F.col("points.y").alias("values"))
 
 
@@ -58,8 +57,8 @@ def solve(solver: Callable[..., dict], result: Schema, *inputs: Column | str, **
     def solve_batch(*columns: pa.Array) -> pa.Array:
         lengths = columns[0].value_lengths().to_numpy()
         order, parts = np.argsort(lengths, kind="stable"), []
-        full_stacks = lengths[order].cumsum() // _STACK_POINTS
-        for rows in np.split(order, np.flatnonzero(np.diff(lengths[order] + full_stacks)) + 1):
+        next_length, stack_full = np.diff(lengths[order]), np.diff(lengths[order].cumsum() // _STACK_POINTS)
+        for rows in np.split(order, np.flatnonzero(next_length | stack_full) + 1):
             solved = solver(*(stacked(column.take(rows)) for column in columns), **settings)
             parts.append(pa.StructArray.from_arrays([unstacked(solved[name]) for name in fields], fields))
         return pa.concat_arrays(parts).take(np.argsort(order))

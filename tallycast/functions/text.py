@@ -33,5 +33,14 @@ def parse_double(text: Column | str) -> Column:
 
 
 def format_double(number: Column | str) -> Column:
-    """Text that :func:`parse_double` reads back as the same value."""
-    return F.replace(as_column(number).cast("string"), F.lit("Infinity"), F.lit("Inf"))
+    """Text that :func:`parse_double` reads back as the same value.
+
+    Spark writes an exponent from ten million on. An amount in whole cents is spelled out instead, as people expect.
+    """
+    number = as_column(number)
+    in_cents = number.try_cast("decimal(18, 2)")
+    return (
+        F.when(F.abs(number) < 1e7, number.cast("string"))
+        .when(in_cents.cast("double") == number, in_cents.cast("string"))
+        .otherwise(F.replace(number.cast("string"), F.lit("Infinity"), F.lit("Inf")))
+    )

@@ -1,7 +1,7 @@
 """Keeps silver and the marts current without rebuilding them.
 
 Each job works out what to do from the stored tables alone. After a stop at any point, calling it again with the same
-input ends in the same tables as an unbroken run.
+input ends in the same tables as an unbroken run. There are no locks: on one lake, the jobs must not overlap.
 """
 
 import logging
@@ -69,7 +69,7 @@ def backfill_silver_year(lake: Lake, landed: DataFrame, year: int, run_date: dat
     number of clean sales written.
     """
     keep, copies, in_year = _open_silver(lake), lake.kept_copies, F.col("sale_year") == year
-    lake.silver_changes.announce([date(year, month, 1) for month in range(1, 13)])
+    lake.silver_changes.announce(range(12 * year, 12 * (year + 1)))
     written = copies.replace_partitions(
         merging.kept_copies(complete_rows(landed), run_date, keep).where(in_year),
         stale=copies.partitions_of(copies.read().where(in_year)),

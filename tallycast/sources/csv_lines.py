@@ -31,7 +31,7 @@ def delivered_name() -> Column:
     )
 
 
-def deliver_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def deliver_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
     """Add the files that the lines spell to a landing folder, in parts of bounded size."""
     lines = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     is_header = F.col("line_no") == 1

@@ -22,6 +22,9 @@ _CHOICE_FIELDS = ("product", *_LABEL_FIELDS)
 _BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
+# Bounds the work that is repeated when an executor is lost.
+_SALES_PER_TASK = 5_000_000
+
 
 @dataclass(frozen=True)
 class SalesRanges:
@@ -44,16 +47,16 @@ def generate_sales(
     Products are drawn from the distinct pairs of ``catalog``, and the subject area, team and region from the
     distinct standardised values that those columns have in ``examples``. All draws are uniform.
     """
-    choices = _numbered_choices(catalog, examples)
+    spark, choices = catalog.sparkSession, _numbered_choices(catalog, examples)
     size = F.octet_length(F.concat_ws("", "label", "category")) + _ROW_OVERHEAD_BYTES
     fields = choices.groupBy("field").agg(F.count("*").alias("options"), F.sum(size).alias("bytes")).collect()
     if missing := set(_CHOICE_FIELDS) - {row.field for row in fields}:
         if count:
             raise ValueError(f"no values to draw from for {sorted(missing)}")
-        return catalog.sparkSession.createDataFrame([], ddl(RAW_SALES))
+        return spark.createDataFrame([], ddl(RAW_SALES))
 
     draws = Draws(seed, F.col("id"))
-    sales = catalog.sparkSession.range(count)
+    sales = spark.range(count, numPartitions=max(spark.sparkContext.defaultParallelism, count // _SALES_PER_TASK))
     for field, options, size_in_bytes in fields:
         carried = ["category"] if field == "product" else []
         menu = choices.where(F.col("field") == field).select("position", F.col("label").alias(field), *carried)

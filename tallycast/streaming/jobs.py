@@ -8,9 +8,8 @@ Each function starts its query and returns it. By default the query stops once i
 such as ``every="5 minutes"`` to keep it running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,28 +36,38 @@ def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> Strea
 
 
 def maintain_silver(
-    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep | None = None, every: str | None = None
+    lake: Lake,
+    landed: DataFrame,
+    run_date: date | None = None,
+    *,
+    keep: Keep | None = None,
+    refreshes: Sequence[Callable[[Lake], None]] = (),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of landed rows into silver. Without a run date, every batch uses its own day."""
-    merge = partial(incremental.merge_into_silver, lake, run_date=run_date, keep=keep)
-    return _start(lake.kept_copies, _for_each_batch(landed, merge), every)
-
-
-def maintain_product_mart(
-    lake: Lake, landed: DataFrame, run_date: date | None = None, *, keep: Keep | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Do what :func:`maintain_silver` does, and also upsert the months that each batch changes into the product mart.
+    """Merge each batch of landed rows into silver. Without a run date, every batch uses its own day.
 
-    The two share a checkpoint, so either can take over from the other. The mart first catches up with silver.
+    ``refreshes`` are mart refreshes from :mod:`tallycast.plans.incremental`. They run after each batch, and at the
+    start, in case silver has moved on without them.
     """
 
-    def merge_and_refresh(batch: DataFrame) -> None:
+    def refresh_marts() -> None:
+        for refresh in refreshes:
+            refresh(lake)
+
+    def merge(batch: DataFrame) -> None:
         incremental.merge_into_silver(lake, batch, run_date, keep=keep)
-        incremental.refresh_product_mart(lake)
+        refresh_marts()
 
     if lake.keep_rule():
-        incremental.refresh_product_mart(lake)
-    return _start(lake.kept_copies, _for_each_batch(landed, merge_and_refresh), every)
+        refresh_marts()
+    return _start(lake.kept_copies, _for_each_batch(landed, merge), every)
+
+
+def maintain_product_mart(
+    lake: Lake, landed: DataFrame, run_date: date | None = None, *, every: str | None = None
+) -> StreamingQuery:
+    """Maintain silver, and upsert the months that each batch changes into the product mart, late sales included."""
+    return maintain_silver(lake, landed, run_date, refreshes=[incremental.refresh_product_mart], every=every)
 
 
 def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None) -> StreamingQuery:

@@ -76,9 +76,10 @@ def test_ways_to_treat_a_faulty_file(delivered):
 
 def test_streams_feed_each_other(spark, delivered):
     frame(spark, [("A", month(0), 1.0)], schemas.BOOKINGS).write.parquet(delivered.uri("bookings"))
-    for table in ("bronze", "silver", "product-mart", "quality", "trends"):
+    for table in ("bronze", "silver", "product-mart", "marts", "quality", "trends"):
         run(delivered, f"stream {table}")
     assert delivered.silver.read().count() == delivered.product_monthly.read().first().record_count == 2
+    assert delivered.team_monthly.read().first().record_count == 2
     counts = delivered.daily_quality.read().select("subject_area", "row_count")
     assert dict(counts.collect()) == {"PANEL": 2, "UNKNOWN": 1}
     assert delivered.running_trends.read().count() == 1

@@ -90,6 +90,11 @@ def test_numbers_parse_strictly(spark):
     assert evaluate(spark, text.parse_double("x"), doubles, "string") == list(doubles.values())
 
 
+def test_large_amounts_are_written_without_an_exponent_unless_that_would_change_them(spark):
+    texts = {66357146.67: "66357146.67", -1e7: "-10000000.00", 10000000.125: "1.0000000125E7", 1e300: "1.0E300"}
+    assert evaluate(spark, text.format_double("x"), [*texts, 2.5, -INF], "double") == [*texts.values(), "2.5", "-Inf"]
+
+
 def test_standardising_strips_only_spaces_and_follows_unicode(spark):
     labels = {"  alpha  ": "ALPHA", "\talpha\xa0": "\tALPHA\xa0", "straße é": "STRASSE É", "  ": ""}
     assert evaluate(spark, text.standardise("x"), labels, "string") == list(labels.values())

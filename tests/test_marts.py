@@ -61,6 +61,15 @@ def test_reconciliation_catches_lost_altered_and_leftover_rows(sales):
     assert len(unbalanced(sales, products, teams.withColumn("total_revenue", F.col("total_revenue") + 0.02))) == 3
 
 
+def test_totals_too_large_for_cents_still_reconcile(spark):
+    rows = [sale(str(n), product=f"P{n % 7}", sales_team=f"T{n % 3}", revenue=1e14 / (n + 3)) for n in range(500)]
+    sales = clean_sales(frame(spark, rows), RUN_DATE)
+    products, teams = marts.product_totals(marts.tally(sales)), marts.team_monthly(marts.tally(sales))
+    assert audit.reconcile_marts(sales, products, teams).first().balanced
+    inflated = teams.withColumn("total_revenue", F.col("total_revenue") * (1 + 1e-10))
+    assert not audit.reconcile_marts(sales, products, inflated).first().balanced
+
+
 def test_report_files_hold_the_rows_in_order(spark, lake, many_tasks):
     products = marts.product_totals(marts.tally(clean_sales(frame(spark, messy_sales(800, seed=1)), RUN_DATE)))
     reporting.export_product_report(lake, products)
