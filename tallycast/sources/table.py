@@ -17,14 +17,15 @@ from tallycast.sources.folders import Folder
 
 Partition = tuple
 
+# Adaptive execution splits a partition only once it is large. Until then, so many tasks may share the writing of it.
+_WRITE_SALTS = 4
+
 
 @dataclass(frozen=True)
 class Table:
     """Parquet files under ``path``. Empty text in a partition column reads back as null.
 
-    Before a partitioned write the rows are rebalanced, which gathers a small partition into one file and splits a hot
-    one over many tasks. ``sort_by`` orders each file, so that Parquet statistics can skip most of it for a filter on
-    those columns.
+    ``sort_by`` orders each file, so that Parquet statistics can skip most of it for a filter on those columns.
     """
 
     spark: SparkSession
@@ -76,6 +77,13 @@ class Table:
         ]
         return F.struct(*self.partition_values()).isin(wanted)
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for writing: a small partition gathered into few files, a hot one split over many tasks."""
+        if not self.partition_by:
+            return rows
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+        return salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
+
     def overwrite(self, rows: DataFrame, *, counting: Column | bool = True) -> int:
         """Replace the whole table. Returns the number of rows written, or of those that meet ``counting``."""
         return self._write(rows, "overwrite", counting, partitionOverwriteMode="static")["rows"]
@@ -115,7 +123,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish an upsert that was staged but stopped before it was fully applied."""
-        if self._staged.folder.has("_ready") and not self._staged.folder.has("_applied"):
+        if self._staged.folder.read_note("_state") == "ready":
             self._apply_staged(self.partitions_of(self._staged.read()))
 
     @property
@@ -131,14 +139,17 @@ class Table:
                 stored = self.read().where(self.within(touched)).withColumn("_key", F.struct(*keys))
                 unchanged = stored.join(changes.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
                 self._staged.overwrite(unchanged.select(*self.schema, F.lit(False).alias(DELETED)).unionByName(changes))
-                self._staged.folder.write_note("_ready")
+                self._staged.folder.write_note("_state", "ready")
             return touched
         finally:
             changes.unpersist()
 
     def _apply_staged(self, partitions: set[Partition]) -> None:
-        self.replace_partitions(self._staged.read().where(~F.col(DELETED)), partitions)
-        self._staged.folder.write_note("_applied")
+        """Move the staged rows into the table, and free the space they took."""
+        rows = self._staged.read()
+        self.replace_partitions(rows.where(~F.col(DELETED)), partitions)
+        self._staged.folder.write_note("_state", "applied")
+        rows.limit(0).write.parquet(self._staged.path, mode="overwrite")
 
     def _as_stored(self, name: str, value: Column) -> Column:
         value = value.cast(self.schema[name])
@@ -146,9 +157,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, counting: Column | bool, *metrics: Column, **options) -> dict:
         """Write the rows and measure them on the way, without computing them twice."""
-        rows = rows.select(*self.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = self.balanced(rows.select(*self.schema))
         observation = Observation()
         rows = rows.observe(observation, F.count_if(F.lit(counting)).alias("rows"), *metrics)
         if self.sort_by:

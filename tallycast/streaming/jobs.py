@@ -30,7 +30,7 @@ _TREND_BUCKETS = 16
 def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append a stream of raw sales to bronze. The checkpoint and the sink's own log land each file exactly once."""
     bronze = lake.bronze
-    rows = add_lineage(raw).hint("rebalance", *bronze.partition_by)
+    rows = bronze.balanced(add_lineage(raw))
     writer = rows.writeStream.format("parquet").partitionBy(*bronze.partition_by).option("path", bronze.path)
     return _start(bronze, writer, every)
 

@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("tallycast tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

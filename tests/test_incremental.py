@@ -94,23 +94,23 @@ def test_corrections_move_and_cancel_sales_and_empty_their_partitions(lake):
     assert_equals_rebuild(lake, history + batch, "last")
 
 
-# The steps of a merge and a refresh that write, each as the method and the end of the path it writes to.
+# The steps of a merge and a refresh that write, each as the method and the table or note that it writes.
 WRITING_STEPS = [
     (Folder, "write_note", "silver_changes/2"),
     (Table, "append", "silver"),
     (Table, "overwrite", "silver/_upsert/rows"),
-    (Folder, "write_note", "silver/_upsert/rows/_ready"),
+    (Folder, "write_note", "silver/_upsert/rows/_state ready"),
     (Table, "replace_partitions", "silver"),
-    (Folder, "write_note", "silver/_upsert/rows/_applied"),
-    (Folder, "write_note", "product_monthly/_upsert/rows/_ready"),
-    (Folder, "write_note", "product_monthly/_upsert/rows/_applied"),
+    (Folder, "write_note", "silver/_upsert/rows/_state applied"),
+    (Folder, "write_note", "product_monthly/_upsert/rows/_state ready"),
+    (Folder, "write_note", "product_monthly/_upsert/rows/_state applied"),
     (Folder, "write_note", "product_monthly/_changes_seen"),
 ]
 
 
 def stop_before(patch, owner, method, target):
     def write_or_stop(self, argument, *more, write=getattr(owner, method), **options):
-        if (self.path if owner is Table else f"{self.uri}/{argument}").endswith(target):
+        if self.path.endswith(target) if owner is Table else target in " ".join([f"{self.uri}/{argument}", *more]):
             raise OSError("stopped")
         return write(self, argument, *more, **options)
 

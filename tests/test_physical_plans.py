@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tallycast.operators import merging
 from tallycast.plans import models
 from tallycast.queries import forecasts, gold, inputs, quality, reports, series, silver
 
@@ -71,3 +72,13 @@ def test_each_series_is_fitted_once_in_arrow_batches(spark, messy_data, query):
 def test_scoring_stored_models_is_a_plain_scan(spark, lake, messy_data):
     models.train_models(lake, inputs.portfolio_series(spark, messy_data))
     assert not [name for name in steps(models.score_models(lake)) if re.search("Exchange|Python", name)]
+
+
+def test_a_merge_reads_old_sales_as_a_narrow_index_and_filters_them_before_any_shuffle(spark, messy_data):
+    stored = inputs.silver_lake(spark, messy_data).kept_copies.read()
+    plan = plan_of(merging.changes(stored, inputs.read(spark, messy_data, "daily_deliveries"), inputs.JANUARY_END))
+    scans = [step for step in plan.split("\n\n") if "ReadSchema" in step and "landing_day" in step]
+    wide = [scan for scan in scans if "revenue" in scan]
+    assert len(scans) == len(wide) + 1
+    assert all(re.search(r"PartitionFilters: .*= early|PushedFilters: .*OrEqual\(landing_day", scan) for scan in wide)
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}

@@ -2,6 +2,7 @@ import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallycast.schemas import DELETED
@@ -33,6 +34,11 @@ def test_partition_values_survive_except_for_empty_text(table):
     assert [table.read_partition(label).count() for label in ("007", "7", "A/B", "")] == [1, 0, 1, 2]
 
 
+def test_a_partition_is_written_by_several_tasks_but_not_by_all(spark, table, many_tasks):
+    table.overwrite(spark.range(0, 1000, 1, 40).selectExpr("'k' AS key", "'hot' AS label", "int(id) AS value"))
+    assert 1 < len(data_files(table.path)) <= 4
+
+
 def test_overwrite_leaves_nothing_whatever_the_session_says(table, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table.overwrite(rows(table, ("k", "old", 1)))
@@ -53,6 +59,7 @@ def test_upsert_inserts_replaces_and_deletes_with_null_keys(table):
     table.upsert(rows(table, ("a", "x", 1), (None, "x", 2), ("b", "y", 3), ("c", "", 4)), ["key", "label"])
     table.upsert(rows(table, (None, "x", 5), ("b", "y", 0, True), ("c", "", 6), ("d", "z", 7)), ["key", "label"])
     assert stored(table) == [("a", "x", 1), (None, "x", 5), ("c", None, 6), ("d", "z", 7)]
+    assert sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")) == 4
 
 
 def test_an_upsert_that_stops_after_dropping_a_partition_loses_no_row(table, monkeypatch):
