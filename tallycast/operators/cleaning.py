@@ -34,6 +34,9 @@ LABELS = ("product", "category", "subject_area", "sales_team", "region")
 # Among copies that landed at the same instant, the smallest uncleaned row wins, compared in this order.
 TIE_BREAK = tuple(name for name in BRONZE if name not in ("record_id", "ingested_at"))
 
+# Groups among which the copies of a hot id are dealt.
+_HEATS = 2**16
+
 
 def completeness_breaches() -> dict[str, Column]:
     """Each way for a row with a parsed ``sale_date`` to be incomplete, in the order they are reported."""
@@ -101,21 +104,22 @@ def keep_one_copy(rows: DataFrame, keep: Keep = "first", tie_break: Sequence[str
 def mark_kept_copy(rows: DataFrame, hot: Column | None = None) -> DataFrame:
     """Keep every row, and flag as ``kept`` the one that :func:`keep_one_copy` would return.
 
-    One window per id would gather a ``hot`` id in one task. For those ids, found by counting unless they are given,
-    each input partition nominates a copy and only the nominees meet; the other copies stay spread as they came.
+    One window per id would gather a ``hot`` id in one task. The copies of those ids, which are found by counting
+    unless they are given, are dealt into heats. Each heat nominates a copy, and only the nominees meet. The deal goes
+    by content and input partition, so it spreads even identical copies, and a retried task repeats it exactly.
     """
     hot = skew.is_hot(rows, "record_id") if hot is None else hot
-    origin, nominee = F.col("_origin"), F.col("_nominee")
+    heat, nominee = F.col("_heat"), F.col("_nominee")
 
     def is_first(*within: Column) -> Column:
         return F.row_number().over(Window.partitionBy("record_id", *within).orderBy(*copy_order())) == 1
 
     spread = (
         rows.where(hot)
-        .withColumn("_origin", F.spark_partition_id())
-        .withColumn("_nominee", is_first(origin))
-        .withColumn("kept", nominee & is_first(F.when(~nominee, origin)))
-        .drop("_origin", "_nominee")
+        .withColumn("_heat", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _HEATS))
+        .withColumn("_nominee", is_first(heat))
+        .withColumn("kept", nominee & is_first(F.when(~nominee, heat)))
+        .drop("_heat", "_nominee")
     )
     return rows.where(~hot).withColumn("kept", is_first()).unionByName(spread)
 
