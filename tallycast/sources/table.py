@@ -117,8 +117,8 @@ class Table:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self.append(changes.where(~F.col(DELETED)))
-        elif touched := self._stage(changes, keys):
+            self.append(self._no_rows())
+        if touched := self._stage(changes, keys):
             self._apply_staged(touched)
 
     def recover(self) -> None:
@@ -165,10 +165,13 @@ class Table:
         rows.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode=mode)
         return observation.get
 
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items())
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
     def _replace_with_no_rows(self, partitions: set[Partition]) -> None:
         """A dynamic overwrite skips partitions without rows, so each of those is overwritten by itself."""
-        stored = self.read().where(self.within(partitions))
-        no_rows = stored.drop(*self.partition_by).limit(0)
+        stored, no_rows = self.read().where(self.within(partitions)), self._no_rows().drop(*self.partition_by)
         folders = stored.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct()
         for (folder,) in folders.collect():
             no_rows.write.parquet(unquote(folder), mode="overwrite")

@@ -8,7 +8,7 @@ from tallycast import schemas
 from tallycast.plans import stages
 from tallycast.sources.raw_sales import stream_raw_sales
 from tallycast.streaming import jobs, replay
-from tests.samples import HEADER, LINE, RUN_DATE, at, frame, messy_sales, month, sale
+from tests.samples import HEADER, LINE, RUN_DATE, at, data_files, frame, messy_sales, month, sale
 
 
 def forget_last_commit(lake):
@@ -93,6 +93,12 @@ def test_the_table_is_current_after_each_batch_even_if_it_is_replayed(spark, lak
     assert sorted(result(lake).collect()) == expected
 
 
+def test_the_first_batch_does_not_write_a_file_per_state_partition(spark, lake):
+    landed = frame(spark, [sale(ingested_at=at(-day)) for day in range(100)])
+    replay.play([landed], lake.table("inbox", schemas.BRONZE), lambda stream: jobs.monitor_quality(lake, stream))
+    assert (lake.daily_quality.read().count(), len(data_files(lake.daily_quality.path))) == (100, 1)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake):
     inbox = lake.table("inbox", schemas.BRONZE)
     inbox.append(frame(spark, [sale()]))
