@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
@@ -73,7 +75,7 @@ def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal significance are coded together, so small values cost little."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
-    coder = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
+    coder = _COMPRESSOR.compressobj(size=width * len(values))
     parts = [bytes([width])]
     for plane in range(width):
         parts += [coder.compress(planes[:, plane].tobytes()), coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -82,7 +84,7 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The integers that :func:`pack` was given, as signed or unsigned 64-bit values."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    planes = np.frombuffer(_DECOMPRESSOR.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     for number, plane in enumerate(planes):
         values[:, number] = plane

@@ -7,11 +7,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm import bpe, credentials, exact_dedup, mixing, quality_rules, records
+from tallycast.llm import (
+    bpe,
+    credentials,
+    exact_dedup,
+    jaccard,
+    language_model,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    records,
+    toxicity,
+)
 from tallycast.sources.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.7
 
 
 def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
@@ -19,6 +31,10 @@ def read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFram
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
+
+
 def _crc32_of_ids(ids: pa.Array) -> pa.Array:
     sequences = ids.to_numpy(zero_copy_only=False)
     return pa.array([zlib.crc32(np.asarray(sequence, "<u4")) for sequence in sequences], pa.int64())
@@ -52,11 +68,36 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.allocate(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), budget=1.0, max_epochs=3)
 
 
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether its language's limit keeps it."""
+    return quality_classifier.classify(read(spark, sf_dir), read(spark, sf_dir, "labels").where("quality = 1"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its group of equal texts and the one that stays."""
     return exact_dedup.find_copies(read(spark, sf_dir))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of four fifths of the corpus."""
+    folder = scratch_folder(spark, "language-model")
+    scores = language_model.train_and_score(read(spark, sf_dir), ~_held_out(5), folder)
+    return scores.select("doc_id", _held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity according to a network that learns from two thirds of the labels."""
+    docs = read(spark, sf_dir)
+    model = toxicity.train(docs, read(spark, sf_dir, "labels").where(~_held_out(3)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", _held_out(3).alias("held_out"), "score", predicted)
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: those linked by sharing 85% of their runs of four words."""
+    return jaccard.similar_groups(read(spark, sf_dir), width=4, similarity=0.85)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality counts, and whether the thresholds of its language and source keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

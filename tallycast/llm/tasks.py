@@ -5,8 +5,6 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
-from itertools import groupby
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -69,7 +67,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     return (batch[span] for batch in batches for span in text_spans(batch["text"], limit))
 
 
-def grouped_rows(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Stream rows that are sorted by ``key`` group by group, without holding a group in memory."""
-    rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
-    return groupby(rows, itemgetter(key))
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dictionaries, converted a few at a time since they may be large."""
+    return (row for batch in batches for start in range(0, len(batch), 16) for row in batch.slice(start, 16).to_pylist())
