@@ -20,13 +20,14 @@ from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices,
 from tallycast.llm.word_features import bare_words, features, find_cues
 from tallycast.llm.words import Words
 
-WINDOW = 32
-STRIDE = 24
+# In words. A window is long enough to tell one ambiguous word from several.
+WINDOW = 96
+STRIDE = 72
 
 _INPUT_SIZE, _HIDDEN_SIZE = 8, 12
 _CUES, _CUE_GAIN, _COMMON_FEATURES = 4096, 2.0, 256
 _EPOCHS, _STEPS_PER_EPOCH, _TEXTS_PER_STEP = 4, 80, 48
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 1000
 
 # Added to the inputs in training, so that the network can't tell texts apart by faint traces of harmless words.
 _INPUT_NOISE = 0.05

@@ -50,12 +50,12 @@ def test_held_out_accuracy(spark, sample_data):
 
 
 def test_an_unseen_inflection_is_found_anywhere_in_a_long_text(spark, model):
-    words, places = prose(random.Random(1), 20_000).split(), [0, 31, 32, 9_999, 20_000]
+    words, places = prose(random.Random(1), 20_000).split(), [0, 95, 96, 9_999, 20_000]
     texts = [" ".join([*words[:at], "Grumphalot!", *words[at:]]) for at in places] + [" ".join(words)]
     found = by_id(toxicity.score(documents(spark, texts), model))
     for number, at in enumerate(places):
         assert found[number].score > 0.7 and 0 <= at - found[number].worst_window_start < toxicity.WINDOW
-    assert found[5].score < 0.3 and found[5].n_windows == 833
+    assert found[5].score < 0.3 and found[5].n_windows == 278
 
 
 def test_odd_texts_are_harmless_whatever_their_neighbours(spark, model):
