@@ -1,9 +1,9 @@
 """Money arithmetic that gives the same cents whatever the row order or the partitioning.
 
 Amounts are doubles at every interface, but adding doubles depends on their order and puts half-cent ties on either
-side. So an amount is split into whole cents and *dust*, the millionths of a cent left over. Both are whole numbers,
-which doubles add exactly up to 2**53 cents. Unlike decimals, they stay primitive in generated code, and an absurd
-amount loses precision instead of overflowing. Ties round away from zero.
+side. So an amount is split into whole cents and *dust*, the millionths of a cent left over. Cents are added as 38-digit
+decimals and dust as integers, so a sum of any size is exact until it is turned back into a double. An absurd amount, of
+10**16 or more, is added apart as a double, so it loses precision instead of failing the job. Ties round away from zero.
 """
 
 from pyspark.sql import Column
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tallycast.functions import as_column
 
-PARTS = ("cents", "dust")
-
-MAX_EXACT_CENTS = 2**53
+PARTS = ("cents", "dust", "absurd")
 
+_ABSURD = 1e16
 _DUST_PER_CENT = 1e6
 
 
@@ -28,7 +27,13 @@ def _dust(amount: Column | str) -> Column:
 
 
 def _cents_of(parts: Column | str) -> Column:
-    return as_column(parts)["cents"] + as_column(parts)["dust"] / _DUST_PER_CENT
+    whole, dust = _as_doubles(parts)
+    return whole + dust / _DUST_PER_CENT
+
+
+def _as_doubles(parts: Column | str) -> tuple[Column, Column]:
+    whole, dust, absurd = (as_column(parts)[name].cast("double") for name in PARTS)
+    return whole + absurd * 100, dust
 
 
 def _round(number: Column, places: int) -> Column:
@@ -59,13 +64,20 @@ def subtotal(amount: Column | str, weight: Column | None = None) -> Column:
 
     ``weight`` multiplies each amount and must be a whole number.
     """
-    parts = (part if weight is None else part * weight for part in (cents(amount), _dust(amount)))
-    return F.struct(*(F.sum(part).alias(name) for part, name in zip(parts, PARTS)))
+    absurd = F.abs(amount) >= _ABSURD
+    ordinary, excess = F.when(absurd, 0.0).otherwise(as_column(amount)), F.when(~absurd, 0.0).otherwise(as_column(amount))
+    parts = cents(ordinary).cast("long").cast("decimal(28)"), _dust(ordinary).cast("long"), excess
+    return F.struct(*(F.sum(part if weight is None else part * weight).alias(name) for part, name in zip(parts, PARTS)))
+
+
+def cents_of_subtotals(parts: Column | str) -> Column:
+    """Aggregate: the unrounded number of cents in all the rows behind the subtotals."""
+    return _cents_of(F.struct(*(F.sum(as_column(parts)[name]).alias(name) for name in PARTS)))
 
 
 def amount_of(parts: Column | str) -> Column:
     """The unrounded amount that a :func:`subtotal` stands for. A single division gives the nearest double."""
-    whole, dust = (as_column(parts)[name] for name in PARTS)
+    whole, dust = _as_doubles(parts)
     return F.when(dust == 0, whole / 100).otherwise((whole * _DUST_PER_CENT + dust) / (100 * _DUST_PER_CENT))
 
 
@@ -81,7 +93,7 @@ def total(amount: Column | str) -> Column:
 
 def total_of_subtotals(parts: Column | str) -> Column:
     """Aggregate: what :func:`total` would give for all the rows behind the subtotals."""
-    return from_cents(_cents_of(F.struct(*(F.sum(as_column(parts)[name]).alias(name) for name in PARTS))))
+    return from_cents(cents_of_subtotals(parts))
 
 
 def unit_price(amount: Column | str, units: Column | str) -> Column:

@@ -11,6 +11,9 @@ from tallycast.operators import cleaning, marts
 from tallycast.operators.series import HORIZON
 from tallycast.schemas import MONTH, PRODUCT_GRAIN, TEAM_GRAIN
 
+# The relative error of a total that was stored as a double and read back as cents.
+_STORED_PRECISION = 2.0**-50
+
 
 def layer_row_counts(landed: DataFrame, run_date: date | None = None, horizon: int = HORIZON) -> DataFrame:
     """``(stage, row_count)``: the rows left after each cleaning rule, and the rows every later layer must hold."""
@@ -49,7 +52,8 @@ def reconcile_marts(silver: DataFrame, products: DataFrame, teams: DataFrame) ->
     """Sales, units and revenue per month and category according to silver and to each mart.
 
     A row is ``balanced`` if the counts agree and each mart's revenue is within a cent per mart row of silver's, the
-    most that rounding those rows explains. A side without rows counts as zero, so losses and leftovers both show.
+    most that rounding those rows explains, plus the 16th digit, which the doubles that the marts store don't hold. A
+    side without rows counts as zero, so losses and leftovers both show.
     """
     keys = [*MONTH, "category"]
     sides = {"silver": silver.groupBy(keys).agg(*marts.totals()), "product": products, "team": teams}
@@ -62,22 +66,23 @@ def reconcile_marts(silver: DataFrame, products: DataFrame, teams: DataFrame) ->
     def summed(side: str, figure: Column) -> Column:
         return F.sum(F.when(F.col("side") == side, figure).otherwise(0))
 
-    records, units, revenue = F.col("record_count"), F.col("total_units"), money.cents("total_revenue")
+    def revenue(side: str) -> Column:
+        return money.total(F.when(F.col("side") == side, F.col("total_revenue")).otherwise(0.0))
+
+    records, units = F.col("record_count"), F.col("total_units")
 
     def agrees(mart: str) -> Column:
-        expected = summed("silver", revenue)
-        # A total too large for a double to hold its cents can only agree in its leading digits.
-        blur = F.when(expected > money.MAX_EXACT_CENTS / 8, expected * 1e-12).otherwise(0)
+        expected = money.cents(revenue("silver"))
         return (
             (summed(mart, records) == summed("silver", records))
             & (summed(mart, units) == summed("silver", units))
-            & (F.abs(summed(mart, revenue) - expected) <= summed(mart, F.lit(1)) + blur)
+            & (F.abs(money.cents(revenue(mart)) - expected) <= summed(mart, F.lit(1)) + expected * _STORED_PRECISION)
         )
 
     return pieces.groupBy(keys).agg(
         *(summed(side, records).alias(f"{side}_records") for side in sides),
         *(summed(side, units).alias(f"{side}_units") for side in sides),
-        *(money.from_cents(summed(side, revenue)).alias(f"{side}_revenue") for side in sides),
+        *(revenue(side).alias(f"{side}_revenue") for side in sides),
         (agrees("product") & agrees("team")).alias("balanced"),
     )
 
@@ -116,7 +121,7 @@ def nowcast(sales: DataFrame, closed_month: date) -> DataFrame:
         cells.unpivot(["subject_area", "revenue"], ["delay", "age"], "measure", "age_months")
         .groupBy("subject_area", "age_months")
         .agg(
-            *(F.zeroifnull(F.sum(revenue_by(name)["cents"])).alias(f"cents_of_{name}") for name in ("delay", "age")),
+            *(F.zeroifnull(money.cents_of_subtotals(revenue_by(by))).alias(f"cents_of_{by}") for by in ("delay", "age")),
             money.total_of_subtotals(revenue_by("age")).alias("reported_revenue"),
         )
     )

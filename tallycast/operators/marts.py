@@ -38,7 +38,7 @@ def tally(sales: DataFrame, grain: Collection[str] = SHARED_GRAIN) -> DataFrame:
         money.subtotal("revenue").alias("revenue"),
         F.sum("units_sold").alias("units"),
         F.count("*").alias("sales"),
-        F.sum(money.cents("avg_unit_price")).alias("price_cents"),
+        money.subtotal("avg_unit_price").alias("prices"),
     )
 
 
@@ -51,7 +51,7 @@ def measures() -> list[Column]:
         money.total_of_subtotals("revenue").alias("total_revenue"),
         F.sum("units").alias("total_units"),
         F.sum("sales").alias("record_count"),
-        money.from_cents(F.sum("price_cents") / F.sum("sales")).alias("avg_unit_price"),
+        money.from_cents(money.cents_of_subtotals("prices") / F.sum("sales")).alias("avg_unit_price"),
     ]
 
 
@@ -108,7 +108,7 @@ def numbered_report(products: DataFrame) -> DataFrame:
     return numbered.select("row_no", *PRODUCT_ORDER, *TOTALS).orderBy("row_no")
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of any layer in that order, numbered in ``row_no``. Each task hands on only so many."""
     head = rows.orderBy(*order).limit(count)
     return head.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallycast.sources.scratch import materialise
 
-# A key with more rows than this is hot. Should more keys be hot than are tracked, the coolest count as ordinary.
+# A key is hot if it has this many rows and a quarter of an average task's. The sample holds about so many of them.
 _HOT_ROWS = 100_000
-_TRACKED_KEYS = 10_000
+_SAMPLED_HOT_ROWS = 100
 
 _BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 16
@@ -21,10 +21,15 @@ _SALTS = 1024
 
 
 def is_hot(rows: DataFrame, *keys: str) -> Column:
-    """Whether a row's keys are among the most frequent in ``rows``. Only counts per hash are shuffled to find out."""
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > _HOT_ROWS)
-    return key_hash.isin([row.key_hash for row in counts.orderBy(F.desc("count")).take(_TRACKED_KEYS)])
+    """Whether a row's keys are frequent enough in ``rows`` to hold up a task. A thousandth of the rows show that.
+
+    At most eight keys per shuffle partition can pass, and none that is hot is left out for the sake of others.
+    """
+    key_hash, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_HOT_ROWS / _HOT_ROWS)
+    counts = materialise(rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expected = max(_HOT_ROWS * fraction, counts.select(F.zeroifnull(F.sum("count"))).first()[0] / (4 * tasks))
+    return key_hash.isin([row.key_hash for row in counts.where(F.col("count") > expected / 2).collect()])
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,7 +13,6 @@ from tallycast.functions.text import standardise
 from tallycast.operators.catalog import catalog_pairs
 from tallycast.operators.ranking import running_sums
 from tallycast.schemas import CATALOG, RAW_SALES, ddl
-from tallycast.sources.scratch import materialise
 
 _LABEL_FIELDS = ("subject_area", "sales_team", "region")
 _CHOICE_FIELDS = ("product", *_LABEL_FIELDS)
@@ -99,7 +98,7 @@ def _numbered_choices(catalog: DataFrame, examples: DataFrame) -> DataFrame:
     labels = examples.select([standardise(name).alias(name) for name in _LABEL_FIELDS])
     labels = labels.unpivot([], list(_LABEL_FIELDS), "field", "label").where(F.col("label") != "")
     choices = products.dropna(subset="label").unionByName(labels, allowMissingColumns=True).distinct()
-    return materialise(running_sums(choices, ["field"], ["label", "category"], position=F.lit(1)))
+    return running_sums(choices, ["field"], ["label", "category"], position=F.lit(1))
 
 
 def _code(draws: Draws, prefix: str, bounds: Sequence[int], digits: int) -> Column:

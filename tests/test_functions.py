@@ -57,6 +57,13 @@ def test_total_does_not_depend_on_partitioning_or_staging(spark):
     assert few.agg(money.total("x")).first() == subtotals.agg(money.total_of_subtotals("part")).first()
 
 
+def test_totals_beyond_the_cents_of_a_double_are_the_same_under_any_partitioning(spark):
+    exact = sum(987_654_321_987 + 7 * number for number in range(100_001))
+    for parts in (1, 13):
+        rows = spark.range(0, 100_001, 1, parts).select(((987_654_321_987 + 7 * F.col("id")) / 100).alias("x"))
+        assert rows.agg(money.total("x")).first()[0] == float(exact) / 100 > 1e14
+
+
 def test_absurd_amounts_lose_precision_but_not_the_job(spark):
     assert evaluate(spark, money.total("x"), [1e300, 5.0], "double") == [pytest.approx(1e300)]
     assert evaluate(spark, money.unit_price("x", F.lit(4)), [1e300], "double") == [pytest.approx(2.5e299)]

@@ -27,10 +27,14 @@ def lookup(spark):
     return frame(spark, [("hot", 1), ("cold", 2), ("unused", 3), (None, 4)], {"key": "string", "value": "int"})
 
 
-def test_the_hottest_keys_are_found_first(rows, monkeypatch):
+def test_hot_keys_are_found(rows):
     assert {row.key for row in rows.where(skew.is_hot(rows, "key")).collect()} == {"hot", "warm", None}
-    monkeypatch.setattr(skew, "_TRACKED_KEYS", 1)
-    assert {row.key for row in rows.where(skew.is_hot(rows, "key")).collect()} == {"hot"}
+
+
+def test_a_sample_finds_every_hot_key_among_many_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_HOT_ROWS", 10_000)
+    rows = spark.range(300_000).selectExpr("if(id < 200000, id % 20, id) AS key")
+    assert {row.key for row in rows.where(skew.is_hot(rows, "key")).distinct().collect()} == set(range(20))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
