@@ -1,8 +1,8 @@
 """Fits the model of :mod:`tallycast.forecasting.additive` to every series.
 
-A series gets as much model as it can carry: its mean below 4 observed months, bounds from 4, a season from 12 and
-slope changes from 24. Terms are chosen by information criteria and then fitted by plain least squares, so there are
-no priors to tune and a noise-free signal is continued exactly.
+One rule serves series of every length. Each gets a level and, from two months on, a slope that is shrunk towards zero
+by as much as the noise leaves it in doubt. Slope changes and yearly harmonics are added as far as information criteria
+and the spare degrees of freedom support them. A noise-free signal with months to spare is continued exactly.
 """
 
 from typing import NamedTuple
@@ -30,12 +30,11 @@ from tallycast.forecasting.per_series import pack, solve
 from tallycast.operators.series import PRODUCT, Keys
 from tallycast.schemas import COEFFICIENTS
 
-_MIN_MONTHS_FOR_BOUNDS = 4
-_MIN_MONTHS_FOR_SEASONS = 12
+# Bounds need so many degrees of freedom, which a line has from four months on.
+_DEGREES_FOR_BOUNDS = 2
 
-# The trend may change once per year after the first, up to this many times, and not this close to either end.
-_MAX_KNOTS = 25
-_KNOT_MARGIN = 8
+# The squared height of a season that a series is too short to show, as a multiple of the variance that it does show.
+_SEASON_VARIANCE = 4.0
 
 # Where the seasonal terms lie in a design.
 _SEASON = slice(-len(WAVES), None)
@@ -61,6 +60,7 @@ class _Fit(NamedTuple):
     used: NDArray
     knots: NDArray
     term_count: NDArray
+    degrees: NDArray
     inverse: NDArray
     weights: NDArray
     residuals: NDArray
@@ -73,8 +73,7 @@ def solve_additive(months: NDArray, values: NDArray) -> dict[str, NDArray]:
     best = _fit_without_spikes(months, (values - centre) / np.where(spread > 0, spread, 1.0))
 
     unfilled, weights, count = np.isinf(best.knots), spread * best.weights, best.used.sum(1)
-    # Choosing a knot's month costs a degree of freedom too.
-    degrees = (count - best.term_count - (~unfilled).sum(1)) * (length >= _MIN_MONTHS_FOR_BOUNDS)
+    degrees = best.degrees * (best.degrees >= _DEGREES_FOR_BOUNDS)
     noise_sd = spread[:, 0] * norm(best.residuals * best.used) / np.sqrt(np.maximum(degrees, 1))
     to_level, to_slope = best.inverse[:, :1] + WAVES.T @ best.inverse[:, _SEASON], best.inverse[:, 1]
     return {
@@ -95,32 +94,39 @@ def solve_additive(months: NDArray, values: NDArray) -> dict[str, NDArray]:
 
 def _fit_without_spikes(months: NDArray, values: NDArray) -> _Fit:
     """Spikes are left out only if the fit is then still as close to all the values as a straight line."""
-    length = months.shape[1]
-    line_error = norm(unexplained(orthonormal(line_plus(since_last(months))), values))
-    # Under a year, a slope can't be told from a season, so it is fitted only if it is unmistakable.
-    straight = (length >= _MIN_MONTHS_FOR_BOUNDS) & (line_error < 0.1 * values.std(1) * np.sqrt(length))
-    sloped = straight | (length >= _MIN_MONTHS_FOR_SEASONS)
-    best = _fit_months(months, values, np.full(months.shape, True), sloped)
-
-    # A spike misses by six median misses, about four standard deviations. At most one month in fifteen is one.
+    best = _fit_months(months, values, np.full(months.shape, True))
+
+    # A spike misses by six median misses, about four standard deviations. Few spare months make misses look small.
     misses = np.abs(best.residuals)
-    tolerated = np.maximum(6 * np.median(misses, axis=1), np.sort(misses)[:, -1 - length // 15]).clip(NEGLIGIBLE)
-    calm = misses <= tolerated[:, None]
+    tolerated = 6 * np.median(misses, axis=1) * np.sqrt(months.shape[1] / np.maximum(best.degrees, 1))
+    calm = misses <= tolerated.clip(NEGLIGIBLE)[:, None]
     if len(spiky := np.flatnonzero(~calm.all(1))):
-        refit = _fit_months(months[spiky], values[spiky], calm[spiky], sloped[spiky])
-        close = norm(refit.residuals) <= 1.02 * line_error[spiky]
+        refit = _fit_months(months[spiky], values[spiky], calm[spiky])
+        line_error = norm(unexplained(orthonormal(line_plus(since_last(months[spiky]))), values[spiky]))
+        close = (norm(refit.residuals) <= 1.02 * line_error) & (refit.degrees >= _DEGREES_FOR_BOUNDS)
+        best, refit = _with_room_for(refit, best), _with_room_for(best, refit)
         for figures, refitted in zip(best, refit):
             figures[spiky[close]] = refitted[close]
     return best
 
 
-def _fit_months(months: NDArray, values: NDArray, used: NDArray, sloped: NDArray) -> _Fit:
+def _with_room_for(other: _Fit, fitted: _Fit) -> _Fit:
+    """Add unfilled knots to a stack of fits until it has as many as another."""
+    extra = max(other.knots.shape[1] - fitted.knots.shape[1], 0)
+    return fitted._replace(
+        knots=np.insert(fitted.knots, [0] * extra, -np.inf, axis=1),
+        inverse=np.insert(fitted.inverse, [2] * extra, 0.0, axis=1),
+        weights=np.insert(fitted.weights, [2] * extra, 0.0, axis=1),
+    )
+
+
+def _fit_months(months: NDArray, values: NDArray, used: NDArray) -> _Fit:
     """Fit the ``used`` months, with the number of harmonics that minimises the corrected AIC."""
     time, count, orders = since_last(months), used.sum(1, keepdims=True), np.arange(7)
     beyond_order, highest = np.arange(len(WAVES)) >= 2 * orders[:, None], _highest_harmonic(months, used)
     waves = harmonics(months, 6) * ~beyond_order[highest, :, None]
     knots = _choose_knots(time, waves[:, :6], values, used)
-    design = line_plus(time * sloped[:, None], ramps(time, knots), waves)
+    design = line_plus(time, ramps(time, knots), waves)
     basis = orthonormal(design * used[:, None])
 
     least_error = norm(unexplained(basis, values * used))[:, None] ** 2 + count * NEGLIGIBLE**2
@@ -131,34 +137,54 @@ def _fit_months(months: NDArray, values: NDArray, used: NDArray, sloped: NDArray
     basis[:, _SEASON][beyond_order[order]] = 0.0
 
     inverse = pseudo_inverse(design, basis)
-    weights = matvec(inverse, values)
-    return _Fit(used, knots, terms[np.arange(len(time)), order], inverse, weights, values - matvec(design.mT, weights))
+    term_count = np.minimum(terms[np.arange(len(time)), order], count[:, 0])
+    # Choosing a knot's month costs a degree of freedom too.
+    degrees = count[:, 0] - term_count - np.isfinite(knots).sum(1)
+    # A close fit with few months to spare may be luck. That doubt quarters with each of them.
+    variance = values.var(1, where=used) + NEGLIGIBLE**2
+    noise = errors[np.arange(len(time)), order] / np.maximum(degrees, 1) + variance * 0.25**degrees
+    # A season could also explain a rise, unless its curvature would have shown above the noise.
+    wave = np.sin((time - time.mean(1, where=used, keepdims=True)) * np.pi / 6) * used
+    hidden = 1 / (1 / (_SEASON_VARIANCE * variance) + norm(unexplained(basis, wave)) ** 2 / noise)
+    doubt = noise * norm(inverse[:, 1]) ** 2 + hidden * matvec(inverse, wave)[:, 1] ** 2
+    weights = _shrink_slope(matvec(inverse, values), inverse, doubt)
+    return _Fit(used, knots, term_count, degrees, inverse, weights, values - matvec(design.mT, weights))
+
+
+def _shrink_slope(weights: NDArray, inverse: NDArray, doubt: NDArray) -> NDArray:
+    """Keep t² / (1 + t²) of a slope of t standard errors, and refit the other terms to what is kept."""
+    slope, covariances = weights[:, 1], matvec(inverse, inverse[:, 1])
+    removed = slope * doubt / np.maximum((slope**2 + doubt) * covariances[:, 1], np.finfo(float).tiny)
+    return weights - covariances * removed[:, None]
 
 
 def _highest_harmonic(months: NDArray, used: NDArray) -> NDArray:
-    """How many harmonics the observed months of the year can pin down."""
-    if months.shape[1] < _MIN_MONTHS_FOR_SEASONS:
-        return np.zeros(len(months), int)
+    """How many harmonics the observed months of the year can pin down. A wider gap in them takes more to spare."""
     seen = ((months[:, None] % 12 == np.arange(12)[:, None]) & used[:, None]).any(-1)
     last_seen = np.maximum.accumulate(np.tile(seen, 2) * np.arange(24), axis=1)
     widest_gap = (np.arange(24) - last_seen)[:, 12:].max(1) + 1
     resolvable = np.where(widest_gap == 1, 6, np.minimum((seen.sum(1) - 1) // 2, np.maximum(1, 6 // widest_gap)))
-    return np.minimum(resolvable, (used.sum(1) - 6) // 2)
+    return np.minimum(resolvable, (used.sum(1) - 5 - widest_gap) // 2).clip(0)
 
 
 def _choose_knots(time: NDArray, waves: NDArray, values: NDArray, used: NDArray) -> NDArray:
-    """Add knots one by one while each passes a strict BIC test. Unfilled places hold minus infinity."""
-    count, place = used.sum(1), used.cumsum(1)
-    knots = np.full((len(time), np.clip(time.shape[1] // 12 - 1, 0, _MAX_KNOTS)), -np.inf)
-    allowed = used & (place > _KNOT_MARGIN) & (place <= count[:, None] - _KNOT_MARGIN)
+    """Add knots one by one for as long as each passes a BIC test. Unfilled places hold minus infinity.
+
+    A knot is credited only with what it explains beyond the best single spike, so one odd month near the end of a
+    series doesn't pass for a new trend.
+    """
+    count, knots = used.sum(1), np.zeros((len(time), 0))
     basis, growing = orthonormal(line_plus(time, waves) * used[:, None]), np.full(len(time), True)
-    for found in range(knots.shape[1]):
-        residuals = unexplained(basis, values * used)
-        gains = knot_gains(basis, residuals, time, used) * allowed
-        needed = (norm(residuals) ** 2 + count * NEGLIGIBLE**2) * (1 - count ** (-3 / count))
-        growing &= (found < count // 12 - 1) & (gains.max(1) >= needed)
+    spare = count - basis.any(-1).sum(1)
+    while True:
+        residuals, spare = unexplained(basis, values * used), spare - 2
+        gains = knot_gains(basis, residuals, time, used) * used
+        spike_gain = (residuals**2 / np.maximum(1 - (basis**2).sum(1), NEGLIGIBLE)).max(1)
+        error = norm(residuals) ** 2 + count * NEGLIGIBLE**2
+        needed = spike_gain + (error - spike_gain) * (1 - count ** (-2 / np.maximum(spare, 1))) + NEGLIGIBLE * error
+        growing &= (spare >= len(WAVES)) & (gains.max(1) > needed)
         if not growing.any():
-            break
-        knots[growing, found] = time[growing, gains[growing].argmax(1)]
-        basis = orthonormal(np.hstack([basis, ramps(time, knots[:, [found]]) * used[:, None]]), basis.shape[1])
-    return np.sort(knots)
+            return np.sort(knots)
+        chosen = np.where(growing, time[np.arange(len(time)), gains.argmax(1)], -np.inf)[:, None]
+        knots = np.hstack([knots, chosen])
+        basis = orthonormal(np.hstack([basis, ramps(time, chosen) * used[:, None]]), basis.shape[1])

@@ -18,21 +18,24 @@ def bottom_up_plan(
     closed_month: date,
     levels: Keys = LEVELS,
     horizon: int = HORIZON,
-    recent_months: int = 6,
+    recent_months: int | None = None,
 ) -> DataFrame:
     """Forecast the months after ``closed_month`` for each series, keyed by ``levels``, and sum them level by level.
 
     ``node_level`` is the last level that a row is split by, or ``total``. ``last_year_revenue`` is the node's revenue
     twelve months earlier.
 
-    A model predicts the revenue of a month in which the series sells at all. Summing those would count every stray
-    and discontinued product forever, so each is weighted by the share of the ``recent_months`` since its launch in
-    which it did sell. Leaves are rounded before they are summed, so every node equals its children to the cent.
+    Leaves are rounded before they are summed, so every node equals its children to the cent.
+
+    A model predicts the revenue of a month in which the series sells at all, so the plan also continues stray and
+    discontinued products. To discount those, give ``recent_months``: each series is then weighted by the share of so
+    many latest months since its launch in which it did sell.
     """
-    closed = month_number(F.lit(closed_month))
-    models = fitting.fit(series.where(F.col("ds") <= closed_month), levels)
-    selling = F.size(F.filter("months", lambda month: month > closed - recent_months))
-    models = models.withColumn("activity", selling / F.least(F.lit(recent_months), closed - F.col("first_month") + 1))
+    closed, activity = month_number(F.lit(closed_month)), F.lit(1)
+    if recent_months is not None:
+        selling = F.size(F.filter("months", lambda month: month > closed - recent_months))
+        activity = selling / F.least(F.lit(recent_months), closed - F.col("first_month") + 1)
+    models = fitting.fit(series.where(F.col("ds") <= closed_month), levels).withColumn("activity", activity)
 
     planned = additive.unobserved_points(F.transform(steps_ahead(horizon), lambda step: closed + step))
     year_ago = F.get("values", (F.array_position("months", F.col("month") - 12) - 1).cast("int"))

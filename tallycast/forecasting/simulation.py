@@ -13,6 +13,9 @@ from tallycast.forecasting.per_series import solve
 from tallycast.functions.money import round_cents
 from tallycast.operators.series import HORIZON, LEVEL, PRODUCT, Keys, steps_ahead
 
+# Simulated values that are held at once, over all series, months and paths.
+_STACK_DRAWS = 2**20
+
 
 def forecast(
     series: DataFrame,
@@ -68,8 +71,10 @@ def _simulate_deviations(
     trends, totals = np.ma.masked_all(noise_scales.shape), np.ma.masked_all(noise_scales.shape)
     for count in np.unique(degrees[degrees > 0]):
         noise = np.random.default_rng([seed, 3, count]).standard_t(count, shape)
-        for row in np.flatnonzero(degrees == count):
-            trend = sizes[row] * np.where(timing < rates[row], jumps, 0.0).cumsum(0).cumsum(0)
-            deviations = np.abs([trend, trend + noise_scales[row, :, None] * noise])
-            trends[row], totals[row] = np.partition(deviations, place)[..., place]
+        alike = np.flatnonzero(degrees == count)
+        for rows in np.array_split(alike, 1 + len(alike) * noise.size // _STACK_DRAWS):
+            changes = np.where(timing < rates[rows, None, None], jumps, 0.0)
+            trend = sizes[rows, None, None] * changes.cumsum(1).cumsum(1)
+            deviations = np.abs([trend, trend + noise_scales[rows, :, None] * noise])
+            trends[rows], totals[rows] = np.partition(deviations, place)[..., place]
     return {"trend": trends, "total": totals}
