@@ -4,13 +4,14 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast import schemas
-from tallycast.operators import series
-from tallycast.plans import incremental, intake, models, reporting, stages
+from tallycast.operators import series, versions
+from tallycast.plans import incremental, intake, models, reporting, stages, upkeep
 from tallycast.plans.run import RETRIES, StageFailed, rebuild
 from tallycast.session import session_builder
 from tallycast.sources.csv_files import write_csv
@@ -53,20 +54,29 @@ _OPTIONS = {
     "--bookings": dict(help="Parquet table of product, ds and y (default: series come from the product mart)"),
     "--horizon": dict(type=int, default=series.HORIZON, help="months to forecast (default: %(default)s)"),
     "--level": dict(type=float, default=series.LEVEL, help="width of the bounds (default: %(default)s)"),
-    "--product": dict(action="append", help="only this product's series; may be repeated"),
+    "--product": dict(action="append", help="only the rows of this product, by its cleaned name; may be repeated"),
+    "--closed-months-only": dict(action="store_true", help="don't learn from the run date's unfinished month"),
+    "--files": dict(required=True, metavar="PREFIX", help="how the names of the files to withdraw begin"),
+    "--file-size": dict(type=float, default=upkeep.FILE_MEGABYTES, help="megabytes per file (default: %(default)s)"),
+    "--at": dict(type=datetime.fromisoformat, help="only the versions in force at this time, such as 2025-01-15T12:00Z"),
     "--batch": dict(required=True, help="Parquet table of newly landed rows, in the bronze schema"),
     "--keep": dict(choices=["first", "last"], default="first", help="copy of a sale that wins, in later merges too"),
     "--year": dict(type=int, required=True, help="sale year to replace"),
     "--output": dict(help="new folder for the result as CSV (default: print the first rows)"),
     "--every": dict(help="keep running, with a batch at this interval, such as '5 minutes' (default: catch up, stop)"),
     "report": dict(choices=sorted(reporting.REPORTS)),
+    "layer": dict(choices=["bronze", "silver"]),
     "table": dict(choices=["bronze", *_REFRESHES, "quality", "trends"]),
 }
 
 
+class UnusableOption(ValueError):
+    """An option that doesn't apply to what was asked for."""
+
+
 def _run(lake: Lake, args: Namespace) -> None:
     """Rebuild every layer from the raw files, forecast and publish."""
-    names = ("generate", "raw", "multiline", "keep", "run_id", "retries", "pause")
+    names = ("generate", "raw", "multiline", "keep", "closed_months_only", "run_id", "retries", "pause")
     rebuild(lake, args.run_date, destination=_destination(lake, args), **{name: getattr(args, name) for name in names})
 
 
@@ -85,7 +95,7 @@ def _bronze(lake: Lake, args: Namespace) -> None:
     if args.on_fault == "null":
         stages.ingest_bronze(lake, args.raw, multiline=args.multiline)
     elif args.multiline:
-        raise ValueError("files are checked line by line, so --multiline needs --on-fault null")
+        raise UnusableOption("files are checked line by line, so --multiline needs --on-fault null")
     elif args.on_fault == "quarantine":
         intake.load_with_quarantine(lake, read_lines(lake.spark, args.raw or lake.raw))
     else:
@@ -104,7 +114,8 @@ def _gold(lake: Lake, _: Namespace) -> None:
 
 def _forecast(lake: Lake, args: Namespace) -> None:
     """Replace the forecast export."""
-    stages.export_forecast(lake, args.horizon, args.level, history=_history(lake, args))
+    closed_by = (args.run_date or date.today()) if args.closed_months_only else None
+    stages.export_forecast(lake, args.horizon, args.level, history=_history(lake, args), closed_by=closed_by)
 
 
 def _publish(lake: Lake, args: Namespace) -> None:
@@ -130,6 +141,28 @@ def _backfill(lake: Lake, args: Namespace) -> None:
     incremental.backfill_silver_year(lake, lake.bronze.read(), args.year, args.run_date)
 
 
+def _withdraw(lake: Lake, args: Namespace) -> None:
+    """Remove delivered files from bronze, and rebuild silver, the marts and the forecast without them."""
+    if not args.files:
+        raise UnusableOption("--files must not be empty, which would withdraw every file")
+    upkeep.withdraw_files(lake, F.col("source_file").startswith(args.files), args.run_date)
+
+
+def _compact(lake: Lake, args: Namespace) -> None:
+    """Merge the small files of a layer, without changing a row."""
+    upkeep.compact(lake.bronze if args.layer == "bronze" else lake.kept_copies(), args.file_size)
+
+
+def _record_versions(lake: Lake, args: Namespace) -> None:
+    """Add a batch to the history of every sale's versions."""
+    upkeep.record_versions(lake, Table(lake.spark, args.batch, schemas.BRONZE).read())
+
+
+def _versions(lake: Lake, args: Namespace) -> None:
+    """Show the recorded versions of all sales, or those in force at a time."""
+    _emit(versions.versions(lake.sale_versions.read(), args.at), args)
+
+
 def _audit(lake: Lake, args: Namespace) -> None:
     """Store the row counts of every rule and layer, and the rows that cleaning drops."""
     reporting.record_row_counts(lake, lake.bronze.read(), args.run_date)
@@ -150,8 +183,10 @@ def _report(lake: Lake, args: Namespace) -> None:
     """Compute a report from the stored layers."""
     catalog = Table(lake.spark, args.catalog or lake.uri("catalog"), schemas.CATALOG)
     run_date = args.run_date or date.today()
-    sources = reporting.ReportSources(lake, lambda: _chosen(_history(lake, args), args), catalog.read, run_date)
-    _emit(reporting.REPORTS[args.report](sources), args)
+    sources = reporting.ReportSources(
+        lake, lambda: _chosen(_history(lake, args), args), catalog.read, run_date, args.raw or lake.raw
+    )
+    _emit(_chosen(reporting.REPORTS[args.report](sources), args), args)
 
 
 def _train(lake: Lake, args: Namespace) -> None:
@@ -197,6 +232,8 @@ def _history(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def _chosen(rows: DataFrame, args: Namespace) -> DataFrame:
+    if args.product and "product" not in rows.columns:
+        raise UnusableOption("--product doesn't apply here, since the result has no product column")
     return series.select_series(rows, args.product) if args.product else rows
 
 
@@ -208,20 +245,27 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], str]] = {
-    "run": (_run, "--run-date --generate --raw --multiline --keep --destination --run-id --retries --pause"),
+    "run": (
+        _run,
+        "--run-date --generate --raw --multiline --keep --closed-months-only --destination --run-id --retries --pause",
+    ),
     "generate": (_generate, "--count --seed --catalog --examples"),
     "bronze": (_bronze, "--raw --multiline --on-fault"),
     "silver": (_silver, "--run-date --keep --strict-dates"),
     "gold": (_gold, ""),
-    "forecast": (_forecast, "--bookings --horizon --level"),
+    "forecast": (_forecast, "--bookings --horizon --level --closed-months-only --run-date"),
     "publish": (_publish, "--destination"),
     "merge": (_merge, "--batch --run-date"),
     "refresh": (_refresh, ""),
     "backfill": (_backfill, "--year --run-date"),
+    "withdraw": (_withdraw, "--files --run-date"),
+    "compact": (_compact, "layer --file-size"),
+    "record-versions": (_record_versions, "--batch"),
+    "versions": (_versions, "--at --output"),
     "audit": (_audit, "--run-date"),
     "accounts": (_accounts, ""),
     "export-mart": (_export_mart, ""),
-    "report": (_report, "report --run-date --bookings --product --catalog --output"),
+    "report": (_report, "report --run-date --bookings --product --catalog --raw --output"),
     "train": (_train, "--bookings"),
     "score": (_score, "--horizon --level --product --output"),
     "backtest": (_backtest, "--bookings --horizon --level"),
@@ -229,6 +273,16 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], str]] = {
 }
 
 
+_EXPECTED_FAILURES = (
+    StageFailed,
+    intake.RefusedFiles,
+    incremental.SilverMismatch,
+    PublishError,
+    FileExistsError,
+    UnusableOption,
+)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallycast", description="Sales analytics and revenue forecasting on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -251,7 +305,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = borrowed or session_builder(args.command).getOrCreate()
     try:
         args.job(Lake(spark, args.root), args)
-    except (StageFailed, intake.RefusedFiles, incremental.SilverMismatch, PublishError, FileExistsError) as failure:
+    except _EXPECTED_FAILURES as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
     finally:

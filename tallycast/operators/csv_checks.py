@@ -62,6 +62,12 @@ def sound_sales(lines: DataFrame) -> DataFrame:
     return parsed.where(_fault().isNull()).select(*typed_cells(RAW_SALES), F.col("file_name").alias("source_file"))
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """All data lines as typed raw sales, with null for a bad cell, and their ``source_file`` and ``line_no``."""
+    parsed = _with_cells(lines.where(_is_data_line()))
+    return parsed.select(*typed_cells(RAW_SALES), F.col("file_name").alias("source_file"), "line_no")
+
+
 def check_files(lines: DataFrame) -> DataFrame:
     """One verdict per file. It is ``accepted`` if its header is right, in any case, and no data line has a fault."""
     is_data, right_width = _is_data_line(), F.col("width") == len(RAW_SALES)

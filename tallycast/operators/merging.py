@@ -10,12 +10,15 @@ labels that break ties. So silver is stored as the ``clean`` part of a table of
 """
 
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import utc_day
-from tallycast.operators import cleaning
+from tallycast.operators import bloom, cleaning
 from tallycast.operators.lineage import stamp_processed
 from tallycast.schemas import BRONZE, DELETED, KEPT_COPIES
 
@@ -26,8 +29,8 @@ _RELABELLED = tuple(dict.fromkeys(cleaning.LABELS + cleaning.DEFAULTED))
 # What it takes to place a stored copy in the order of arrival, and to find it again.
 _LOCATION = ("record_id", "ingested_at", "status", "category", "sale_year", "sale_month")
 
-# Up to this many rows, a batch's ids are broadcast as 8-byte hashes, and the stored ids need no shuffle.
-_BROADCAST_IDS = 2_000_000
+# A batch's landing days reach the scan as at most so many ranges, cut at the widest gaps.
+_DAY_RANGES = 16
 
 
 def kept_copies(complete: DataFrame, run_date: date | None = None, keep: cleaning.Keep = "first") -> DataFrame:
@@ -90,17 +93,22 @@ def _holders(stored: DataFrame, batch: DataFrame, due: DataFrame) -> DataFrame:
     """The stored copies of the sales on offer. Measuring the batch starts a small Spark job.
 
     Only a copy that landed on one of the batch's days can tie and needs all its columns. The rest of the table is
-    read as a narrow index. A copy that matches by hash alone has no challenger, so it stays as it is.
+    read as a narrow index, and filtered by a summary of the batch's ids before anything is shuffled. A copy that
+    passes by chance has no challenger, so it stays as it is.
     """
     offered = batch.select("record_id", utc_day("ingested_at").alias("landing_day")).unionByName(
         due.select("record_id"), allowMissingColumns=True
     )
-    day = F.col("landing_day")
-    size, *days = offered.select(F.count("*"), *(F.zeroifnull(F.unix_date(end(day))) for end in (F.min, F.max))).first()
-    may_tie = day.between(*(F.date_from_unix_date(F.lit(number)) for number in days))
+    size, days = offered.select(F.count("*"), F.collect_set(F.unix_date("landing_day"))).first()
+    may_tie = _landed_around(sorted(days))
     index = stored.where(~may_tie).select(*_LOCATION).unionByName(stored.where(may_tie), allowMissingColumns=True)
-
-    hashes = offered.select(F.xxhash64("record_id").alias("id_hash"))
-    hashes = F.broadcast(hashes) if size <= _BROADCAST_IDS else hashes.distinct()
     # Partitioned like the challengers, so that those needn't be shuffled again.
-    return index.join(hashes, F.xxhash64("record_id") == F.col("id_hash"), "left_semi").repartition("record_id")
+    return bloom.possible_matches(index, offered, "record_id", size).repartition("record_id")
+
+
+def _landed_around(days: list[int]) -> Column:
+    """Whether ``landing_day`` lies in one of a few ranges that cover the sorted day numbers."""
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1]
+    ends = [F.date_from_unix_date(F.lit(day)) for day in sorted([*days[:1], *days[-1:], *sum(widest, ())])]
+    return reduce(or_, map(F.col("landing_day").between, ends[::2], ends[1::2]), F.lit(False))

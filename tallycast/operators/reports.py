@@ -6,12 +6,13 @@ a plain window ranks them. Accounts and representatives grow with the business a
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions import money
-from tallycast.functions.dates import sale_month_number
+from tallycast.functions.dates import month_from_number, month_number, sale_month_number
 from tallycast.operators import marts, ranking, skew
 from tallycast.schemas import ACCOUNT_MONTHLY, MEASURES, MONTH
 from tallycast.sources.scratch import materialise
@@ -59,6 +60,33 @@ def account_concentration(sales: DataFrame) -> DataFrame:
     return summed.select(*accounts.columns, "row_no", F.try_divide("cents", "final_cents").alias("cumulative_share"))
 
 
+def cohort_retention(sales: DataFrame, closed_month: date) -> DataFrame:
+    """Follow the accounts that first bought in each month through every later one: how many buy, and for how much."""
+    accounts = sales.where(F.isnotnull("account_id")).groupBy("account_id", sale_month_number().alias("month"))
+    active = (
+        accounts.agg(money.subtotal("revenue").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("account_id")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("accounts"), money.total_of_subtotals("revenue").alias("revenue"))
+    )
+    timeline, month, step = Window.partitionBy("cohort").orderBy("month"), F.col("month"), F.col("step")
+    quiet_months = F.coalesce(F.lead(month).over(timeline) - 1, month_number(F.lit(closed_month))) - month
+    active_accounts = F.when(step == 0, F.col("accounts")).otherwise(0)
+    return (
+        active.where(month <= month_number(F.lit(closed_month)))
+        .withColumns({"cohort_accounts": F.first("accounts").over(timeline), "quiet_months": quiet_months})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .select(
+            month_from_number("cohort").alias("cohort_month"),
+            (month + step - F.col("cohort")).alias("months_since"),
+            "cohort_accounts",
+            active_accounts.alias("active_accounts"),
+            (active_accounts / F.col("cohort_accounts")).alias("retention"),
+            F.when(step == 0, F.col("revenue")).otherwise(0.0).alias("total_revenue"),
+        )
+    )
+
+
 def territory_monthly(sales: DataFrame) -> DataFrame:
     """Monthly totals and distinct buyers of each zip territory, with its share of the region."""
     region = [*MONTH, "region"]

@@ -5,6 +5,7 @@ holds one row per calendar month, so a window or a list per series is small.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def select_series(series: DataFrame, names: Sequence[str], key: str = "product")
     return series.where(F.col(key).isin(*names))
 
 
+def closed_months(series: DataFrame, run_date: date) -> DataFrame:
+    """The months that have ended by the run date. A model would take the open month's part for a slump."""
+    return series.where(F.last_day("ds") <= run_date)
+
+
 def number_points(series: DataFrame, keys: Keys = PRODUCT) -> DataFrame:
     """Add ``point_no``, which counts each series' rows chronologically from 1."""
     return series.withColumn("point_no", F.row_number().over(Window.partitionBy(*keys).orderBy("ds")))

@@ -33,11 +33,11 @@ def merge_into_silver(lake: Lake, batch: DataFrame, run_date: date | None = None
     replaces the sale, or deletes it if it fails the value rules. The rule is fixed when silver is built, which is the
     default here; the first merge into an empty lake builds it. Run dates must not go backwards.
     """
-    copies = lake.kept_copies
+    copies = lake.kept_copies(keep)
     if not copies.exists() and not lake.silver_changes.latest():
         lake.set_keep_rule(keep or "first")
         lake.silver_changes.announce()
-        copies.append(merging.kept_copies(complete_rows(batch), run_date, lake.keep_rule()))
+        lake.kept_copies().append(merging.kept_copies(complete_rows(batch), run_date, lake.keep_rule()))
         return
     rule = _open_silver(lake)
     if keep not in (None, rule):
@@ -68,7 +68,7 @@ def backfill_silver_year(lake: Lake, landed: DataFrame, year: int, run_date: dat
     All landed rows take part, because a sale's kept copy may lie in another year than its repeats. Returns the
     number of clean sales written.
     """
-    keep, copies, in_year = _open_silver(lake), lake.kept_copies, F.col("sale_year") == year
+    keep, copies, in_year = _open_silver(lake), lake.kept_copies(), F.col("sale_year") == year
     lake.silver_changes.announce(range(12 * year, 12 * (year + 1)))
     written = copies.replace_partitions(
         merging.kept_copies(complete_rows(landed), run_date, keep).where(in_year),
@@ -94,7 +94,7 @@ def _open_silver(lake: Lake) -> Keep:
     keep = lake.keep_rule()
     if not keep:
         raise SilverMismatch(f"{lake.silver.path} has no finished build; run the silver stage first")
-    lake.kept_copies.recover()
+    lake.kept_copies(keep).recover()
     return keep
 
 

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallycast.forecasting import additive, evaluation, hierarchy, linear, simulation, trends
-from tallycast.operators import audit, catalog, marts, quality, reports, series, sketches
+from tallycast.operators import audit, catalog, marts, previews, quality, reports, series, sketches
 from tallycast.schemas import PRODUCT_REPORT
 from tallycast.sources.csv_files import read_csv, write_csv
+from tallycast.sources.csv_lines import read_lines
 from tallycast.sources.forecast_files import read_forecast
 from tallycast.sources.lake import Lake
 
@@ -56,6 +57,11 @@ class ReportSources:
     history: Callable[[], DataFrame]
     catalog: Callable[[], DataFrame]
     run_date: date
+    raw: str
+
+    def lines(self) -> DataFrame:
+        """The numbered lines of the raw files."""
+        return read_lines(self.lake.spark, self.raw)
 
     def landed(self) -> DataFrame:
         """Bronze."""
@@ -75,6 +81,8 @@ class ReportSources:
 
 
 REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
+    "raw-preview": lambda read: previews.of_raw_lines(read.lines()),
+    "bronze-preview": lambda read: previews.of_bronze(read.landed()),
     "column-profile": lambda read: quality.column_profile(read.landed()),
     "file-quality": lambda read: quality.quality_by_file(read.landed(), read.run_date),
     "duplicates": lambda read: quality.duplicate_conflicts(read.landed(), read.run_date),
@@ -91,6 +99,7 @@ REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
     "year-over-year": lambda read: reports.year_over_year(read.sales()),
     "price-volume": lambda read: reports.price_volume_bridge(read.sales()),
     "concentration": lambda read: reports.account_concentration(read.sales()),
+    "cohorts": lambda read: reports.cohort_retention(read.sales(), read.run_date),
     "price-outliers": lambda read: reports.unit_price_outliers(read.sales()),
     "active-accounts": lambda read: sketches.active_accounts(read.sales()),
     "price-quantiles": lambda read: sketches.price_quantiles(read.sales()),
@@ -102,6 +111,7 @@ REPORTS: dict[str, Callable[[ReportSources], DataFrame]] = {
     "trend-breaks": lambda read: trends.trend_breaks(read.history()),
     "sparse-trend": lambda read: trends.sparse_trend(read.history()),
     "robust-trend": lambda read: trends.robust_trend(read.history()),
+    "forecast": lambda read: additive.forecast(read.history()),
     "forecast-tail": lambda read: additive.forecast_tail(read.history()),
     "components": lambda read: additive.components(read.history()),
     "simulated-bounds": lambda read: simulation.forecast(read.history()),

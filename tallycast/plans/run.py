@@ -86,6 +86,7 @@ def rebuild(
     multiline: bool = False,
     landed: DataFrame | None = None,
     keep: Keep = "first",
+    closed_months_only: bool = False,
     destination: str | None = None,
     run_id: str | None = None,
     retries: int = RETRIES,
@@ -95,7 +96,8 @@ def rebuild(
 
     The run starts from the CSV files in ``raw``, by default the lake's own folder, or from rows that have already
     ``landed`` in a table. For a trial, ``generate`` first fills the lake's folder with so many invented sales. Giving
-    the ``run_id`` of a run that stopped skips the stages it finished.
+    the ``run_id`` of a run that stopped skips the stages it finished. With ``closed_months_only``, the sales of the
+    run date's unfinished month don't move the forecast.
     """
     if sum(source is not None for source in (generate, raw, landed)) > 1:
         raise ValueError("give at most one of generate, raw and landed")
@@ -107,7 +109,7 @@ def rebuild(
         steps["bronze"] = partial(stages.ingest_bronze, lake, raw, multiline=multiline)
     steps["silver"] = partial(stages.build_silver, lake, run_date, landed=landed, keep=keep)
     steps["gold"] = partial(stages.build_gold, lake)
-    steps["forecast"] = partial(stages.export_forecast, lake)
+    steps["forecast"] = partial(stages.export_forecast, lake, closed_by=run_date if closed_months_only else None)
     if destination is not None:
         steps["publish"] = partial(stages.publish, lake, destination)
 

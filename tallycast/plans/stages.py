@@ -61,15 +61,15 @@ def build_silver(
     before = landed.count()
     lake.silver_changes.announce()
     lake.set_keep_rule("")
-    counts = CleaningCounts(before, lake.kept_copies.overwrite(copies, counting=F.col("status") == merging.CLEAN))
+    after = lake.kept_copies(keep).overwrite(copies, counting=F.col("status") == merging.CLEAN)
     lake.set_keep_rule(keep)
-    log.info("silver: %d rows before cleaning, %d after", counts.before, counts.after)
-    return counts
+    log.info("silver: %d rows before cleaning, %d after", before, after)
+    return CleaningCounts(before, after)
 
 
 def build_gold(lake: Lake) -> None:
     """Replace the product and the team mart, from a single scan of silver."""
-    lake.kept_copies.recover()
+    lake.kept_copies().recover()
     tallies = marts.tally(lake.silver.read()).persist()
     try:
         products = lake.product_monthly.overwrite(marts.product_monthly(tallies))
@@ -82,14 +82,29 @@ def build_gold(lake: Lake) -> None:
 
 
 def export_forecast(
-    lake: Lake, horizon: int = series.HORIZON, level: float = series.LEVEL, *, history: DataFrame | None = None
+    lake: Lake,
+    horizon: int = series.HORIZON,
+    level: float = series.LEVEL,
+    *,
+    history: DataFrame | None = None,
+    closed_by: date | None = None,
 ) -> None:
-    """Replace the CSV export with a forecast of every product in the product mart, or in another ``history``."""
+    """Replace the CSV export with a forecast of every product in the product mart, or in another ``history``.
+
+    Give the run date as ``closed_by`` to learn only from months that have ended, and to forecast the open one.
+    """
     history = series.from_mart(lake.product_monthly.read()) if history is None else history
+    if closed_by is not None:
+        history = series.closed_months(history, closed_by)
     forecast_files.write_forecast(additive.forecast(history, horizon=horizon, level=level), lake.forecast_export)
     log.info("forecast: exported to %s", lake.forecast_export)
 
 
+def forecast_product(lake: Lake, product: str) -> DataFrame:
+    """The series and forecast of the mart's product with exactly this cleaned name. No other product is fitted."""
+    return additive.forecast(series.from_mart(series.select_series(lake.product_monthly.read(), [product])))
+
+
 def publish(lake: Lake, destination: str) -> str:
     """Publish the export under the destination URI. Returns the URI of the verified copy."""
     target = forecast_files.publish_forecast(lake.spark, lake.forecast_export, destination)

@@ -1,6 +1,7 @@
 """Forecasts by the default model: exported, published, explained, stored and put to the test."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tallycast.operators.cleaning import clean_sales
 from tallycast.plans import models, stages
 from tallycast.queries import inputs
 from tallycast.schemas import PRODUCT_GRAIN, TEAM_GRAIN
+from tallycast.sources import forecast_files
 from tallycast.sources.forecast_files import compare_copies, read_forecast
+from tallycast.sources.scratch import materialise
 
 
 def product_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +25,11 @@ def product_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_forecast(spark, lake.forecast_export)
 
 
+def single_product_forecast(spark: SparkSession, sf_dir: str, product: str = "QUOBRANETH") -> DataFrame:
+    """The monthly revenue and six-month forecast of one product of the stored mart, without fitting the others."""
+    return stages.forecast_product(inputs.gold_lake(spark, sf_dir), product)
+
+
 def many_series_forecast(spark: SparkSession, sf_dir: str, horizon: int = 6, level: float = 0.95) -> DataFrame:
     """Forecast every series of the wider portfolio, and return the CSV export."""
     lake = inputs.new_lake(spark)
@@ -38,6 +46,34 @@ def forecast_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_copies(read_forecast(spark, lake.forecast_export), read_forecast(spark, target))
 
 
+def failed_publish_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A recovery drill: publish December's forecast, lose the connection while publishing January's, and retry.
+
+    Returns what the destination holds per product after each attempt, compared with the last export that succeeded.
+    """
+    lake = inputs.new_lake(spark)
+    old, new, destination = lake.uri("exports/december"), lake.uri("exports/january"), lake.uri("published")
+    forecast_files.write_forecast(_forecast_as_of(inputs.read(spark, sf_dir, "landed_sales"), inputs.YEAR_END), old)
+    forecast_files.write_forecast(_forecast_as_of(inputs.all_landed(spark, sf_dir), inputs.JANUARY_END), new)
+
+    def break_off(rows: DataFrame, target: str) -> None:
+        forecast_files.write_forecast(rows.where(F.hash("product", "date") > 0), target)
+        raise ConnectionError("the drill cuts the upload off halfway")
+
+    findings, in_force = [], old
+    for attempt, (export, upload) in enumerate([(old, None), (new, break_off), (new, None)], 1):
+        try:
+            forecast_files.publish_forecast(spark, export, destination, upload)
+            succeeded, in_force = True, export
+        except forecast_files.PublishError:
+            succeeded = False
+        published = read_forecast(spark, forecast_files.published_uri(destination))
+        found = materialise(compare_copies(read_forecast(spark, in_force), published))
+        findings.append(found.withColumns({"attempt": F.lit(attempt), "succeeded": F.lit(succeeded)}))
+    columns = ["attempt", "product", "succeeded", "row_count", "last_date", "differing_rows"]
+    return reduce(DataFrame.unionByName, findings).select(columns)
+
+
 def forecast_tail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last eight forecast rows of every series: two fitted months and the six future ones."""
     return additive.forecast_tail(inputs.portfolio_series(spark, sf_dir))

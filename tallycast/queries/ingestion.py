@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.operators import catalog
+from tallycast.operators import catalog, previews
 from tallycast.plans import intake, stages
 from tallycast.queries import inputs
 from tallycast.schemas import RAW_SALES
@@ -26,6 +26,14 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def raw_bronze_preview(spark: SparkSession, sf_dir: str, count: int = 3) -> DataFrame:
+    """Land the CSV extracts, and show the size and first rows of both the extracts and the stored bronze table."""
+    lake, lines = inputs.new_lake(spark), inputs.read(spark, sf_dir, "csv_lines")
+    deliver_files(lines, lake.raw)
+    stages.ingest_bronze(lake)
+    return previews.of_raw_lines(lines, count).unionByName(previews.of_bronze(lake.bronze.read(), count))
+
+
 def csv_file_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load only the extracts whose header and cells fit the schema, and return the verdict on every file."""
     lake = inputs.new_lake(spark)
@@ -44,7 +52,7 @@ def raw_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the landed sales as raw files and return what the ingestion's reader makes of them."""
     lake = inputs.new_lake(spark)
     write_raw_sales(inputs.read(spark, sf_dir, "landed_sales"), lake.raw)
-    return read_raw_sales(spark, lake.raw, multiline=True).select(*RAW_SALES)
+    return read_raw_sales(spark, lake.raw).select(*RAW_SALES)
 
 
 def synthetic_sales_source(spark: SparkSession, sf_dir: str) -> DataFrame:

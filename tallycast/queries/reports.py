@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import reports, sketches
-from tallycast.queries.inputs import year_end_sales
+from tallycast.queries.inputs import YEAR_END, year_end_sales
 
 
 def top_products_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,6 +46,11 @@ def account_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.account_concentration(year_end_sales(spark, sf_dir))
 
 
+def account_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the accounts won in each month still buy in every later month, and what revenue they bring."""
+    return reports.cohort_retention(year_end_sales(spark, sf_dir), YEAR_END)
+
+
 def unit_price_outliers(spark: SparkSession, sf_dir: str, factor: float = 3.0) -> DataFrame:
     """Clean sales priced far above or below their product's median of the year."""
     return reports.unit_price_outliers(year_end_sales(spark, sf_dir), factor)

@@ -102,3 +102,18 @@ priced AS (
 )
 SELECT *, if(unit_price > median_price, 'high', 'low') AS direction
 FROM priced WHERE unit_price > median_price * 3 OR unit_price < median_price / 3"""
+
+COHORT_RETENTION = f"""
+WITH {cleaning()},
+dated_sales AS (
+    SELECT *, date_trunc('month', sale_date)::DATE AS month, min(month) OVER (PARTITION BY account_id) AS cohort_month
+    FROM sales WHERE account_id IS NOT NULL
+),
+calendar AS (
+    SELECT *, unnest(generate_series(cohort_month, DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM (SELECT cohort_month, count(DISTINCT account_id) AS cohort_accounts FROM dated_sales GROUP BY ALL)
+)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_accounts,
+       count(DISTINCT account_id) AS active_accounts, active_accounts / cohort_accounts AS retention,
+       coalesce({TOTAL_REVENUE}, 0)::DOUBLE AS total_revenue
+FROM calendar LEFT JOIN dated_sales USING (cohort_month, month) GROUP BY 1, 2, 3"""

@@ -68,4 +68,4 @@ def stream_trend_update(spark: SparkSession, sf_dir: str) -> DataFrame:
         lake.table("inbox", schemas.BOOKINGS),
         lambda bookings: jobs.track_trends(lake, bookings),
     )
-    return lake.running_trends.read().select(*schemas.RUNNING_TRENDS)
+    return jobs.current_trends(lake)

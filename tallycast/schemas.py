@@ -40,6 +40,15 @@ SILVER: Schema = {
 # The kept copy of every sale, clean or not. Silver is its ``clean`` part.
 KEPT_COPIES: Schema = {**SILVER, "status": "string", "landed_labels": "array<string>", "landing_day": "date"}
 
+# The copy of a sale that counts for each of its landing times. Those that changed the sale have a ``version_no``.
+SALE_ARRIVALS: Schema = {
+    **BRONZE,
+    "sale_date": "date",
+    "version_no": "int",
+    "valid_to": "timestamp",
+    "landing_month": "int",
+}
+
 # Name of the boolean column that, in a table of changes, marks a row for removal.
 DELETED = "_deleted"
 

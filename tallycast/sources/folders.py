@@ -1,5 +1,6 @@
 """Listing, and small notes, on whichever file system a URI names. Nothing here deletes."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -22,6 +23,11 @@ class Folder:
         file_system, path = (self / name)._locate()
         return file_system.exists(path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob pattern."""
+        file_system, path = (Folder(self.spark, re.sub(r"[][*?{}]", r"\\\g<0>", self.uri)) / pattern)._locate()
+        return bool(file_system.globStatus(path))
+
     def is_file(self) -> bool:
         """Whether the URI names a plain file instead."""
         file_system, path = self._locate()

@@ -1,10 +1,16 @@
 """The forecast export, and its publication to a store that other systems read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.schemas import FORECAST
 from tallycast.sources.csv_files import read_cells, read_csv, write_csv
+from tallycast.sources.folders import Folder
+from tallycast.sources.scratch import scratch_folder
+
+Writer = Callable[[DataFrame, str], None]
 
 # Where consumers expect the forecast, below the destination URI.
 PUBLISHED_KEY = "outputs/sales_forecast.csv"
@@ -29,19 +35,36 @@ def published_uri(destination: str) -> str:
     return f"{destination.rstrip('/')}/{PUBLISHED_KEY}"
 
 
-def publish_forecast(spark: SparkSession, export: str, destination: str) -> str:
+def publish_forecast(spark: SparkSession, export: str, destination: str, upload: Writer | None = None) -> str:
     """Copy an export to the fixed key under ``destination``, replacing the earlier copy, and verify it.
 
+    The key is touched only once verified copies of the export and of what is published lie in the working space. If
+    the ``upload``, by default :func:`write_forecast`, then fails, the earlier forecast is put back and
+    :class:`PublishError` raised.
+
     The executors write straight to the store. Its endpoint and credentials come from the deployment's Hadoop
     settings, such as ``spark.hadoop.fs.s3a.endpoint``. Returns the URI of the published folder.
     """
-    target = published_uri(destination)
+    target, earlier = published_uri(destination), None
     if target == export.rstrip("/"):
         raise ValueError(f"the export already is the published copy: {target}")
+    if any(Folder(spark, target).data_names()):
+        export = _copy(spark, export, scratch_folder(spark, "staged-forecast"), write_forecast)
+        earlier = _copy(spark, target, scratch_folder(spark, "earlier-forecast"), write_forecast)
+    try:
+        return _copy(spark, export, target, upload or write_forecast)
+    except Exception as failure:
+        if earlier is None:
+            raise
+        _copy(spark, earlier, target, write_forecast)
+        raise PublishError(f"publishing failed, and {target} holds the earlier forecast again") from failure
+
+
+def _copy(spark: SparkSession, source: str, target: str, write: Writer) -> str:
     sent = Observation()
-    write_forecast(read_cells(spark, export, FORECAST).observe(sent, *_fingerprint()), target)
+    write(read_cells(spark, source, FORECAST).observe(sent, *_fingerprint()), target)
     if read_cells(spark, target, FORECAST).select(_fingerprint()).first().asDict() != sent.get:
-        raise PublishError(f"{target} differs from {export}")
+        raise PublishError(f"{target} differs from {source}")
     return target
 
 

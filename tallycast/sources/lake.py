@@ -16,12 +16,9 @@ class Lake:
         self.root = Folder(spark, root)
 
         self.raw = self.uri("raw")
-        self.bronze = self.table("bronze/sales", schemas.BRONZE, "category")
-        # Silver is one branch of the kept copies, so that a single pass writes it and all that later merges need.
-        self.kept_copies = self.table(
-            "silver", schemas.KEPT_COPIES, "status", "category", "sale_year", sort_by=("sale_date",)
-        )
+        self.bronze = self.table("bronze/sales", schemas.BRONZE, "category", writers=0)
         self.silver = self.table("silver/status=clean", schemas.SILVER, "category", "sale_year")
+        self.sale_versions = self.table("history/sale_versions", schemas.SALE_ARRIVALS, "landing_month")
         self.silver_changes = ChangeLog(self.root / "audit/silver_changes")
         self.product_monthly = self.table("gold/product_monthly", schemas.PRODUCT_MONTHLY, "category")
         self.team_monthly = self.table("gold/team_monthly", schemas.TEAM_MONTHLY, "category")
@@ -41,20 +38,38 @@ class Lake:
         self.daily_quality = self.table(
             "monitoring/daily_quality", {**schemas.DAILY_QUALITY, "landing_year": "int"}, "landing_year"
         )
-        self.running_trends = self.table("monitoring/trends", {**schemas.RUNNING_TRENDS, "bucket": "int"}, "bucket")
+        self.trend_updates = self.table("monitoring/trends", {**schemas.RUNNING_TRENDS, "batch": "bigint"}, "batch")
 
     def uri(self, name: str) -> str:
         """The URI of a folder under the root."""
         return (self.root / name).uri
 
-    def table(self, name: str, schema: schemas.Schema, *partition_by: str, sort_by: tuple[str, ...] = ()) -> Table:
-        """A table under the root."""
-        return Table(self.spark, self.uri(name), schema, partition_by, sort_by)
+    def table(self, name: str, schema: schemas.Schema, *partition_by: str, **layout) -> Table:
+        """A table under the root. A category comes from the feed, so it may be any text."""
+        free_text = "category" if "category" in partition_by else None
+        return Table(self.spark, self.uri(name), schema, partition_by, free_text=free_text, **layout)
+
+    def kept_copies(self, keep: str | None = None) -> Table:
+        """The kept copy of every sale under a keep rule, by default the recorded one.
+
+        Silver is one branch of this table, so that a single pass writes it and all that later merges need. Where
+        corrections replace stored sales, each year has a folder per month, and only the months they hit are rewritten.
+        """
+        partition_by, layout = ["status", "category", "sale_year"], {"sort_by": ("sale_date",)}
+        if (keep or self.keep_rule()) == "last":
+            return self.table("silver", schemas.KEPT_COPIES, *partition_by, "sale_month", writers=1, **layout)
+        return self.table("silver", schemas.KEPT_COPIES, *partition_by, **layout)
 
     def keep_rule(self) -> str:
         """Whether silver keeps the ``first`` or the ``last`` copy of a sale; empty until its build has finished."""
         return self.silver.folder.read_note("_keep")
 
+    def intended_keep_rule(self) -> str:
+        """The last :meth:`keep_rule` that was recorded, even if a rebuild has since begun; ``first`` if none was."""
+        return (self.root / "audit").read_note("_keep") or "first"
+
     def set_keep_rule(self, keep: str) -> None:
         """Record the :meth:`keep_rule`, or clear it with empty text."""
+        if keep:
+            (self.root / "audit").write_note("_keep", keep)
         self.silver.folder.write_note("_keep", keep)

@@ -14,6 +14,9 @@ from tallycast.sources.folders import Folder
 # Spark fails the whole load on a line with more cells than this, by default 20,480, which pasted text can reach.
 _MAX_CELLS = 1_000_000
 
+# The note by which an export tells readers that its quoted cells may hold line breaks.
+_MULTILINE_NOTE = "_multiline"
+
 
 def write_raw_sales(sales: DataFrame, folder: str) -> None:
     """Write the sales columns of the rows, uncleaned, as CSV files with a header, in place of an earlier such export.
@@ -24,15 +27,17 @@ def write_raw_sales(sales: DataFrame, folder: str) -> None:
         if not name.startswith("part-"):
             raise FileExistsError(f"{folder} holds {name!r}, which is not from an export; choose another folder")
     write_csv(sales.select(*RAW_SALES), folder)
+    Folder(sales.sparkSession, folder).write_note(_MULTILINE_NOTE)
 
 
 def read_raw_sales(spark: SparkSession, folder: str, *, multiline: bool = False) -> DataFrame:
     """The sales in all files under the folder.
 
     By default a line is a row: large files are split between tasks and a stray quote spoils one line only.
-    ``multiline`` allows line breaks inside quoted cells, at the price of one task per file.
+    ``multiline`` allows line breaks inside quoted cells, at the price of one task per file. The files of
+    :func:`write_raw_sales`, whose size is bounded, are always read that way.
     """
-    return _scan(spark.read, folder, multiline)
+    return _scan(spark.read, Folder(spark, folder), multiline)
 
 
 def stream_raw_sales(
@@ -42,10 +47,11 @@ def stream_raw_sales(
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _scan(reader, folder, multiline)
+    return _scan(reader, Folder(spark, folder), multiline)
 
 
-def _scan(reader, folder: str, multiline: bool) -> DataFrame:
+def _scan(reader, folder: Folder, multiline: bool) -> DataFrame:
     reader = reader.options(**DIALECT, maxColumns=_MAX_CELLS).schema(text_ddl(RAW_SALES))
-    cells = reader.csv(folder, header=True, multiLine=multiline, recursiveFileLookup=True)
+    multiline = multiline or folder.has(_MULTILINE_NOTE)
+    cells = reader.csv(folder.uri, header=True, multiLine=multiline, recursiveFileLookup=True)
     return cells.select(*typed_cells(RAW_SALES), delivered_name().alias("source_file"))

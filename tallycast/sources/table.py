@@ -1,12 +1,15 @@
 """A Parquet table with a fixed schema, and the ways to write it that are safe to repeat.
 
-A table has one writer at a time. Lists of partitions are held in memory here; they are as long as the table has
-folders, which Spark lists anyway to plan a scan.
+A table has one writer at a time. Lists of partitions and files are held in memory here; Spark lists the same ones
+anyway to plan a scan.
 """
 
+import math
 import secrets
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,11 +17,19 @@ from pyspark.sql import functions as F
 
 from tallycast.schemas import DELETED, Schema, ddl
 from tallycast.sources.folders import Folder
+from tallycast.sources.scratch import materialise
 
 Partition = tuple
 
-# Adaptive execution splits a partition only once it is large. Until then, so many tasks may share the writing of it.
-_WRITE_SALTS = 4
+# Text that can't be a folder's name is filed under this prefix and its digest, and stored whole in this column.
+_DIGEST = "~sha256-"
+_FULL_TEXT = "_full_text"
+
+# Escaping may triple a name's length, and file systems allow 255 bytes.
+_LONGEST_NAME = 64
+
+# What a stream keeps inside the table's folder.
+_STREAM_STATE = ("_checkpoint", "_spark_metadata")
 
 
 @dataclass(frozen=True)
@@ -26,6 +37,9 @@ class Table:
     """Parquet files under ``path``. Empty text in a partition column reads back as null.
 
     ``sort_by`` orders each file, so that Parquet statistics can skip most of it for a filter on those columns.
+    ``free_text`` names the partition column, if any, that may hold text of any length and content. Adaptive execution
+    splits a partition only once it is large; until then ``writers`` tasks may share it. With 0, rows are written by
+    the task that has them, without a shuffle.
     """
 
     spark: SparkSession
@@ -33,6 +47,8 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    free_text: str | None = None
+    writers: int = 4
 
     @property
     def folder(self) -> Folder:
@@ -43,135 +59,240 @@ class Table:
         """Whether data was ever written."""
         return any(self.folder.data_names())
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the columns in schema order."""
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The stored rows, with the columns in schema order. Given ``partitions``, no other one's file is opened."""
+        rows = self._scan() if partitions is None else self._scan().where(self._is_among(self.partition_by, partitions))
+        # Restoring would keep filters on the column from pruning, so it is left out where there is nothing to restore.
+        return self._restored(rows) if self._has_digests() else rows.select(*self.schema)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of the files that are, and will be, added to the table."""
-        reader = self.spark.readStream.schema(ddl(self.schema))
+        reader = self.spark.readStream.schema(ddl(self._stored_schema))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream needs a folder or a pattern, and a table without partitions may be a single file.
         parent, slash, name = self.path.rpartition("/")
         source = parent + slash + "{" + name + "}" if self.folder.is_file() else self.path
-        return reader.parquet(source).select(*self.schema)
+        return self._restored(reader.parquet(source))
 
     def read_partition(self, *values) -> DataFrame:
-        """The rows of one partition, given in ``partition_by`` order. No other partition's file is opened."""
-        return self.read().where(self.within([values]))
+        """The rows of one partition, given in ``partition_by`` order."""
+        return self.read([values])
 
     def partition_values(self) -> list[Column]:
         """The partition columns as they read back from storage."""
-        return [self._as_stored(name, F.col(name)) for name in self.partition_by]
+        return [self._as_read(name, F.col(name)).alias(name) for name in self.partition_by]
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
         return {tuple(row) for row in rows.select(self.partition_values()).distinct().collect()}
 
     def within(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row belongs in one of the partitions. As a filter on the table, it prunes the scan."""
-        wanted = [
-            F.struct(*(self._as_stored(name, F.lit(value)) for name, value in zip(self.partition_by, partition)))
-            for partition in partitions
-        ]
-        return F.struct(*self.partition_values()).isin(wanted)
-
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged for writing: a small partition gathered into few files, a hot one split over many tasks."""
-        if not self.partition_by:
+        """Whether a row belongs in one of the partitions."""
+        return self._is_among([self._as_filed(name, F.col(name)) for name in self.partition_by], partitions)
+
+    def files(self) -> DataFrame:
+        """Per partition that has rows: its values, and its number of ``rows``, ``files`` and ``bytes``."""
+        files = self._scan().groupBy(*self.partition_by, "_metadata.file_path", "_metadata.file_size")
+        files = files.agg(F.count("*").alias("rows"), F.max(_FULL_TEXT if self.free_text else F.lit("")).alias("full"))
+        if self.free_text:
+            files = files.withColumn(self.free_text, F.coalesce("full", self.free_text))
+        return files.groupBy(*self.partition_by).agg(
+            F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        )
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written: a small partition gathered into few files, a hot one split over many tasks."""
+        rows = self._filed(rows)
+        if not self.partition_by or not self.writers:
             return rows
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % self.writers)
         return salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
 
     def overwrite(self, rows: DataFrame, *, counting: Column | bool = True) -> int:
-        """Replace the whole table. Returns the number of rows written, or of those that meet ``counting``."""
-        return self._write(rows, "overwrite", counting, partitionOverwriteMode="static")["rows"]
+        """Replace the whole table. Returns the number of rows written, or of those that meet ``counting``.
+
+        If the job fails, the earlier rows are still there. Partitions are swapped when the job commits. Where the whole
+        folder must go instead, as with a stream's state in it, the new rows are computed in full beforehand.
+        """
+        earlier = set(self._scan().inputFiles()) if self.exists() else set()
+        if not earlier or not self._has_own_layout(min(earlier)) or any(map(self.folder.has, _STREAM_STATE)):
+            rows = materialise(rows) if earlier else rows
+            return self._write(self.arranged(rows), "overwrite", counting, partitionOverwriteMode="static")
+        count = self._swap(self.arranged(rows), earlier, counting)
+        if self._is_staged():
+            self._release_staged()
+        return count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file. Returns their number."""
         # Hadoop commits every finished task it finds under its attempt id, including those of a job that was killed.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        return self._write(rows, "append", True, **own_attempt)["rows"]
+        return self._write(self.arranged(rows), "append", True, **own_attempt)
 
     def replace_partitions(
-        self, rows: DataFrame, stale: Iterable[Partition] = (), *, counting: Column | bool = True
+        self,
+        rows: DataFrame,
+        stale: Iterable[Partition] = (),
+        *,
+        counting: Column | bool = True,
+        file_counts: dict[Partition, int] | None = None,
     ) -> int:
         """Replace the partitions in which the rows belong, and leave the ``stale`` ones that get no row empty.
 
-        The files of all other partitions are untouched. Returns a count like :meth:`overwrite`.
+        The files of all other partitions are untouched. ``file_counts`` limits the files that each partition gets.
+        Returns a count like :meth:`overwrite`.
         """
-        filled = F.collect_set(F.struct(*self.partition_values())).alias("filled")
-        written = self._write(rows, "overwrite", counting, filled, partitionOverwriteMode="dynamic")
-        if emptied := set(stale) - {tuple(partition) for partition in written["filled"]}:
-            self._replace_with_no_rows(emptied)
-        return written["rows"]
+        rows = self._dealt(rows, file_counts) if file_counts else self.arranged(rows)
+        values = [F.coalesce(_FULL_TEXT, name) if name == self.free_text else name for name in self.partition_by]
+        written = Observation()
+        rows = rows.observe(written, F.collect_set(F.struct(*values)).alias("filled"))
+        count = self._write(rows, "overwrite", counting, partitionOverwriteMode="dynamic")
+        if emptied := set(stale) - {tuple(partition) for partition in written.get["filled"]}:
+            files = self._scan().where(self._is_among(self.partition_by, emptied)).select("_metadata.file_path")
+            self._empty_folders_of(file for (file,) in files.distinct().collect())
+        return count
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or insert rows by key, or remove those marked ``DELETED``, in the partitions that ``changes`` names.
-
-        The new partitions are staged before the old ones are replaced. Spark's commit drops a partition before it
-        moves the new one in, and a stop between those two steps would otherwise lose the rows that didn't change.
-        """
+        """Replace or insert rows by key, or remove those marked ``DELETED``, in the partitions that ``changes`` names."""
         self.recover()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
             self.append(self._no_rows())
-        if touched := self._stage(changes, keys):
-            self._apply_staged(touched)
+        changes = changes.withColumns(dict(zip(self.partition_by, self.partition_values())))
+        changes = changes.select(*self._staged.schema).persist()
+        try:
+            if touched := self.partitions_of(changes):
+                stored = self.read(touched).withColumn("_key", F.struct(*keys))
+                unchanged = stored.join(changes.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
+                self._stage(unchanged.select(*self.schema, F.lit(False).alias(DELETED)).unionByName(changes))
+                self._apply_staged(touched)
+        finally:
+            changes.unpersist()
+
+    def compact(self, file_bytes: int) -> int:
+        """Merge files, without changing a row, where a partition has over twice as many as that size calls for.
+
+        Returns the number of partitions that were rewritten.
+        """
+        self.recover()
+        file_counts = {}
+        for *partition, _, files, size in self.files().collect():
+            if files > math.ceil(2 * size / file_bytes):
+                file_counts[tuple(partition)] = math.ceil(size / file_bytes)
+        if file_counts:
+            self._stage(self.read(file_counts).withColumn(DELETED, F.lit(False)))
+            self._apply_staged(set(file_counts), file_counts=file_counts)
+        return len(file_counts)
 
     def recover(self) -> None:
-        """Finish an upsert that was staged but stopped before it was fully applied."""
-        if self._staged.folder.read_note("_state") == "ready":
+        """Finish an upsert or a compaction that was staged but stopped before it was fully applied."""
+        if self._is_staged():
             self._apply_staged(self.partitions_of(self._staged.read()))
 
     @property
     def _staged(self) -> "Table":
         return Table(self.spark, (self.folder / "_upsert/rows").uri, {**self.schema, DELETED: "boolean"})
 
-    def _stage(self, changes: DataFrame, keys: Sequence[str]) -> set[Partition]:
-        """Store the changes together with the unchanged rows of their partitions, and return those partitions."""
-        changes = changes.withColumns(dict(zip(self.partition_by, self.partition_values())))
-        changes = changes.select(*self._staged.schema).persist()
-        try:
-            if touched := self.partitions_of(changes):
-                stored = self.read().where(self.within(touched)).withColumn("_key", F.struct(*keys))
-                unchanged = stored.join(changes.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
-                self._staged.overwrite(unchanged.select(*self.schema, F.lit(False).alias(DELETED)).unionByName(changes))
-                self._staged.folder.write_note("_state", "ready")
-            return touched
-        finally:
-            changes.unpersist()
+    def _is_staged(self) -> bool:
+        return self._staged.folder.read_note("_state") == "ready"
 
-    def _apply_staged(self, partitions: set[Partition]) -> None:
-        """Move the staged rows into the table, and free the space they took."""
-        rows = self._staged.read()
-        self.replace_partitions(rows.where(~F.col(DELETED)), partitions)
+    def _stage(self, rows: DataFrame) -> None:
+        """Store the new content of partitions before the old is replaced.
+
+        Spark's commit drops a partition before it moves the new one in, and a stop between those two steps would
+        otherwise lose the rows that didn't change.
+        """
+        if self.folder.has("_spark_metadata"):
+            raise ValueError(f"{self.path} is read through a stream's log of files, which can't be rewritten")
+        rows.write.parquet(self._staged.path, mode="overwrite")
+        self._staged.folder.write_note("_state", "ready")
+
+    def _apply_staged(self, partitions: set[Partition], **options) -> None:
+        self.replace_partitions(self._staged.read().where(~F.col(DELETED)), partitions, **options)
+        self._release_staged()
+
+    def _release_staged(self) -> None:
         self._staged.folder.write_note("_state", "applied")
-        rows.limit(0).write.parquet(self._staged.path, mode="overwrite")
+        self._staged._no_rows().write.parquet(self._staged.path, mode="overwrite")
 
-    def _as_stored(self, name: str, value: Column) -> Column:
-        value = value.cast(self.schema[name])
-        return (F.when(value != "", value) if self.schema[name] == "string" else value).alias(name)
+    @property
+    def _stored_schema(self) -> Schema:
+        return {**self.schema, _FULL_TEXT: "string"} if self.free_text else self.schema
 
-    def _write(self, rows: DataFrame, mode: str, counting: Column | bool, *metrics: Column, **options) -> dict:
-        """Write the rows and measure them on the way, without computing them twice."""
-        rows = self.balanced(rows.select(*self.schema))
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self._stored_schema)).parquet(self.path)
+
+    def _as_read(self, name: str, value: Column) -> Column:
+        value = value.cast(self.schema[name])
+        return F.when(value != "", value) if self.schema[name] == "string" else value
+
+    def _as_filed(self, name: str, value: Column) -> Column:
+        value = self._as_read(name, value)
+        if name == self.free_text:
+            value = F.when(_is_unfit_name(value), F.concat(F.lit(_DIGEST), F.sha2(value, 256))).otherwise(value)
+        return value.alias(name)
+
+    def _is_among(self, filed: Sequence[Column | str], partitions: Iterable[Partition]) -> Column:
+        literal = cache(lambda name, value: self._as_filed(name, F.lit(value)))
+        wanted = [F.struct(*map(literal, self.partition_by, partition)) for partition in partitions]
+        return F.struct(*filed).isin(wanted)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        columns = {name: self._as_filed(name, F.col(name)) for name in self.partition_by}
+        if self.free_text:
+            columns[_FULL_TEXT] = F.when(_is_unfit_name(F.col(self.free_text)), F.col(self.free_text))
+        return rows.select(*self.schema).withColumns(columns)
+
+    def _restored(self, rows: DataFrame) -> DataFrame:
+        if self.free_text:
+            rows = rows.withColumn(self.free_text, F.coalesce(_FULL_TEXT, self.free_text))
+        return rows.select(*self.schema)
+
+    def _has_digests(self) -> bool:
+        if not self.free_text:
+            return False
+        return self.folder.has_match("*=*/" * self.partition_by.index(self.free_text) + f"{self.free_text}={_DIGEST}*")
+
+    def _dealt(self, rows: DataFrame, file_counts: dict[Partition, int]) -> DataFrame:
+        """The rows as they are written, with each partition's dealt to at most its number of tasks."""
+        alike = defaultdict(list)
+        for partition, count in file_counts.items():
+            alike[count].append(partition)
+        count = F.coalesce(*(F.when(self._is_among(self.partition_by, alike[count]), count) for count in alike))
+        share = F.pmod(F.hash(*self.schema), count)
+        return self._filed(rows).repartitionByRange(sum(file_counts.values()), *self.partition_by, share)
+
+    def _has_own_layout(self, file: str) -> bool:
+        """Whether a stored file lies in folders by just this table's partition columns, of which there are some."""
+        folders = [folder.partition("=")[0] for folder in file.split("/")[:-1]]
+        return bool(self.partition_by) and tuple(folders[-len(self.partition_by) :]) == self.partition_by
+
+    def _swap(self, rows: DataFrame, earlier_files: set[str], counting: Column | bool) -> int:
+        count = self._write(rows, "overwrite", counting, partitionOverwriteMode="dynamic")
+        self._empty_folders_of(earlier_files.intersection(self._scan().inputFiles()))
+        return count
+
+    def _write(self, rows: DataFrame, mode: str, counting: Column | bool, **options) -> int:
+        """Write arranged rows and count them on the way, without computing them twice."""
         observation = Observation()
-        rows = rows.observe(observation, F.count_if(F.lit(counting)).alias("rows"), *metrics)
+        rows = rows.observe(observation, F.count_if(F.lit(counting)).alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode=mode)
-        return observation.get
+        return observation.get["rows"]
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _replace_with_no_rows(self, partitions: set[Partition]) -> None:
+    def _empty_folders_of(self, files: Iterable[str]) -> None:
         """A dynamic overwrite skips partitions without rows, so each of those is overwritten by itself."""
-        stored, no_rows = self.read().where(self.within(partitions)), self._no_rows().drop(*self.partition_by)
-        folders = stored.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct()
-        for (folder,) in folders.collect():
-            no_rows.write.parquet(unquote(folder), mode="overwrite")
+        for folder in {file.rpartition("/")[0] for file in files}:
+            self._no_rows().drop(*self.partition_by).write.parquet(unquote(folder), mode="overwrite")
+
+
+def _is_unfit_name(text: Column) -> Column:
+    reserved = text.startswith(_DIGEST) | (text == "__HIVE_DEFAULT_PARTITION__")
+    return (F.octet_length(text) > _LONGEST_NAME) | text.contains("\0") | reserved

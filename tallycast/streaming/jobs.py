@@ -11,7 +11,7 @@ such as ``every="5 minutes"`` to keep it running.
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,17 +20,15 @@ from tallycast.operators import quality
 from tallycast.operators.cleaning import Keep
 from tallycast.operators.lineage import add_lineage
 from tallycast.plans import incremental
+from tallycast.schemas import RUNNING_TRENDS
 from tallycast.sources.lake import Lake
 from tallycast.sources.table import Table
 
-# Trends are stored in hash buckets of products, so that a batch rewrites only the buckets it touches.
-_TREND_BUCKETS = 16
-
 
 def land_files(lake: Lake, raw: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append a stream of raw sales to bronze. The checkpoint and the sink's own log land each file exactly once."""
     bronze = lake.bronze
-    rows = bronze.balanced(add_lineage(raw))
+    rows = bronze.arranged(add_lineage(raw))
     writer = rows.writeStream.format("parquet").partitionBy(*bronze.partition_by).option("path", bronze.path)
     return _start(bronze, writer, every)
 
@@ -60,7 +58,7 @@ def maintain_silver(
 
     if lake.keep_rule():
         refresh_marts()
-    return _start(lake.kept_copies, _for_each_batch(landed, merge), every)
+    return _start(lake.kept_copies(), _for_each_batch(landed, merge), every)
 
 
 def maintain_product_mart(
@@ -78,11 +76,22 @@ def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None)
 
 
 def track_trends(lake: Lake, bookings: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Keep each product's revenue trend and next-month estimate current from a stream of bookings."""
-    bucket = F.pmod(F.xxhash64("product"), F.lit(_TREND_BUCKETS)).cast("int")
-    trends = linear.running_trends(bookings).withColumn("bucket", bucket)
-    writer = _for_each_batch(trends, lambda batch: lake.running_trends.upsert(batch, ["product"]))
-    return _start(lake.running_trends, writer.outputMode("update"), every)
+    """Keep each product's revenue trend and next-month estimate current from a stream of bookings.
+
+    A batch writes only the products that it changed, under its own number. :func:`current_trends` reads the latest.
+    """
+
+    def store(changed: DataFrame, batch: int) -> None:
+        lake.trend_updates.replace_partitions(changed.withColumn("batch", F.lit(batch)))
+
+    writer = linear.running_trends(bookings).writeStream.foreachBatch(store)
+    return _start(lake.trend_updates, writer.outputMode("update"), every)
+
+
+def current_trends(lake: Lake) -> DataFrame:
+    """Each product's latest estimates from :func:`track_trends`."""
+    age = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("batch")))
+    return lake.trend_updates.read().withColumn("age", age).where("age = 1").select(*RUNNING_TRENDS)
 
 
 def _for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:

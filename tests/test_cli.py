@@ -48,6 +48,13 @@ def test_side_jobs(built, capsys):
     assert built.account_monthly.read().select("account_id").distinct().count() == 200
 
 
+def test_a_report_is_narrowed_to_the_product_or_refuses_the_option(spark, built, tmp_path, caplog):
+    run(built, "report year-over-year", "--product", "NEUROLOGY A", "--output", str(tmp_path / "out"))
+    assert {row.product for row in spark.read.csv(str(tmp_path / "out"), header=True).collect()} == {"NEUROLOGY A"}
+    assert main(["report", "teams", "--product", "NEUROLOGY A", "--root", built.root.uri]) == 1
+    assert "no product column" in caplog.text
+
+
 @pytest.fixture
 def delivered(lake):
     Path(lake.raw).mkdir(parents=True)
@@ -66,6 +73,17 @@ def test_each_stage_runs_alone_and_a_batch_merges_in(spark, delivered):
     assert [mart.read().first().record_count for mart in (delivered.product_monthly, delivered.team_monthly)] == [3, 3]
 
 
+def test_upkeep_commands(spark, delivered, capsys):
+    for command in ("bronze", "compact bronze", "withdraw --files rag", "compact silver"):
+        run(delivered, command)
+    assert [row.source_file for row in delivered.silver.read().collect()] == ["good.csv"]
+    frame(spark, [sale(product="EARLIER"), sale(product="LATER", ingested_at=at(9))]).write.parquet(delivered.uri("batch"))
+    run(delivered, "record-versions", "--batch", delivered.uri("batch"))
+    run(delivered, "versions --at 2024-12-05T00:00Z")
+    shown = capsys.readouterr().out
+    assert "EARLIER" in shown and "LATER" not in shown
+
+
 def test_ways_to_treat_a_faulty_file(delivered):
     for choice, landed in (("null", 3), ("quarantine", 2), ("skip-file", 1)):
         run(delivered, f"bronze --on-fault {choice}")
@@ -82,7 +100,7 @@ def test_streams_feed_each_other(spark, delivered):
     assert delivered.team_monthly.read().first().record_count == 2
     counts = delivered.daily_quality.read().select("subject_area", "row_count")
     assert dict(counts.collect()) == {"PANEL": 2, "UNKNOWN": 1}
-    assert delivered.running_trends.read().count() == 1
+    assert delivered.trend_updates.read().count() == 1
 
 
 def test_a_trial_run_generates_its_own_input_and_merges_follow_its_rule(spark, lake):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallycast import schemas
 from tallycast.plans import intake
+from tallycast.queries import ingestion
 from tallycast.sources import forecast_files
 from tallycast.sources.csv_lines import deliver_files, read_lines
 from tallycast.sources.raw_sales import read_raw_sales, write_raw_sales
 from tests.compare import assert_same_rows
-from tests.samples import HEADER, INF, LINE, NAN, data_files, frame, numbered, sale
+from tests.samples import HEADER, INF, LINE, NAN, data_files, frame, numbered, sale, write_tables
 
 # Made up for the tests: text that trips CSV dialects.
 AWKWARD_TEXT = [" a ", "  ", "\ta\t", 'a"b', '"', '""', "a,b", "a\\", '\\"', "#a", "﻿a", "é倉😀", "x" * 50_000]
@@ -120,3 +121,26 @@ def test_an_incomplete_copy_fails_the_publication(spark, lake, forecast, monkeyp
     monkeypatch.setattr(forecast_files, "write_forecast", lambda rows, uri: write(rows.where("product != ''"), uri))
     with pytest.raises(forecast_files.PublishError):
         forecast_files.publish_forecast(spark, lake.forecast_export, lake.uri("published"))
+
+
+def test_an_unreadable_export_leaves_the_published_forecast_alone(spark, lake, forecast):
+    forecast_files.write_forecast(forecast, lake.forecast_export)
+    target = forecast_files.publish_forecast(spark, lake.forecast_export, lake.uri("published"))
+    # Made up for the test: a file that claims to be compressed.
+    Path(lake.forecast_export, "part-damaged.csv.gz").write_text("not compressed")
+    with pytest.raises(Exception, match="part-damaged"):
+        forecast_files.publish_forecast(spark, lake.forecast_export, lake.uri("published"))
+    assert_same_rows(forecast_files.read_forecast(spark, target), forecast)
+
+
+def test_the_preview_orders_raw_lines_by_place_and_bronze_by_content(spark, tmp_path):
+    files = numbered(b=[HEADER, f"1{LINE}", f"1{LINE}"], a=[HEADER, " ", LINE[1:], f"2{LINE}"])
+    rows = ingestion.raw_bronze_preview(spark, write_tables(tmp_path, {"csv_lines": files})).collect()
+    assert sorted((*row[:4], row.source_file, row.job_version) for row in rows) == [
+        ("bronze", 1, 4, "1A", "b", "1.0.0"),
+        ("bronze", 2, 4, "1A", "b", "1.0.0"),
+        ("bronze", 3, 4, "2A", "a", "1.0.0"),
+        ("raw", 1, 4, None, "a", None),
+        ("raw", 2, 4, "2A", "a", None),
+        ("raw", 3, 4, "1A", "b", None),
+    ]

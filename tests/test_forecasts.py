@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from tallycast import schemas
-from tallycast.forecasting import additive, evaluation, hierarchy, simulation
+from tallycast.forecasting import additive, evaluation, fitting, hierarchy, simulation
 from tallycast.operators import series
-from tallycast.plans import models
+from tallycast.plans import models, stages
 from tallycast.queries import forecasts, gold_sql, inputs, runs_sql
 from tallycast.queries.series import monthly_series
 from tallycast.queries.streams_sql import STREAMED_SILVER
@@ -64,6 +64,24 @@ def test_constant_and_single_month_series_repeat_their_value(known):
     assert [row[-3:] for row in known["single"]] == [(-12.5, None, None)] * 13
 
 
+def test_short_series_get_a_trend_without_a_jump_at_any_length(spark):
+    growing = 1000 + 100 * np.arange(30) + np.random.default_rng(0).normal(0, 40, 30)
+    histories = {f"first {count}": dict(enumerate(growing[:count])) for count in range(2, 31)}
+    forecast = additive.forecast(series_frame(spark, rising={0: 100, 1: 200, 2: 300}, **histories), horizon=2)
+    future = {name: [row.forecasted_revenue for row in rows] for name, rows in by_product(forecast.where("is_future")).items()}
+    assert future["rising"][0] > 300 and all(first < second for first, second in future.values())
+    for count in range(2, 31):
+        assert future[f"first {count}"][0] == pytest.approx(1000 + 100 * count, rel=0.03 if count > 9 else 0.2)
+
+
+def test_the_evidence_alone_limits_the_number_and_the_recency_of_slope_changes():
+    months = np.arange(400)
+    zigzag, late_turn = 50.0 * np.abs(months % 20 - 10) * (months < 330), 10.0 * np.maximum(months - 394, 0)
+    fitted = fitting.solve_additive(np.tile(months, (2, 1)), np.array([0.05 * months**2 + zigzag / 50, late_turn]))
+    assert fitted["knots"][0].count() > 25
+    assert (fitted["knots"][1].compressed().tolist(), fitted["slope"][1]) == ([-5], pytest.approx(10))
+
+
 def test_components_recover_the_line_and_the_sine(signals):
     for row in by_product(additive.components(signals))["gaps"]:
         line = 10_000 + 50 * number_of(row)
@@ -100,6 +118,15 @@ def test_product_forecast_is_lawful(spark, data):
     assert_lawful(by_product(forecasts.product_forecast(spark, data)), histories_of(monthly_series(spark, data)))
 
 
+def test_one_product_is_matched_exactly_and_forecast_as_among_all(spark, sample_data):
+    alone = forecasts.single_product_forecast(spark, sample_data)
+    among_all = forecasts.product_forecast(spark, sample_data).where("product = 'QUOBRANETH'")
+    assert_same_rows(alone.select(among_all.columns), among_all)
+    assert alone.where("is_future").count() == alone.where("actual_revenue IS NULL").count() == 6
+    lake = inputs.gold_lake(spark, sample_data)
+    assert all(stages.forecast_product(lake, name).isEmpty() for name in ("quobraneth", " QUOBRANETH"))
+
+
 def test_regional_forecast_is_lawful(spark, data):
     regional = series.from_sales(inputs.year_end_sales(spark, data, "region"), ["product", "region"])
     forecast = by_product(forecasts.product_region_forecast(spark, data), "region")
@@ -181,6 +208,16 @@ def test_the_published_copy_is_complete(spark, data):
     } == {name: (len(months) + 6, months[0], months[-1] + 6, 0) for name, (months, _) in portfolio(data).items()}
 
 
+def test_a_publish_that_breaks_off_leaves_the_earlier_forecast_and_the_retry_replaces_it(spark, data):
+    rows = forecasts.failed_publish_recovery(spark, data).collect()
+    assert all(row.differing_rows == 0 and row.succeeded == (row.attempt != 2) for row in rows)
+    marts = [gold_sql.PRODUCT_MART, gold_sql.PRODUCT_MART, runs_sql.PRODUCT_MEASURES_AFTER_JANUARY]
+    for attempt, mart_sql in enumerate(marts, 1):
+        histories = histories_of(mart_series(spark, mart_sql, "product", data))
+        found = {row.product: (row.row_count, month_number(row.last_date)) for row in rows if row.attempt == attempt}
+        assert found == {name: (len(months) + 6, months[-1] + 6) for name, (months, _) in histories.items()}
+
+
 @pytest.mark.parametrize("forecaster", [additive.forecast, simulation.forecast])
 def test_forecasts_ignore_row_order_partitioning_and_other_series(spark, messy_data, settings, forecaster):
     bookings = inputs.read(spark, messy_data, "revenue_history")
@@ -249,6 +286,12 @@ def test_simulated_bounds_fan_out_only_after_past_trend_changes(signals):
     assert set(widths["gaps"]) == {0.0}
 
 
+def test_simulated_bounds_fan_out_within_six_months(spark, sample_data):
+    last_rows = [rows[-1] for rows in by_product(forecasts.simulated_trend_intervals(spark, sample_data)).values()]
+    assert any(row.trend_changes for row in last_rows)
+    assert all((row.trend_lower < row.trend_upper) == (row.trend_changes > 0) for row in last_rows)
+
+
 def test_the_plan_adds_up_at_every_level(spark, data):
     plan = forecasts.coherent_category_forecast(spark, data).toArrow().to_pandas()
     sales = inputs.year_end_sales(spark, data).toArrow().to_pandas()
@@ -262,11 +305,19 @@ def test_the_plan_adds_up_at_every_level(spark, data):
         assert (row.date.year, row.last_year_revenue) == (2025, pytest.approx(year_ago["revenue"].sum(), abs=0.0051))
 
 
-def test_the_plan_continues_living_products_and_drops_discontinued_ones(spark):
+def test_the_plan_continues_a_product_that_missed_a_recent_month(spark):
+    rows = [("C", "P", month(n), seasonal_line(n)) for n in range(36, 72) if n != 68]
+    pairs = frame(spark, rows, {"category": "string", **schemas.BOOKINGS})
+    plan = hierarchy.bottom_up_plan(pairs, date(2024, 12, 31)).collect()
+    assert len(plan) == 18
+    assert all(row.forecasted_revenue == pytest.approx(seasonal_line(number_of(row)), abs=0.01) for row in plan)
+
+
+def test_the_plan_can_discount_discontinued_products(spark):
     ends = {"living": 72, "ended": 60}
     rows = [("C", name, month(n), seasonal_line(n)) for name, end in ends.items() for n in range(36, end)]
     pairs = frame(spark, rows, {"category": "string", **schemas.BOOKINGS})
-    plan = by_product(hierarchy.bottom_up_plan(pairs, date(2024, 12, 31)).where("node_level = 'product'"))
+    plan = by_product(hierarchy.bottom_up_plan(pairs, date(2024, 12, 31), recent_months=6).dropna())
     expected = [seasonal_line(n) for n in range(72, 78)]
     assert [row.forecasted_revenue for row in plan["living"]] == pytest.approx(expected, abs=0.01)
     assert [row.forecasted_revenue for row in plan["ended"]] == [0.0] * 6

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallycast.operators import marts, merging
+from tallycast.operators import bloom, marts
 from tallycast.operators.cleaning import clean_sales
 from tallycast.plans import incremental, stages
 from tallycast.plans.incremental import merge_into_silver
@@ -65,6 +65,22 @@ def test_new_sales_are_appended_and_other_partitions_left_unwritten(lake):
     assert [name.rpartition("/")[0] for name in added] == ["category=EYE/sale_year=2023"]
 
 
+def test_a_correction_leaves_the_files_of_other_months_untouched(lake):
+    merge(lake, sale("A"), sale("B"), sale("C", sale_date="2024-04-01"), keep="last")
+    before = data_files(lake.silver.path)
+    merge(lake, sale("A", revenue=5.0, ingested_at=at(2)), keep="last")
+    changed = before ^ data_files(lake.silver.path)
+    assert {name.rpartition("/")[0] for name in changed} == {"category=EYE/sale_year=2024/sale_month=3"}
+    assert revenues(lake) == [("A", 5.0), ("B", 1000.0), ("C", 1000.0)]
+
+
+def test_silver_can_be_rebuilt_under_the_other_keep_rule(spark, lake):
+    rows = [sale("A"), sale("A", revenue=5.0, ingested_at=at(2))]
+    for keep, revenue in (("first", 1000.0), ("last", 5.0), ("first", 1000.0)):
+        stages.build_silver(lake, RUN_DATE, landed=frame(spark, rows), keep=keep)
+        assert revenues(lake) == [("A", revenue)]
+
+
 def test_an_invalid_first_copy_keeps_its_sale_out(lake):
     merge(lake, sale("A", units_sold=0), sale("B", product=None))
     merge(lake, sale("A", ingested_at=at(2)), sale("B", ingested_at=at(2)))
@@ -98,7 +114,7 @@ def test_corrections_move_and_cancel_sales_and_empty_their_partitions(lake):
 WRITING_STEPS = [
     (Folder, "write_note", "silver_changes/2"),
     (Table, "append", "silver"),
-    (Table, "overwrite", "silver/_upsert/rows"),
+    (Table, "_stage", "silver"),
     (Folder, "write_note", "silver/_upsert/rows/_state ready"),
     (Table, "replace_partitions", "silver"),
     (Folder, "write_note", "silver/_upsert/rows/_state applied"),
@@ -147,7 +163,7 @@ def test_the_very_first_merge_can_be_resumed_too(lake, monkeypatch, step):
 def test_placeholder_dates_and_awkward_categories_can_be_cancelled(lake):
     long_ago = datetime(1, 1, 2, tzinfo=UTC)
     history = [sale(day, sale_date=day, ingested_at=long_ago) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
-    history += [sale(name, category=name) for name in ("..", "a:b*[c]{d}?#", "\ta\nb", 'a\\"')]
+    history += [sale(name, category=name) for name in ("..", "a:b*[c]{d}?#", "\ta\nb", 'a\\"', "L" * 5000)]
     cancellations = [row | {"revenue": 0.0, "ingested_at": at(2)} for row in history]
     for rows in ([sale()], history, cancellations):
         merge(lake, *rows, keep="last")
@@ -164,8 +180,8 @@ def test_ties_across_batches_go_by_the_uncleaned_labels(lake):
     assert_equals_rebuild(lake, stored + batch, "first")
 
 
-def test_a_batch_too_large_to_broadcast_merges_alike(lake, monkeypatch, settings):
-    monkeypatch.setattr(merging, "_BROADCAST_IDS", 0)
+def test_a_batch_that_overfills_its_summary_merges_alike(lake, monkeypatch, settings):
+    monkeypatch.setattr(bloom, "_MAX_WORDS", 1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = messy_sales(300, seed=12)
     for start in (0, 1):

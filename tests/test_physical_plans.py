@@ -6,9 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tallycast.operators import merging
+from tallycast.operators import bloom, merging
 from tallycast.plans import models
 from tallycast.queries import forecasts, gold, inputs, quality, reports, series, silver
+from tests.samples import at, frame, sale
 
 
 def plan_of(rows) -> str:
@@ -75,10 +76,29 @@ def test_scoring_stored_models_is_a_plain_scan(spark, lake, messy_data):
 
 
 def test_a_merge_reads_old_sales_as_a_narrow_index_and_filters_them_before_any_shuffle(spark, messy_data):
-    stored = inputs.silver_lake(spark, messy_data).kept_copies.read()
+    stored = inputs.silver_lake(spark, messy_data).kept_copies().read()
     plan = plan_of(merging.changes(stored, inputs.read(spark, messy_data, "daily_deliveries"), inputs.JANUARY_END))
     scans = [step for step in plan.split("\n\n") if "ReadSchema" in step and "landing_day" in step]
     wide = [scan for scan in scans if "revenue" in scan]
     assert len(scans) == len(wide) + 1
     assert all(re.search(r"PartitionFilters: .*= early|PushedFilters: .*OrEqual\(landing_day", scan) for scan in wide)
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_a_large_batch_does_not_shuffle_the_stored_ids(spark):
+    stored, batch = (spark.range(0, 9_000_000, step).selectExpr("string(id) AS record_id") for step in (1, 3))
+    passed = bloom.possible_matches(stored, batch, "record_id", 3_000_000)
+    assert steps(passed).count("Exchange") == 1 and "BroadcastHashJoin" in steps(passed)
+    assert 3_000_000 <= passed.count() < 3_060_000
+
+
+def test_a_stray_landing_time_does_not_widen_the_days_that_are_read_whole(spark, messy_data):
+    stored = inputs.silver_lake(spark, messy_data).kept_copies().read()
+    batch = frame(spark, [sale("stray", ingested_at=at(-3000)), sale("A", ingested_at=at(40)), sale(ingested_at=at(41))])
+    plan = plan_of(merging.changes(stored, batch, inputs.JANUARY_END))
+    ranges = re.findall(r"GreaterThanOrEqual\(landing_day,([-\d]+)\),LessThanOrEqual\(landing_day,([-\d]+)", plan)
+    assert ranges == [("2016-09-13", "2016-09-13"), ("2025-01-09", "2025-01-10")]
+
+
+def test_bronze_is_written_without_a_shuffle(spark, lake):
+    assert "Exchange" not in steps(lake.bronze.arranged(frame(spark, [sale()])))

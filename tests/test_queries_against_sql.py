@@ -21,6 +21,8 @@ from tallycast.queries import (
     silver_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.compare import assert_same_rows, run_sql
 
@@ -64,6 +66,8 @@ EXACT = {
     merges.silver_year_backfill: merges_sql.BACKFILLED_TOTALS,
     merges.gold_incremental_refresh: merges_sql.REFRESHED_PRODUCT_MART,
     merges.team_incremental_refresh: merges_sql.CORRECTED_TEAM_MART,
+    upkeep.bad_delivery_rollback: upkeep_sql.WITHDRAWAL_EFFECTS,
+    upkeep.sale_version_history: upkeep_sql.SALE_VERSIONS,
     streams.stream_silver_clean: streams_sql.STREAMED_SILVER,
     streams.stream_product_monthly: streams_sql.PRODUCT_MEASURES,
     streams.stream_daily_quality: streams_sql.DAILY_BREACHES,
@@ -75,6 +79,7 @@ EXACT = {
     reports.year_over_year: reports_sql.YEAR_OVER_YEAR,
     reports.price_volume_bridge: reports_sql.PRICE_VOLUME_BRIDGE,
     reports.account_concentration: reports_sql.ACCOUNT_CONCENTRATION,
+    reports.account_cohort_retention: reports_sql.COHORT_RETENTION,
     series.monthly_series: series_sql.MONTHLY_SERIES,
     series.distinct_products: series_sql.SOLD_PRODUCTS,
     series.series_lengths: series_sql.SERIES_LENGTHS,

@@ -1,7 +1,9 @@
 from datetime import date
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast.plans import stages
 from tallycast.plans.run import Run, StageFailed, rebuild
@@ -41,7 +43,8 @@ def test_a_later_run_leaves_nothing_of_the_earlier_one(spark, lake):
     rebuild(lake, RUN_DATE)
     write_raw_sales(frame(spark, [due_later]), lake.raw)
     rebuild(lake, date(2025, 1, 31))
-    assert not [name for name in data_files(lake.root.uri) if "WITHDRAWN" in name]
+    leftovers = [lake.uri(name) for name in data_files(lake.root.uri) if "WITHDRAWN" in name]
+    assert not any(pq.read_metadata(file).num_rows for file in leftovers)
     assert [row.product for row in read_forecast(spark, lake.forecast_export).collect()] == ["BETA"] * 7
 
 
@@ -61,3 +64,34 @@ def test_missing_raw_files_fail_the_first_stage(lake):
     with pytest.raises(StageFailed, match="'bronze'"):
         rebuild(lake, RUN_DATE, retries=0)
     assert not lake.silver.exists()
+
+
+def test_any_category_and_an_exported_line_break_reach_the_marts_whole(spark, lake):
+    # Made up for the test: a pasted note in the category, and a line break in the product.
+    sales = [sale("A", category="NOTE " * 999 + "ENDS."), sale("B", product="TWO\nLINES")]
+    write_raw_sales(frame(spark, sales), lake.raw)
+    rebuild(lake, RUN_DATE, retries=0)
+    for table in (lake.bronze, lake.silver, lake.product_monthly):
+        found = table.read().select("category", "product").collect()
+        assert sorted(found) == sorted((row["category"], row["product"]) for row in sales)
+    assert lake.silver.read_partition(sales[0]["category"], 2024).count() == 1
+
+
+def test_a_failed_stage_leaves_the_earlier_layer_readable(spark, lake):
+    write_raw_sales(frame(spark, [sale("A")]), lake.raw)
+    rebuild(lake, RUN_DATE)
+    frame(spark, [sale("B")]).write.parquet(lake.uri("landed"))
+    failing = spark.read.parquet(lake.uri("landed")).withColumn("rep_id", F.raise_error("made-up failure").cast("string"))
+    for write in (lake.bronze.overwrite, lambda rows: stages.build_silver(lake, RUN_DATE, landed=rows)):
+        with pytest.raises(Exception, match="made-up failure"):
+            write(failing)
+    assert [table.read().first().record_id for table in (lake.bronze, lake.silver)] == ["A", "A"]
+
+
+def test_the_open_month_need_not_move_the_forecast(spark, lake):
+    closed = [sale(str(month), sale_date=f"2024-{month:02}-10") for month in range(1, 12)]
+    landed = frame(spark, [*closed, sale("open", sale_date="2024-12-02", revenue=10.0)])
+    rebuild(lake, date(2024, 12, 3), landed=landed, closed_months_only=True)
+    assert [row.forecasted_revenue for row in read_forecast(spark, lake.forecast_export).collect()] == [1000.0] * 17
+    stages.export_forecast(lake, closed_by=date(2024, 12, 31))
+    assert read_forecast(spark, lake.forecast_export).count() == 18

@@ -69,7 +69,7 @@ STREAMS = {
     ),
     "trends": (
         jobs.track_trends,
-        lambda lake: lake.running_trends.read().select("product", "slope", "next_month_revenue"),
+        lambda lake: jobs.current_trends(lake).select("product", "slope", "next_month_revenue"),
         schemas.BOOKINGS,
         [
             ([("A", month(5), 10.0), ("B", month(1), 3.0)], [("A", 0.0, 10.0), ("B", 0.0, 3.0)]),
@@ -99,6 +99,14 @@ def test_the_first_batch_does_not_write_a_file_per_state_partition(spark, lake):
     assert (lake.daily_quality.read().count(), len(data_files(lake.daily_quality.path))) == (100, 1)
 
 
+def test_a_trend_batch_writes_only_the_products_that_it_changed(spark, lake):
+    batches = [[(f"P{number}", month(0), 1.0) for number in range(200)], [("P7", month(1), 2.0)]]
+    deliveries = (frame(spark, rows, schemas.BOOKINGS) for rows in batches)
+    replay.play(deliveries, lake.table("inbox", schemas.BOOKINGS), lambda stream: jobs.track_trends(lake, stream))
+    assert dict(lake.trend_updates.read().groupBy("batch").count().collect()) == {0: 200, 1: 1}
+    assert jobs.current_trends(lake).count() == 200
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake):
     inbox = lake.table("inbox", schemas.BRONZE)
     inbox.append(frame(spark, [sale()]))

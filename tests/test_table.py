@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -15,7 +16,7 @@ SCHEMA = {"key": "string", "label": "string", "value": "int"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, ("label",))
+    return Table(spark, str(tmp_path / "a table"), SCHEMA, ("label",), free_text="label")
 
 
 def rows(table, *records):
@@ -34,6 +35,41 @@ def test_partition_values_survive_except_for_empty_text(table):
     assert [table.read_partition(label).count() for label in ("007", "7", "A/B", "")] == [1, 0, 1, 2]
 
 
+def test_text_that_cannot_name_a_folder_survives_too(table):
+    labels = ["%" * 64, "%" * 65, "倉" * 5000, "a\0b", "__HIVE_DEFAULT_PARTITION__", "~sha256-0"]
+    records = [("k", label, number) for number, label in enumerate(labels)]
+    table.overwrite(rows(table, *records))
+    assert stored(table) == records
+    assert [table.read_partition(label).collect() for label in labels] == [[record] for record in records]
+    table.upsert(rows(table, ("k", labels[1], 0, True), ("k", labels[2], 9)), ["key", "label"])
+    assert stored(table) == [records[0], *records[3:], ("k", labels[2], 9)]
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": (), "free_text": None}])
+def test_a_failed_overwrite_keeps_the_earlier_rows(spark, table, layout):
+    table = replace(table, **layout)
+    table.overwrite(rows(table, ("k", "x", 1)))
+    failing = spark.range(0, 9, 1, 3).selectExpr("'k' AS key", "'x' AS label", "int(1 / (8 - id)) AS value")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(failing)
+    assert stored(table) == [("k", "x", 1)]
+
+
+def test_a_stopped_compaction_loses_and_repeats_no_row(table, monkeypatch):
+    def stop_in_mid_commit(*_, **__):
+        shutil.rmtree(Path(table.path, "label=x"))
+        raise OSError("stopped")
+
+    for _ in range(3):
+        table.append(rows(table, ("k", "x", 1), ("k", None, 2)))
+    expected = stored(table)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "replace_partitions", stop_in_mid_commit)
+        table.compact(2**20)
+    table.compact(2**20)
+    assert (stored(table), len(data_files(table.path)), table.compact(2**20)) == (expected, 2, 0)
+
+
 def test_a_partition_is_written_by_several_tasks_but_not_by_all(spark, table, many_tasks):
     table.overwrite(spark.range(0, 1000, 1, 40).selectExpr("'k' AS key", "'hot' AS label", "int(id) AS value"))
     assert 1 < len(data_files(table.path)) <= 4
@@ -63,7 +99,7 @@ def test_upsert_inserts_replaces_and_deletes_with_null_keys(table):
 
 
 def test_an_upsert_that_stops_after_dropping_a_partition_loses_no_row(table, monkeypatch):
-    def stop_in_mid_commit(*_):
+    def stop_in_mid_commit(*_, **__):
         shutil.rmtree(Path(table.path, "label=x"))
         raise OSError("stopped")
 
