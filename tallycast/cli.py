@@ -58,7 +58,7 @@ _OPTIONS = {
     "--closed-months-only": dict(action="store_true", help="don't learn from the run date's unfinished month"),
     "--files": dict(required=True, metavar="PREFIX", help="how the names of the files to withdraw begin"),
     "--file-size": dict(type=float, default=upkeep.FILE_MEGABYTES, help="megabytes per file (default: %(default)s)"),
-    "--at": dict(type=datetime.fromisoformat, help="only the versions in force at this time, such as 2025-01-15T12:00Z"),
+    "--at": dict(type=datetime.fromisoformat, help="only the versions in force then, such as 2025-01-15T12:00Z"),
     "--batch": dict(required=True, help="Parquet table of newly landed rows, in the bronze schema"),
     "--keep": dict(choices=["first", "last"], default="first", help="copy of a sale that wins, in later merges too"),
     "--year": dict(type=int, required=True, help="sale year to replace"),

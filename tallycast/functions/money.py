@@ -65,7 +65,7 @@ def subtotal(amount: Column | str, weight: Column | None = None) -> Column:
     ``weight`` multiplies each amount and must be a whole number.
     """
     absurd = F.abs(amount) >= _ABSURD
-    ordinary, excess = F.when(absurd, 0.0).otherwise(as_column(amount)), F.when(~absurd, 0.0).otherwise(as_column(amount))
+    ordinary, excess = (F.when(other, 0.0).otherwise(as_column(amount)) for other in (absurd, ~absurd))
     parts = cents(ordinary).cast("long").cast("decimal(28)"), _dust(ordinary).cast("long"), excess
     return F.struct(*(F.sum(part if weight is None else part * weight).alias(name) for part, name in zip(parts, PARTS)))
 

@@ -121,7 +121,8 @@ def nowcast(sales: DataFrame, closed_month: date) -> DataFrame:
         cells.unpivot(["subject_area", "revenue"], ["delay", "age"], "measure", "age_months")
         .groupBy("subject_area", "age_months")
         .agg(
-            *(F.zeroifnull(money.cents_of_subtotals(revenue_by(by))).alias(f"cents_of_{by}") for by in ("delay", "age")),
+            F.zeroifnull(money.cents_of_subtotals(revenue_by("delay"))).alias("cents_of_delay"),
+            F.zeroifnull(money.cents_of_subtotals(revenue_by("age"))).alias("cents_of_age"),
             money.total_of_subtotals(revenue_by("age")).alias("reported_revenue"),
         )
     )

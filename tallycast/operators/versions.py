@@ -50,4 +50,5 @@ def versions(stored: DataFrame, at: datetime | None = None) -> DataFrame:
     if at is not None:
         rows = rows.where((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
     is_void = (breaches["bad_revenue"] | breaches["bad_units"]).alias("is_void")
-    return rows.select("record_id", "version_no", *list(RAW_SALES)[1:], "source_file", "valid_from", "valid_to", is_void)
+    content = [name for name in (*RAW_SALES, "source_file") if name != "record_id"]
+    return rows.select("record_id", "version_no", *content, "valid_from", "valid_to", is_void)

@@ -34,7 +34,7 @@ def bad_delivery_rollback(spark: SparkSession, sf_dir: str, prefix: str = "whole
 
 
 def bronze_compaction(spark: SparkSession, sf_dir: str, file_megabytes: float = upkeep.FILE_MEGABYTES) -> DataFrame:
-    """Append the landed rows to bronze in six loads, merge its files, and account for each category's rows and files."""
+    """Append the landed rows to bronze in six loads, merge its files, and count each category's rows and files."""
     bronze, landed = inputs.new_lake(spark).bronze, inputs.all_landed(spark, sf_dir)
     for load in by_arrival(landed, 6):
         bronze.append(load)

@@ -154,7 +154,7 @@ class Table:
         return count
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or insert rows by key, or remove those marked ``DELETED``, in the partitions that ``changes`` names."""
+        """Replace or insert rows by key, or remove those marked ``DELETED``, in the partitions of ``changes``."""
         self.recover()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))

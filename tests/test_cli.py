@@ -77,7 +77,8 @@ def test_upkeep_commands(spark, delivered, capsys):
     for command in ("bronze", "compact bronze", "withdraw --files rag", "compact silver"):
         run(delivered, command)
     assert [row.source_file for row in delivered.silver.read().collect()] == ["good.csv"]
-    frame(spark, [sale(product="EARLIER"), sale(product="LATER", ingested_at=at(9))]).write.parquet(delivered.uri("batch"))
+    batch = frame(spark, [sale(product="EARLIER"), sale(product="LATER", ingested_at=at(9))])
+    batch.write.parquet(delivered.uri("batch"))
     run(delivered, "record-versions", "--batch", delivered.uri("batch"))
     run(delivered, "versions --at 2024-12-05T00:00Z")
     shown = capsys.readouterr().out

@@ -68,7 +68,7 @@ def test_short_series_get_a_trend_without_a_jump_at_any_length(spark):
     growing = 1000 + 100 * np.arange(30) + np.random.default_rng(0).normal(0, 40, 30)
     histories = {f"first {count}": dict(enumerate(growing[:count])) for count in range(2, 31)}
     forecast = additive.forecast(series_frame(spark, rising={0: 100, 1: 200, 2: 300}, **histories), horizon=2)
-    future = {name: [row.forecasted_revenue for row in rows] for name, rows in by_product(forecast.where("is_future")).items()}
+    future = {name: [row.forecasted_revenue for row in rows[-2:]] for name, rows in by_product(forecast).items()}
     assert future["rising"][0] > 300 and all(first < second for first, second in future.values())
     for count in range(2, 31):
         assert future[f"first {count}"][0] == pytest.approx(1000 + 100 * count, rel=0.03 if count > 9 else 0.2)

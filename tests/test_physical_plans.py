@@ -94,7 +94,7 @@ def test_a_large_batch_does_not_shuffle_the_stored_ids(spark):
 
 def test_a_stray_landing_time_does_not_widen_the_days_that_are_read_whole(spark, messy_data):
     stored = inputs.silver_lake(spark, messy_data).kept_copies().read()
-    batch = frame(spark, [sale("stray", ingested_at=at(-3000)), sale("A", ingested_at=at(40)), sale(ingested_at=at(41))])
+    batch = frame(spark, [sale(str(day), ingested_at=at(day)) for day in (-3000, 40, 41)])
     plan = plan_of(merging.changes(stored, batch, inputs.JANUARY_END))
     ranges = re.findall(r"GreaterThanOrEqual\(landing_day,([-\d]+)\),LessThanOrEqual\(landing_day,([-\d]+)", plan)
     assert ranges == [("2016-09-13", "2016-09-13"), ("2025-01-09", "2025-01-10")]

@@ -27,8 +27,9 @@ def figures(result, columns: str) -> set[tuple]:
 
 
 def test_year_over_year(sold):
-    sales = sold("sale_date revenue", ("2023-01-05", 10.0), ("2023-03-05", 40.0), ("2024-02-05", 5.0), ("2024-03-05", 50.0))
-    assert figures(reports.year_over_year(sales), "total_revenue last_year_revenue yoy_change ytd_revenue last_year_ytd") == {
+    rows = [("2023-01-05", 10.0), ("2023-03-05", 40.0), ("2024-02-05", 5.0), ("2024-03-05", 50.0)]
+    compared = reports.year_over_year(sold("sale_date revenue", *rows))
+    assert figures(compared, "total_revenue last_year_revenue yoy_change ytd_revenue last_year_ytd") == {
         (10, None, None, 10, 0),
         (40, None, None, 50, 0),
         (5, None, None, 5, 10),
@@ -62,7 +63,8 @@ def test_territories(sold):
 
 
 def test_the_rollup_averages_prices_over_sales_at_every_level(sold):
-    sales = sold("sale_date units_sold revenue", ("2024-01-05", 1, 10.0), ("2024-02-05", 1, 20.0), ("2024-04-05", 2, 120.0))
+    rows = [("2024-01-05", 1, 10.0), ("2024-02-05", 1, 20.0), ("2024-04-05", 2, 120.0)]
+    sales = sold("sale_date units_sold revenue", *rows)
     by_quarter = [(1, 30, 2, 2, 15), (2, 120, 2, 1, 60)]
     columns = "rollup_level sale_quarter total_revenue total_units record_count avg_unit_price"
     assert figures(reports.quarterly_rollup(sales), columns) == {

@@ -81,7 +81,8 @@ def test_a_failed_stage_leaves_the_earlier_layer_readable(spark, lake):
     write_raw_sales(frame(spark, [sale("A")]), lake.raw)
     rebuild(lake, RUN_DATE)
     frame(spark, [sale("B")]).write.parquet(lake.uri("landed"))
-    failing = spark.read.parquet(lake.uri("landed")).withColumn("rep_id", F.raise_error("made-up failure").cast("string"))
+    failure = F.raise_error("made-up failure").cast("string")
+    failing = spark.read.parquet(lake.uri("landed")).withColumn("rep_id", failure)
     for write in (lake.bronze.overwrite, lambda rows: stages.build_silver(lake, RUN_DATE, landed=rows)):
         with pytest.raises(Exception, match="made-up failure"):
             write(failing)

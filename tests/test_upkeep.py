@@ -13,7 +13,7 @@ from tests.samples import RUN_DATE, at, frame, sale
 def test_compaction_leaves_one_file_and_all_rows_per_category(spark, data):
     landed = Counter(category or None for (category,) in inputs.all_landed(spark, data).select("category").collect())
     rows = bronze_compaction(spark, data).collect()
-    assert {row.category: row[1:4] for row in rows} == {category: (count, count, 0) for category, count in landed.items()}
+    assert {row.category: row[1:4] for row in rows} == {name: (count, count, 0) for name, count in landed.items()}
     assert all(row.files_before >= row.files_after == 1 and row.bytes_before > 0 for row in rows)
 
 
