@@ -24,5 +24,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         extra = F.col("parent") != F.col("lowest")
         ends = F.when(extra, F.col("lowest")).otherwise(F.col("node")), F.coalesce("grandparent", "parent")
         moved = both.select(*_downhill(*ends), (extra | F.col("grandparent").isNotNull()).alias("moved"))
-        edges = store(moved.where("node != parent").groupBy("node", "parent").agg(F.max("moved").alias("moved")), "edges")
+        distinct = moved.where("node != parent").groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+        edges = store(distinct, "edges")
     return edges.select("node", F.col("parent").alias("component"))

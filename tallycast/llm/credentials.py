@@ -139,7 +139,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """
 
     def cells(margin: int) -> Column:
-        return F.explode(F.sequence(F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)))
+        first, last = F.col("start") - margin, F.col("end") + margin
+        return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach)))
 
     seeking = parts.withColumn("cell", cells(reach)).alias("part")
     offered = parts.withColumn("cell", cells(0)).alias("other")

@@ -16,7 +16,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def initial_weights(rng: np.random.Generator, inputs: int, hidden: int) -> Weights:
     """Random weights. The rows of each direction's matrices are its update gate, reset gate and candidate state."""
-    weights = {"attention": rng.normal(0, 0.3, 2 * hidden), "output": rng.normal(0, 0.3, 2 * hidden), "bias": np.zeros(1)}
+    weights = {name: rng.normal(0, 0.3, 2 * hidden) for name in ("attention", "output")} | {"bias": np.zeros(1)}
     for direction in _DIRECTIONS:
         weights[f"{direction}_input"] = rng.normal(0, inputs**-0.5, (3 * hidden, inputs))
         weights[f"{direction}_state"] = rng.normal(0, hidden**-0.5, (3 * hidden, hidden))

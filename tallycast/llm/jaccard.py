@@ -91,7 +91,7 @@ class _Join:
         smaller = entries.where("max_partner >= size").select("shingle", "size", "component", "doc_id", "max_partner")
         smaller = smaller.toDF(*summary, "other_id", "other_max_partner")
         summaries = store(smaller.groupBy(*summary).agg(F.max("other_max_partner").alias("widest")), "prefix-summaries")
-        suits = "(other_size < size OR other_size = size AND other_component < component) AND other_component != component"
+        suits = "if(other_size = size, other_component < component, other_size < size AND other_component != component)"
         asking = entries.join(summaries, "shingle").where(f"{suits} AND other_size <= max_partner AND size <= widest")
         return asking.join(smaller, summary).where("size <= other_max_partner").select("other_id", "doc_id")
 
@@ -99,7 +99,7 @@ class _Join:
         """Count the candidates' overlaps fragment by fragment, sum them, and keep the pairs that are similar enough."""
 
         def segment(fragment: Column) -> Column:
-            return F.filter("shared", lambda shingle: F.shiftrightunsigned(shingle, 64 - _PAIR_FRAGMENT_BITS) == fragment)
+            return F.filter("shared", lambda key: F.shiftrightunsigned(key, 64 - _PAIR_FRAGMENT_BITS) == fragment)
 
         cut = F.transform(F.sequence(F.lit(0), F.lit(2**_PAIR_FRAGMENT_BITS - 1)), segment)
         segments = self.sets.select("doc_id", "size", F.posexplode_outer(cut)).where(F.size("col") > 0)

@@ -83,7 +83,8 @@ def _trigrams_task(batches: Batches, known) -> Batches:
 def train(sample: DataFrame) -> Model:
     """Count a sample of documents. It must be bounded, since its distinct words are sent to every task."""
     texts = texts_of(sample)
-    words = map_batches(texts, _words_task, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    words = map_batches(texts, _words_task, "word string, count long")
+    words = words.groupBy("word").agg(F.sum("count").alias("count"))
     words = words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     known = sample.sparkSession.sparkContext.broadcast(words["word"].combine_chunks().cast(pa.string()))
     ngrams = map_batches(texts, _trigrams_task, "word int, previous int, oldest int", known=known)
@@ -94,7 +95,8 @@ def train(sample: DataFrame) -> Model:
 
     # Lower orders count the different words that precede an n-gram. Nothing precedes the start of a text.
     at_start = F.col("previous") == BOUNDARY
-    bigrams = counts.groupBy("word", "previous").agg(F.sum(F.when(at_start, F.col("count")).otherwise(1)).alias("count"))
+    weight = F.when(at_start, F.col("count")).otherwise(1)
+    bigrams = counts.groupBy("word", "previous").agg(F.sum(weight).alias("count"))
     preceded = bigrams.groupBy("word").count().toArrow()
     continuations = np.zeros(len(words) + 2, np.int64)
     continuations[preceded["word"].to_numpy()] = preceded["count"].to_numpy()
@@ -133,7 +135,9 @@ class _Order:
 class Shard:
     """The model's probabilities after the words of one shard."""
 
-    def __init__(self, unigrams: Unigrams, previous: np.ndarray, word: np.ndarray, oldest: np.ndarray, count: np.ndarray):
+    def __init__(
+        self, unigrams: Unigrams, previous: np.ndarray, word: np.ndarray, oldest: np.ndarray, count: np.ndarray
+    ):
         inner = previous != BOUNDARY
         self._unigrams = unigrams.probabilities
         self._bigrams = _Order(previous, word, np.where(inner, 1, count), unigrams.bigram_discounts)
@@ -187,7 +191,8 @@ def cross_entropies(docs: DataFrame, model: Model, shards: int = 16) -> DataFram
     ordered = model.counts.sortWithinPartitions(F.col("previous") % shards, "previous", "word")
     counts = map_batches(ordered, _counts_task, parcels.PARCELS, shards=shards)
     first_lanes = F.lit(offsets_of(lanes).tolist())
-    counts = counts.withColumn("part", F.explode(F.sequence(first_lanes[counts.part], first_lanes[counts.part + 1] - 1)))
+    own_lanes = F.sequence(first_lanes[counts.part], first_lanes[counts.part + 1] - 1)
+    counts = counts.withColumn("part", F.explode(own_lanes))
     queries = map_batches(parcels.owned_texts(docs), _queries_task, parcels.PARCELS, unigrams=unigrams, lanes=lanes)
 
     met = counts.union(queries).repartitionById(int(lanes.sum()), "part").sortWithinPartitions("kind")

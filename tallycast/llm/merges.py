@@ -73,7 +73,8 @@ class MergeTable:
             edges = self._edges.get_indexer(nodes * 256 + data[places + depth])
             depth += 1
             complete = (edges >= 0) & (self._completed[edges] >= 0)
-            longest[places[complete]], stops[places[complete]] = self._completed[edges[complete]], places[complete] + depth
+            longest[places[complete]] = self._completed[edges[complete]]
+            stops[places[complete]] = places[complete] + depth
             goes_on = (edges >= 0) & (places + depth < word_ends[places])
             places, nodes = places[goes_on], edges[goes_on] + 1
 
@@ -133,7 +134,8 @@ class MergeTable:
         failing = np.unique(owners[seams[~self.compatible(proposed[seams], proposed[seams + 1])]])
 
         raw = data.tobytes()
-        merged = [self.merge(raw[start:stop]) for start, stop in zip(bounds[failing].tolist(), bounds[failing + 1].tolist())]
+        spans = zip(bounds[failing].tolist(), bounds[failing + 1].tolist())
+        merged = [self.merge(raw[start:stop]) for start, stop in spans]
         lengths[failing] = [len(tokens) for tokens in merged]
         starts[failing] = len(proposed) + offsets_of(lengths[failing])[:-1]
         pool = np.concatenate([proposed, np.array([token for tokens in merged for token in tokens], np.int64)])

@@ -59,10 +59,10 @@ def _measured(docs: DataFrame, priority: Column | None, *more: Column) -> DataFr
     sized = docs.select(
         F.col("doc_id").cast("long"), "source", count_words("text").alias("size"), given.alias("priority"), *more
     )
-    length_class = F.floor(F.log2(size + 1) * _STRATA_PER_DOUBLING)
+    length_class, by_length = F.floor(F.log2(size + 1) * _STRATA_PER_DOUBLING), size / (size + _MIDDLING_WORDS)
     return sized.withColumns(
         {
-            "priority": F.least(F.greatest(F.coalesce("priority", size / (size + _MIDDLING_WORDS)), F.lit(0)), F.lit(1)),
+            "priority": F.least(F.greatest(F.coalesce("priority", by_length), F.lit(0)), F.lit(1)),
             "length_class": length_class,
             "stratum": group_key("source", length_class),
         }
@@ -113,7 +113,8 @@ def _design(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int
     sources = strata.groupBy("source").agg(F.sum("words").alias("source_size"), mean_priority.alias("mean_priority"))
     sources = store(sources.join(weights, "source", "left").fillna({"weight": 0.0}), "mix-sources")
     epochs = F.zeroifnull(F.try_divide("target", "source_size"))
-    sources = source_targets(sources, budget, max_epochs).withColumns({"whole": F.floor(epochs), "fraction": epochs % 1})
+    sources = source_targets(sources, budget, max_epochs)
+    sources = sources.withColumns({"whole": F.floor(epochs), "fraction": epochs % 1})
     strata = store(_with_sample_sizes(strata.join(sources, "source")), "mix-sample-sizes")
 
     drawn = join_lookup(sizes, strata.where("sample_size > 0"), ["stratum"])

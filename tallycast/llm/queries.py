@@ -69,13 +69,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of those labelled as good, and whether its language's limit keeps it."""
+    """Every document's perplexity under a model of the good ones, and whether its language's limit keeps it."""
     return quality_classifier.classify(read(spark, sf_dir), read(spark, sf_dir, "labels").where("quality = 1"))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its group of equal texts and the one that stays."""
-    return exact_dedup.find_copies(read(spark, sf_dir))
+    return exact_dedup.find_copies(read(spark, sf_dir)).drop("n_chunks")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def bounded_sample(docs: DataFrame, classes: list[DataFrame], max_documents: int
     ``max_bytes``. The label is the number of the class. An id counts once, with the least of its texts.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]
-    firsts = [ids.select(F.col("doc_id").cast("long")).distinct().orderBy(*order).limit(max_documents) for ids in classes]
+    distinct = (ids.select(F.col("doc_id").cast("long")).distinct() for ids in classes)
+    firsts = [ids.orderBy(*order).limit(max_documents) for ids in distinct]
     chosen = reduce(DataFrame.union, (ids.withColumn("label", F.lit(label)) for label, ids in enumerate(firsts)))
     texts = texts_of(docs).where(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("label", "doc_id").agg(F.min("text").alias("text"))

@@ -69,4 +69,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows as dictionaries, converted a few at a time since they may be large."""
-    return (row for batch in batches for start in range(0, len(batch), 16) for row in batch.slice(start, 16).to_pylist())
+    for batch in batches:
+        for start in range(0, len(batch), 16):
+            yield from batch.slice(start, 16).to_pylist()

@@ -72,7 +72,7 @@ class Windows:
     def worst(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the first of its windows with the highest log odds, and those."""
         inputs = self.embed(model, np.arange(len(self._row_offsets) - 1))
-        batches = (self.codes[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(self.codes), _WINDOWS_AT_ONCE))
+        batches = np.split(self.codes, range(_WINDOWS_AT_ONCE, len(self.codes), _WINDOWS_AT_ONCE))
         odds = np.concatenate([gru.logits(model.network, inputs.take(codes.T, 0).swapaxes(1, 2)) for codes in batches])
         chosen = np.lexsort((-odds, owners_of(np.diff(self.offsets))))[self.offsets[:-1]]
         return chosen, odds[chosen]

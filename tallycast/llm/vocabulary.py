@@ -34,7 +34,7 @@ def trigrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _one_row(**columns) -> pa.RecordBatch:
     return pa.record_batch(
-        {name: [value] if isinstance(value, bytes) else lists([0, len(value)], value) for name, value in columns.items()}
+        {name: [cell] if isinstance(cell, bytes) else lists([0, len(cell)], cell) for name, cell in columns.items()}
     )
 
 
@@ -82,7 +82,7 @@ def _number_task(batches: Batches, unknown: int) -> Batches:
             ids[BOUNDARY] = BOUNDARY
             if batch["ids"][row].is_valid:
                 ids[batch["positions"][row].values.to_numpy() + 1] = batch["ids"][row].values.to_numpy()
-            yield _one_row(doc_ids=batch["doc_ids"][row].values, learn=batch["learn"][row].values, tokens=pack(ids[codes]))
+            yield _one_row(**{name: batch[name][row].values for name in ("doc_ids", "learn")}, tokens=pack(ids[codes]))
 
 
 def number_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
@@ -91,4 +91,5 @@ def number_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> Dat
     answers = known.select("block", "position", "id").repartition("block").groupBy("block")
     answers = answers.agg(F.collect_list("position").alias("positions"), F.collect_list("id").alias("ids"))
     answered = blocks.select("block", "doc_ids", "learn", "tokens").join(answers.hint("merge"), "block", "left")
-    return map_batches(answered, _number_task, "doc_ids array<long>, learn array<boolean>, tokens binary", unknown=unknown)
+    schema = "doc_ids array<long>, learn array<boolean>, tokens binary"
+    return map_batches(answered, _number_task, schema, unknown=unknown)

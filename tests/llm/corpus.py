@@ -58,7 +58,8 @@ def documents(spark: SparkSession, texts: list, ids=None, langs=None, sources=No
 def data_folder(path, texts: list, ids=None, langs=None, sources=None) -> str:
     """A folder with such documents and a label for every second one."""
     table = _table(texts, ids, langs, sources)
-    pq.write_table(table.append_column("n_chars", pa.array([len(text or "") for text in texts], pa.int64())), path / "documents.parquet")
+    lengths = pa.array([len(text or "") for text in texts], pa.int64())
+    pq.write_table(table.append_column("n_chars", lengths), path / "documents.parquet")
     labelled = table["doc_id"].to_pylist()[::2]
     marks = pa.array([[1, 0, None][number % 3] for number in range(len(labelled))], pa.int32())
     labels = pa.table({"doc_id": pa.array(labelled, pa.int64()), "quality": marks, "toxic": marks})

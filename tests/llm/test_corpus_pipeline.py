@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer):
 
     *kept, mixed, encoded = [Counter(row.doc_id for row in rows) for rows in results]
     assert kept == [Counter([*range(90), *extra]) for extra in ([93, 94], [94], [])]
-    assert [sum(count for doc_id, count in mixed.items() if doc_id % 3 == source) for source in range(3)] == [56, 23, 11]
+    assert Counter(row.source for row in results[3]) == {"a": 56, "b": 23, None: 11}
     assert all(row.asDict() == original[row.doc_id].asDict() for rows in results[:-1] for row in rows)
     assert encoded == mixed and all(row.ids == tokenizer.encode(texts[row.doc_id]).ids for row in results[-1])
 

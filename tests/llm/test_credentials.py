@@ -45,7 +45,7 @@ def test_strong_spans_agree_with_plain_regular_expressions(spark, corpus):
 
 def test_strong_spans_in_dense_and_overlapping_text(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["token", "API_KEY", "ſecret", "Passwd", "=", ":", " ", '"', "'", "abc", "0f" * 6, "AKIA", "X9" * 8, "🙂", "é", "\n"]
+    pieces = ["token", "API_KEY", "ſecret", "Passwd", *"=: \"'", "abc", "0f" * 6, "AKIA", "X9" * 8, *"🙂é\n"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(80))) for _ in range(1500)]
     assert_base_spans(spark, data_folder(tmp_path, [*texts, "token=token: abcdefgh", "f" * 100_000]))
 

@@ -77,7 +77,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     rng, compared, links = random.Random(0), [], jaccard._Join.links
     base = prose(rng, 150)
     texts = [f"{base} variant{number}" if number % 3 == 0 else prose(rng, 30) for number in range(3000)]
-    monkeypatch.setattr(jaccard._Join, "links", lambda join, pairs: compared.append(pairs.count()) or links(join, pairs))
+    monkeypatch.setattr(jaccard._Join, "links", lambda join, rows: compared.append(rows.count()) or links(join, rows))
     found = by_id(jaccard.similar_groups(documents(spark, texts)))
     assert all(row.component_id == (doc_id if doc_id % 3 else 0) for doc_id, row in found.items())
     assert sum(compared) < 40 * 1000
@@ -92,7 +92,8 @@ def test_repeated_and_null_ids(spark):
 def test_components_of_chains_and_random_graphs(spark):
     rng = random.Random(0)
     chain = rng.sample(range(100, 160), 60)
-    links = [*zip(range(40), range(1, 41)), *zip(chain, chain[1:]), *(rng.choices(range(-200, 0), k=2) for _ in range(130))]
+    links = [*zip(range(40), range(1, 41)), *zip(chain, chain[1:])]
+    links += [rng.choices(range(-200, 0), k=2) for _ in range(130)]
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(found) == sorted((node, least) for node, least in expected.items() if node != least)

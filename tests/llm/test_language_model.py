@@ -67,7 +67,8 @@ def test_a_stored_model_scores_new_texts_and_spreads_a_hot_pair(spark, tmp_path,
     assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
 
     new = [texts[0], " ".join(reversed(texts[0].split())), "never seen of the unheard", None]
-    found, model = by_id(language_model.score(documents(spark, new, ids=[0, 1, 2, None]), str(tmp_path))), PlainModel(texts)
+    found = by_id(language_model.score(documents(spark, new, ids=[0, 1, 2, None]), str(tmp_path)))
+    model = PlainModel(texts)
     for doc_id, text in zip([0, 1, 2, None], new):
         model.assert_agrees(found[doc_id], text)
     assert found[0].score > found[0].base_score > found[1].score

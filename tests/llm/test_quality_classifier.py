@@ -63,7 +63,8 @@ def test_held_out_good_documents_stay_and_symbol_soup_goes(spark, sample_data):
 
 def test_each_language_has_its_own_threshold(spark):
     rng = random.Random(0)
-    texts = [" ".join(rng.choices(["ja", "nein", "doch"], k=80)) for _ in range(99)] + [prose(rng, 80) for _ in range(101)]
+    texts = [" ".join(rng.choices(["ja", "nein", "doch"], k=80)) for _ in range(99)]
+    texts += [prose(rng, 80) for _ in range(101)]
     docs = documents(spark, [*texts, "", None], langs=["simple"] * 100 + [None] * 102)
     found = by_id(quality_classifier.classify(docs, docs.where("doc_id != 99")))
     assert {doc_id for doc_id, row in found.items() if not row.kept} == {99, 200, 201}

@@ -61,7 +61,8 @@ def test_sketches_merge_exactly_and_keep_their_relative_error(spark):
     values = np.r_[np.zeros(500), np.random.default_rng(0).lognormal(0, 3, 4500)]
     rows = spark.createDataFrame(pa.table({"name": ["all"] * 5000, "part": np.arange(5000) % 7, "value": values}))
     in_parts = quantiles.sketch(rows, ["name", "part"], "value")
-    assert sorted(quantiles.merge(in_parts, ["name"]).collect()) == sorted(quantiles.sketch(rows, ["name"], "value").collect())
+    at_once = quantiles.sketch(rows, ["name"], "value")
+    assert sorted(quantiles.merge(in_parts, ["name"]).collect()) == sorted(at_once.collect())
     found = quantiles.quantiles(in_parts, ["name"], low=0.05, middle=0.5, high=0.99).first()
     exact = np.quantile(values, [0.05, 0.5, 0.99], method="inverted_cdf")
     assert found[1:] == pytest.approx((5000, *exact), rel=quantiles.RELATIVE_ERROR)
