@@ -39,6 +39,21 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative integers, and each one's place among them.
+
+    Where a key leaves room for its position in the same 64 bits, a plain sort does the work of a far slower argsort.
+    """
+    position_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + position_bits > 63:
+        return np.unique(keys, return_inverse=True)
+    tagged = np.sort(keys << position_bits | np.arange(len(keys)))
+    ordered, places = tagged >> position_bits, np.empty(len(keys), np.int64)
+    new = run_starts(ordered)
+    places[tagged & (1 << position_bits) - 1] = np.cumsum(new) - 1
+    return ordered[new], places
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values between consecutive offsets, as an Arrow column."""
     return pa.ListArray.from_arrays(np.asarray(offsets, np.int32), values)

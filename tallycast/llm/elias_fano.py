@@ -9,9 +9,6 @@ import numpy as np
 
 from tallycast.llm.arrays import offsets_of
 
-# Where in each byte its first, second, ... set bit lies.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
-
 
 def _numbers(*values: int) -> np.ndarray:
     return np.array(values, "<i8").view(np.uint8)
@@ -48,29 +45,18 @@ class FixedWidth:
         return self._words[first_bits >> 3] >> (first_bits & 7) & (1 << self.width) - 1
 
 
-class _Selector:
-    """Finds the n-th bit that differs from ``background``, through a running count per byte."""
-
-    def __init__(self, bits: np.ndarray, background: int):
-        self._bits, self._background = bits, np.uint8(background)
-        self._before = offsets_of(np.bitwise_count(bits ^ self._background))
-
-    def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._before, ranks, side="right") - 1
-        patterns = (self._bits[places] ^ self._background).astype(np.int64)
-        return places * 8 + _SET_BITS[patterns * 8 + ranks - self._before[places]]
-
-
 class EliasFano:
     """A non-decreasing sequence in about 2 + log2(mean gap) bits per value.
 
     The low bits of each value are stored as they are. For the rest, value ``i`` sets bit ``i + (value >> low bits)``
-    of a bit vector, so ones lead to values and zeros to the ends of the buckets of equal high bits.
+    of a bit vector, so ones lead to values and zeros to the ends of the buckets of equal high bits. Opening a sequence
+    indexes those ones and zeros; the low bits, which are most of its size, are only touched where a query leads.
     """
 
     def __init__(self, data: np.ndarray):
         low, high = split_sections(data)
-        self._low, self._one, self._zero = FixedWidth(low), _Selector(high, 0), _Selector(high, 255)
+        bits = np.unpackbits(high, bitorder="little").view(bool)
+        self._low, self._ones, self._zeros = FixedWidth(low), np.flatnonzero(bits), np.flatnonzero(~bits)
         self.count = self._low.count
         self._last = int(self[np.array([self.count - 1])][0])
 
@@ -83,14 +69,14 @@ class EliasFano:
         return join_sections([FixedWidth.encode(values, width), np.packbits(high, bitorder="little")])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._one(positions) - positions << self._low.width | self._low[positions]
+        return self._ones[positions] - positions << self._low.width | self._low[positions]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is at least each target, or ``count`` if there is none."""
         targets = np.minimum(targets, self._last + 1)
         buckets, low = targets >> self._low.width, targets & (1 << self._low.width) - 1
-        starts = np.where(buckets > 0, self._zero(np.maximum(buckets - 1, 0)) - buckets + 1, 0)
-        stops = self._zero(buckets) - buckets
+        starts = np.where(buckets > 0, self._zeros[buckets - 1] - buckets + 1, 0)
+        stops = self._zeros[buckets] - buckets
         pending = np.flatnonzero(starts < stops)
         while len(pending):
             start, stop = starts[pending], stops[pending]

@@ -16,11 +16,8 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -37,6 +34,9 @@ from tallycast.sources.folders import Folder
 # A word pair with more than this share of all tokens has its trigrams spread over all shards.
 _HOT_SHARE = 1 / 1024
 
+# The counts of so many frequent words are looked up directly instead of searched for.
+_TABULATED_WORDS = 2**18
+
 _DESCRIPTION = "model.json"
 
 
@@ -65,8 +65,21 @@ class Model:
         """N, the number of training tokens."""
         return int(np.dot(self.class_counts[:-1], np.diff(self.class_starts)))
 
+    @cached_property
+    def _first_counts(self) -> np.ndarray:
+        return np.repeat(self.class_counts, np.diff(np.minimum([*self.class_starts, 2**62], _TABULATED_WORDS)))
+
+    @cached_property
+    def _hot_table(self) -> np.ndarray:
+        hot = np.array(self.hot_pairs, np.int64).reshape(-1, 3)
+        table = np.zeros([hot[:, :2].max(initial=0) + 2] * 2, bool)
+        table[hot[:, 0], hot[:, 1]] = True
+        return table
+
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return np.asarray(self.class_counts)[np.searchsorted(self.class_starts, ids, side="right") - 1]
+        counts, rare = self._first_counts.take(ids, mode="clip"), np.flatnonzero(ids >= _TABULATED_WORDS)
+        counts[rare] = np.take(self.class_counts, np.searchsorted(self.class_starts, ids[rare], side="right") - 1)
+        return counts
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         distinct = self.unknown if self.tokens else 0
@@ -77,16 +90,10 @@ class Model:
         expected = counts[0] if len(counts) == 1 else counts[0] / max(self.tokens, 1) * counts[1]
         return self.prior_strength * (1 + expected) ** 0.75
 
-    def hot_number(self, word: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """Each pair's place in ``hot_pairs``, or -1."""
-        hot = np.array(self.hot_pairs, np.int64).reshape(-1, 3)
-        limit = hot[:, :2].max(initial=0) + 1
-        keys = np.minimum(word, limit) * (limit + 1) + np.minimum(previous, limit)
-        return pd.Index(hot[:, 0] * (limit + 1) + hot[:, 1]).get_indexer(keys)
-
     def shard_of(self, word: np.ndarray, previous: np.ndarray, oldest: np.ndarray) -> np.ndarray:
-        salt = np.where(self.hot_number(word, previous) >= 0, oldest, 0).astype(np.uint64)
-        return parcels.spread(scramble(scramble(word) + previous.astype(np.uint64)) + salt, self.shards)
+        cold = len(self._hot_table) - 1
+        salt = oldest * self._hot_table[np.minimum(word, cold), np.minimum(previous, cold)]
+        return parcels.spread(word << 42 ^ previous << 21 ^ salt, self.shards)
 
 
 def build_shard(model: Model, ngrams: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
@@ -173,18 +180,25 @@ def _build_task(batches: Batches, model, folder: str) -> Batches:
     yield pa.record_batch({"shard": [shard], "file": [name]})
 
 
-def _ask_task(batches: Batches, model) -> Batches:
+def _load_task(batches: Batches, model) -> Batches:
+    """Estimate how much each shard will be asked. This only decides how many tasks share the answering."""
+    for *_, tokens in _opened(batches):
+        asked = model.value.shard_of(*(column[::37] for column in vocabulary.trigrams(tokens)))
+        yield pa.record_batch(list(np.unique(asked, return_counts=True)), ["shard", "load"])
+
+
+def _ask_task(batches: Batches, model, lanes: parcels.Lanes) -> Batches:
     for doc_ids, _, lengths, tokens in _opened(batches):
-        ngrams = vocabulary.trigrams(tokens)
-        yield parcels.parcels("queries", model.value.shard_of(*ngrams), np.repeat(doc_ids, lengths), *ngrams)
+        ngrams, owners = vocabulary.trigrams(tokens), np.repeat(doc_ids, lengths)
+        yield parcels.parcels("queries", lanes.choose(model.value.shard_of(*ngrams), owners), owners, *ngrams)
 
 
-def _answer_task(batches: Batches, model, folder: str, parts: int) -> Batches:
-    for shard, rows in groupby(rows_of(batches), itemgetter("part")):
-        with files.open_for_seeking(f"{folder}/tries/{model.value.shard_files[shard]}") as file:
-            levels = list(map(trie.Level, split_sections(np.frombuffer(file.read_buffer(), np.uint8))))
-            for owners, *ngrams in parcels.unwrap_in_runs(rows, 3):
-                yield parcels.subtotals(parts, owners, -query_shard(model.value, levels, ngrams))
+def _answer_task(batches: Batches, model, lanes: parcels.Lanes, folder: str, parts: int) -> Batches:
+    shard = np.searchsorted(lanes.firsts, TaskContext.get().partitionId(), side="right") - 1
+    with files.open_for_seeking(f"{folder}/tries/{model.value.shard_files[shard]}") as file:
+        levels = list(map(trie.Level, split_sections(np.frombuffer(file.read_buffer(), np.uint8))))
+        for owners, *ngrams in parcels.unwrap_in_runs(rows_of(batches), 3):
+            yield parcels.subtotals(parts, owners, -query_shard(model.value, levels, ngrams))
 
 
 def _unigram_task(batches: Batches, model) -> Batches:
@@ -218,10 +232,11 @@ def _train(docs: DataFrame, learn: Column, folder: str, prior_strength: float) -
 def _scores(numbered: DataFrame, model: Model, folder: str) -> DataFrame:
     spark = numbered.sparkSession
     shared, parts = spark.sparkContext.broadcast(model), shuffle_partitions(spark)
-    # Rebalancing splits the queries of a much-asked shard over several tasks, each of which maps its file.
-    asked = map_batches(numbered, _ask_task, parcels.PARCELS, model=shared).hint("rebalance", "part")
-    asked = asked.sortWithinPartitions("part")
-    answered = map_batches(asked, _answer_task, parcels.PARCELS, model=shared, folder=folder, parts=parts)
+    loads = map_batches(numbered, _load_task, "shard long, load long", model=shared).groupBy("shard").sum("load")
+    lanes = parcels.Lanes(np.bincount(*map(np.asarray, loads.toArrow().columns), model.shards), model.shards)
+    shared_by_tasks = {"model": shared, "lanes": lanes}
+    asked = map_batches(numbered, _ask_task, parcels.PARCELS, **shared_by_tasks).repartitionById(lanes.total, "part")
+    answered = map_batches(asked, _answer_task, parcels.PARCELS, **shared_by_tasks, folder=folder, parts=parts)
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double"
     unigrams = map_batches(numbered, _unigram_task, schema, model=shared)

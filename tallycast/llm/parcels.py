@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm.arrays import deal, pack, run_starts, scramble, unpack
+from tallycast.llm.arrays import deal, offsets_of, pack, run_starts, scramble, unpack
 from tallycast.llm.tables import shuffle_partitions
 from tallycast.llm.tasks import Batches, map_batches, rows_of, texts_of
 
@@ -54,6 +54,25 @@ class Layout:
         return cls.for_size(docs.sparkSession, docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0])
 
 
+class Lanes:
+    """Parts for the shards of a table that is joined with a corpus: several for a shard that is asked a lot.
+
+    Shard ``i`` has the parts from ``firsts[i]`` up to ``firsts[i + 1]``, and each of them gets the whole shard.
+    """
+
+    def __init__(self, loads: np.ndarray, parts: int = 0):
+        """About ``parts`` lanes in proportion to the shards' ``loads``, and at least one for each."""
+        self._counts = np.maximum(np.rint(loads / max(loads.sum(), 1) * parts), 1).astype(np.int64)
+        self.firsts = offsets_of(self._counts)
+        self.total = int(self.firsts[-1])
+
+    def choose(self, shards: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """For each entry, one of its shard's parts, by its owner."""
+        parts, split = self.firsts[shards], np.flatnonzero(self._counts[shards] > 1)
+        parts[split] += spread(~owners[split], self._counts[shards[split]])
+        return parts
+
+
 def owned_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Like :func:`~tallycast.llm.tasks.texts_of`, with the largest long standing in for a null ``doc_id``."""
     return texts_of(docs, *more).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))

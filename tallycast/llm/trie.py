@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallycast.llm.arrays import offsets_of, run_starts
+from tallycast.llm.arrays import distinct_keys, offsets_of, run_starts
 from tallycast.llm.elias_fano import EliasFano, FixedWidth, join_sections, split_sections
 
 # Logarithms from -16 to 16 are stored as 12-bit multiples of this step, so each is off by less than 0.004.
@@ -38,7 +38,7 @@ def distinct_paths(columns: Sequence[np.ndarray]) -> Iterator[Paths]:
     nodes = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         radix = int(column.max(initial=0)) + 1
-        keys, nodes = np.unique(nodes * radix + column, return_inverse=True)
+        keys, nodes = distinct_keys(nodes * radix + column)
         yield Paths(*np.divmod(keys, radix), nodes)
 
 

@@ -20,6 +20,9 @@ BOUNDARY = 0
 # The part of ``monotonically_increasing_id`` that counts rows within a partition.
 _ROW_BITS = 33
 
+# A word's id and its position in a block's dictionary return to the block as one number.
+_POSITION_BITS = 27
+
 
 def with_boundaries(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The word ids of consecutive texts, with a boundary after each text."""
@@ -39,7 +42,8 @@ def _one_row(**columns) -> pa.RecordBatch:
 
 
 def _blocks_task(batches: Batches, block_bytes: int) -> Batches:
-    for batch in text_slices(batches, block_bytes):
+    # Longer blocks repeat fewer of each other's words.
+    for batch in text_slices(batches, 2 * block_bytes):
         words = Words.of(batch["text"], lower=True)
         learned = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), words.lengths)
         # Frequent words get small codes, which pack tighter.
@@ -80,16 +84,18 @@ def _number_task(batches: Batches, unknown: int) -> Batches:
             codes = unpack(batch["tokens"][row].as_py())
             ids = np.full(codes.max() + 1, unknown)
             ids[BOUNDARY] = BOUNDARY
-            if batch["ids"][row].is_valid:
-                ids[batch["positions"][row].values.to_numpy() + 1] = batch["ids"][row].values.to_numpy()
+            if batch["answers"][row].is_valid:
+                known, positions = np.divmod(batch["answers"][row].values.to_numpy(), 2**_POSITION_BITS)
+                ids[positions + 1] = known
             yield _one_row(**{name: batch[name][row].values for name in ("doc_ids", "learn")}, tokens=pack(ids[codes]))
 
 
 def number_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
     """The blocks' ``doc_ids`` and ``learn``, and their ``tokens`` as packed ids of the vocabulary."""
-    known = blocks.select("block", F.posexplode("words").alias("position", "word")).join(vocabulary, "word")
-    answers = known.select("block", "position", "id").repartition("block").groupBy("block")
-    answers = answers.agg(F.collect_list("position").alias("positions"), F.collect_list("id").alias("ids"))
+    entries = blocks.select("block", F.posexplode("words").alias("position", "word"))
+    answer = (F.col("id") * 2**_POSITION_BITS + F.col("position")).alias("answer")
+    answers = entries.join(vocabulary.hint("shuffle_hash"), "word").select("block", answer)
+    answers = answers.repartition("block").groupBy("block").agg(F.collect_list("answer").alias("answers"))
     answered = blocks.select("block", "doc_ids", "learn", "tokens").join(answers.hint("merge"), "block", "left")
     schema = "doc_ids array<long>, learn array<boolean>, tokens binary"
     return map_batches(answered, _number_task, schema, unknown=unknown)

@@ -74,6 +74,18 @@ def test_a_stored_model_scores_new_texts_and_spreads_a_hot_pair(spark, tmp_path,
     assert found[0].score > found[0].base_score > found[1].score
 
 
+def test_counts_of_rare_words_follow_from_their_ids():
+    model = language_model.Model([7, 9, 2, 1, 0], [0, 1, 3, 300_000, 900_000], 16.0, [], 1, [])
+    assert model.count(np.array([0, 2, 3, 299_999, 300_000, 899_999, 900_000])).tolist() == [7, 9, 2, 2, 1, 1, 0]
+
+
+def test_a_shard_with_a_third_of_the_queries_gets_a_third_of_the_tasks():
+    shards = np.r_[np.zeros(30_000, int), np.arange(60_000) % 30]
+    lanes = parcels.Lanes(np.bincount(shards), 45)
+    loads = np.bincount(lanes.choose(shards, np.arange(len(shards)) // 10))
+    assert len(loads) == lanes.total == 45 and loads.max() < 1.3 * loads.mean()
+
+
 def test_repeated_rows_add_up_and_an_untrained_model_scores_zero(spark, tmp_path):
     docs = documents(spark, ["a b", "a b"], ids=[1, 1])
     assert language_model.train_and_score(docs, F.lit(False), str(tmp_path)).collect() == [(1, 6, 0, 0, 0.0, 0.0)]
