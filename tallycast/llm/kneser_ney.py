@@ -13,11 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import parcels
-from tallycast.llm.arrays import offsets_of
 from tallycast.llm.tables import shuffle_partitions, store
 from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, rows_of, text_slices, texts_of
 from tallycast.llm.vocabulary import BOUNDARY, trigrams, with_boundaries
@@ -26,12 +25,16 @@ from tallycast.llm.words import Words
 # Log probabilities are added as whole millionths, so that their sum doesn't depend on the order.
 _UNITS = 10**6
 
+# The size of the bitmap of two-word contexts, and the factor that places a context in it. Both are primes.
+_CONTEXT_BITS, _CONTEXT_FACTOR = 16_777_213, 10_368_889
+
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The part of a model that every task gets: no more than the words of the training texts, and a number each.
+    """The part of a model that every task gets: the words of the training texts, two numbers each, and a bitmap.
 
-    Word ``words[i]`` has id ``i + 1``. The id after the last word's stands for all unknown words.
+    Word ``words[i]`` has id ``i + 1``. The id after the last word's stands for all unknown words. ``contexts`` has
+    the bit of every two-word context that was seen.
     """
 
     words: pa.Array
@@ -39,6 +42,7 @@ class Unigrams:
     probabilities: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
+    contexts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,10 @@ def discounts(frequency_of: dict[int, int]) -> np.ndarray:
     return np.array(taken)
 
 
+def _context_bit(oldest: Column | np.ndarray, previous: Column | np.ndarray) -> Column | np.ndarray:
+    return (oldest * _CONTEXT_FACTOR + previous) % _CONTEXT_BITS
+
+
 def _tokens(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts, lower=True)
     ids = pc.index_in(words.dictionary, known).fill_null(len(known)).to_numpy() + 1
@@ -103,6 +111,8 @@ def train(sample: DataFrame) -> Model:
 
     taken = discounts(dict(enumerate(np.bincount(continuations)[:5])))[np.minimum(continuations, 3)]
     kept = (continuations - taken) / max(continuations.sum(), 1)
+    contexts, seen = np.zeros(_CONTEXT_BITS, bool), _context_bit(F.col("oldest").cast("long"), F.col("previous"))
+    contexts[counts.select(seen.cast("int")).toArrow()[0].to_numpy()] = True
     frequencies = words["count"].to_numpy()
     unigrams = Unigrams(
         known.value,
@@ -110,6 +120,7 @@ def train(sample: DataFrame) -> Model:
         kept + (1 - kept.sum()) / len(kept),
         discounts_of(bigrams),
         discounts_of(counts.where(~at_start)),
+        np.packbits(contexts, bitorder="little"),
     )
     return Model(unigrams, counts)
 
@@ -154,16 +165,16 @@ def _counts_task(batches: Batches, shards: int) -> Batches:
         yield parcels.parcels("counts", previous % shards, previous, word, oldest, count)
 
 
-def _queries_task(batches: Batches, unigrams, lanes: np.ndarray) -> Batches:
-    unknown, first_lanes = len(unigrams.value.words) + 1, offsets_of(lanes)
-    for batch in text_slices(batches, 4 * SLICE_BYTES):
+def _queries_task(batches: Batches, unigrams, shards: int, lanes: parcels.Lanes) -> Batches:
+    unknown = len(unigrams.value.words) + 1
+    for batch in text_slices(batches, 2 * SLICE_BYTES):
         tokens, lengths = _tokens(batch["text"], unigrams.value.words)
         word, previous, oldest = trigrams(tokens)
-        # No context ends in an unknown word, so the word before that needn't travel.
-        oldest[previous == unknown] = unknown
-        owners, shard = np.repeat(batch["doc_id"].to_numpy(), lengths), previous % len(lanes)
-        lane = first_lanes[shard] + parcels.spread(owners, lanes[shard])
-        yield parcels.parcels("queries", lane, owners, word, previous, oldest)
+        # The oldest word of a context that was never seen can't matter, so it needn't travel.
+        bit = _context_bit(oldest.astype(np.int64), previous)
+        oldest[unigrams.value.contexts[bit >> 3] >> (bit & 7) & 1 == 0] = unknown
+        owners = np.repeat(batch["doc_id"].to_numpy(), lengths)
+        yield parcels.parcels("queries", lanes.choose(previous % shards, owners), owners, word, previous, oldest)
 
 
 def _join_task(batches: Batches, unigrams, parts: int) -> Batches:
@@ -185,17 +196,17 @@ def cross_entropies(docs: DataFrame, model: Model, shards: int = 16) -> DataFram
     """
     spark, frequencies = docs.sparkSession, model.unigrams.frequencies
     unigrams, parts = spark.sparkContext.broadcast(model.unigrams), shuffle_partitions(spark)
-    load = np.bincount(np.arange(len(frequencies)) % shards, frequencies, shards) / max(frequencies.sum(), 1)
-    lanes = np.maximum(np.rint(load * parts), 1).astype(np.int64)
+    lanes = parcels.Lanes(np.bincount(np.arange(len(frequencies)) % shards, frequencies, shards), parts)
 
     ordered = model.counts.sortWithinPartitions(F.col("previous") % shards, "previous", "word")
     counts = map_batches(ordered, _counts_task, parcels.PARCELS, shards=shards)
-    first_lanes = F.lit(offsets_of(lanes).tolist())
+    first_lanes = F.lit(lanes.firsts.tolist())
     own_lanes = F.sequence(first_lanes[counts.part], first_lanes[counts.part + 1] - 1)
     counts = counts.withColumn("part", F.explode(own_lanes))
-    queries = map_batches(parcels.owned_texts(docs), _queries_task, parcels.PARCELS, unigrams=unigrams, lanes=lanes)
+    texts = parcels.owned_texts(docs)
+    queries = map_batches(texts, _queries_task, parcels.PARCELS, unigrams=unigrams, shards=shards, lanes=lanes)
 
-    met = counts.union(queries).repartitionById(int(lanes.sum()), "part").sortWithinPartitions("kind")
+    met = counts.union(queries).repartitionById(lanes.total, "part").sortWithinPartitions("kind")
     joined = map_batches(met, _join_task, parcels.PARCELS, unigrams=unigrams, parts=parts)
     summed = parcels.totals(joined, parts, "n_words", "ends", "cost").withColumn("n_tokens", F.expr("n_words + ends"))
     cross_entropy = (F.col("cost") / F.col("n_tokens") / _UNITS).alias("cross_entropy")
