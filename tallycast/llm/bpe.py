@@ -7,6 +7,7 @@ that aren't plain Latin letters, so that both agree on what Unicode calls a lett
 import json
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallycast.llm.arrays import contents, offsets_of, run_sums
-from tallycast.llm.fragments import FragmentEncoder, read_definition
+from tallycast.llm.fragments import ENCODING_BYTES, FragmentEncoder, read_definition
 from tallycast.llm.merges import MergeTable
 from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, spans, text_slices, texts_of
 
@@ -51,7 +52,8 @@ class Codec:
 
         spellings = {number: token for token, number in vocabulary.items()}
         spellings |= {number: content.encode() for content, number in self._added.items()}
-        self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.large_binary())
+        by_id = [spellings.get(number, b"") for number in range(max(spellings) + 2)]
+        self._spellings = pa.array(by_id, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts that aren't null. The text of an added token becomes that token."""
@@ -62,7 +64,7 @@ class Codec:
         flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         data, bounds = contents(self._spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
         raw, bounds = data.tobytes(), bounds[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())].tolist()
-        return pa.array([raw[start:stop].decode(errors="replace") for start, stop in zip(bounds, bounds[1:])], pa.string())
+        return pa.array([raw[start:stop].decode(errors="replace") for start, stop in pairwise(bounds)], pa.string())
 
     def _words_of(self, fragment: str) -> list[str]:
         if _ONE_WORD.fullmatch(fragment) and not self._added_pattern.search(fragment):
@@ -75,8 +77,8 @@ class Codec:
                 words += [piece[start:stop] for _, (start, stop) in self._splitter.pre_tokenize_str(piece)]
         return words
 
-    def _encode_fragments(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [self._words_of(fragment) for fragment in fragments]
+    def _encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        split = [self._words_of(fragment.decode(errors="replace")) for fragment in fragments]
         words = [word for fragment in split for word in fragment]
         added = np.array([self._added.get(word, -1) for word in words], np.int64)
         ordinary = pa.array(["" if word in self._added else word for word in words], pa.large_string())
@@ -90,7 +92,7 @@ _codec = lru_cache(maxsize=1)(Codec)
 
 
 def _encode_task(batches: Batches, definition, decode_again: bool) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, ENCODING_BYTES):
         codec = _codec(definition.value)
         columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
         yield pa.record_batch(columns | ({"decoded": codec.decode(columns["ids"])} if decode_again else {}))

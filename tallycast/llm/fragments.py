@@ -1,12 +1,13 @@
 """Encoding a batch of texts by encoding each distinct fragment once.
 
 A byte-level tokenizer splits a text into words before it merges bytes, and no token spans two words. Some of those
-splits can be told from two adjacent bytes alone. The fragments between them repeat so often that only a few in a
+splits can be told from a few adjacent bytes alone. The fragments between them repeat so often that only a few in a
 hundred need the tokenizer; the ids of the others are copied.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable
 from itertools import islice
 from pathlib import Path
@@ -16,23 +17,27 @@ import pyarrow as pa
 
 from tallycast.llm.arrays import contents, lists
 
-_REMEMBERED_FRAGMENTS = 400_000
+_REMEMBERED_FRAGMENTS = 650_000
 _REMEMBERED_BYTES = 32
+_FRAGMENTS_AT_ONCE = 4096
 
+# Most fragments of a slice of this size repeat within it, and are looked up only once.
+ENCODING_BYTES = 4 * 2**20
 
-def _certain_splits() -> np.ndarray:
-    """Whether the byte-level split pattern always, and whatever follows, ends a word between two bytes."""
-    splits = np.zeros((256, 256), bool)
-    letters = [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]
-    splits[np.ix_(range(ord("!"), ord("~") + 1), list(b" \t\n\r"))] = True
-    splits[np.ix_(letters, list(b".,;:!?"))] = True
-    return splits
+_INK, _BLANK, _SPACE, _LETTER, _STOP = 1, 2, 4, 8, 16
 
+_BYTES_BY_TRAIT = {
+    # What begins a character other than white space: visible ASCII, and lead bytes that no space is spelled with.
+    _INK: bytes([*range(ord("!"), ord("~") + 1), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+    _BLANK: b" \t\n\r",
+    _SPACE: b" ",
+    _LETTER: string.ascii_letters.encode(),
+    _STOP: b".,;:!?",
+}
+_TRAITS = bytes(sum(trait for trait, members in _BYTES_BY_TRAIT.items() if byte in members) for byte in range(256))
 
-_SPLITS = _certain_splits().ravel()
-
-# Bytes that begin a character other than white space: visible ASCII, and lead bytes that no space is spelled with.
-_BEGINS_INK = np.isin(np.arange(256), [*range(ord("!"), ord("~") + 1), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# A fragment that starts like this may follow any other without changing the tokens of either.
+SAFE_STARTS = frozenset(bytes([ord(" "), byte]) for byte in _BYTES_BY_TRAIT[_INK])
 
 
 def read_definition(path: str | None = None) -> str:
@@ -54,14 +59,16 @@ def read_definition(path: str | None = None) -> str:
 
 
 def _fragment_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the split pattern surely ends a word: before the last blank of a run, and between a letter and a stop."""
+    traits = np.frombuffer(data.tobytes().translate(_TRAITS), np.uint8)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = _SPLITS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    # A space belongs to the word after it, unless it ends its text.
-    leads = np.zeros(len(data) + 1, bool)
-    leads[1:-1] = (data[:-1] == ord(" ")) & _BEGINS_INK.take(data[1:])
-    leads[text_bounds] = False
-    starts[:-1] |= leads[1:]
     starts[text_bounds] = True
+    last_blank = (traits[:-1] & _BLANK > 0) & (traits[1:] & _INK > 0) & ~starts[1:-1]
+    # All of U+00C0 to U+00FF are letters, except the signs for multiplication and division.
+    letter = traits & _LETTER > 0
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    starts[:-2] |= last_blank
+    starts[1:-1] |= last_blank & (traits[:-1] & _SPACE == 0) | letter[:-1] & (traits[1:] & _STOP > 0)
     return np.flatnonzero(starts)
 
 
@@ -71,7 +78,7 @@ class FragmentEncoder:
     It remembers a bounded number of short fragments. Frequent ones are met early, so the older half is what stays.
     """
 
-    def __init__(self, encode_fragments: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode_fragments: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self._encode_fragments = encode_fragments
         self._known: dict[bytes, bytes] = {}
 
@@ -87,8 +94,10 @@ class FragmentEncoder:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         fragments = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, fragments))
-        if missing := [index for index, ids in enumerate(found) if ids is None]:
-            ids, offsets = self._encode_fragments([fragments[index].decode(errors="replace") for index in missing])
+        unknown = [index for index, ids in enumerate(found) if ids is None]
+        for first in range(0, len(unknown), _FRAGMENTS_AT_ONCE):
+            missing = unknown[first : first + _FRAGMENTS_AT_ONCE]
+            ids, offsets = self._encode_fragments([fragments[index] for index in missing])
             packed, bounds = ids.astype(np.int32).tobytes(), (4 * offsets).tolist()
             if len(self._known) + len(missing) > _REMEMBERED_FRAGMENTS:
                 self._known = dict(islice(self._known.items(), _REMEMBERED_FRAGMENTS // 2))

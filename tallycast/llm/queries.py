@@ -35,21 +35,18 @@ def _held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
 
 
-def _crc32_of_ids(ids: pa.Array) -> pa.Array:
-    sequences = ids.to_numpy(zero_copy_only=False)
-    return pa.array([zlib.crc32(np.asarray(sequence, "<u4")) for sequence in sequences], pa.int64())
+def _describe_records(batch: pa.RecordBatch) -> pa.RecordBatch:
+    sequences = batch["ids"].to_numpy(zero_copy_only=False)
+    counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(map(len, sequences)))
+    return counted.append_column("ids_crc32", pa.array(zlib.crc32(np.asarray(ids, "<u4")) for ids in sequences))
 
 
 def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as binary token records, and describe each as it is read back from the files."""
     folder = scratch_folder(spark, "token-records")
     records.write_records(read(spark, sf_dir), folder, END_OF_DOCUMENT)
-    return records.read_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32"),
-    )
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return records.read_records(spark, folder, collate=_describe_records, schema=schema)
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@
 The mask keeps a checksum telling when the bytes that it covers hold checksums themselves.
 """
 
+import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from tallycast.llm import files
 from tallycast.llm.arrays import deal, lists, offsets_of
-from tallycast.llm.fragments import FragmentEncoder, read_definition
+from tallycast.llm.fragments import ENCODING_BYTES, SAFE_STARTS, FragmentEncoder, read_definition
 from tallycast.llm.tables import shuffle_partitions, store, write_table
 from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, spans, text_slices, texts_of
 from tallycast.operators.ranking import running_sums
@@ -37,6 +38,8 @@ _MASK = 0xA282EAD8
 
 _INDEX = "doc_id long, shard long, file string, offset long, length long, start long, n_tokens long"
 
+Collate = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 class CorruptRecord(ValueError):
     """A record that is cut short or doesn't match its checksums."""
@@ -79,20 +82,29 @@ def scan_file(uri: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 @lru_cache(maxsize=1)
 def _library_encoder(definition: str) -> FragmentEncoder:
+    # A task has one core, and the library's own threads would each hold memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_fragments(fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
+    sizes = {number: len(spelling) for spelling, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def encode_fragments(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The library is twice as fast on sentences as on words, so fragments are joined and their ids cut apart."""
+        cuts = [at for at, fragment in enumerate(fragments) if at % 64 == 0 or fragment[:2] not in SAFE_STARTS]
+        sentences = [b"".join(fragments[start:stop]).decode() for start, stop in zip(cuts, [*cuts[1:], None])]
+        encodings = tokenizer.encode_batch_fast(sentences, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
+        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, fragments))))
 
     return FragmentEncoder(encode_fragments)
 
 
 def _write_task(batches: Batches, folder: str, definition, end_id: int) -> Batches:
     """Write a partition as one file, and return its index with ``start`` counted from the file's beginning."""
-    slices, shard = text_slices(batches), TaskContext.get().partitionId()
+    slices, shard = text_slices(batches, ENCODING_BYTES), TaskContext.get().partitionId()
     if (first := next(slices, None)) is None:
         return
     name, offset, start = files.attempt_name(shard, ".records"), 0, 0
@@ -142,7 +154,7 @@ def write_records(docs: DataFrame, folder: str, end_id: int, tokenizer_file: str
     return write_table(index, f"{folder}/index")
 
 
-def _read_task(batches: Batches, folder: str) -> Batches:
+def _read_task(batches: Batches, folder: str, collate: Collate | None) -> Batches:
     for batch in batches:
         for span in spans(batch["length"].to_numpy(), 4 * SLICE_BYTES):
             entries = batch[span]
@@ -154,16 +166,24 @@ def _read_task(batches: Batches, folder: str) -> Batches:
                         records[row] = unframe(file.read_at(lengths[row], offsets[row]))
             doc_ids, sequences = zip(*records)
             ids = lists(offsets_of(list(map(len, sequences))), np.concatenate(sequences).astype(np.int32))
-            yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": ids})
+            read = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": ids})
+            yield collate(read) if collate else read
 
 
-def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    shuffle_seed: int | None = None,
+    collate: Collate | None = None,
+    schema: str = "doc_id long, start long, ids array<int>",
+) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of every record, in the written order or in one drawn from ``shuffle_seed``.
 
     Only the index is reordered; each record is then fetched from its offset. A damaged record fails the job.
+    ``collate`` turns each batch of records into a batch of another ``schema`` before the ids leave the reading task.
     """
     folder, start = files.qualified(spark, folder), F.col("start")
     order = [start] if shuffle_seed is None else [F.xxhash64(F.lit(shuffle_seed), start), start]
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index").select("file", "offset", "length", "start")
     ordered = index.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    return map_batches(ordered, _read_task, "doc_id long, start long, ids array<int>", folder=folder)
+    return map_batches(ordered, _read_task, schema, folder=folder, collate=collate)

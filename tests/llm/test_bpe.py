@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallycast.llm import bpe, fragments, queries
+from tallycast.llm import bpe, fragments, queries, records
 from tallycast.llm.arrays import contents
 from tallycast.llm.merges import MergeTable
 from tests.llm.corpus import by_id, stored_rows
 
-PIECES = [*" \t\n\r\x0b\x1c\x85\xa0 　aZé漢1٣.,!'<|>🙂", "'s", "'ll", "  ", "<|endoftext|>", " the", "ing"]
+PIECES = [*" \t\n\r\x0b\x1c\x85\xa0 　aZé×÷漢1٣.,!'<|>🙂", "'s", "'ll", "  ", "<|endoftext|>", " the", "ing"]
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,11 @@ def codec():
     return bpe.Codec(fragments.read_definition())
 
 
+@pytest.fixture(scope="module")
+def record_encoder():
+    return records._library_encoder(fragments.read_definition())
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -37,9 +42,10 @@ def test_the_query_agrees_with_the_library(spark, corpus, tokenizer):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(max_size=30) | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1, max_size=6))
-def test_any_texts_are_encoded_as_the_library_does(codec, tokenizer, texts):
+def test_any_texts_are_encoded_as_the_library_does(codec, record_encoder, tokenizer, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert record_encoder.encode(pa.array(texts, pa.string())) == ids
     assert codec.decode(ids).to_pylist() == texts
 
 
