@@ -1,6 +1,6 @@
 """Exact deduplication by content-defined chunk recipes, in DataFrame functions alone.
 
-A text is cut wherever its own characters say so, and its recipe is the ordered list of its chunks' identifiers. Two
+A text is cut wherever a hash of its content says so, and its recipe is the ordered list of its chunks' identifiers. Two
 texts are equal exactly if their recipes are. Distinct chunks cross one shuffle, to verify that no identifier stands
 for two of them. Everything after that moves recipes, which take about a hundredth of the room of the texts.
 """
@@ -8,25 +8,43 @@ for two of them. Everything after that moves recipes, which take about a hundred
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.llm.tables import store, with_group_leader, without_documents
+from tallycast.llm.tables import store, whole_row, with_group_leader
 from tallycast.operators.skew import join_lookup
 
 # Runs of white space other than a single space, which is already in its normal form.
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+# Where a text may be cut: after a full stop or the like, or else after 256 characters without one.
+_SENTENCE = r"[^.!?。]{1,256}+[.!?。]?|[.!?。]"
+
 
 def normalised(text: Column | str) -> Column:
     """The text with each run of white space replaced by one space; empty for null."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), _ODD_SPACING, " ")
 
 
-def chunks_of(text: Column, min_chunk: int) -> Column:
-    """Cut a text after the first punctuation mark beyond ``min_chunk`` characters, or else after four times as many."""
-    pattern = rf"(?s).{{1,{min_chunk}}}+[^.,;:!?]{{0,{3 * min_chunk - 1}}}+.?"
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def with_chunks(texts: DataFrame, chunk_sentences: int) -> DataFrame:
+    """Add the ``chunks`` of ``text``. One ends after each sentence whose hash is divisible by ``chunk_sentences``.
+
+    Whether a sentence ends a chunk depends on nothing before it, so an edit changes only the chunks that it touches.
+    """
+    sentences = F.col("sentences")
+
+    def ends_chunk(number: Column) -> Column:
+        return (number == F.size(sentences)) | (F.xxhash64(F.get(sentences, number - 1)) % chunk_sentences == 0)
+
+    def chunk(end: Column, index: Column) -> Column:
+        start = F.coalesce(F.get("ends", index - 1), F.lit(0))
+        return F.array_join(F.slice(sentences, start + 1, end - start), "")
+
+    return (
+        texts.withColumn("sentences", F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
+        .withColumn("ends", F.filter(F.transform(sentences, lambda _, index: index + 1), ends_chunk))
+        .select(*texts.columns, F.transform("ends", chunk).alias("chunks"))
+    )
 
 
-def recipes(docs: DataFrame, min_chunk: int = 1024, identifier_bits: int = 64) -> DataFrame:
+def recipes(docs: DataFrame, chunk_sentences: int = 16, identifier_bits: int = 64) -> DataFrame:
     """One row per input row: ``doc_id``, ``text_sha256`` of the normalised text, and its ``recipe``.
 
     A recipe holds the ``fingerprints`` of the chunks in order. Where verification finds that different chunks share
@@ -37,9 +55,7 @@ def recipes(docs: DataFrame, min_chunk: int = 1024, identifier_bits: int = 64) -
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - identifier_bits)
 
     texts = docs.select(F.col("doc_id").cast("long"), normalised("text").alias("text"))
-    cut = texts.select(
-        "doc_id", F.sha2("text", 256).alias("text_sha256"), chunks_of(F.col("text"), min_chunk).alias("chunks")
-    )
+    cut = with_chunks(texts, chunk_sentences).withColumn("text_sha256", F.sha2("text", 256))
     drafts = cut.select("doc_id", "text_sha256", F.transform("chunks", fingerprint).alias("fingerprints"))
 
     # An outer explode keeps Spark from adding a filter that would normalise and cut every text a second time.
@@ -68,14 +84,14 @@ def _with_variants(drafts: DataFrame, doubtful: DataFrame) -> DataFrame:
     return drafts.select("*", owner).join(listed, "owner", "left")
 
 
-def find_copies(docs: DataFrame, min_chunk: int = 1024, identifier_bits: int = 64) -> DataFrame:
+def find_copies(docs: DataFrame, chunk_sentences: int = 16, identifier_bits: int = 64) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``n_chunks``.
 
     Texts are equal if they are identical once every run of white space is one space. Of equal texts, the smallest
     ``doc_id`` is kept. Null and empty texts form one group. Repeated rows all count in ``group_size`` and share their
     id's verdict. A null id is kept only if its group has no other. The parameters don't change the groups.
     """
-    grouped = with_group_leader(recipes(docs, min_chunk, identifier_bits), ["recipe"])
+    grouped = with_group_leader(recipes(docs, chunk_sentences, identifier_bits), ["recipe"])
     return grouped.select(
         "doc_id",
         F.col("leader").alias("keep_id"),
@@ -86,6 +102,25 @@ def find_copies(docs: DataFrame, min_chunk: int = 1024, identifier_bits: int = 6
     )
 
 
-def drop_copies(docs: DataFrame, min_chunk: int = 1024) -> DataFrame:
-    """The documents without the ids that :func:`find_copies` doesn't keep. Rows without an id stay."""
-    return without_documents(docs, find_copies(docs, min_chunk).where(~F.col("kept")))
+def drop_copies(docs: DataFrame, chunk_sentences: int = 16) -> DataFrame:
+    """One row for each different text: that with the smallest ``doc_id``, and one of them if that row is repeated.
+
+    An id settles the fate of its row, so texts stay in place. Only rows that share an id, or have none, are told apart
+    by their texts again.
+    """
+    verdicts = store(find_copies(docs, chunk_sentences), "copy-verdicts")
+    shared = (F.count("*") > 1) | F.isnull("doc_id")
+    ids = verdicts.groupBy("doc_id").agg(shared.alias("shared"), F.bool_and("kept").alias("kept"))
+    ids = store(ids.where("shared OR NOT kept"), "unsettled-ids")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs))
+    kept = join_lookup(rows.dropna(subset="doc_id"), ids.select("doc_id"), ["doc_id"], "anti").select("document.*")
+    if ids.where("shared").isEmpty():
+        return kept
+
+    def identity(text_sha256: Column) -> Column:
+        return F.struct("doc_id", text_sha256.alias("text_sha256")).alias("identity")
+
+    doubtful = join_lookup(rows, ids.where("shared"), ["doc_id"], "semi").union(rows.where(F.isnull("doc_id")))
+    doubtful = doubtful.select(identity(F.sha2(normalised("document.text"), 256)), "document")
+    staying = verdicts.where("kept").select(identity(F.col("text_sha256"))).distinct()
+    return kept.union(doubtful.dropDuplicates(["identity"]).join(staying, "identity").select("document.*"))

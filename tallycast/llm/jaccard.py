@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallycast.llm import shingles
 from tallycast.llm.components import connected_components
 from tallycast.llm.parcels import original_id, owned_texts
-from tallycast.llm.tables import store, stored_briefly, with_group_leader, without_documents
+from tallycast.llm.tables import store, stored_briefly, whole_row, with_group_leader
 from tallycast.operators.skew import join_lookup
 
 _PAIR_FRAGMENT_BITS = 3
@@ -162,4 +162,6 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents with the smallest id of each of the :func:`similar_groups`. Rows without an id stay."""
-    return without_documents(docs, similar_groups(docs, width, similarity).where("doc_id != component_id"))
+    copies = similar_groups(docs, width, similarity).where("doc_id != component_id").select("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs))
+    return join_lookup(rows, copies, ["doc_id"], "anti").select("document.*")

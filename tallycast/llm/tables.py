@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallycast.operators.skew import join_lookup
 from tallycast.sources.scratch import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,9 +70,3 @@ def with_group_leader(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
     totals = parts.withColumns({"leader": F.min("leader").over(group), "group_size": F.sum("group_size").over(group)})
     return salted.join(totals.hint("merge"), [*keys, "salt"]).drop("salt")
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't in ``unwanted``. Texts stay in place if that list proves small."""
-    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs))
-    return join_lookup(rows, unwanted.select("doc_id"), ["doc_id"], "anti").select("document.*")

@@ -17,7 +17,7 @@ def test_white_space_is_collapsed_but_not_trimmed_and_case_matters(spark):
 def test_colliding_fingerprints_never_join_different_texts(spark, identifier_bits):
     rng = random.Random(identifier_bits)
     texts = ["".join(rng.choices(["alpha.", "bravo.", "delta.", "gamma."], k=rng.randrange(4))) for _ in range(200)]
-    found = by_id(exact_dedup.find_copies(documents(spark, texts), min_chunk=3, identifier_bits=identifier_bits))
+    found = by_id(exact_dedup.find_copies(documents(spark, texts), 2, identifier_bits))
     for number, text in enumerate(texts):
         assert found[number][1:4] == (texts.index(text), texts.count(text), texts.index(text) == number)
 
@@ -26,17 +26,22 @@ def test_chunks_add_up_to_the_text_and_survive_an_insertion(spark):
     rng = random.Random(0)
     body = ". ".join(prose(rng, rng.randint(3, 15)) for _ in range(200))
     texts = [body, "A new beginning " + body, *ODD_TEXTS[1:]]
-    cut = by_id(documents(spark, texts).select("doc_id", exact_dedup.chunks_of(F.col("text"), 32).alias("chunks")))
+    cut = by_id(exact_dedup.with_chunks(documents(spark, texts), 4))
     assert ["".join(cut[number].chunks) for number in range(len(texts))] == texts
-    assert max(len(chunk) for row in cut.values() for chunk in row.chunks) <= 128
-    assert len(set(cut[0].chunks) & set(cut[1].chunks)) > 0.9 * len(cut[0].chunks)
+    assert 30 < len(cut[0].chunks) < 70
+    assert len(set(cut[0].chunks) - set(cut[1].chunks)) <= 2
 
 
 def test_repeated_rows_and_null_ids(spark):
     docs = documents(spark, ["a", "a", "a", "a", "b"], ids=[4, 4, 7, None, None])
     found = sorted((tuple(row[:4]) for row in exact_dedup.find_copies(docs).collect()), key=str)
     assert found == [(4, 4, 4, True), (4, 4, 4, True), (7, 4, 4, False), (None, 4, 4, False), (None, None, 1, True)]
-    assert sorted((row.doc_id for row in exact_dedup.drop_copies(docs).collect()), key=str) == [4, 4, None, None]
+
+
+def test_one_row_of_each_text_stays_even_if_ids_are_shared(spark):
+    docs = documents(spark, ["a", "a", "a", "a", "b", "c", "d", "d"], ids=[4, 4, 7, None, None, 7, 8, 9])
+    kept = sorted((row.text, row.doc_id) for row in exact_dedup.drop_copies(docs).collect())
+    assert kept == [("a", 4), ("b", None), ("c", 7), ("d", 8)]
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, many_tasks):
