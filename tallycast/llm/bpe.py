@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallycast.llm.arrays import contents, offsets_of, run_sums
-from tallycast.llm.fragments import ENCODING_BYTES, FragmentEncoder, read_definition
+from tallycast.llm.fragments import FragmentEncoder, read_definition
 from tallycast.llm.merges import MergeTable
 from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, spans, text_slices, texts_of
 
+_REMEMBERED_FRAGMENTS = 300_000
+
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
@@ -48,7 +50,7 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._encoder = FragmentEncoder(self._encode_fragments)
+        self._encoder = FragmentEncoder(self._encode_fragments, _REMEMBERED_FRAGMENTS)
 
         spellings = {number: token for token, number in vocabulary.items()}
         spellings |= {number: content.encode() for content, number in self._added.items()}
@@ -92,7 +94,7 @@ _codec = lru_cache(maxsize=1)(Codec)
 
 
 def _encode_task(batches: Batches, definition, decode_again: bool) -> Batches:
-    for batch in text_slices(batches, ENCODING_BYTES):
+    for batch in text_slices(batches, 2 * SLICE_BYTES):
         codec = _codec(definition.value)
         columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
         yield pa.record_batch(columns | ({"decoded": codec.decode(columns["ids"])} if decode_again else {}))

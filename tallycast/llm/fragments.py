@@ -17,13 +17,9 @@ import pyarrow as pa
 
 from tallycast.llm.arrays import contents, lists
 
-_REMEMBERED_FRAGMENTS = 650_000
 _REMEMBERED_BYTES = 32
 _FRAGMENTS_AT_ONCE = 4096
 
-# Most fragments of a slice of this size repeat within it, and are looked up only once.
-ENCODING_BYTES = 4 * 2**20
-
 _INK, _BLANK, _SPACE, _LETTER, _STOP = 1, 2, 4, 8, 16
 
 _BYTES_BY_TRAIT = {
@@ -75,11 +71,11 @@ def _fragment_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class FragmentEncoder:
     """Encodes texts with ``encode_fragments``, which returns the ids of a list of fragments and their offsets.
 
-    It remembers a bounded number of short fragments. Frequent ones are met early, so the older half is what stays.
+    It remembers up to ``capacity`` short fragments. Frequent ones are met early, so the older half is what stays.
     """
 
-    def __init__(self, encode_fragments: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self._encode_fragments = encode_fragments
+    def __init__(self, encode_fragments: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], capacity: int):
+        self._encode_fragments, self._capacity = encode_fragments, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -99,8 +95,8 @@ class FragmentEncoder:
             missing = unknown[first : first + _FRAGMENTS_AT_ONCE]
             ids, offsets = self._encode_fragments([fragments[index] for index in missing])
             packed, bounds = ids.astype(np.int32).tobytes(), (4 * offsets).tolist()
-            if len(self._known) + len(missing) > _REMEMBERED_FRAGMENTS:
-                self._known = dict(islice(self._known.items(), _REMEMBERED_FRAGMENTS // 2))
+            if len(self._known) + len(missing) > self._capacity:
+                self._known = dict(islice(self._known.items(), self._capacity // 2))
             for index, start, stop in zip(missing, bounds, bounds[1:]):
                 found[index] = packed[start:stop]
                 if len(fragments[index]) <= _REMEMBERED_BYTES:

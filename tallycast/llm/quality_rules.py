@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallycast.llm import quantiles
 from tallycast.llm.arrays import contents, run_starts, run_sums, scramble
 from tallycast.llm.tables import group_key, store, whole_row
-from tallycast.llm.tasks import supply_package, text_spans
+from tallycast.llm.tasks import SLICE_BYTES, prepare_workers, spans
 from tallycast.llm.words import WORD, Words
 from tallycast.operators.skew import join_lookup
 
@@ -126,7 +126,8 @@ def count_signals(texts: pa.Array) -> pa.StructArray:
 
 
 def _count_batch(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([count_signals(texts[span]) for span in text_spans(texts)])
+    sizes = pc.binary_length(texts).to_numpy()
+    return pa.concat_arrays([count_signals(texts[span]) for span in spans(sizes, SLICE_BYTES)])
 
 
 def measure(docs: DataFrame, *more: Column) -> DataFrame:
@@ -136,7 +137,7 @@ def measure(docs: DataFrame, *more: Column) -> DataFrame:
     line, ``n_repeat_words`` the words in windows of eight that the text has twice, and ``n_stutters`` the words equal
     to the one before. ``base_failed`` marks what no group excuses: under 20 words, or over 30% of them repeated.
     """
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # The counts are deterministic, but saying otherwise keeps Spark from counting again for a filter on them.
     count = F.arrow_udf(_count_batch, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
     counts = count(F.coalesce("text", F.lit(""))).alias("counts")

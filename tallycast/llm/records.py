@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from tallycast.llm import files
 from tallycast.llm.arrays import deal, lists, offsets_of
-from tallycast.llm.fragments import ENCODING_BYTES, SAFE_STARTS, FragmentEncoder, read_definition
+from tallycast.llm.fragments import SAFE_STARTS, FragmentEncoder, read_definition
 from tallycast.llm.tables import shuffle_partitions, store, write_table
 from tallycast.llm.tasks import SLICE_BYTES, Batches, map_batches, spans, text_slices, texts_of
 from tallycast.operators.ranking import running_sums
@@ -36,6 +36,8 @@ _LENGTH, _CHECKSUM, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.S
 _LEAD = _LENGTH.size + _CHECKSUM.size
 _MASK = 0xA282EAD8
 
+_REMEMBERED_FRAGMENTS = 650_000
+
 _INDEX = "doc_id long, shard long, file string, offset long, length long, start long, n_tokens long"
 
 Collate = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -99,12 +101,12 @@ def _library_encoder(definition: str) -> FragmentEncoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
         return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, fragments))))
 
-    return FragmentEncoder(encode_fragments)
+    return FragmentEncoder(encode_fragments, _REMEMBERED_FRAGMENTS)
 
 
 def _write_task(batches: Batches, folder: str, definition, end_id: int) -> Batches:
     """Write a partition as one file, and return its index with ``start`` counted from the file's beginning."""
-    slices, shard = text_slices(batches, ENCODING_BYTES), TaskContext.get().partitionId()
+    slices, shard = text_slices(batches, 4 * SLICE_BYTES), TaskContext.get().partitionId()
     if (first := next(slices, None)) is None:
         return
     name, offset, start = files.attempt_name(shard, ".records"), 0, 0

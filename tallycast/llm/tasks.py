@@ -14,16 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallycast
+from tallycast.llm.arrays import offsets_of
 from tallycast.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
 
+# What a row counts for besides its text, so that a slice of empty texts is bounded too.
+_ROW_BYTES = 32
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied = weakref.WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply this package, and have texts reach Python in small batches unless the deployment has chosen a size."""
+    _supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed: send them its sources, once per application."""
     context, root = spark.sparkContext, Path(tallycast.__file__).parent
     if context in _supplied or not root.is_dir():
@@ -42,8 +55,14 @@ def supply_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **settings) -> DataFrame:
     """Run ``task(batches, **settings)`` on each partition."""
-    supply_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: task(batches, **settings), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches, **settings)
+        # The worker lives on, and would keep this task's peak memory while it idles or serves others.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def texts_of(docs: DataFrame, *more) -> DataFrame:
@@ -57,14 +76,20 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 
-def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts with about ``limit`` bytes each."""
-    return spans(pc.binary_length(texts).to_numpy(), limit)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """The rows in batches with about ``limit`` bytes of ``text`` each. This bounds a task's working memory."""
-    return (batch[span] for batch in batches for span in text_spans(batch["text"], limit))
+    waiting, room = [], limit
+    for batch in batches:
+        start, ends = 0, offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        while start < len(batch):
+            stop = min(np.searchsorted(ends, ends[start] + room), len(batch))
+            waiting.append(batch[start:stop])
+            start, room = stop, room - (ends[stop] - ends[start])
+            if room <= 0:
+                full, waiting, room = pa.concat_batches(waiting), [], limit
+                yield full
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -92,7 +92,7 @@ def test_random_merge_tables_with_ties_and_unreachable_tokens(seed):
 
 
 def test_forgetting_fragments_changes_nothing(tokenizer, monkeypatch):
-    monkeypatch.setattr(fragments, "_REMEMBERED_FRAGMENTS", 8)
+    monkeypatch.setattr(bpe, "_REMEMBERED_FRAGMENTS", 8)
     forgetful = bpe.Codec(fragments.read_definition())
     for number in range(10):
         text = " ".join(f"word{number * 3 + step}" for step in range(6))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallycast.llm import queries
+from tallycast.llm import queries, tasks
 from tests.llm.corpus import CLASHING_NAMES, data_folder, prose
 
 ONE_ROW_PER_ROW = [
@@ -46,3 +46,11 @@ def test_unruly_and_empty_tables(spark, unruly_documents, no_documents, query):
     expected = IDS if query in ONE_ROW_PER_ROW else set(IDS)
     assert sorted((row.doc_id for row in unruly.collect()), key=str) == sorted(expected, key=str)
     assert empty.collect() == [] and empty.dtypes == unruly.dtypes
+
+
+def test_slices_hold_every_row_once_and_exceed_their_limit_by_less_than_one_text():
+    texts = ["x" * length for length in random.Random(0).choices([0, 10, 300, 5000], k=500)]
+    batches = pa.table({"text": texts}).to_batches(7)
+    slices = [batch["text"].to_pylist() for batch in tasks.text_slices(batches, 20_000)]
+    assert [text for batch in slices for text in batch] == texts
+    assert all(sum(map(len, batch[:-1])) < 20_000 < 1.2 * sum(map(len, batch)) for batch in slices[:-1])
