@@ -6,7 +6,6 @@ that aren't plain Latin letters, so that both agree on what Unicode calls a lett
 
 import json
 import re
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -50,16 +49,15 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._encoder = FragmentEncoder(self._encode_fragments, _REMEMBERED_FRAGMENTS)
 
         spellings = {number: token for token, number in vocabulary.items()}
         spellings |= {number: content.encode() for content, number in self._added.items()}
         by_id = [spellings.get(number, b"") for number in range(max(spellings) + 2)]
         self._spellings = pa.array(by_id, pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts that aren't null. The text of an added token becomes that token."""
-        return self._encoder.encode(texts)
+    def encoder(self) -> FragmentEncoder:
+        """A new encoder of texts, with a memory of its own. The text of an added token becomes that token."""
+        return FragmentEncoder(self._encode_fragments, _REMEMBERED_FRAGMENTS)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
@@ -89,22 +87,19 @@ class Codec:
         return ids, offsets_of(run_sums(np.diff(offsets) + (added >= 0), offsets_of(list(map(len, split)))))
 
 
-# A worker process serves many tasks, and keeps its tables and remembered fragments between them.
-_codec = lru_cache(maxsize=1)(Codec)
-
-
 def _encode_task(batches: Batches, definition, decode_again: bool) -> Batches:
-    for batch in text_slices(batches, 2 * SLICE_BYTES):
-        codec = _codec(definition.value)
-        columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
+    codec = Codec(definition.value)
+    encoder = codec.encoder()
+    for batch in text_slices(batches):
+        columns = {"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])}
         yield pa.record_batch(columns | ({"decoded": codec.decode(columns["ids"])} if decode_again else {}))
 
 
 def _decode_task(batches: Batches, definition) -> Batches:
+    codec = Codec(definition.value)
     for batch in batches:
         for span in spans(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), SLICE_BYTES):
-            texts = _codec(definition.value).decode(batch["ids"][span])
-            yield pa.record_batch({"doc_id": batch["doc_id"][span], "text": texts})
+            yield pa.record_batch({"doc_id": batch["doc_id"][span], "text": codec.decode(batch["ids"][span])})
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None, decode_again: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import files, parcels, trie, vocabulary
-from tallycast.llm.arrays import offsets_of, run_sums, scramble, unpack
+from tallycast.llm.arrays import offsets_of, run_sums, unpack
 from tallycast.llm.elias_fano import join_sections, split_sections
 from tallycast.llm.tables import shuffle_partitions, store, stored_briefly
 from tallycast.llm.tasks import Batches, map_batches, rows_of

@@ -41,8 +41,9 @@ def _occurrences(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _cut_task(batches: Batches, width: int, layout: parcels.Layout) -> Batches:
     """Send a block's shingles to their fragments, each only once however many of its documents have it."""
     for batch in text_slices(batches, layout.block_bytes):
-        shingles, offsets = shingle_sets(batch["text"], width)
-        ids, sizes = batch["doc_id"].to_numpy(), np.diff(offsets)
+        shingles, offsets = zip(*(shingle_sets(piece["text"], width) for piece in text_slices([batch])))
+        shingles, sizes = np.concatenate(shingles), np.concatenate(list(map(np.diff, offsets)))
+        ids = batch["doc_id"].to_numpy()
         chosen, alone = _occurrences(shingles)
         shingles, owners = shingles[chosen], ids[owners_of(sizes)[chosen]]
         fragments = (shingles >> np.uint64(32)).astype(np.int64) * layout.parts >> 32

@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -53,13 +55,19 @@ def _supply_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep that task's peak while it idles or serves others."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **settings) -> DataFrame:
     """Run ``task(batches, **settings)`` on each partition."""
 
     def run(batches: Batches) -> Batches:
         yield from task(batches, **settings)
-        # The worker lives on, and would keep this task's peak memory while it idles or serves others.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)

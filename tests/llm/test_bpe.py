@@ -43,7 +43,7 @@ def test_the_query_agrees_with_the_library(spark, corpus, tokenizer):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(max_size=30) | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1, max_size=6))
 def test_any_texts_are_encoded_as_the_library_does(codec, record_encoder, tokenizer, texts):
-    ids = codec.encode(pa.array(texts, pa.string()))
+    ids = codec.encoder().encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert record_encoder.encode(pa.array(texts, pa.string())) == ids
     assert codec.decode(ids).to_pylist() == texts
@@ -93,7 +93,7 @@ def test_random_merge_tables_with_ties_and_unreachable_tokens(seed):
 
 def test_forgetting_fragments_changes_nothing(tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_FRAGMENTS", 8)
-    forgetful = bpe.Codec(fragments.read_definition())
+    forgetful = bpe.Codec(fragments.read_definition()).encoder()
     for number in range(10):
         text = " ".join(f"word{number * 3 + step}" for step in range(6))
         assert forgetful.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
