@@ -28,7 +28,8 @@ _BYTES_BY_TRAIT = {
     _BLANK: b" \t\n\r",
     _SPACE: b" ",
     _LETTER: string.ascii_letters.encode(),
-    _STOP: b".,;:!?",
+    # All punctuation but the bar, which follows letters inside special tokens.
+    _STOP: string.punctuation.replace("|", "").encode(),
 }
 _TRAITS = bytes(sum(trait for trait, members in _BYTES_BY_TRAIT.items() if byte in members) for byte in range(256))
 

@@ -14,7 +14,7 @@ from tallycast.llm.arrays import contents
 from tallycast.llm.merges import MergeTable
 from tests.llm.corpus import by_id, stored_rows
 
-PIECES = [*" \t\n\r\x0b\x1c\x85\xa0 　aZé×÷漢1٣.,!'<|>🙂", "'s", "'ll", "  ", "<|endoftext|>", " the", "ing"]
+PIECES = [*" \t\n\r\x0b\x1c\x85\xa0 　aZé×÷漢1٣.,!#_'<|>🙂", "'s", "'ll", "  ", "<|endoftext|>", " the", "ing"]
 
 
 @pytest.fixture(scope="module")
