@@ -38,7 +38,8 @@ class Lake:
         self.daily_quality = self.table(
             "monitoring/daily_quality", {**schemas.DAILY_QUALITY, "landing_year": "int"}, "landing_year"
         )
-        self.trend_updates = self.table("monitoring/trends", {**schemas.RUNNING_TRENDS, "batch": "bigint"}, "batch")
+        trend_update = {**schemas.RUNNING_TRENDS, "batch": "bigint", "tier": "int", "slot": "int"}
+        self.trend_updates = self.table("monitoring/trends", trend_update, "tier", "slot")
 
     def uri(self, name: str) -> str:
         """The URI of a folder under the root."""

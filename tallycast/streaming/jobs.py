@@ -75,23 +75,39 @@ def monitor_quality(lake: Lake, landed: DataFrame, *, every: str | None = None)
     return _start(lake.daily_quality, writer.outputMode("update"), every)
 
 
-def track_trends(lake: Lake, bookings: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def track_trends(lake: Lake, bookings: DataFrame, *, fold_every: int = 16, every: str | None = None) -> StreamingQuery:
     """Keep each product's revenue trend and next-month estimate current from a stream of bookings.
 
-    A batch writes only the products that it changed, under its own number. :func:`current_trends` reads the latest.
+    A batch writes only the products that it changed, with its own number. :func:`current_trends` reads the latest.
+    Every ``fold_every``-th write to a tier goes to the next tier instead and takes along the latest rows of those
+    below, whose slots are then used again. A million batches thus leave 75 folders. The value must stay the same
+    across restarts.
     """
+    if fold_every < 2:
+        raise ValueError(f"fold_every must be at least 2, got {fold_every}")
+    updates = lake.trend_updates
 
     def store(changed: DataFrame, batch: int) -> None:
-        lake.trend_updates.replace_partitions(changed.withColumn("batch", F.lit(batch)))
+        tier, writes = 0, batch + 1
+        while writes % fold_every == 0:
+            tier, writes = tier + 1, writes // fold_every
+        rows = changed.withColumn("batch", F.lit(batch).cast("bigint"))
+        if tier:
+            rows = _latest(rows.unionByName(updates.read().where(F.col("tier") < tier).drop("tier", "slot")))
+        updates.replace_partitions(rows.withColumns({"tier": F.lit(tier), "slot": F.lit(writes % fold_every)}))
 
     writer = linear.running_trends(bookings).writeStream.foreachBatch(store)
-    return _start(lake.trend_updates, writer.outputMode("update"), every)
+    return _start(updates, writer.outputMode("update"), every)
 
 
 def current_trends(lake: Lake) -> DataFrame:
     """Each product's latest estimates from :func:`track_trends`."""
+    return _latest(lake.trend_updates.read()).select(*RUNNING_TRENDS)
+
+
+def _latest(updates: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("batch")))
-    return lake.trend_updates.read().withColumn("age", age).where("age = 1").select(*RUNNING_TRENDS)
+    return updates.withColumn("age", age).where("age = 1").drop("age")
 
 
 def _for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:

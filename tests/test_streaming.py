@@ -107,6 +107,22 @@ def test_a_trend_batch_writes_only_the_products_that_it_changed(spark, lake):
     assert jobs.current_trends(lake).count() == 200
 
 
+def test_a_long_trend_stream_uses_its_folders_again_and_forgets_no_product(spark, lake):
+    def catch_up():
+        jobs.track_trends(lake, inbox.read_stream(max_files_per_batch=1), fold_every=2).awaitTermination()
+        return dict(jobs.current_trends(lake).select("product", "observed_months").collect())
+
+    inbox = lake.table("inbox", schemas.BOOKINGS)
+    for number in range(6):
+        bookings = [(f"P{number}", month(0), 1.0), ("STEADY", month(number), 1.0)]
+        inbox.append(frame(spark, bookings, schemas.BOOKINGS).coalesce(1))
+    expected = {"STEADY": 6, **{f"P{number}": 1 for number in range(6)}}
+    assert catch_up() == expected
+    forget_last_commit(lake)
+    assert catch_up() == expected
+    assert len(list(Path(lake.trend_updates.path).glob("tier=*/slot=*"))) == 3
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake):
     inbox = lake.table("inbox", schemas.BRONZE)
     inbox.append(frame(spark, [sale()]))
