@@ -41,9 +41,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup = materialise(lookup)
     if _size_in_bytes(lookup) <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = F.when(is_hot(rows, *keys), _SALTS).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark can't hash a map, but it can hash any row's text. Only hot rows pay for spelling that out.
+    hot, content = is_hot(rows, *keys), F.hash(F.struct("*").cast("string"))
+    dealt = rows.withColumn("_salt", F.when(hot, F.pmod(content, _SALTS)).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -18,10 +18,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything is stored at the URI, even an empty folder."""
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
-        file_system, path = (self / name)._locate()
-        return file_system.exists(path)
+        return (self / name).exists()
 
     def has_match(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""

@@ -9,9 +9,9 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session in a time zone far from UTC, which no result may depend on. A failed task is tried again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("tallycast tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")

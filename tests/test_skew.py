@@ -42,6 +42,12 @@ def test_a_salted_join_equals_a_plain_one(rows, lookup, how):
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_carries_maps_and_dotted_names(rows, lookup):
+    rows = rows.withColumn("crawl.headers", F.create_map(F.lit("number"), "id"))
+    joined = skew.join_lookup(rows, lookup, ["key"]).collect()
+    assert len(joined) == 901 and all(row["crawl.headers"] == {"number": row.id} for row in joined)
+
+
 def test_a_salted_join_spreads_the_hot_key(rows, lookup):
     joined = skew.join_lookup(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
     assert max(row["count"] for row in joined.groupBy("task").count().collect()) < 200
