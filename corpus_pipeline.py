@@ -6,7 +6,7 @@ Each stage takes a session, what the stage before it kept, and the data folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm import bpe, exact_dedup, jaccard, mixing, quality_rules
+from tallycast.llm import bpe, cli, exact_dedup, jaccard, mixing, quality_rules
 from tallycast.llm.queries import SOURCE_WEIGHTS, read
 from tallycast.llm.tables import store
 
@@ -53,3 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs=[run])

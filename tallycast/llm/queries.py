@@ -116,3 +116,17 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda span: span.strong)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+ALL = (
+    quality_verdicts,
+    perplexity_verdicts,
+    toxicity_scores,
+    secret_spans,
+    exact_copies,
+    near_copy_groups,
+    language_model_scores,
+    source_mix,
+    bpe_round_trip,
+    token_records,
+)
