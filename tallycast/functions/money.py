@@ -1,11 +1,13 @@
 """Money arithmetic that gives the same cents whatever the row order or the partitioning.
 
 Amounts are doubles at every interface, but adding doubles depends on their order and puts half-cent ties on either
-side. So an amount is split into whole cents and *dust*, the millionths of a cent left over. Cents are added as 38-digit
-decimals and dust as integers, so a sum of any size is exact until it is turned back into a double. An absurd amount, of
-10**16 or more, is added apart as a double, so it loses precision instead of failing the job. Ties round away from zero.
+side. So an amount is split into whole cents and *dust*, the millionths of a cent left over. Cents add up to a 38-digit
+decimal and dust to an integer, so a sum is exact until it is turned back into a double. An absurd amount, of 10**16 or
+more, is added apart as a double, so it loses precision instead of failing the job. Ties round away from zero.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ PARTS = ("cents", "dust", "absurd")
 _ABSURD = 1e16
 _DUST_PER_CENT = 1e6
 
+# Three such limbs hold the cents of any amount that isn't absurd, and their sums fit a long for 2**43 rows.
+_LIMB_BITS = 20
+
 
 def cents(amount: Column | str) -> Column:
     """The nearest whole number of cents; exact for an amount that is already rounded."""
@@ -26,16 +31,42 @@ def _dust(amount: Column | str) -> Column:
     return F.rint((as_column(amount) - cents(amount) / 100) * (100 * _DUST_PER_CENT))
 
 
-def _cents_of(parts: Column | str) -> Column:
-    whole, dust = _as_doubles(parts)
-    return whole + dust / _DUST_PER_CENT
+def _wide_sum(number: Column) -> Column:
+    """Aggregate: the sum of longs as a decimal. Adding them limb by limb spares every row a decimal's allocations."""
+    mask = 2**_LIMB_BITS - 1
+    limbs = F.shiftright(number, 2 * _LIMB_BITS), F.shiftright(number, _LIMB_BITS).bitwiseAND(mask)
+    high, middle = (F.sum(limb).cast("decimal(19)") for limb in limbs)
+    return (high * 4**_LIMB_BITS + middle * 2**_LIMB_BITS + F.sum(number.bitwiseAND(mask))).cast("decimal(38)")
+
+
+def _sums(amount: Column | str, weight: Column | None = None) -> list[Column]:
+    absurd = F.abs(amount) >= _ABSURD
+    ordinary, excess = (F.when(other, 0.0).otherwise(as_column(amount)) for other in (absurd, ~absurd))
+    whole, dust = cents(ordinary).cast("long"), _dust(ordinary).cast("long")
+    if weight is None:
+        return [_wide_sum(whole), F.sum(dust), F.sum(excess)]
+    return [F.sum(part * weight) for part in (whole.cast("decimal(28)"), dust, excess)]
+
+
+def _fields(parts: Column | str) -> list[Column]:
+    return [as_column(parts)[name] for name in PARTS]
 
 
-def _as_doubles(parts: Column | str) -> tuple[Column, Column]:
-    whole, dust, absurd = (as_column(parts)[name].cast("double") for name in PARTS)
+def _as_doubles(sums: Sequence[Column]) -> tuple[Column, Column]:
+    whole, dust, absurd = (part.cast("double") for part in sums)
     return whole + absurd * 100, dust
 
 
+def _cents_of(sums: Sequence[Column]) -> Column:
+    whole, dust = _as_doubles(sums)
+    return whole + dust / _DUST_PER_CENT
+
+
+def _amount_of(sums: Sequence[Column]) -> Column:
+    whole, dust = _as_doubles(sums)
+    return F.when(dust == 0, whole / 100).otherwise((whole * _DUST_PER_CENT + dust) / (100 * _DUST_PER_CENT))
+
+
 def _round(number: Column, places: int) -> Column:
     """Spark's ``round``, which goes through decimal text, called only for the numbers that lie near a tie."""
     scaled = number * 10**places
@@ -64,31 +95,27 @@ def subtotal(amount: Column | str, weight: Column | None = None) -> Column:
 
     ``weight`` multiplies each amount and must be a whole number.
     """
-    absurd = F.abs(amount) >= _ABSURD
-    ordinary, excess = (F.when(other, 0.0).otherwise(as_column(amount)) for other in (absurd, ~absurd))
-    parts = cents(ordinary).cast("long").cast("decimal(28)"), _dust(ordinary).cast("long"), excess
-    return F.struct(*(F.sum(part if weight is None else part * weight).alias(name) for part, name in zip(parts, PARTS)))
+    return F.struct(*(part.alias(name) for part, name in zip(_sums(amount, weight), PARTS)))
 
 
 def cents_of_subtotals(parts: Column | str) -> Column:
     """Aggregate: the unrounded number of cents in all the rows behind the subtotals."""
-    return _cents_of(F.struct(*(F.sum(as_column(parts)[name]).alias(name) for name in PARTS)))
+    return _cents_of([F.sum(part) for part in _fields(parts)])
 
 
 def amount_of(parts: Column | str) -> Column:
     """The unrounded amount that a :func:`subtotal` stands for. A single division gives the nearest double."""
-    whole, dust = _as_doubles(parts)
-    return F.when(dust == 0, whole / 100).otherwise((whole * _DUST_PER_CENT + dust) / (100 * _DUST_PER_CENT))
+    return _amount_of(_fields(parts))
 
 
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate: the unrounded sum."""
-    return amount_of(subtotal(amount))
+    return _amount_of(_sums(amount))
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum, rounded to cents."""
-    return from_cents(_cents_of(subtotal(amount)))
+    return from_cents(_cents_of(_sums(amount)))
 
 
 def total_of_subtotals(parts: Column | str) -> Column:

@@ -64,6 +64,11 @@ def test_totals_beyond_the_cents_of_a_double_are_the_same_under_any_partitioning
         assert rows.agg(money.total("x")).first()[0] == float(exact) / 100 > 1e14
 
 
+def test_huge_amounts_of_both_signs_cancel_to_the_cent(spark):
+    amounts = [9e15, 0.01, -9e15, 2**40 / 100, -0.03, -(2**40) / 100, 2**20 / 100]
+    assert evaluate(spark, money.total("x"), amounts * 20, "double") == [(2**20 - 2) * 20 / 100]
+
+
 def test_absurd_amounts_lose_precision_but_not_the_job(spark):
     assert evaluate(spark, money.total("x"), [1e300, 5.0], "double") == [pytest.approx(1e300)]
     assert evaluate(spark, money.unit_price("x", F.lit(4)), [1e300], "double") == [pytest.approx(2.5e299)]
