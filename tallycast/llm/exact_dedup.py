@@ -105,8 +105,7 @@ def find_copies(docs: DataFrame, chunk_sentences: int = 16, identifier_bits: int
 def drop_copies(docs: DataFrame, chunk_sentences: int = 16) -> DataFrame:
     """One row for each different text: that with the smallest ``doc_id``, and one of them if that row is repeated.
 
-    An id settles the fate of its row, so texts stay in place. Only rows that share an id, or have none, are told apart
-    by their texts again.
+    An id settles the fate of its row. Only rows that share an id, or have none, are told apart by their texts again.
     """
     verdicts = store(find_copies(docs, chunk_sentences), "copy-verdicts")
     shared = (F.count("*") > 1) | F.isnull("doc_id")
