@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge and a refresh compile more stages than the default cache holds, and the next batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bronze has a folder for each spelling of a category. Listing that many directly beats starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Noting the call site of every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Parquet's standard timestamp, instead of the deprecated INT96.
