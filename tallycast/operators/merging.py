@@ -35,6 +35,11 @@ _DAY_RANGES = 16
 
 def kept_copies(complete: DataFrame, run_date: date | None = None, keep: cleaning.Keep = "first") -> DataFrame:
     """The kept copy of every sale among the complete rows, in its stored form."""
+    return stored_form(cleaning.keep_one_copy(complete, keep), run_date)
+
+
+def stored_form(kept: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Clean complete rows, of which each sale has just one, and give them their status. Nothing is shuffled."""
     breaches = cleaning.value_breaches(run_date)
     status = (
         F.when(breaches["bad_revenue"] | breaches["bad_units"], INVALID)
@@ -45,8 +50,7 @@ def kept_copies(complete: DataFrame, run_date: date | None = None, keep: cleanin
     # Storage makes an empty category null, and the few copies that aren't clean need no folder per category.
     stored_category = F.when((F.col("status") == CLEAN) & (F.col("category") != ""), F.col("category"))
     return (
-        cleaning.keep_one_copy(complete, keep)
-        .withColumns({"status": status, "landed_labels": labels, "landing_day": utc_day("ingested_at")})
+        kept.withColumns({"status": status, "landed_labels": labels, "landing_day": utc_day("ingested_at")})
         .transform(cleaning.conform)
         .transform(stamp_processed)
         .withColumn("category", stored_category)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting import additive
-from tallycast.operators import marts, merging, series
-from tallycast.operators.cleaning import Keep, complete_rows
+from tallycast.operators import bloom, marts, merging, series
+from tallycast.operators.cleaning import Keep, complete_rows, is_valid
 from tallycast.operators.lineage import add_lineage
 from tallycast.sources import forecast_files
 from tallycast.sources.lake import Lake
 from tallycast.sources.raw_sales import read_raw_sales, write_raw_sales
 from tallycast.sources.synthetic import generate_sales
+from tallycast.sources.table import IN_LARGE_FILE
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +57,19 @@ def build_silver(
 
     The input is the lake's bronze table, unless the rows were ``landed`` somewhere else.
     """
-    landed = lake.bronze.read() if landed is None else landed
-    copies = merging.kept_copies(complete_rows(landed, strict_dates=strict_dates), run_date, keep)
+    if landed is None:
+        landed = lake.bronze.read_with_size()
+        complete, settled = _set_single_copies_aside(landed, run_date, strict_dates)
+    else:
+        complete, settled = complete_rows(landed, strict_dates=strict_dates), None
+    copies = merging.kept_copies(complete, run_date, keep)
+    if settled is not None and keep == "last":
+        # With a folder per month, every task would leave dozens of small files.
+        copies, settled = copies.unionByName(settled), None
     before = landed.count()
     lake.silver_changes.announce()
     lake.set_keep_rule("")
-    after = lake.kept_copies(keep).overwrite(copies, counting=F.col("status") == merging.CLEAN)
+    after = lake.kept_copies(keep).overwrite(copies, settled, counting=F.col("status") == merging.CLEAN)
     lake.set_keep_rule(keep)
     log.info("silver: %d rows before cleaning, %d after", before, after)
     return CleaningCounts(before, after)
@@ -110,3 +118,17 @@ def publish(lake: Lake, destination: str) -> str:
     target = forecast_files.publish_forecast(lake.spark, lake.forecast_export, destination)
     log.info("publish: verified %s", target)
     return target
+
+
+def _set_single_copies_aside(
+    bronze: DataFrame, run_date: date | None, strict_dates: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The complete rows that must be shuffled and, if bronze has large files, the other ones in their stored form.
+
+    A clean sale that landed once has no copy to compete with, and a large file already holds it with its category.
+    """
+    if bronze.where(IN_LARGE_FILE).isEmpty():
+        return complete_rows(bronze, strict_dates=strict_dates), None
+    complete = complete_rows(bloom.mark_repeats(bronze, "record_id"), strict_dates=strict_dates)
+    is_settled = F.col(IN_LARGE_FILE) & ~F.col(bloom.MAY_MATCH) & is_valid(run_date)
+    return complete.where(~is_settled), merging.stored_form(complete.where(is_settled), run_date)

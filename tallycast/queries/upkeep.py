@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions import first_that_applies
-from tallycast.operators import versions
+from tallycast.operators import bloom, versions
 from tallycast.plans import stages, upkeep
 from tallycast.queries import inputs
 from tallycast.schemas import BRONZE
@@ -19,9 +19,15 @@ def bad_delivery_rollback(spark: SparkSession, sf_dir: str, prefix: str = "whole
     stages.build_silver(lake, inputs.JANUARY_END)
     stages.build_gold(lake)
     stages.export_forecast(lake)
-    before = materialise(lake.silver.read().select("record_id", F.col("source_file").alias("earlier_file")))
 
-    upkeep.withdraw_files(lake, F.col("source_file").startswith(prefix), inputs.JANUARY_END)
+    # Only a sale with a copy in those files can change, so the others need no join to their earlier state.
+    is_withdrawn = F.col("source_file").startswith(prefix)
+    concerned = materialise(lake.bronze.read().where(is_withdrawn).select("record_id"))
+    count, earlier_file = concerned.count(), F.col("source_file").alias("earlier_file")
+    before = bloom.possible_matches(lake.silver.read(), concerned, "record_id", count)
+    before = materialise(before.select("record_id", earlier_file))
+
+    upkeep.withdraw_files(lake, is_withdrawn, inputs.JANUARY_END)
     effects = {
         "removed": F.isnull("source_file"),
         "restored": F.isnull("earlier_file"),
@@ -29,7 +35,9 @@ def bad_delivery_rollback(spark: SparkSession, sf_dir: str, prefix: str = "whole
         "unchanged": F.lit(True),
     }
     kept = ["sale_date", "product", "category", "units_sold", "revenue", "source_file"]
-    both = lake.silver.read().join(before, "record_id", "full")
+    after, may_differ = bloom.mark_matches(lake.silver.read(), concerned, "record_id", count), F.col(bloom.MAY_MATCH)
+    compared = after.where(may_differ).join(before, "record_id", "full")
+    both = compared.unionByName(after.where(~may_differ).select("*", earlier_file))
     return both.select("record_id", first_that_applies(effects).alias("effect"), *kept)
 
 
