@@ -7,7 +7,7 @@ Copies are reduced to arrivals first, so even an id that is on a third of all ro
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import month_number, utc_day
@@ -28,13 +28,24 @@ def arrivals(complete: DataFrame) -> DataFrame:
             {
                 "version_no": F.when(changed, F.count_if(changed).over(history.orderBy("ingested_at"))).cast("int"),
                 "valid_to": F.when(changed, F.min(F.when(changed, F.col("ingested_at"))).over(later)),
-                "landing_month": month_number(utc_day("ingested_at")),
+                "landing_month": _landing_month(),
             }
         )
         .select(*SALE_ARRIVALS)
     )
 
 
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The :func:`arrivals` of the landed rows that start a history. Finding the repeated ids starts a Spark job.
+
+    A sale that landed once has one open version, so only the other sales are shuffled and compared.
+    """
+    complete, may_repeat = cleaning.complete_rows(bloom.mark_repeats(batch, "record_id")), F.col(bloom.MAY_MATCH)
+    only_version = {"version_no": F.lit(1), "valid_to": F.lit(None), "landing_month": _landing_month()}
+    single = complete.where(~may_repeat).withColumns(only_version).select(*SALE_ARRIVALS)
+    return arrivals(complete.where(may_repeat)).unionByName(single)
+
+
 def revised_arrivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The arrivals that a batch of landed rows adds, closes or renumbers. A batch that was applied before has none."""
     concerned = bloom.possible_matches(stored, batch, "record_id", batch.count())
@@ -52,3 +63,7 @@ def versions(stored: DataFrame, at: datetime | None = None) -> DataFrame:
     is_void = (breaches["bad_revenue"] | breaches["bad_units"]).alias("is_void")
     content = [name for name in (*RAW_SALES, "source_file") if name != "record_id"]
     return rows.select("record_id", "version_no", *content, "valid_from", "valid_to", is_void)
+
+
+def _landing_month() -> Column:
+    return month_number(utc_day("ingested_at"))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.operators import versions
-from tallycast.operators.cleaning import complete_rows
 from tallycast.plans import stages
 from tallycast.schemas import DELETED
 from tallycast.sources.lake import Lake
@@ -47,5 +46,5 @@ def record_versions(lake: Lake, batch: DataFrame) -> None:
     if history.exists():
         history.upsert(versions.revised_arrivals(history.read(), batch), ["record_id", "ingested_at"])
     else:
-        history.append(versions.arrivals(complete_rows(batch)))
+        history.append(versions.first_arrivals(batch))
     log.info("history: batch recorded in %s", history.path)

@@ -5,7 +5,8 @@ from hashlib import sha512
 
 import pytest
 
-from tallycast.plans import stages
+from tallycast.operators import versions
+from tallycast.plans import stages, upkeep
 from tallycast.queries.upkeep import bad_delivery_rollback
 from tallycast.sources.lake import Lake
 from tests.samples import RUN_DATE, at, frame, messy_tables, sale, write_tables
@@ -54,3 +55,18 @@ def test_large_bronze_files_give_the_same_silver_as_rows_that_are_all_shuffled(s
     assert stored(lake) == stored(plain)
     with pytest.raises(Exception, match="malformed sale_date"):
         stages.build_silver(lake, RUN_DATE, keep=keep, strict_dates=True)
+
+
+def test_a_history_is_shuffled_once_when_it_starts_and_not_by_later_batches(spark, lake, shuffled):
+    landed = [*map(sale, IDS), sale(IDS[0]), sale(IDS[1], revenue=2.0, ingested_at=at(2))]
+    corrections = [sale(record_id, revenue=3.0, ingested_at=at(40)) for record_id in IDS[1:3]]
+    for batch, allowed in [(landed, 1.5 * ID_BYTES), (corrections, ID_BYTES / 4), (corrections, ID_BYTES / 4)]:
+        earlier = shuffled()
+        upkeep.record_versions(lake, frame(spark, batch))
+        assert shuffled() - earlier < allowed
+    history = versions.versions(lake.sale_versions.read()).select("record_id", "version_no", "revenue", "valid_to")
+    closed = [(IDS[1], 1, 1000.0, at(2)), (IDS[1], 2, 2.0, at(40)), (IDS[2], 1, 1000.0, at(40))]
+    corrected = [(IDS[1], 3, 3.0, None), (IDS[2], 2, 3.0, None)]
+    untouched = [(record_id, 1, 1000.0, None) for record_id in [IDS[0], *IDS[3:]]]
+    rows = [tuple(row.values()) for row in history.toArrow().to_pylist()]
+    assert sorted(rows) == sorted([*closed, *corrected, *untouched])
